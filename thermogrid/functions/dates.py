@@ -18,6 +18,11 @@ def yesterday(now: dt.datetime | None = None) -> dt.date:
     return (now or utc_now()).astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)
 
 
+def next_month(day: dt.date) -> dt.date:
+    """The first day of the month after."""
+    return (day.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+
+
 def days_from(start: dt.date, end: dt.date) -> list[dt.date]:
     """Every day from `start` to `end`, both included; none if `start` is later."""
     return [start + dt.timedelta(days=offset) for offset in range((end - start).days + 1)]

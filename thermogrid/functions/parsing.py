@@ -21,6 +21,11 @@ def parse_day(text: Column) -> Column:
     return F.when(_matches(text, _DAY), text.try_cast("date"))
 
 
+def is_day(text: Column) -> Column:
+    """Whether `parse_day` gives a date."""
+    return parse_day(text).isNotNull()
+
+
 def label_day(label: Column) -> Column:
     """The day of an hour label `YYYY-MM-DDTHH`, or null if the label names no real hour."""
     return F.when(_matches(label, _HOUR), F.substring(label, 1, 10).try_cast("date"))

@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames. None of them writes to a lake.
 
-Two habits keep them safe from skew. Raw rows meet an aggregate before any join or window, so the
-copies of a hot key collapse in the tasks that read them. After that a city or a region has at most
-one row per day or hour, so a window over one is bounded by the calendar and not by the data.
+Two habits keep them safe from skew. Raw rows are first aggregated or reduced to the latest per key,
+so the copies of a hot key collapse in the tasks that read them. After that a city or a region has at
+most one row per day or hour, so a window over one is bounded by the calendar and not by the data.
 """

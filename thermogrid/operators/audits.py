@@ -1,30 +1,23 @@
 """Audits of the raw history: where rows are lost, disagree or arrive late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates
 from thermogrid.operators import city_days, quality, sites
-from thermogrid.operators.city_days import KEY
+from thermogrid.operators.city_days import KEY, both_datasets
 from thermogrid.sources.schemas import DATASETS, ENERGY, MAIN_MEASURE, WEATHER
 
 ON_TIME_DAYS = 2
 
 
-def both_datasets(weather: DataFrame, energy: DataFrame, *columns: str) -> DataFrame:
-    """Some columns that the two raw tables share, in one frame with the name of the `dataset`."""
-    return weather.select(F.lit(WEATHER).alias("dataset"), *columns).unionByName(
-        energy.select(F.lit(ENERGY).alias("dataset"), *columns)
-    )
-
-
 def stage_counts_by_day(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Raw, clean and joined rows for every folder day from the first to the last, empty days included."""
     stages = ["weather_raw", "energy_raw", "weather_clean", "energy_clean", "joined_rows"]
     profile = quality.profile_keys(weather, energy, by=["folder_date"], admitted=F.col("date") == F.col("folder_date"))
     counts = profile.groupBy("folder_date").agg(*[F.sum(name).alias(name) for name in stages])
     span = dates.day_sequence(F.min("folder_date"), F.max("folder_date"))
-    calendar = both_datasets(weather, energy, "folder_date").select(F.explode(span).alias("folder_date"))
+    calendar = both_datasets(weather, energy).select(F.explode(span).alias("folder_date"))
 
     no_weather, no_energy = F.col("weather_raw") == 0, F.col("energy_raw") == 0
     empty_source = F.when(no_weather & no_energy, "both").when(no_weather, WEATHER).when(no_energy, ENERGY)
@@ -33,10 +26,10 @@ def stage_counts_by_day(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 def unmatched_city_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """The city-days that only one source measured, with the most specific reason why the other did not."""
-    stacked = city_days.stack(weather, energy)
+    stacked = city_days.keyed(both_datasets(weather, energy))
 
     def rows_of(prefix: str) -> list[Column]:
-        return [F.bool_or(F.col(f"{name}_record_id").isNotNull()).alias(f"{prefix}_{name}") for name in DATASETS]
+        return [F.bool_or(F.col("dataset") == name).alias(f"{prefix}_{name}") for name in DATASETS]
 
     measured = [F.bool_or(F.col(MAIN_MEASURE[name]).isNotNull()).alias(f"has_{name}") for name in DATASETS]
     unmatched = (
@@ -85,7 +78,7 @@ def region_fanout_audit(energy: DataFrame, region_map: DataFrame) -> DataFrame:
 
 def landing_delay_profile(weather: DataFrame, energy: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
     """Per dataset and month, how long city-days took to land first and how many were corrected later."""
-    records = city_days.keyed(both_datasets(weather, energy, *KEY, "record_id", "ingested_at"))
+    records = city_days.keyed(both_datasets(weather, energy))
     keys = records.groupBy("dataset", *KEY).agg(
         F.datediff(dates.utc_date(F.min("ingested_at")), "date").alias("delay"),
         (F.min("record_id") < F.max("record_id")).alias("corrected"),
@@ -97,3 +90,37 @@ def landing_delay_profile(weather: DataFrame, energy: DataFrame, on_time_days: i
         F.avg("delay").alias("avg_delay_days"),
         F.max("delay").alias("max_delay_days"),
     )
+
+
+def region_membership_history(energy: DataFrame) -> DataFrame:
+    """The stretches of time in which each city reported under one region.
+
+    A city carries its region's demand, so a move makes its series jump. Comparisons
+    across one, such as year over year, show the move and not a change in behaviour.
+    """
+    by_date = Window.partitionBy("city").orderBy("date")
+    moved = F.col("region_id") != F.lag("region_id").over(by_date)
+    days = city_days.current_records(energy).where(F.col("region_id").isNotNull()).withColumn("moved", moved)
+    stretches = (
+        days.withColumn("moves_before", F.count_if("moved").over(by_date))
+        .groupBy("city", "moves_before", "region_id")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"))
+    )
+    return stretches.withColumn("is_current", F.col("last_date") == F.max("last_date").over(Window.partitionBy("city")))
+
+
+def unlisted_city_names(weather: DataFrame, energy: DataFrame, city_list: DataFrame) -> DataFrame:
+    """The names in raw records that the city list lacks, each with the listed city that it probably means.
+
+    Names match exactly everywhere else, so a name in another case, with spaces around it or
+    with decomposed accents silently loses its records. This finds them; it repairs nothing.
+    """
+    names = both_datasets(weather, energy).where(F.col("city").isNotNull()).groupBy("city").agg(
+        *[F.count_if(F.col("dataset") == dataset).alias(f"{dataset}_rows") for dataset in DATASETS],
+        F.min("folder_date").alias("first_seen"),
+        F.max("folder_date").alias("last_seen"),
+    )
+    spelling = F.collate(F.trim("city"), "UNICODE_CI_AI").alias("spelling")
+    listed = city_list.groupBy(spelling).agg(F.min("city").alias("probable_city"))
+    unlisted = names.join(city_list, "city", "left_anti").select("*", spelling)
+    return unlisted.join(listed, "spelling", "left").drop("spelling")

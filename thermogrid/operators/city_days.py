@@ -1,32 +1,34 @@
 """Cleaning raw records and bringing weather and demand together by city and date."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates, temperature
-from thermogrid.functions.parsing import parse_day
+from thermogrid.functions.parsing import is_day, parse_day
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators.latest import latest_per_key
-from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, MAIN_MEASURE, VALUES, WEATHER
+from thermogrid.sources.schemas import CITY_DAY, ENERGY, MAIN_MEASURE, VALUES, WEATHER
 
-# The date comes first because sorts compare a date faster than a name.
+# The date comes first because records are stored in order of date, which makes sorting by it cheap.
 KEY = ("date", "city")
 
 
+def both_datasets(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """The records of both datasets in one frame, each with the name of its `dataset`."""
+    return weather.withColumn("dataset", F.lit(WEATHER)).unionByName(
+        energy.withColumn("dataset", F.lit(ENERGY)), allowMissingColumns=True
+    )
+
+
 def with_parsed_date(records: DataFrame) -> DataFrame:
     """Turn the raw `date` text into a date, or null."""
     return records.withColumn("date", parse_day(F.col("date")))
 
 
-def has_key() -> Column:
-    return F.col("city").isNotNull() & F.col("date").isNotNull()
-
-
 def keyed(records: DataFrame) -> DataFrame:
     """The raw records that have a city and a valid date."""
-    return with_parsed_date(records).where(has_key())
+    text = F.col("date")
+    return records.where(F.col("city").isNotNull() & is_day(text)).withColumn("date", text.try_cast("date"))
 
 
 def current_records(records: DataFrame) -> DataFrame:
@@ -49,28 +51,28 @@ def joined_rows(weather: DataFrame, energy: DataFrame) -> DataFrame:
     return clean(weather, WEATHER).join(clean(energy, ENERGY), ["city", "date"])
 
 
-def stack(weather: DataFrame, energy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The keyed records of both datasets in one frame, with `weather_record_id` or `energy_record_id`."""
+def unique_joined_rows(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """`joined_rows` for records that passed the duplicate check. Repeats without a partner collapse early."""
 
     def side(records: DataFrame, dataset: str) -> DataFrame:
-        record_id = F.col("record_id").alias(f"{dataset}_record_id")
-        return keyed(records).select("city", "date", *keep, record_id, *VALUES[dataset])
+        return latest_per_key(clean(records, dataset), KEY, MAIN_MEASURE[dataset])
 
-    return side(weather, WEATHER).unionByName(side(energy, ENERGY), allowMissingColumns=True)
+    return _pair(side(weather, WEATHER), side(energy, ENERGY), "inner")
 
 
-def latest_pairs(stacked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per city and date, the newest record of each dataset side by side; either may be absent.
+def latest_pairs(weather: DataFrame, energy: DataFrame, how: str = "inner") -> DataFrame:
+    """Per city and date, the newest `keyed` record of each dataset, with both ids as `*_record_id`."""
 
-    One aggregate does the work of two deduplications and a full join, with a single shuffle.
-    The result has the columns of the input, so it can be stacked with later records and paired again.
-    """
-    columns = []
-    for dataset in DATASETS:
-        record_id = f"{dataset}_record_id"
-        columns.append(F.max(record_id).alias(record_id))
-        columns += [F.max_by(name, record_id).alias(name) for name in VALUES[dataset]]
-    return stacked.groupBy(*KEY, *by).agg(*columns)
+    def side(records: DataFrame, dataset: str) -> DataFrame:
+        record_id = F.col("record_id").alias(f"{dataset}_record_id")
+        return latest_per_key(records, KEY, "record_id").select(*KEY, record_id, *VALUES[dataset])
+
+    return _pair(side(weather, WEATHER), side(energy, ENERGY), how)
+
+
+def _pair(weather: DataFrame, energy: DataFrame, how: str) -> DataFrame:
+    """`latest_per_key` leaves both sides partitioned and sorted by the key, so merging them is free."""
+    return weather.hint("merge").join(energy, list(KEY), how)
 
 
 def is_plausible(limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -107,7 +109,7 @@ def city_days(weather: DataFrame, energy: DataFrame, limits: Limits = DEFAULT_LI
 
     Corrections are applied first, so a bad correction removes a day instead of reviving an older record.
     """
-    pairs = latest_pairs(stack(weather, energy)).where(is_plausible(limits))
+    pairs = latest_pairs(keyed(weather), keyed(energy)).where(is_plausible(limits))
     return with_features(pairs).select(*CITY_DAY)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermogrid.functions.dates import day_array
 from thermogrid.functions.parsing import label_day, parse_number
 from thermogrid.operators import sites
 from thermogrid.operators.inventory import distinct_days
@@ -55,7 +56,7 @@ def first_hours(data: Column, day: Column, hours: int = HOURS_PER_REQUEST) -> Co
 def request_readings(payloads: DataFrame) -> DataFrame:
     """The readings that count for each request: the first hours of its latest usable response.
 
-    A request without any keeps one row with a null `reading`. Each response is cut down
+    A request without any keeps one row with a null `period`. Each response is cut down
     before the shuffle, so a region that is asked again and again costs no more than another.
     """
     responses = parse_responses(payloads).select(
@@ -70,17 +71,18 @@ def request_readings(payloads: DataFrame) -> DataFrame:
         F.max("fetch_id").alias("fetch_id"),
         F.max_by("readings", "fetch_id").alias("readings"),
     )
-    return requests.withColumn("reading", F.explode_outer("readings")).drop("readings")
+    exploded = requests.withColumn("reading", F.explode_outer("readings"))
+    demand = parse_number(F.col("reading.value")).alias("demand_mwh")
+    return exploded.select("region_id", "date", "answered", "fetch_id", "reading.*", demand)
 
 
 def request_outcomes(payloads: DataFrame) -> DataFrame:
     """One row per region and date asked for, with the day's statistics or the `failure` that lost it."""
-    value = F.col("reading.value")
-    readings = request_readings(payloads).withColumn("demand_mwh", parse_number(value))
+    readings = request_readings(payloads)
     failure = (
         F.when(~F.bool_or("answered"), "no_answer")
         .when(F.max("fetch_id").isNull(), "invalid_body")
-        .when(F.bool_or(value.isNotNull() & F.col("demand_mwh").isNull()), "bad_value")
+        .when(F.bool_or(F.col("value").isNotNull() & F.col("demand_mwh").isNull()), "bad_value")
     )
     return readings.groupBy("region_id", "date").agg(failure.alias("failure"), *daily_statistics(F.col("demand_mwh")))
 
@@ -92,10 +94,16 @@ def energy_records(outcomes: DataFrame, region_map: DataFrame) -> DataFrame:
 
 def skipped_regions(outcomes: DataFrame, region_map: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """The mapped regions that gave no statistics on one of `days`, with the `reason`."""
-    succeeded = outcomes.where(F.col("failure").isNull())
-    skipped = sites.missing_days(sites.region_sizes(region_map), succeeded, "region_id", days)
-    explained = skipped.join(outcomes.where(F.col("failure").isNotNull()), ["region_id", "date"], "left")
-    return explained.select("date", "region_id", F.coalesce("failure", F.lit("no_answer")).alias("reason"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", "failure")))
+    asked = outcomes.groupBy("region_id").agg(by_day.alias("by_day"))
+    failures = F.col("by_day")
+    succeeded = F.map_keys(F.map_filter(failures, lambda day, failure: failure.isNull()))
+    skipped = F.transform(
+        F.array_except(day_array(days), F.coalesce(succeeded, F.array())),
+        lambda day: F.struct(day.alias("date"), F.coalesce(failures[day], F.lit("no_answer")).alias("reason")),
+    )
+    regions = sites.region_sizes(region_map).join(asked, "region_id", "left")
+    return regions.select("region_id", F.inline(skipped)).select("date", "region_id", "reason")
 
 
 def skipped_cities(payloads: DataFrame, region_map: DataFrame) -> DataFrame:

@@ -62,6 +62,30 @@ def peaks_and_ramps(hours: DataFrame) -> DataFrame:
     )
 
 
+def load_duration(hours: DataFrame, step_pct: int = 5) -> DataFrame:
+    """Per region, the demand that is reached in at least 5%, 10%, ... 100% of its hours.
+
+    The steeper the curve begins, the more capacity exists only for a few peak hours.
+    """
+    region = Window.partitionBy("region_id")
+    ranked = _measured(hours).withColumns(
+        {
+            "rank": F.row_number().over(region.orderBy(F.desc("demand_mwh"))).cast("long"),
+            "hours": F.count("*").over(region),
+            "peak_mwh": F.max("demand_mwh").over(region),
+        }
+    )
+    # An hour marks every step that lies between the share of hours before it and the share including it.
+    first, last = (F.floor(100 * rank / (step_pct * F.col("hours"))) for rank in (F.col("rank") - 1, F.col("rank")))
+    marks = ranked.where(first < last).withColumn("step", F.explode(F.sequence(first + 1, last)))
+    return marks.select(
+        "region_id",
+        (F.col("step") * step_pct).cast("int").alias("pct_of_hours"),
+        "demand_mwh",
+        F.when(F.col("peak_mwh") > 0, F.col("demand_mwh") / F.col("peak_mwh")).alias("share_of_peak"),
+    )
+
+
 def coincident_peak_shares(hours: DataFrame) -> DataFrame:
     """Each day's peak hour of all regions together, and every region's share of it."""
     measured = _measured(hours)

@@ -2,18 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The row with the highest `version` for each key; rows equal in both are taken to be copies.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, *then_by: str) -> DataFrame:
+    """One row for each key: that with the highest `version`, and among those the lowest `then_by`.
 
-    This is an aggregate rather than a window so that a hot key collapses before the shuffle.
-    One `max_by` per column lets Catalyst prune the columns that a query does not use.
+    This is safe for a hot key. Spark plans `row_number() = 1` as a group limit that also runs
+    before the shuffle, so each reading task sends on one row per key, however many it read.
     """
-    others = [name for name in rows.columns if name not in (*keys, version)]
-    newest = rows.groupBy(*keys).agg(
-        F.max(version).alias(version), *[F.max_by(name, version).alias(name) for name in others]
-    )
-    return newest.select(*rows.columns)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version), *then_by))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")

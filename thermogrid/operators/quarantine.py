@@ -1,36 +1,39 @@
 """Telling why a raw record did not become part of a curated city-day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermogrid.functions.parsing import parse_day
+from thermogrid.functions.parsing import is_day
 from thermogrid.limits import DEFAULT_LIMITS, Limits
-from thermogrid.operators.city_days import is_plausible
-from thermogrid.sources.schemas import MAIN_MEASURE, WEATHER
+from thermogrid.operators import city_days
+from thermogrid.operators.latest import latest_per_key
+from thermogrid.sources.schemas import ENERGY, MAIN_MEASURE, WEATHER
 
 
-def _in_range(dataset: str, limits: Limits) -> Column:
-    check = limits.plausible_temperature if dataset == WEATHER else limits.plausible_demand
-    return check(F.col(MAIN_MEASURE[dataset]))
+def rejected_records(weather: DataFrame, energy: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The distinct records that are not curated, each whole, with its `dataset` and the first `reason` that applies.
 
+    Records meet their verdict by record id, which is unique on both sides, so a much-corrected city-day causes no skew.
+    """
+    pairs = city_days.latest_pairs(city_days.keyed(weather), city_days.keyed(energy), "full")
+    curated = F.coalesce(city_days.is_plausible(limits), F.lit(False)).alias("curated")
 
-def rejected_records(records: DataFrame, dataset: str, pairs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The distinct records of a dataset that are not curated, each whole and with the first `reason` that applies.
+    def rejected(records: DataFrame, dataset: str, in_range: Callable[[Column], Column]) -> DataFrame:
+        newest = pairs.select(F.col(f"{dataset}_record_id").alias("record_id"), curated)
+        measure = F.col(MAIN_MEASURE[dataset])
+        reason = (
+            F.when(F.col("city").isNull() | ~is_day(F.col("date")), "bad_key")
+            .when(F.col("curated").isNull(), "superseded")
+            .when(measure.isNull(), "missing_measure")
+            .when(~in_range(measure), "out_of_range")
+            .otherwise("unmatched")
+        )
+        distinct = latest_per_key(records, ["record_id"], "ingested_at")
+        judged = distinct.hint("merge").join(newest, "record_id", "left").where(~F.col("curated").eqNullSafe(True))
+        return judged.withColumn("reason", reason).drop("curated")
 
-    `pairs` is `city_days.latest_pairs` of both datasets. Records meet their verdict by
-    record id, which is unique on both sides, so a much-corrected city-day causes no skew.
-    """
-    record_id = F.col(f"{dataset}_record_id")
-    newest = pairs.where(record_id.isNotNull()).select(
-        record_id.alias("record_id"), F.coalesce(is_plausible(limits), F.lit(False)).alias("curated")
-    )
-    reason = (
-        F.when(F.col("city").isNull() | parse_day(F.col("date")).isNull(), "bad_key")
-        .when(F.col("curated").isNull(), "superseded")
-        .when(F.col(MAIN_MEASURE[dataset]).isNull(), "missing_measure")
-        .when(~_in_range(dataset, limits), "out_of_range")
-        .otherwise("unmatched")
+    return city_days.both_datasets(
+        rejected(weather, WEATHER, limits.plausible_temperature), rejected(energy, ENERGY, limits.plausible_demand)
     )
-    judged = records.distinct().join(newest, "record_id", "left")
-    rejected = judged.where(~F.col("curated").eqNullSafe(True))
-    return rejected.withColumns({"dataset": F.lit(dataset), "reason": reason}).drop("curated")

@@ -157,5 +157,5 @@ def response_curve(city_days: DataFrame, bin_width_f: int = 5) -> DataFrame:
         F.count_distinct("date").alias("dates"),
         (F.sum(F.col("avg_demand_mwh") * F.col("count")) / F.sum("count")).alias("mean_mwh"),
     )
-    tails = discrete_percentile(counted, keys, "avg_demand_mwh", percent=95, bucket_width=50.0)
+    tails = discrete_percentile(counted, keys, "avg_demand_mwh", percent=95, bucket_width=1000.0)
     return bins.join(tails.withColumnRenamed("percentile", "p95_mwh"), keys)

@@ -1,13 +1,8 @@
 """The cities, their coordinates and the grid regions they belong to."""
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogrid.functions.dates import day_array
-
 CITIES_PER_SHARD = 10_000
 
 
@@ -53,11 +48,3 @@ def fan_out(region_rows: DataFrame, region_map: DataFrame, cities_per_shard: int
         "shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
     return copies.join(cities, ["region_id", "shard"]).select("city", *region_rows.columns)
-
-
-def missing_days(expected: DataFrame, present: DataFrame, key: str, days: Sequence[dt.date]) -> DataFrame:
-    """For each `key` in `expected`, the `date`s among `days` that `present` has no row for."""
-    wanted = day_array(days)
-    seen = present.where(F.array_contains(wanted, F.col("date"))).groupBy(key).agg(F.collect_set("date").alias("seen"))
-    missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
-    return expected.select(key).join(seen, key, "left").select(key, F.explode(missing).alias("date"))

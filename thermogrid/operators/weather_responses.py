@@ -1,9 +1,14 @@
 """From the weather service's responses, which hold parallel arrays, to one record per city and day."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermogrid.functions.dates import day_array, is_among
 from thermogrid.functions.parsing import parse_day, parse_number
+from thermogrid.operators.city_days import KEY
 from thermogrid.operators.latest import latest_per_key
 from thermogrid.sources.documents import with_document
 
@@ -50,10 +55,7 @@ def flatten(payloads: DataFrame) -> DataFrame:
 
 def current_entries(entries: DataFrame) -> DataFrame:
     """Per city and valid date, the first entry of the latest response that holds the date."""
-    versioned = entries.where(F.col("date").isNotNull()).withColumn(
-        "version", F.struct("fetch_id", (-F.col("entry_no")).alias("earliness"))
-    )
-    return latest_per_key(versioned, ["date", "city"], "version").drop("version")
+    return latest_per_key(entries.where(F.col("date").isNotNull()), KEY, "fetch_id", "entry_no")
 
 
 def one_day_requests(payloads: DataFrame) -> DataFrame:
@@ -72,14 +74,21 @@ def one_day_answers(requests: DataFrame, city_list: DataFrame) -> DataFrame:
         F.coalesce(F.col("index") >= 0, F.lit(False)).alias("has_record"),
         *_measures_at(F.col("index")),
     )
-    return latest_per_key(answers, ["date", "city"], "fetch_id").join(city_list, "city", "left_semi")
+    return latest_per_key(answers, KEY, "fetch_id").join(city_list.select("city"), "city")
+
+
+def unanswered_cities(answers: DataFrame, city_list: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each listed city and `date` among `days` that `one_day_answers` has no row for."""
+    answered = answers.where(is_among("date", days)).groupBy("city").agg(F.collect_set("date").alias("answered"))
+    missing = F.array_except(day_array(days), F.coalesce("answered", F.array()))
+    return city_list.join(answered, "city", "left").select("city", F.explode(missing).alias("date"))
 
 
 def range_answers(payloads: DataFrame, city_list: DataFrame) -> DataFrame:
     """The latest usable response per listed city to a request for several days."""
     ranges = usable_responses(payloads.where(F.col("start_date") < F.col("end_date")))
     latest = latest_per_key(ranges.select("city", "fetch_id", "daily"), ["city"], "fetch_id")
-    return latest.join(city_list, "city", "left_semi")
+    return latest.join(city_list.select("city"), "city")
 
 
 def _measures_at(index: Column) -> list[Column]:

@@ -24,7 +24,7 @@ from thermogrid.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
-DAYS_PER_STEP = 92
+DAYS_PER_STEP = 366
 
 
 class IncompleteFetch(RuntimeError):
@@ -106,10 +106,17 @@ class Backfill:
     ) -> DataFrame:
         """Land the pending days step by step. Returns the job's outcomes in the range, earlier runs' included."""
         ledger = Ledger(self.lake)
-        tally = Counter()
+        counts = Counter()
         for first in range(0, len(pending), self.days_per_step):
             outcomes = list(land_days(pending[first : first + self.days_per_step], utc_now()))
             ledger.record(job, outcomes)
-            tally.update(f"{outcome.dataset} {'failed' if outcome.error else 'success'}" for outcome in outcomes)
-        logger.info("Backfill %s finished: %s.", job, dict(tally) or "nothing to do")
+            counts.update(f"{outcome.dataset} {'failed' if outcome.error else 'success'}" for outcome in outcomes)
+        logger.info("Backfill %s finished: %s.", job, dict(counts) or "nothing to do")
         return ledger.latest(job).where(is_within(F.col("date"), self.start, self.end))
+
+
+def tally(outcomes: DataFrame) -> DataFrame:
+    """How many dates ended with each `status`, and the first and last of them."""
+    return outcomes.groupBy("status").agg(
+        F.count("*").alias("dates"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )

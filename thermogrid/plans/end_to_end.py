@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from thermogrid.operators import reports
 from thermogrid.plans import curation, landing
 from thermogrid.sources.lake import Lake
-from thermogrid.sources.schemas import DATASETS
 from thermogrid.sources.tables import Feeds
 
 
@@ -18,7 +17,6 @@ def profile_cities(lake: Lake, feeds: Feeds, days: Sequence[dt.date] | None = No
     The stages meet only through the lake and each replaces what it wrote before, so after a stop, run it again.
     """
     days = landing.request_days(feeds) if days is None else days
-    for dataset in DATASETS:
-        landing.land(lake, feeds, dataset, days)
+    landing.land(lake, feeds, days)
     curation.curate_folders(lake, days)
     return reports.city_summary(lake.curated.read())

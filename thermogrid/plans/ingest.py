@@ -5,15 +5,16 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import utc_now, yesterday
 from thermogrid.operators import runs
-from thermogrid.plans import landing
+from thermogrid.plans.landing import LANDINGS, DayOutcome, Ledger
 from thermogrid.plans.run_log import RunLog
+from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import DATASETS, TABLES, Schema
 from thermogrid.sources.stored import Log, local_frame
@@ -35,9 +36,10 @@ _ALERT: Schema = {
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The runs as the log stores them, and the dates that lost both sources and should be tried again."""
+    """The runs as the log stores them, the JSON summaries of those that landed anything, and the dates to retry."""
 
     runs: DataFrame
+    summaries: DataFrame
     retry_dates: list[dt.date]
 
 
@@ -63,37 +65,47 @@ def ingest(
     """
     now = now or utc_now()
     days = [yesterday(now)] if run_dates is None else sorted(set(run_dates))
-    attempt = {"deployment_id": deployment_id, "run_ts": now}
-    outcomes = [attempt | outcome for source in DATASETS for outcome in _try_source(lake, feeds, source, days, now)]
+    sources = side_by_side(lake.spark, [partial(_try_source, lake, feeds, source, days, now) for source in DATASETS])
+    landed = [outcome for outcomes, _ in sources for outcome in outcomes]
+    source_outcomes = [
+        {
+            "deployment_id": deployment_id,
+            "run_date": outcome.date,
+            "run_ts": now,
+            "source": outcome.dataset,
+            "records": outcome.records,
+            "duration_ms": duration_ms,
+            "error": outcome.error and f"{outcome.dataset}: {outcome.error}",
+        }
+        for outcomes, duration_ms in sources
+        for outcome in outcomes
+    ]
 
-    attempts = runs.attempts(local_frame(lake.spark, outcomes, TABLES["source_outcomes"]).coalesce(1))
     run_log = RunLog(lake)
-    run_log.upsert(attempts)
-    metrics_log(lake).append(runs.metrics(attempts))
-    alerts_log(lake).append(runs.alerts(attempts))
+    attempts = runs.attempts(local_frame(lake.spark, source_outcomes, TABLES["source_outcomes"]).coalesce(1))
+    bookkeeping = [
+        partial(Ledger(lake).record, "ingest", landed),
+        partial(run_log.upsert, attempts),
+        partial(metrics_log(lake).append, runs.metrics(attempts)),
+        partial(alerts_log(lake).append, runs.alerts(attempts)),
+    ]
+    side_by_side(lake.spark, bookkeeping)
 
-    retry_dates = sorted(set(days) - {outcome["run_date"] for outcome in outcomes if outcome["error"] is None})
+    retry_dates = sorted(set(days) - {outcome.date for outcome in landed if outcome.error is None})
     logger.info("Ingested %d dates; %d lost both sources.", len(days), len(retry_dates))
-    return IngestResult(run_log.lookup(*days).where(F.col("deployment_id") == deployment_id), retry_dates)
+    logged = run_log.lookup(*days).where(F.col("deployment_id") == deployment_id)
+    return IngestResult(logged, runs.summaries(attempts), retry_dates)
 
 
-def _try_source(lake: Lake, feeds: Feeds, source: str, days: list[dt.date], now: dt.datetime) -> list[dict[str, Any]]:
-    """Land one source. Whatever goes wrong becomes its outcome, so that the other source still runs."""
+def _try_source(
+    lake: Lake, feeds: Feeds, source: str, days: list[dt.date], now: dt.datetime
+) -> tuple[list[DayOutcome], int]:
+    """Land one source and time it, in milliseconds. Whatever goes wrong becomes the outcome of its days."""
     started = time.monotonic()
     try:
-        results = [(day.date, day.records, day.error) for day in landing.land(lake, feeds, source, days, now)]
+        outcomes = LANDINGS[source](lake, feeds, days, now)
     except Exception as failure:
         logger.exception("Landing %s failed.", source)
-        first_line = f"{type(failure).__name__}: {failure}".splitlines()[0]
-        results = [(day, 0, first_line) for day in days]
-    duration_ms = round(1000 * (time.monotonic() - started))
-    return [
-        {
-            "run_date": day,
-            "source": source,
-            "records": records,
-            "duration_ms": duration_ms,
-            "error": error and f"{source}: {error}",
-        }
-        for day, records, error in results
-    ]
+        error = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        outcomes = [DayOutcome(source, day, answered=0, unanswered=0, records=0, error=error) for day in days]
+    return outcomes, round(1000 * (time.monotonic() - started))

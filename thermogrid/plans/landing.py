@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from thermogrid.functions.dates import is_among, utc_now
 from thermogrid.operators import demand_responses, inventory, sites, weather_responses
 from thermogrid.operators.latest import latest_per_key
 from thermogrid.operators.runs import NO_RECORDS
+from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
-from thermogrid.sources.schemas import ENERGY, WEATHER, Schema
+from thermogrid.sources.schemas import DATASETS, ENERGY, WEATHER, Schema
 from thermogrid.sources.stored import Log
 from thermogrid.sources.tables import Feeds
 from thermogrid.sources.workspace import cached
@@ -106,7 +108,7 @@ def land_weather(lake: Lake, feeds: Feeds, days: Sequence[dt.date], now: dt.date
         if complete := [outcome.date for outcome in outcomes if outcome.records]:
             lake.raw.land(WEATHER, answers.where(F.col("has_record") & is_among("date", complete)), now)
         if incomplete := [outcome.date for outcome in outcomes if outcome.unanswered]:
-            missing = sites.missing_days(feeds.city_list, answers, "city", incomplete)
+            missing = weather_responses.unanswered_cities(answers, feeds.city_list, incomplete)
             unanswered_cities(lake).append(missing.withColumn("reported_at", F.lit(now)))
     return outcomes
 
@@ -142,11 +144,10 @@ def land_energy(lake: Lake, feeds: Feeds, days: Sequence[dt.date], now: dt.datet
 LANDINGS = {WEATHER: land_weather, ENERGY: land_energy}
 
 
-def land(
-    lake: Lake, feeds: Feeds, dataset: str, days: Sequence[dt.date], now: dt.datetime | None = None
-) -> list[DayOutcome]:
-    """Land one dataset's responses for some days, replacing those days, and enter the outcomes in the ledger."""
-    outcomes = LANDINGS[dataset](lake, feeds, days, now or utc_now())
+def land(lake: Lake, feeds: Feeds, days: Sequence[dt.date], datasets: Sequence[str] = DATASETS) -> list[DayOutcome]:
+    """Land the responses for some days, replacing those days, and enter the outcomes in the ledger."""
+    landings = [partial(LANDINGS[dataset], lake, feeds, days, utc_now()) for dataset in datasets]
+    outcomes = [outcome for of_dataset in side_by_side(lake.spark, landings) for outcome in of_dataset]
     Ledger(lake).record("landing", outcomes)
     return outcomes
 

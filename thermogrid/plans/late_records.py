@@ -4,21 +4,22 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates
 from thermogrid.limits import DEFAULT_LIMITS, Limits
-from thermogrid.operators import audits, city_days, inventory
+from thermogrid.operators import city_days, inventory
+from thermogrid.operators.latest import latest_per_key
 from thermogrid.sources.folders import Grain, period_start
 from thermogrid.sources.lake import Lake
-from thermogrid.sources.schemas import ENERGY, FEATURES, VALUES, WEATHER, Schema
+from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, MAIN_MEASURE, VALUES, WEATHER, Schema
 from thermogrid.sources.stored import DatedTable, Journal, Log
 
 logger = logging.getLogger(__name__)
 
-_RECORD_IDS: Schema = {"weather_record_id": "bigint", "energy_record_id": "bigint"}
-_PAIR: Schema = {"city": "string", "date": "date", **_RECORD_IDS, **VALUES[WEATHER], **VALUES[ENERGY]}
+_RECORD: Schema = {"dataset": "string", "record_id": "bigint", "city": "string", "date": "date"} | VALUES[WEATHER] | VALUES[ENERGY]
+_ROW: Schema = {**CITY_DAY, "weather_record_id": "bigint", "energy_record_id": "bigint"}
 _CHANGES = ("inserted", "updated", "deleted")
 _LOAD: Schema = {"load_month": "date", **dict.fromkeys(_CHANGES, "bigint"), "table_rows": "bigint"}
 
@@ -38,7 +39,7 @@ class MergedCityDays:
 
     @property
     def table(self) -> DatedTable:
-        return DatedTable(self.lake.spark, self.lake.path("curated", "merged_city_days"), _PAIR | FEATURES, self.grain)
+        return DatedTable(self.lake.spark, self.lake.path("curated", "merged_city_days"), _ROW, self.grain)
 
     @property
     def loads(self) -> Log:
@@ -47,24 +48,28 @@ class MergedCityDays:
 
     @property
     def _journal(self) -> Journal:
-        return Journal(self.lake.spark, self.lake.path("journals", "merged_city_days"), _PAIR, self.grain)
+        return Journal(self.lake.spark, self.lake.path("journals", "merged_city_days"), _RECORD, self.grain)
 
-    def merge(self, weather: DataFrame, energy: DataFrame, through: dt.date = dt.date.max) -> DataFrame:
+    def merge(self, weather: DataFrame, energy: DataFrame, through: dt.date | None = None) -> DataFrame:
         """Apply the loads after the last finished one, oldest first, and return the log of all loads.
 
-        A finished load is never opened again, so pass `through` to hold back a month that is still running.
+        The last load applied is that of the month of `through`. A finished load is
+        never opened again, so by default the month that is still running has to wait.
         """
-        last = max(self.loads.read().collect(), default=Row(load_month=dt.date.min, table_rows=0))
+        through = through or dates.utc_now().date().replace(day=1) - dt.timedelta(days=1)
+        is_due = F.col("load_month") <= dates.day_literal(through)
+        last = max(self.loads.read().collect(), default=None)
+        if last:
+            resume_at = dt.datetime.combine(dates.next_month(last.load_month), dt.time(), dt.timezone.utc)
+            is_due &= F.col("ingested_at") >= resume_at
         load_month = dates.month_start(dates.utc_date(F.col("ingested_at")))
-        is_due = dates.is_within(F.col("load_month"), last.load_month + dt.timedelta(days=1), through)
-        weather, energy = (records.withColumn("load_month", load_month).where(is_due) for records in (weather, energy))
+        records = city_days.both_datasets(weather, energy).withColumn("load_month", load_month).where(is_due)
 
-        due = inventory.distinct_days(audits.both_datasets(weather, energy, "load_month"), "load_month")
-        if due:
+        if due := inventory.distinct_days(records, "load_month"):
             # The history is scanned once, however many loads are due.
-            arrivals = city_days.latest_pairs(city_days.stack(weather, energy, ["load_month"]), by=["load_month"])
+            arrivals = latest_per_key(city_days.keyed(records), [*city_days.KEY, "dataset", "load_month"], "record_id")
             self._journal.record(arrivals, F.col("load_month"))
-            self._apply(due, last.table_rows)
+            self._apply(due, last.table_rows if last else 0)
         return self.loads.read()
 
     def _apply(self, due: list[dt.date], table_rows: int) -> None:
@@ -74,8 +79,8 @@ class MergedCityDays:
             changed = [change for change in changes if change.batch == load.isoformat()]
             if filled := [change.period for change in changed if change.period_rows]:
                 loaded = self._journal.read(filled).where(F.col("batch") <= load.isoformat())
-                current = city_days.latest_pairs(loaded).where(city_days.is_plausible(self.limits))
-                self.table.replace(city_days.with_features(current))
+                pairs = city_days.latest_pairs(*(loaded.where(F.col("dataset") == dataset) for dataset in DATASETS))
+                self.table.replace(city_days.with_features(pairs.where(city_days.is_plausible(self.limits))))
             self.table.withdraw(change.period for change in changed if not change.period_rows)
 
             counts = {name: sum(change[name] for change in changed) for name in _CHANGES}
@@ -86,23 +91,23 @@ class MergedCityDays:
     def _count_changes(self, journal: DataFrame) -> DataFrame:
         """Per load and period that it changes: the inserts, updates and deletes, and the rows left.
 
-        The journal has at most one row per key and load, which bounds the window.
+        The journal has at most two rows per key and load, which bounds the window.
         """
         history = Window.partitionBy(*city_days.KEY).orderBy("batch")
-        after = journal.withColumns(
-            {
-                "temp_mean_f": F.max_by("temp_mean_f", "weather_record_id").over(history),
-                "avg_demand_mwh": F.max_by("avg_demand_mwh", "energy_record_id").over(history),
-                "versions": F.struct(*[F.max(name).over(history).alias(name) for name in _RECORD_IDS]),
-            }
-        ).withColumn("after", F.when(city_days.is_plausible(self.limits), F.col("versions")))
-        before, now = F.col("before"), F.col("after")
-        changed = after.withColumn("before", F.lag(now).over(history)).where(~before.eqNullSafe(now))
+        newest = {}
+        for dataset, measure in MAIN_MEASURE.items():
+            record_id = F.when(F.col("dataset") == dataset, F.col("record_id"))
+            newest[dataset] = F.max(record_id).over(history)
+            newest[measure] = F.max_by(measure, record_id).over(history)
+        stored_ids = F.when(city_days.is_plausible(self.limits), F.struct(*DATASETS))
+        before, after = F.col("before"), F.col("after")
+        states = journal.withColumns(newest).withColumn("after", stored_ids).withColumn("before", F.lag(after).over(history))
+        changed = states.where(~before.eqNullSafe(after))
 
         counts = changed.groupBy("batch", period_start(F.col("date"), self.grain).alias("period")).agg(
             F.count_if(before.isNull()).alias("inserted"),
-            F.count_if(before.isNotNull() & now.isNotNull()).alias("updated"),
-            F.count_if(now.isNull()).alias("deleted"),
+            F.count_if(before.isNotNull() & after.isNotNull()).alias("updated"),
+            F.count_if(after.isNull()).alias("deleted"),
         )
         growth = F.col("inserted") - F.col("deleted")
         return counts.withColumn("period_rows", F.sum(growth).over(Window.partitionBy("period").orderBy("batch")))

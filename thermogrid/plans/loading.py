@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import utc_now
 from thermogrid.limits import DEFAULT_LIMITS, Limits
-from thermogrid.operators import audits, city_days, quarantine
+from thermogrid.operators import city_days, quarantine
+from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
-from thermogrid.sources.schemas import DATASETS, ENERGY, WEATHER
+from thermogrid.sources.schemas import DATASETS
 from thermogrid.sources.stored import DatedTable, store
-from thermogrid.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -44,18 +44,21 @@ def load_with_quarantine(
 
     Returns the quarantine as stored, after checking that it and the curated rows account for every record.
     """
-    now = F.lit(utc_now())
-    with cached(city_days.latest_pairs(city_days.stack(weather, energy))) as pairs:
-        good = city_days.with_features(pairs.where(city_days.is_plausible(limits)))
-        lake.curated.replace(good.withColumn("processed_at", now))
-        rejected = quarantine.rejected_records(weather, WEATHER, pairs, limits).unionByName(
-            quarantine.rejected_records(energy, ENERGY, pairs, limits), allowMissingColumns=True
-        )
-        set_aside = store(rejected, lake.path("quarantine"))
-
-    curated = lake.curated.read().where(F.col("processed_at") == now).count()
+    now = utc_now()
+
+    def curate() -> int:
+        load_city_days(lake.curated, weather, energy, limits=limits, processed_at=now)
+        return lake.curated.read().where(F.col("processed_at") == now).count()
+
+    def quarantine_the_rest() -> DataFrame:
+        return store(quarantine.rejected_records(weather, energy, limits), lake.path("quarantine"))
+
+    def count_records() -> dict[str, int]:
+        distinct = city_days.both_datasets(weather, energy).select("dataset", "record_id").distinct()
+        return dict(distinct.groupBy("dataset").count().collect())
+
+    curated, set_aside, records = side_by_side(lake.spark, [curate, quarantine_the_rest, count_records])
     quarantined = dict(set_aside.groupBy("dataset").count().collect())
-    records = dict(audits.both_datasets(weather, energy, "record_id").distinct().groupBy("dataset").count().collect())
     balance = f"{curated} curated rows and {quarantined} quarantined records, of {records}"
     if any(curated + quarantined.get(dataset, 0) != records.get(dataset, 0) for dataset in DATASETS):
         raise RuntimeError(f"The counts do not add up: {balance}.")

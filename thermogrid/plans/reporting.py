@@ -2,13 +2,15 @@
 
 import datetime as dt
 import logging
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.models import forecast, load_shapes, stress
 from thermogrid.operators import reports, sketches
+from thermogrid.session import side_by_side
 from thermogrid.sources import catalog
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.stored import local_frame, store
@@ -19,17 +21,14 @@ logger = logging.getLogger(__name__)
 
 def run_reports(lake: Lake, table_name: str | None = None) -> DataFrame:
     """Publish the curated table for SQL, store each standard report in its own folder and count what was stored."""
-    sizes = []
+
+    def run(report: Callable[[DataFrame], DataFrame], days: DataFrame) -> DataFrame:
+        stored = store(report(days), lake.path("reports", report.__name__))
+        size = stored.agg(F.count("*").alias("result_rows"), F.count_distinct("city").alias("cities"))
+        return size.select(F.lit(report.__name__).alias("report"), "*")
+
     with cached(lake.spark.table(catalog.publish(lake.curated, table_name))) as days:
-        for report in reports.STANDARD_REPORTS:
-            stored = store(report(days), lake.path("reports", report.__name__))
-            sizes.append(
-                stored.agg(
-                    F.lit(report.__name__).alias("report"),
-                    F.count("*").alias("result_rows"),
-                    F.count_distinct("city").alias("cities"),
-                )
-            )
+        sizes = side_by_side(lake.spark, [partial(run, report, days) for report in reports.STANDARD_REPORTS])
     return reduce(DataFrame.unionByName, sizes)
 
 

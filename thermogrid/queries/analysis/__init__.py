@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import audits, baselines, events, nearest, sensitivity, sketches, spells
+from thermogrid.operators import baselines, city_days, events, nearest, sensitivity, sketches, spells
 from thermogrid.plans import reporting
 from thermogrid.queries.shared import read_city_days, read_region_days
 from thermogrid.sources.lake import Lake
@@ -87,5 +87,5 @@ def approx_monthly_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cities and city-days per source by month, by year and in all."""
-    records = audits.both_datasets(*read_history(spark, tables_dir), "city", "date")
+    records = city_days.both_datasets(*read_history(spark, tables_dir))
     return reporting.report_coverage(Lake.scratch(spark, "coverage"), records)

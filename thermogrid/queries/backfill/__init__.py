@@ -5,8 +5,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import audits, city_days, inventory
-from thermogrid.plans.backfill import Backfill, IncompleteFetch
+from thermogrid.operators import city_days, inventory
+from thermogrid.plans.backfill import Backfill, IncompleteFetch, tally
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.tables import read_feeds, read_history, read_table
 
@@ -39,6 +39,13 @@ def backfill_daily_job(
     return _backfill(spark, tables_dir, "raw_weather", start, end).day_by_day()
 
 
+def backfill_outcome_tally(
+    spark: SparkSession, tables_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
+    """Run the day-by-day backfill and count the dates that succeeded and failed."""
+    return tally(backfill_daily_job(spark, tables_dir, start, end))
+
+
 def backfill_bulk_job(
     spark: SparkSession, tables_dir: str, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
 ) -> DataFrame:
@@ -60,7 +67,7 @@ def backfill_energy_gap_repair(
 
 
 def _calendar(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date) -> DataFrame:
-    records = audits.both_datasets(*read_history(spark, tables_dir), "folder_date")
+    records = city_days.both_datasets(*read_history(spark, tables_dir))
     files = inventory.describe_files(read_table(spark, tables_dir, "raw_files"))
     return inventory.landing_calendar(inventory.folder_evidence(records, files), start, end)
 

@@ -28,9 +28,14 @@ def clean_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_days.clean(read_table(spark, tables_dir, "raw_energy"), ENERGY)
 
 
+def city_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather joined with demand, unchecked, with all measures of both."""
+    return city_days.joined_rows(*read_history(spark, tables_dir))
+
+
 def city_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather joined with demand, unchecked, with every feature, label and partition key."""
-    rows = city_days.with_labels(city_days.with_features(city_days.joined_rows(*read_history(spark, tables_dir))))
+    rows = city_days.with_labels(city_days.with_features(city_day_join(spark, tables_dir)))
     return rows.select(*_CORE, *FEATURES, "temp_band", "extreme_label", "season", "year", "month", "day")
 
 
@@ -63,7 +68,8 @@ def curated_day_overwrite(
 
 def curated_late_record_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the history into a stored table load by load, counting inserts, updates and deletes."""
-    return MergedCityDays(Lake.scratch(spark, "late_records")).merge(*read_history(spark, tables_dir))
+    table = MergedCityDays(Lake.scratch(spark, "late_records"))
+    return table.merge(*read_history(spark, tables_dir), through=dt.date.max)
 
 
 def curate_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

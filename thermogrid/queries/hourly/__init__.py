@@ -29,6 +29,11 @@ def daily_peak_and_ramp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.peaks_and_ramps(read_hours(spark, tables_dir))
 
 
+def load_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand that each region reaches in 5%, 10% and so on of its hours."""
+    return hourly.load_duration(read_hours(spark, tables_dir))
+
+
 def coincident_peak_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's system-wide peak hour and every region's share of it."""
     return hourly.coincident_peak_shares(read_hours(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import city_days, demand_responses, sites, weather_responses
+from thermogrid.operators import city_days, demand_responses, reliability, sites, weather_responses
 from thermogrid.plans import end_to_end, landing
 from thermogrid.plans.ingest import ingest
 from thermogrid.sources.lake import Lake
@@ -30,6 +30,18 @@ def demand_payload_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_responses.flatten(read_table(spark, tables_dir, "demand_payloads"))
 
 
+def first_hours_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings behind each landed demand day: the first 24 of the request's latest usable response."""
+    readings = demand_responses.request_readings(read_table(spark, tables_dir, "demand_payloads"))
+    return readings.dropna(subset="period").drop("answered", "value")
+
+
+def service_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the services' calls failed for each requested date, and how many requests a retry rescued."""
+    feeds = read_feeds(spark, tables_dir)
+    return reliability.service_reliability(feeds.weather_payloads, feeds.demand_payloads)
+
+
 def skipped_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cities left without demand on a requested date, and what went wrong with their region."""
     payloads, region_map = read_table(spark, tables_dir, "demand_payloads"), read_table(spark, tables_dir, "region_map")
@@ -39,14 +51,14 @@ def skipped_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all one-day weather responses as raw day folders and read them back."""
     lake, feeds = Lake.scratch(spark, "weather_landing"), read_feeds(spark, tables_dir)
-    landing.land(lake, feeds, WEATHER, landing.weather_request_days(feeds))
+    landing.land(lake, feeds, landing.weather_request_days(feeds), [WEATHER])
     return _landed(lake, WEATHER)
 
 
 def energy_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll all demand responses up to days, land them for each region's cities and read them back."""
     lake, feeds = Lake.scratch(spark, "energy_landing"), read_feeds(spark, tables_dir)
-    landing.land(lake, feeds, ENERGY, landing.demand_request_days(feeds))
+    landing.land(lake, feeds, landing.demand_request_days(feeds), [ENERGY])
     return _landed(lake, ENERGY)
 
 

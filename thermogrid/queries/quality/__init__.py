@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.operators import audits, city_days, quality
 from thermogrid.sources.tables import read_history, read_table
-from thermogrid.sources.workspace import checkpoint
 
 
 def dq_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def dq_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_violation_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten offenders for each rule that names any."""
-    return quality.sample_offenders(checkpoint(quality.offending_values(*read_history(spark, tables_dir))))
+    return quality.violation_samples(*read_history(spark, tables_dir))
 
 
 def stage_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +60,13 @@ def region_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late records land and how often they are corrected, by dataset and month."""
     return audits.landing_delay_profile(*read_history(spark, tables_dir))
+
+
+def region_membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of time in which each city reported under one grid region."""
+    return audits.region_membership_history(read_table(spark, tables_dir, "raw_energy"))
+
+
+def unlisted_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city names that match nothing, each with the listed city it probably means."""
+    return audits.unlisted_city_names(*read_history(spark, tables_dir), read_table(spark, tables_dir, "city_list"))

@@ -1,16 +1,8 @@
--- uses: demand_entries
+-- uses: latest_demand, first_hours
 -- Each request's latest usable response with the statistics of its first 24 readings.
-WITH latest AS (
-    SELECT region_id, request_date AS date, max(fetch_id) AS fetch_id FROM usable_demand GROUP BY ALL
-), first_hours AS (
-    SELECT fetch_id, value, demand_mwh
-    FROM demand_entries
-    WHERE series_type = 'D' AND regexp_full_match(period, request_date || 'T([01]\d|2[0-3])')
-    QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY period, entry_no) <= 24
-)
 SELECT region_id, date, count(value) > count(demand_mwh) AS has_bad_value,
        round_even(sum(round(demand_mwh * 1e6)) / (count(demand_mwh) * 1e4), 0) / 100 AS avg_demand_mwh,
        max(demand_mwh) AS max_demand_mwh, min(demand_mwh) AS min_demand_mwh,
        count(demand_mwh)::INTEGER AS hours_collected
-FROM latest LEFT JOIN first_hours USING (fetch_id)
+FROM latest_demand LEFT JOIN first_hours USING (fetch_id)
 GROUP BY region_id, date

@@ -19,35 +19,35 @@ def incremental_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = IncrementalCuration(Lake.scratch(spark, "incremental_curation"))
     for files in in_order_of(read_table(spark, tables_dir, "raw_files"), "modified_at"):
         job.lake.raw.restore(files)
-        job.drain(job.arrivals())
+        job.run(job.arrivals())
     return job.result().select("city", "date", "region_id", "temp_mean_f", "avg_demand_mwh", *FEATURES)
 
 
 def stream_weather_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A current weather table in which revised responses replace older ones."""
     job = CurrentWeather(Lake.scratch(spark, "weather_stream"))
-    return job.drain(stream_table(spark, tables_dir, "weather_payloads"))
+    return job.run(stream_table(spark, tables_dir, "weather_payloads"))
 
 
 def stream_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily demand statistics kept current under late, repeated and corrected readings."""
     job = DailyDemand(Lake.scratch(spark, "demand_stream"))
-    return job.drain(stream_table(spark, tables_dir, "demand_readings"))
+    return job.run(stream_table(spark, tables_dir, "demand_readings"))
 
 
 def stream_city_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather and demand records paired as they arrive, up to two days apart."""
     weather, energy = stream_table(spark, tables_dir, "raw_weather"), stream_table(spark, tables_dir, "raw_energy")
-    return RecordMatching(Lake.scratch(spark, "matching_stream")).drain(measured_records(weather, energy))
+    return RecordMatching(Lake.scratch(spark, "matching_stream")).run(measured_records(weather, energy))
 
 
 def stream_extreme_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's running streak and its longest hot and cold ones, repaired as late days arrive."""
     job = CityStreaks(Lake.scratch(spark, "streak_stream"))
-    return job.drain(stream_table(spark, tables_dir, "raw_weather"))
+    return job.run(stream_table(spark, tables_dir, "raw_weather"))
 
 
 def stream_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A live board of run statuses and alerts per run date."""
     job = RunHealth(Lake.scratch(spark, "health_stream"))
-    return job.drain(stream_table(spark, tables_dir, "source_outcomes"))
+    return job.run(stream_table(spark, tables_dir, "source_outcomes"))

@@ -1,16 +1,21 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session, and getting the most out of one that the caller started."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,3 +29,36 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("thermogrid").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Tune the session for work on many folders inside the block, and leave it as it was."""
+    settings = {
+        # Writes rely on adaptive execution to split oversized partitions.
+        "spark.sql.adaptive.enabled": "true",
+        # A write pays for every folder it opens, however few bytes go there, so keep all cores busy.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # One listing task per core instead of one per path.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    differing = [name for name in settings if before[name] != settings[name]]
+    for name in differing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in differing:
+            spark.conf.set(name, before[name])
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps at once, so that the tail of one does not leave the cluster idle.
+
+    All steps run to their end; then the first failure, if any, is raised.
+    """
+    with tuned(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,14 +2,14 @@
 
 import datetime as dt
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import month_start, partition_keys
+from thermogrid.session import tuned
 
 Grain = Literal["day", "month"]
 
@@ -20,13 +20,6 @@ _FOLDER_PATTERN: dict[Grain, str] = {
     "month": r"/year=([0-9]{4})/month=([0-9]{2})()",
 }
 
-# A partitioned write pays for every folder it opens, however few bytes go there,
-# so small shuffles should still be spread over all cores.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
-}
-
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -96,18 +89,6 @@ def write_partitions(
     Spark stages the files and moves the folders into place only after every task has succeeded.
     Rebalancing gives an ordinary partition one file and splits an oversized one over many tasks.
     """
-    with _settings(rows.sparkSession, _WRITE_SETTINGS):
+    with tuned(rows.sparkSession):
         writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode(mode)
         writer.options(partitionOverwriteMode="dynamic", **options).format(file_format).save(root)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -8,10 +8,12 @@ many lines, that gives all its records or, if it is damaged, none.
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermogrid.session import side_by_side, tuned
 from thermogrid.sources import folders, raw_files
 from thermogrid.sources.raw_files import RECORD_AS_TEXT
 from thermogrid.sources.schemas import DATASETS, RAW_RECORD, Schema, ddl, empty_frame
@@ -82,19 +84,25 @@ class RawZone:
 
     def restore(self, archive: DataFrame) -> None:
         """Add the files of an archive table to their day folders, under new names."""
-        files = raw_files.located(archive)
-        for dataset in DATASETS:
-            own = files.where(F.col("dataset") == dataset)
+
+        def write(dataset: str) -> None:
+            own = raw_files.located(archive).where(F.col("dataset") == dataset)
             filed = folders.with_partition_columns(own, F.col("folder_date")).select("content", *_DAY_COLUMNS)
             folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "text", "append", maxRecordsPerFile="1")
 
-    def scan(self, days: Sequence[dt.date] | None = None, datasets: Sequence[str] = DATASETS) -> RawScan:
+        side_by_side(self.spark, [partial(write, dataset) for dataset in DATASETS])
+
+    def scan(
+        self, days: Sequence[dt.date] | None = None, datasets: Sequence[str] = DATASETS, delivered_only: bool = False
+    ) -> RawScan:
         """Read the folders of the given days, or all. A missing folder is no error."""
+        layouts = [self._json_arrays] if delivered_only else [self._json_arrays, self._json_lines]
         rows = empty_frame(self.spark, _SCAN_SCHEMA)
         for dataset in datasets:
             paths = [f"{self.root(dataset)}/{folders.folder_name(day, 'day')}" for day in self.days(dataset, days)]
             if paths:
-                rows = rows.unionByName(self._json_lines(dataset, paths)).unionByName(self._json_arrays(dataset, paths))
+                with tuned(self.spark):
+                    rows = reduce(DataFrame.unionByName, [read(dataset, paths) for read in layouts], rows)
         return RawScan(rows)
 
     def arrivals(self, dataset: str, files_per_batch: int | None = None) -> DataFrame:

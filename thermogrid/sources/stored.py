@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from thermogrid.session import tuned
 from thermogrid.sources import folders
 from thermogrid.sources.folders import PARTITION_COLUMNS, Grain
 from thermogrid.sources.schemas import Schema, conform, ddl, empty_frame
@@ -48,7 +49,8 @@ class _DatedFolders:
             paths = [self.folder(period) for period in self.periods(periods)]
         if not paths:
             return empty_frame(self.spark, self.stored_schema)
-        return self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path).parquet(*paths)
+        with tuned(self.spark):
+            return self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path).parquet(*paths)
 
     def _replace(self, rows: DataFrame) -> None:
         dated = folders.with_partition_columns(rows, F.col(self.date_column), self.grain)

@@ -1,14 +1,12 @@
 """The input tables: one Parquet file or folder per table, side by side in one folder."""
 
-import logging
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.sources.folders import glob
-from thermogrid.sources.schemas import TABLES, ddl, empty_frame
-
-logger = logging.getLogger(__name__)
+from thermogrid.sources.schemas import TABLES, ddl
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,21 +24,31 @@ def read_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 @dataclass(frozen=True)
 class Feeds:
-    """What the landing jobs work from: the places to cover and the two services' responses."""
+    """What the landing jobs work from: the places to cover and the two services' responses.
 
-    city_list: DataFrame
-    region_map: DataFrame
-    weather_payloads: DataFrame
-    demand_payloads: DataFrame
+    `table` gives a table by name. It is asked only when a source needs that
+    table, so one that cannot be read fails its own source and not the other.
+    """
 
+    table: Callable[[str], DataFrame]
 
-def read_feeds(spark: SparkSession, tables_dir: str) -> Feeds:
-    """Read the feeds. An absent table is taken as empty, so that it fails one source and not both."""
+    @property
+    def city_list(self) -> DataFrame:
+        return self.table("city_list")
+
+    @property
+    def region_map(self) -> DataFrame:
+        return self.table("region_map")
 
-    def read(name: str) -> DataFrame:
-        if glob(spark, table_path(tables_dir, name)):
-            return read_table(spark, tables_dir, name)
-        logger.warning("There is no table at %s.", table_path(tables_dir, name))
-        return empty_frame(spark, TABLES[name])
+    @property
+    def weather_payloads(self) -> DataFrame:
+        return self.table("weather_payloads")
 
-    return Feeds(*(read(field.name) for field in fields(Feeds)))
+    @property
+    def demand_payloads(self) -> DataFrame:
+        return self.table("demand_payloads")
+
+
+def read_feeds(spark: SparkSession, tables_dir: str) -> Feeds:
+    """The feeds in a folder. Each table is listed once, so a job sees one state of it throughout."""
+    return Feeds(cache(partial(read_table, spark, tables_dir)))

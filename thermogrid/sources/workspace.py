@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermogrid.session import tuned
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,7 +40,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with tuned(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

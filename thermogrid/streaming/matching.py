@@ -32,12 +32,8 @@ _PAIR: Schema = {
 
 def measured_records(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """The two raw streams as one: the records that have a key and their main measure."""
-
-    def side(records: DataFrame, dataset: str) -> DataFrame:
-        named = records.withColumns({"dataset": F.lit(dataset), "measure": F.col(MAIN_MEASURE[dataset])})
-        return city_days.keyed(named).where(F.col("measure").isNotNull()).select(*_RECORD)
-
-    return side(weather, WEATHER).unionByName(side(energy, ENERGY))
+    records = city_days.keyed(city_days.both_datasets(weather, energy))
+    return records.withColumn("measure", F.coalesce(*MAIN_MEASURE.values())).where(F.col("measure").isNotNull())
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ class CurrentWeather(JournalledJob):
             self.unusable.record(responses.where(~F.col("usable")), batch_id)
             entries = weather_responses.current_entries(weather_responses.daily_entries(responses))
             history = self._history_around(entries, batch_id, _ENTRY)
-        self._table("current", _ENTRY).replace(latest_per_key(history.select(*_ENTRY), ["date", "city"], "fetch_id"))
+        self._table("current", _ENTRY).replace(latest_per_key(history.select(*_ENTRY), ["city", "date"], "fetch_id"))
 
     def result(self) -> DataFrame:
         return self._table("current", _ENTRY).read().select(*_ENTRY)
