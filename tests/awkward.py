@@ -25,10 +25,10 @@ PLACES = {
     "Alder": (40.0, -100.0),
     "alder": (40.0, -100.0),
     "Alder ": (40.0, -101.0),
-    "Birch, \"Old\"": (40.0, -99.0),
-    "Café": (41.2, -99.5),
-    "Café": (-0.5, -0.5),
-    "Ｚed": (0.5, 0.5),
+    'Birch, "Old"': (40.0, -99.0),
+    "Caf\u00e9": (41.2, -99.5),
+    "Cafe\u0301": (-0.5, -0.5),
+    "\uff3aed": (0.5, 0.5),
     "\U0001d419ed": (0.5, 0.5),
     "": (10.0, 179.9),
     "East": (10.0, -179.9),
@@ -145,7 +145,8 @@ class _Inventor(random.Random):
                     ]
                     text = json.dumps(records, indent=2, ensure_ascii=self.random() < 0.5)
                     text = self.mostly(text, ["[]", "", text[:-2], text + "]", "{}", "[1]", "[{}, null]", "[{}]"], 0.3)
-                    files.append((f"raw/{dataset}/{day:year=%Y/month=%m/day=%d}/{dataset}_{day:%Y%m%d}_{number:05}.json", text))
+                    folder = f"raw/{dataset}/{day:year=%Y/month=%m/day=%d}"
+                    files.append((f"{folder}/{dataset}_{day:%Y%m%d}_{number:05}.json", text))
         return [(path, self.instant(dt.date(2026, 3, 1), self.uniform(0, 900)), text) for path, text in files]
 
     def responses(self, make_body, share_lost):
@@ -194,12 +195,13 @@ class _Inventor(random.Random):
     def demand_readings(self):
         rows = []
         for region in ("N", "S", "", "Zero", "Unmapped", None):
+            odd = [None, *BAD_NUMBERS] + ([] if region == "Zero" else [" 99.5 ", "-3", "1e3", "+.5", "600000"])
             for day in _days("2025-03-08", 3) + _days("2025-03-12", 4):
+                bad_periods = [None, f"{day}T24", "2025-02-30T01", f"{day} 01"]
                 for hour in range(self.choice([0, 0, 5, 6, 7]), 24):
                     for _ in range(self.mostly(1, [0, 2, 3], 0.3)):
                         value = "0" if region == "Zero" else str(self.choice([100, 100.125, 101.5, 102.005]))
-                        odd = [None, *BAD_NUMBERS] + ([] if region == "Zero" else [" 99.5 ", "-3", "1e3", "+.5", "600000"])
-                        period = self.mostly(f"{day}T{hour:02}", [None, f"{day}T24", "2025-02-30T01", f"{day} 01"], 0.03)
+                        period = self.mostly(f"{day}T{hour:02}", bad_periods, 0.03)
                         series = self.mostly("D", ["d", "D ", None], 0.05)
                         rows.append((region, period, series, self.mostly(value, odd), self.instant(day, 30)))
         return rows

@@ -51,7 +51,8 @@ def matched(spark: SparkSession, *days: tuple[str, str, float, float]) -> tuple[
 
 def weather_response(city: str, dates: list[str], means: list, **other) -> dict:
     body = json.dumps({"daily": {"time": dates, "temperature_2m_mean": means}})
-    return {"city": city, "start_date": day(dates[0]), "end_date": day(dates[-1]), "http_status": 200, "body": body} | other
+    request = {"city": city, "start_date": day(dates[0]), "end_date": day(dates[-1])}
+    return request | {"http_status": 200, "body": body} | other
 
 
 def demand_response(region: str, date: str, values: list, **other) -> dict:

@@ -13,7 +13,8 @@ DATES = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
 @pytest.fixture
 def backfill(spark, lake) -> Backfill:
     """The first date has landed before. On the third, Oak has no one-day answer and no region answers."""
-    one_day = [weather_response(city, [date], [50]) for city in REGIONS for date in DATES if (city, date) != ("Oak", DATES[2])]
+    answered = [(city, date) for city in REGIONS for date in DATES if (city, date) != ("Oak", DATES[2])]
+    one_day = [weather_response(city, [date], [50]) for city, date in answered]
     ranges = [weather_response(city, DATES[:3], [1, 2, 3]) for city in REGIONS]
     demand = [demand_response("N", date, [10]) for date in DATES if date != DATES[2]]
     responses = feeds(spark, REGIONS, one_day + ranges, demand)

@@ -3,7 +3,19 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at, day, deliver, energy, files_under, history, matched, rows_of, sorted_rows, stopping_at, weather
+from tests.building import (
+    at,
+    day,
+    deliver,
+    energy,
+    files_under,
+    history,
+    matched,
+    rows_of,
+    sorted_rows,
+    stopping_at,
+    weather,
+)
 from thermogrid.operators.city_days import city_days
 from thermogrid.plans import curation, loading, raw_reading
 from thermogrid.plans.late_records import MergedCityDays
@@ -27,7 +39,8 @@ def test_a_hard_failure_stops_its_day_and_a_soft_one_only_warns(lake):
     deliver_day(lake, SECOND, mean=141.0)
     runs = curation.curate_range(lake, day(FIRST), day(NINTH))
 
-    assert [(run.failed_rule, run.written_rows, run.warnings) for run in runs] == [(None, 1, 2), ("temperature_range", 0, None)]
+    verdicts = [(run.failed_rule, run.written_rows, run.warnings) for run in runs]
+    assert verdicts == [(None, 1, 2), ("temperature_range", 0, None)]
     assert curated(lake) == [(FIRST, "Ash", 50.0)]
     offenders = rows_of(curation.offenders_log(lake).read(), "rule", "date", "city", "observed")
     assert ("temperature_range", SECOND, "Ash", 141.0) in offenders

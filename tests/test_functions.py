@@ -19,9 +19,9 @@ def assert_maps(spark, function, kind: str, expected: dict) -> None:
 
 
 def test_only_exact_real_days_are_dates(spark):
-    invalid = ["2023-02-29", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00", "2024", "0000-01-01", "", None]
+    invalid = ["2023-02-29", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05T00", "2024", "0000-01-01", ""]
     valid = {text: text for text in ("2024-02-29", "0001-01-01", "9999-12-31")}
-    assert_maps(spark, parsing.parse_day, "string", valid | dict.fromkeys(invalid))
+    assert_maps(spark, parsing.parse_day, "string", valid | dict.fromkeys([*invalid, None]))
 
 
 def test_hour_labels_run_from_00_to_23(spark):
@@ -69,7 +69,8 @@ def test_seasons(spark):
 
 
 def test_date_ranges_include_both_ends(spark):
-    for start, end, length in (("2024-02-28", "2024-03-01", 3), ("2024-02-28",) * 2 + (1,), ("2024-03-01", "2024-02-28", 0)):
+    start = "2024-02-28"
+    for end, length in (("2024-03-01", 3), ("2024-02-28", 1), ("2024-02-27", 0)):
         listed = dates.days_from(day(start), day(end))
         assert len(listed) == length
         assert [row.date for row in date_spine(spark, day(start), day(end)).collect()] == listed

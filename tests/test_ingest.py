@@ -19,7 +19,11 @@ def responses(spark):
         spark,
         REGIONS,
         [weather_response(city, [GOOD], [50]) for city in REGIONS] + [weather_response("Ash", [NO_WEATHER], [50])],
-        [demand_response("N", GOOD, [10, 20]), demand_response("S", GOOD, ["--"]), demand_response("S", NO_WEATHER, [5])],
+        [
+            demand_response("N", GOOD, [10, 20]),
+            demand_response("S", GOOD, ["--"]),
+            demand_response("S", NO_WEATHER, [5]),
+        ],
     )
 
 
@@ -65,7 +69,8 @@ def test_a_source_that_cannot_be_read_does_not_stop_the_other(lake, responses):
         return responses.table(name)
 
     result = ingest(lake, Feeds(without_weather), [day(GOOD)])
-    assert rows_of(result.runs, "status", "energy_records", "error") == [("PARTIAL", 2, "weather: OSError: storage is down")]
+    logged = rows_of(result.runs, "status", "energy_records", "error")
+    assert logged == [("PARTIAL", 2, "weather: OSError: storage is down")]
     assert result.retry_dates == []
 
 
@@ -78,7 +83,10 @@ def test_all_stages_can_be_run_again_after_a_stop_between_them(lake, responses):
 
 def attempt(spark, run_date: str, run_ts: str, records: int, error: str | None = None):
     key = {"deployment_id": 1, "run_date": day(run_date), "run_ts": at(run_ts), "duration_ms": 700}
-    outcomes = [key | {"source": "weather", "records": records, "error": error}, key | {"source": "energy", "records": records}]
+    outcomes = [
+        key | {"source": "weather", "records": records, "error": error},
+        key | {"source": "energy", "records": records},
+    ]
     return runs.attempts(table(spark, "source_outcomes", outcomes))
 
 

@@ -51,12 +51,16 @@ def sample_days() -> pd.DataFrame:
     return run_sql(data_folder("sf0.01"), definition("region_days")).to_pandas()
 
 
+POINTS = st.tuples(st.integers(55, 75), st.sampled_from([0.01, 5, 5, 7.5, 1000, 500000]))
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(55, 75), st.sampled_from([0.01, 5, 5, 7.5, 1000, 500000])), min_size=3, max_size=10))
+@given(st.lists(POINTS, min_size=3, max_size=10))
 def test_median_regression_is_as_good_as_the_best_plane_through_three_points(points):
     temps, y = np.array(points, dtype=float).T
     x = np.column_stack([np.ones(len(y)), np.maximum(65 - temps, 0), np.maximum(temps - 65, 0)])
-    planes = [np.linalg.lstsq(x[list(rows)], y[list(rows)])[0] for size in (1, 2, 3) for rows in combinations(range(len(y)), size)]
+    subsets = [list(rows) for size in (1, 2, 3) for rows in combinations(range(len(y)), size)]
+    planes = [np.linalg.lstsq(x[rows], y[rows])[0] for rows in subsets]
     best = min(np.abs(y - x @ plane).mean() for plane in planes)
     assert np.abs(y - x @ least_absolute_deviations(x, y)).mean() <= best * 1.001 + 1e-5
 
@@ -109,7 +113,8 @@ def test_the_forecast_beats_the_previous_day_on_a_held_out_year(spark, lake, sam
     }
     assert sorted(result.iloc[:, :4].itertuples(index=False, name=None)) == sorted(expected)
 
-    model, previous = ((100 * (result[name] / result["actual_mwh"] - 1).abs()).median() for name in ("predicted_mwh", "previous_mwh"))
+    ratios = result[["predicted_mwh", "previous_mwh"]].div(result["actual_mwh"], axis=0)
+    model, previous = 100 * (ratios - 1).abs().median()
     assert model <= 0.6 * previous
     reported = spark.read.parquet(lake.path("models", "forecast", "errors")).first()
     assert tuple(reported) == pytest.approx((len(result), model, previous), rel=0.01)
@@ -181,8 +186,8 @@ def test_only_lasting_changes_are_regime_changes(spark):
     }
     demands = {name: noisy(demand, seed) for seed, (name, demand) in enumerate(series.items())}
     days = region_days(spark, constant=np.full(900, 3.0), short=USUAL[:2], **demands)
-    changes = regimes.regime_changes(days).select("region_id", F.datediff("change_date", F.lit(START)), "kind", "level_change_pct")
-    assert sorted_rows(changes) == [
+    changes = regimes.regime_changes(days).withColumn("day_number", F.datediff("change_date", F.lit(START)))
+    assert sorted_rows(changes, "region_id", "day_number", "kind", "level_change_pct") == [
         ("heat_pumps", pytest.approx(365, abs=5), "temperature_response", pytest.approx(10, abs=3)),
         ("plant_closed", pytest.approx(400, abs=5), "level", pytest.approx(-10, abs=2)),
         ("two_steps", pytest.approx(250, abs=5), "level", pytest.approx(10, abs=2)),
@@ -214,7 +219,7 @@ def test_load_shapes_of_the_sample_tables(spark, scale):
 @pytest.mark.parametrize("peaks", [[0.0, 0.5], [0.0, 1e-7, 2e-7, 3e-7, 9.0]])
 def test_few_and_nearly_equal_shapes_leave_no_cluster_empty(spark, lake, peaks):
     rows = [
-        {"city": f"{peak} x {size}", "date": dt.date(2024, month, 1), "avg_demand_mwh": size * (1 + peak * (month == 7))}
+        {"city": f"{peak}x{size}", "date": dt.date(2024, month, 1), "avg_demand_mwh": size * (1 + peak * (month == 7))}
         for peak in peaks
         for size in (0.1, 30.0, 7000.0)
         for month in range(1, 13)

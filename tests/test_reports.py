@@ -21,10 +21,11 @@ DAYS = [
 
 @pytest.fixture(scope="module")
 def records(spark):
-    weather_rows = [weather(city, date, mean, temp_max_f=high, temp_min_f=low) for city, date, high, low, mean, _ in DAYS]
+    weather_rows = [weather(city, date, mean, temp_max_f=hi, temp_min_f=lo) for city, date, hi, lo, mean, _ in DAYS]
     energy_rows = [energy(city, date, demand) for city, date, *_, demand in DAYS]
     # Days that must vanish: a null on either side, no partner, and a good value corrected to a bad one.
-    weather_rows += [weather("Northam", f"2023-05-0{n}", mean) for n, mean in ((1, None), (2, 60.0), (3, 60.0), (5, 60.0), (5, -999.0))]
+    means = ((1, None), (2, 60.0), (3, 60.0), (5, 60.0), (5, -999.0))
+    weather_rows += [weather("Northam", f"2023-05-0{n}", mean) for n, mean in means]
     energy_rows += [energy("Northam", f"2023-05-0{n}", mwh) for n, mwh in ((1, 1.0), (2, None), (4, 1.0), (5, 1.0))]
     return history(spark, weather_rows, energy_rows)
 

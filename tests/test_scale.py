@@ -37,7 +37,8 @@ def executed(result: DataFrame) -> list:
 
 def rows_exchanged(result: DataFrame) -> list[int]:
     metric = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}
-    return [node.metrics().apply(metric[node.nodeName()]).value() for node in executed(result) if node.nodeName() in metric]
+    exchanges = [node for node in executed(result) if node.nodeName() in metric]
+    return [node.metrics().apply(metric[node.nodeName()]).value() for node in exchanges]
 
 
 def plan_text(result: DataFrame) -> str:
@@ -53,7 +54,12 @@ def hot_folder(tmp_path_factory) -> str:
         "weather_payloads": weather_response("Alder", ["2026-03-01"], [1], fetch_id=10**6),
         "demand_payloads": demand_response("N", "2026-03-01", [1], fetch_id=10**6),
         "demand_readings": {"reading_id": 10**6, "region_id": "N", "period": "2025-03-08T01", "series_type": "D"},
-        "source_outcomes": {"deployment_id": 0, "run_date": day("2025-09-15"), "run_ts": at("2025-09-16"), "source": "energy"},
+        "source_outcomes": {
+            "deployment_id": 0,
+            "run_date": day("2025-09-15"),
+            "run_ts": at("2025-09-16"),
+            "source": "energy",
+        },
     }
     tables = awkward_tables(seed=3)
     for name, row in hot_rows.items():
@@ -88,7 +94,8 @@ def test_the_copies_of_a_hot_key_never_leave_the_task_that_read_them(spark, hot_
 
 
 def test_a_billion_joined_rows_are_counted_without_being_made(spark):
-    records = (side.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40_000)))) for side in matched(spark, ("Ash", "2024-01-01", 50.0, 1.0)))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(40_000)))
+    records = (side.withColumn("copy", copies) for side in matched(spark, ("Ash", "2024-01-01", 50.0, 1.0)))
     assert quality.duplicate_keys(quality.profile_keys(*records)).first().row_count == 1_600_000_000
 
 
@@ -108,7 +115,8 @@ def test_the_row_level_join_splits_a_hot_key(spark, configure):
 
 def test_a_large_region_fans_out_over_many_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    region_map = table(spark, "region_map", [{"city": f"c{n}", "region_id": "big" if n > 2 else "small"} for n in range(2000)])
+    cities = [{"city": f"c{n}", "region_id": "big" if n > 2 else "small"} for n in range(2000)]
+    region_map = table(spark, "region_map", cities)
     region_rows = spark.sql("SELECT explode(array('big', 'small', 'no cities')) AS region_id, 5 AS demand")
     copied = sites.fan_out(region_rows, region_map, cities_per_shard=50)
     assert sorted_rows(copied, "city", "region_id") == sorted_rows(region_map)
@@ -116,7 +124,8 @@ def test_a_large_region_fans_out_over_many_tasks(spark, configure):
 
 
 def test_reports_read_only_the_columns_they_need(spark):
-    scans = [node for node in executed(QUERIES["city_profile"](spark, data_folder("sf0.001"))) if node.nodeName().startswith("Scan")]
+    nodes = executed(QUERIES["city_profile"](spark, data_folder("sf0.001")))
+    scans = [node for node in nodes if node.nodeName().startswith("Scan")]
     assert sorted(list(scan.requiredSchema().fieldNames()) for scan in scans) == [
         ["record_id", "city", "date", "avg_demand_mwh"],
         ["record_id", "city", "date", "temp_mean_f"],
@@ -140,5 +149,6 @@ def test_a_job_survives_the_loss_of_every_first_task_attempt(spark, lake):
             raise OSError("executor lost on purpose")
 
     days = [(city, date, 50.0, 1.0) for city in ("Ash", "Oak") for date in ("2024-01-01", "2024-02-01")]
-    curation.reprocess(lake, *(side.coalesce(2).mapInArrow(lose_first_attempt, side.schema) for side in matched(spark, *days)))
+    unreliable = (side.coalesce(2).mapInArrow(lose_first_attempt, side.schema) for side in matched(spark, *days))
+    curation.reprocess(lake, *unreliable)
     assert sorted_rows(lake.curated.read(), "city", "date", "temp_mean_f", "avg_demand_mwh") == days

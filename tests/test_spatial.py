@@ -39,13 +39,15 @@ def groups_of(nodes, touch) -> list[set]:
 @pytest.mark.parametrize("places_per_cell", [2, 1000])
 def test_the_nearest_donor_is_found_in_dense_and_sparse_places(spark, places_per_cell):
     chance = random.Random(7)
-    clusters = [((40, -100), 0.01, 60), ((40, -100), 6, 80), ((10, 180), 2, 20), ((88.5, 0), 1.4, 20)]
+    # A dense town, the country around it, both sides of the date line and the pole.
+    areas = [(40, 0.01, -100, 0.01, 60), (40, 6, -100, 6, 80), (10, 2, 180, 2, 20), (88.5, 1.4, 0, 140, 20)]
     spots = [
-        (lat + chance.uniform(-spread, spread), (lon + chance.uniform(-spread, spread) * (100 if lat > 80 else 1) + 180) % 360 - 180)
-        for (lat, lon), spread, count in clusters
+        (lat + chance.uniform(-height, height), math.remainder(lon + chance.uniform(-width, width), 360))
+        for lat, height, lon, width, count in areas
         for _ in range(count)
     ]
-    places = {f"c{number}": spot for number, spot in enumerate([*spots, *spots[:9], (-30.0, 9.0), (-30.0, 10.0), (-30.0, 11.0)])}
+    spots += [*spots[:9], (-30.0, 9.0), (-30.0, 10.0), (-30.0, 11.0)]
+    places = {f"c{number}": spot for number, spot in enumerate(spots)}
     means = {
         (city, date): chance.choice([None, 999.0, math.nan] + [float(chance.randrange(90))] * share_good)
         for city in places

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import at, day, deliver, files_under, matched, rows_of, sorted_rows, table, weather
+from tests.building import at, day, deliver, files_under, matched, sorted_rows, table, weather
 from thermogrid.operators import inventory
 from thermogrid.operators.city_days import with_parsed_date
 from thermogrid.plans import loading, raw_reading
@@ -12,8 +12,8 @@ from thermogrid.sources.lake import Lake
 
 
 def test_both_raw_layouts_are_read_from_one_zone(spark, lake):
-    landed = with_parsed_date(table(spark, "raw_weather", [weather("Ash", "2026-01-01", 1.0), weather("Elm", "2026-01-01", None)]))
-    lake.raw.land("weather", landed, at("2026-01-02T06:00"))
+    landed = table(spark, "raw_weather", [weather("Ash", "2026-01-01", 1.0), weather("Elm", "2026-01-01", None)])
+    lake.raw.land("weather", with_parsed_date(landed), at("2026-01-02T06:00"))
     deliver(lake, "weather", "2026-01-01", [{"city": "Oak", "temp_mean_f": " 2.5 ", "remark": "unknown field"}])
     deliver(lake, "weather", "2026-01-02", [])
     deliver(lake, "weather", "2026-01-03", [{}])
@@ -45,12 +45,16 @@ def test_compaction_replaces_whole_months(lake):
     # Damaged on purpose: February now has no records left.
     deliver(lake, "weather", "2026-02-01", "[{")
     totals = raw_reading.compact_months(lake, day("2026-01-15"), day("2026-02-01"))
-    assert sorted_rows(totals) == [("weather", "2026-01-01", 2, 0, 3, 1, 2, 3.0), ("weather", "2026-02-01", 1, 1, 0, 0, 0, None)]
+    assert sorted_rows(totals) == [
+        ("weather", "2026-01-01", 2, 0, 3, 1, 2, 3.0),
+        ("weather", "2026-02-01", 1, 1, 0, 0, 0, None),
+    ]
     assert raw_reading.compacted_table(lake, "weather").read().count() == 3
 
 
 def test_the_sql_table_sees_new_days_and_reads_only_those_asked_for(spark, lake):
-    loading.load_city_days(lake.curated, *matched(spark, ("Ash", "2024-12-14", 1.0, 1.0), ("Ash", "2024-12-31", 1.0, 1.0)))
+    december = matched(spark, ("Ash", "2024-12-14", 1.0, 1.0), ("Ash", "2024-12-31", 1.0, 1.0))
+    loading.load_city_days(lake.curated, *december)
     name = catalog.publish(lake.curated)
     assert spark.table(name).count() == 2
 

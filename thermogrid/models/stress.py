@@ -30,6 +30,7 @@ def _terms() -> list[Column]:
 def train(region_days: DataFrame, before: dt.date, min_days: int = MIN_TRAINING_DAYS) -> DataFrame:
     """One row per region with enough days before the date: its `threshold_mwh` and its demand model."""
     training = region_days.where(F.col("date") < F.lit(before)).withColumn("trained_before", F.lit(before))
+    # The list holds one value per training day.
     rank = F.ceil(F.count("*") * STRESS_PERCENT / 100).cast("int")
     thresholds = training.groupBy("region_id", "trained_before").agg(
         F.element_at(F.sort_array(F.collect_list("demand_mwh")), rank).alias("threshold_mwh")

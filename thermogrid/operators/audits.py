@@ -32,12 +32,14 @@ def unmatched_city_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
         return [F.bool_or(F.col("dataset") == name).alias(f"{prefix}_{name}") for name in DATASETS]
 
     measured = [F.bool_or(F.col(MAIN_MEASURE[name]).isNotNull()).alias(f"has_{name}") for name in DATASETS]
+    # One row per calendar day, however large the tables are.
+    calendar_days = F.broadcast(stacked.groupBy("date").agg(*rows_of("date")))
     unmatched = (
         stacked.groupBy(*KEY)
         .agg(*rows_of("key"), *measured)
         .where(F.col("has_weather") != F.col("has_energy"))
         .join(stacked.groupBy("city").agg(*rows_of("city")), "city")
-        .join(F.broadcast(stacked.groupBy("date").agg(*rows_of("date"))), "date")
+        .join(calendar_days, "date")
     )
 
     def missing_side_has(prefix: str) -> Column:

@@ -48,7 +48,10 @@ def january_july_contrast(days: DataFrame) -> DataFrame:
     )
     january, july = F.col("january_mwh"), F.col("july_mwh")
     return means.dropna(subset=["january_mwh", "july_mwh"]).withColumns(
-        {"july_to_january": F.try_divide(july, january), "peak_month": F.when(july > january, "July").otherwise("January")}
+        {
+            "july_to_january": F.try_divide(july, january),
+            "peak_month": F.when(july > january, "July").otherwise("January"),
+        }
     )
 
 
@@ -153,4 +156,6 @@ def rolling_baseline(days: DataFrame, window_days: int = 28) -> DataFrame:
         }
     )
     ratio = F.try_divide(DEMAND, "baseline_mwh").alias("demand_ratio")
-    return compared.select("city", "date", DEMAND, "baseline_days", "baseline_mwh", "baseline_temp_f", ratio, "is_record")
+    return compared.select(
+        "city", "date", DEMAND, "baseline_days", "baseline_mwh", "baseline_temp_f", ratio, "is_record"
+    )

@@ -46,9 +46,9 @@ def first_hours(data: Column, day: Column, hours: int = HOURS_PER_REQUEST) -> Co
     """The day's first demand readings by period and then position, with or without a value."""
 
     def of_the_day(reading: Column, position: Column) -> Column:
-        wanted = (reading["type"] == DEMAND_SERIES) & (label_day(reading["period"]) == day)
-        ordered = F.struct(reading["period"].alias("period"), position.alias("entry_no"), reading["value"].alias("value"))
-        return F.when(wanted, ordered)
+        period, value = reading["period"], reading["value"]
+        wanted = (reading["type"] == DEMAND_SERIES) & (label_day(period) == day)
+        return F.when(wanted, F.struct(period.alias("period"), position.alias("entry_no"), value.alias("value")))
 
     return F.slice(F.sort_array(F.array_compact(F.transform(data, of_the_day))), 1, hours)
 
@@ -94,6 +94,7 @@ def energy_records(outcomes: DataFrame, region_map: DataFrame) -> DataFrame:
 
 def skipped_regions(outcomes: DataFrame, region_map: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     """The mapped regions that gave no statistics on one of `days`, with the `reason`."""
+    # `outcomes` has one row per region and day, so the calendar bounds the map.
     by_day = F.map_from_entries(F.collect_list(F.struct("date", "failure")))
     asked = outcomes.groupBy("region_id").agg(by_day.alias("by_day"))
     failures = F.col("by_day")

@@ -32,7 +32,7 @@ def weather_events(
     weather: DataFrame, city_list: DataFrame, limits: Limits = DEFAULT_LIMITS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """One row per event, with its dates, its reach and its most extreme temperature."""
-    days = _extreme_days(weather, city_list, limits)
+    days = checkpoint(_extreme_days(weather, city_list, limits))
     events = _events_of_spots(days.select("spot", *_STRIDES).distinct(), tile_size)
 
     # Each city is summed up first, so that a continent-wide event is not one task's work.
@@ -69,6 +69,7 @@ def _extreme_days(weather: DataFrame, city_list: DataFrame, limits: Limits) -> D
     cells = city_list.select("city", F.floor("lat").alias("cell_lat"), F.floor("lon").alias("cell_lon"))
     days = (
         current_records(weather)
+        .select("city", "date", temp)
         .where(extreme)
         .join(cells, "city")
         .withColumns({"is_hot": temperature.is_hot(temp), "day_no": F.unix_date("date").cast("long")})

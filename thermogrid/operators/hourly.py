@@ -15,11 +15,8 @@ def _measured(hours: DataFrame) -> DataFrame:
 def _with_previous(hours: DataFrame) -> DataFrame:
     """The measured hours with `hour_no`, counted from 1970, and the `previous_*` measured hour and demand."""
     in_order = Window.partitionBy("region_id").orderBy("hour_no")
-    return (
-        _measured(hours)
-        .withColumn("hour_no", F.unix_date("date") * 24 + F.col("hour"))
-        .withColumns({"previous_no": F.lag("hour_no").over(in_order), "previous_mwh": F.lag("demand_mwh").over(in_order)})
-    )
+    previous = {"previous_no": F.lag("hour_no").over(in_order), "previous_mwh": F.lag("demand_mwh").over(in_order)}
+    return _measured(hours).withColumn("hour_no", F.unix_date("date") * 24 + F.col("hour")).withColumns(previous)
 
 
 def _label(day: Column, hour: Column) -> Column:

@@ -67,10 +67,11 @@ def fill_missing_temperatures(
     days = current_records(weather).select("city", "date", "temp_mean_f").join(city_list, "city")
     good = F.coalesce(limits.plausible_temperature(F.col("temp_mean_f")), F.lit(False))
     gaps = _with_position(days.where(~good).drop("temp_mean_f"))
-    # Of several donors in one spot only the first by name can win.
-    donors = _with_position(
-        days.where(good).groupBy("date", "lat", "lon").agg(F.min(F.struct("city", "temp_mean_f")).alias("donor"))
-    )
+    donors = days.where(good).select("date", "lat", "lon", F.struct("city", "temp_mean_f").alias("donor"))
+    if not city_list.groupBy("lat", "lon").count().where(F.col("count") > 1).isEmpty():
+        # No cell can part donors that share a spot, but only the first of them by name can win.
+        donors = donors.groupBy("date", "lat", "lon").agg(F.min("donor").alias("donor"))
+    donors = _with_position(donors)
 
     searches = gaps.withColumn("cell", F.explode(grid.top_cells_in_reach()))
     for level in range(1, depth + 1):
@@ -83,7 +84,8 @@ def fill_missing_temperatures(
     candidates = searches.join(offers, ["date", "cell"]).withColumn("distance_km", distance)
     # Mirror-image donors may differ in the last bit of their distance, yet they tie.
     closeness = F.struct(F.round("distance_km", 9), "donor", "distance_km")
-    nearest = candidates.where(F.col("distance_km") <= max_km).groupBy("city", "date").agg(F.min(closeness).alias("best"))
+    in_reach = candidates.where(F.col("distance_km") <= max_km)
+    nearest = in_reach.groupBy("city", "date").agg(F.min(closeness).alias("best"))
     return gaps.join(nearest, ["city", "date"], "left").select(
         "city",
         "date",

@@ -7,8 +7,9 @@ step. A restart skips what the ledger holds and replaces whatever a stopped step
 import datetime as dt
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 366
 
+_Step = Callable[[list[dt.date], dt.datetime], list[DayOutcome]]
+
 
 class IncompleteFetch(RuntimeError):
     """A bulk backfill found cities without a usable range response, and landed nothing."""
@@ -95,20 +98,16 @@ class Backfill:
 
         A day on which no region lands fails and stays pending.
         """
-        outcomes = self._run(
-            "energy_repair", self.pending(ENERGY), lambda days, now: landing.land_energy(self.lake, self.feeds, days, now)
-        )
+        outcomes = self._run("energy_repair", self.pending(ENERGY), partial(landing.land_energy, self.lake, self.feeds))
         counts = {"answered": "regions_landed", "unanswered": "regions_skipped"}
         return outcomes.select("date", "status", *counts, "records").withColumnsRenamed(counts)
 
-    def _run(
-        self, job: str, pending: list[dt.date], land_days: Callable[[list[dt.date], dt.datetime], Iterable[DayOutcome]]
-    ) -> DataFrame:
+    def _run(self, job: str, pending: list[dt.date], land_days: _Step) -> DataFrame:
         """Land the pending days step by step. Returns the job's outcomes in the range, earlier runs' included."""
         ledger = Ledger(self.lake)
         counts = Counter()
         for first in range(0, len(pending), self.days_per_step):
-            outcomes = list(land_days(pending[first : first + self.days_per_step], utc_now()))
+            outcomes = land_days(pending[first : first + self.days_per_step], utc_now())
             ledger.record(job, outcomes)
             counts.update(f"{outcome.dataset} {'failed' if outcome.error else 'success'}" for outcome in outcomes)
         logger.info("Backfill %s finished: %s.", job, dict(counts) or "nothing to do")

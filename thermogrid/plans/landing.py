@@ -1,7 +1,8 @@
 """Landing the services' responses as raw day folders, and the ledger of what has landed."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -19,6 +20,8 @@ from thermogrid.sources.stored import Log
 from thermogrid.sources.tables import Feeds
 from thermogrid.sources.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _LANDING: Schema = {
     "job": "string",
     "dataset": "string",
@@ -53,9 +56,11 @@ class Ledger:
     def _log(self) -> Log:
         return self.lake.log("landings", _LANDING)
 
-    def record(self, job: str, outcomes: Iterable[DayOutcome]) -> None:
+    def record(self, job: str, outcomes: Sequence[DayOutcome]) -> None:
         stamp = {"job": job, "recorded_at": utc_now()}
         self._log.append_entries([asdict(outcome) | stamp for outcome in outcomes])
+        if failed := [f"{outcome.dataset} {outcome.date}" for outcome in outcomes if outcome.error]:
+            logger.warning("Not landed, for the reasons in %s: %s", self._log.path, ", ".join(failed))
 
     def landed_days(self, dataset: str) -> set[dt.date]:
         landed = self._log.read().where((F.col("dataset") == dataset) & F.col("error").isNull())

@@ -18,7 +18,14 @@ from thermogrid.sources.stored import DatedTable, Journal, Log
 
 logger = logging.getLogger(__name__)
 
-_RECORD: Schema = {"dataset": "string", "record_id": "bigint", "city": "string", "date": "date"} | VALUES[WEATHER] | VALUES[ENERGY]
+_RECORD: Schema = {
+    "dataset": "string",
+    "record_id": "bigint",
+    "city": "string",
+    "date": "date",
+    **VALUES[WEATHER],
+    **VALUES[ENERGY],
+}
 _ROW: Schema = {**CITY_DAY, "weather_record_id": "bigint", "energy_record_id": "bigint"}
 _CHANGES = ("inserted", "updated", "deleted")
 _LOAD: Schema = {"load_month": "date", **dict.fromkeys(_CHANGES, "bigint"), "table_rows": "bigint"}
@@ -101,8 +108,8 @@ class MergedCityDays:
             newest[measure] = F.max_by(measure, record_id).over(history)
         stored_ids = F.when(city_days.is_plausible(self.limits), F.struct(*DATASETS))
         before, after = F.col("before"), F.col("after")
-        states = journal.withColumns(newest).withColumn("after", stored_ids).withColumn("before", F.lag(after).over(history))
-        changed = states.where(~before.eqNullSafe(after))
+        states = journal.withColumns(newest).withColumn("after", stored_ids)
+        changed = states.withColumn("before", F.lag(after).over(history)).where(~before.eqNullSafe(after))
 
         counts = changed.groupBy("batch", period_start(F.col("date"), self.grain).alias("period")).agg(
             F.count_if(before.isNull()).alias("inserted"),

@@ -77,7 +77,8 @@ def missing_temperature_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extreme_weather_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot and cold days grouped into events that spread over neighbouring places and days."""
-    return events.weather_events(read_table(spark, tables_dir, "raw_weather"), read_table(spark, tables_dir, "city_list"))
+    weather, city_list = read_table(spark, tables_dir, "raw_weather"), read_table(spark, tables_dir, "city_list")
+    return events.weather_events(weather, city_list)
 
 
 def approx_monthly_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

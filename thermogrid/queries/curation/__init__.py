@@ -10,13 +10,11 @@ from thermogrid.functions import dates
 from thermogrid.operators import city_days
 from thermogrid.plans import curation, loading
 from thermogrid.plans.late_records import MergedCityDays
-from thermogrid.queries.shared import lake_from_archive
+from thermogrid.queries.shared import CORE_COLUMNS, lake_from_archive
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import CURATED, ENERGY, FEATURES, WEATHER
 from thermogrid.sources.tables import read_history, read_table
 
-_CORE = ("city", "date", "region_id", "temp_mean_f", "avg_demand_mwh")
-
 
 def clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed weather records that have a mean temperature."""
@@ -36,7 +34,7 @@ def city_day_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather joined with demand, unchecked, with every feature, label and partition key."""
     rows = city_days.with_labels(city_days.with_features(city_day_join(spark, tables_dir)))
-    return rows.select(*_CORE, *FEATURES, "temp_band", "extreme_label", "season", "year", "month", "day")
+    return rows.select(*CORE_COLUMNS, *FEATURES, "temp_band", "extreme_label", "season", "year", "month", "day")
 
 
 def curate_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +61,7 @@ def curated_day_overwrite(
     on_time = dates.utc_date(F.col("ingested_at")) <= F.date_add("folder_date", 1)
     loading.load_city_days(table, weather.where(on_time), energy.where(on_time), load_no=1)
     loading.load_city_days(table, weather, energy, start, end, load_no=2)
-    return table.read().select(*_CORE, "load_no")
+    return table.read().select(*CORE_COLUMNS, "load_no")
 
 
 def curated_late_record_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

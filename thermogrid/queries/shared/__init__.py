@@ -6,6 +6,8 @@ from thermogrid.operators import city_days, readings
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.tables import read_history, read_table
 
+CORE_COLUMNS = ("city", "date", "region_id", "temp_mean_f", "avg_demand_mwh")
+
 
 def read_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_days.city_days(*read_history(spark, tables_dir))

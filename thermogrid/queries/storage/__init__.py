@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.operators import inventory
 from thermogrid.plans import loading, raw_reading
-from thermogrid.queries.shared import lake_from_archive
+from thermogrid.queries.shared import CORE_COLUMNS, lake_from_archive
 from thermogrid.sources import catalog
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.raw_zone import RawScan
@@ -38,6 +38,5 @@ def curated_table_scan(
     """Store all city-days, declare them as a SQL table and read one date range from it."""
     table = Lake.scratch(spark, "table_scan").curated
     loading.load_city_days(table, *read_history(spark, tables_dir))
-    return catalog.read_days(spark, catalog.publish(table), start, end).select(
-        "city", "date", "region_id", "temp_mean_f", "avg_demand_mwh", "is_hot_day", "is_cold_day", "year", "month", "day"
-    )
+    in_range = catalog.read_days(spark, catalog.publish(table), start, end)
+    return in_range.select(*CORE_COLUMNS, "is_hot_day", "is_cold_day", "year", "month", "day")

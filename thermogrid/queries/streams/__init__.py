@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermogrid.queries.shared import CORE_COLUMNS
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import FEATURES
 from thermogrid.sources.tables import read_table
@@ -20,7 +21,7 @@ def incremental_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for files in in_order_of(read_table(spark, tables_dir, "raw_files"), "modified_at"):
         job.lake.raw.restore(files)
         job.run(job.arrivals())
-    return job.result().select("city", "date", "region_id", "temp_mean_f", "avg_demand_mwh", *FEATURES)
+    return job.result().select(*CORE_COLUMNS, *FEATURES)
 
 
 def stream_weather_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,19 +21,20 @@ def publish(table: DatedTable, name: str | None = None) -> str:
     Call it again after a write to make new days visible. The default name follows from the
     table's path. A name that already stands for something else is refused rather than replaced.
     """
-    name = name or f"thermogrid_{uuid.uuid5(uuid.NAMESPACE_URL, table.path).hex}"
+    spark = table.spark
+    path = folders.qualified(spark, table.path)
+    name = name or f"thermogrid_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a table name.")
-    spark = table.spark
-    location = "'" + table.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    location = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_schema)}) USING parquet "
         f"PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION {location} "
         f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {location})"
     )
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first()["value"] != table.path:
-        raise ValueError(f"The table {name} exists and is not the one stored at {table.path}.")
-    if folders.glob(spark, table.path):
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first()["value"] != path:
+        raise ValueError(f"The table {name} exists and is not the one stored at {path}.")
+    if folders.glob(spark, path):
         spark.catalog.recoverPartitions(name)
     return name
 

@@ -1,10 +1,12 @@
 """Finding and writing `year=/month=/day=` folders on any file system that Spark can reach."""
 
 import datetime as dt
+import posixpath
 import re
 from collections.abc import Iterable, Sequence
 from typing import Literal
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,27 @@ Grain = Literal["day", "month"]
 
 PARTITION_COLUMNS: dict[Grain, tuple[str, ...]] = {"day": ("year", "month", "day"), "month": ("year", "month")}
 
-_FOLDER_PATTERN: dict[Grain, str] = {
-    "day": r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})",
-    "month": r"/year=([0-9]{4})/month=([0-9]{2})()",
+_FOLDER_PATTERN: dict[Grain, re.Pattern] = {
+    "day": re.compile(r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})$"),
+    "month": re.compile(r"/year=([0-9]{4})/month=([0-9]{2})$"),
 }
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, so that every scheme and credential of the session works."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its scheme."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [status.getPath().toString() for status in matches or []]
+    file_system, hadoop_path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
 def folder_name(period: dt.date, grain: Grain) -> str:
@@ -32,31 +45,36 @@ def folder_name(period: dt.date, grain: Grain) -> str:
     return f"{month}/day={period.day:02d}" if grain == "day" else month
 
 
+def any_of(names: Iterable[str]) -> str:
+    """A glob pattern for the names. A single name stays plain, which spares listing its parent."""
+    distinct = sorted(set(names))
+    return distinct[0] if len(distinct) == 1 else "{" + ",".join(distinct) + "}"
+
+
 def existing_periods(
     spark: SparkSession, root: str, grain: Grain, among: Iterable[dt.date] | None = None, holding: str = ""
 ) -> list[dt.date]:
     """The days, or first days of months, that have a folder under `root`.
 
-    With `among`, only the months of those periods are listed. With `holding`, a folder counts
-    only if it has a child that matches that pattern. Folders that name no real date are passed over.
+    With `among`, only the months of those periods are listed. With `holding`, a folder counts only
+    if it has a child that matches that pattern. Folders that name no real date are passed over.
     """
     wanted = None if among is None else set(among)
-    if wanted is not None and not wanted:
+    if wanted == set():
         return []
-    months = "year=*/month=*" if wanted is None else "{" + ",".join({folder_name(p, "month") for p in wanted}) + "}"
-    child = f"/{holding}" if holding else ""
-    folder = re.compile(_FOLDER_PATTERN[grain] + ("/[^/]+$" if holding else "$"))
+    months = "year=*/month=*" if wanted is None else any_of(folder_name(period, "month") for period in wanted)
+    levels = (root, months, "day=*" if grain == "day" else "", holding)
     found = set()
-    for path in glob(spark, f"{root}/{months}{'/day=*' if grain == 'day' else ''}{child}"):
-        if match := folder.search(path):
+    for path in glob(spark, "/".join(filter(None, levels))):
+        if match := _FOLDER_PATTERN[grain].search(posixpath.dirname(path) if holding else path):
             found.add(_real_date(*match.groups()))
     found.discard(None)
     return sorted(found if wanted is None else found & wanted)
 
 
-def _real_date(year: str, month: str, day: str) -> dt.date | None:
+def _real_date(year: str, month: str, day: str = "01") -> dt.date | None:
     try:
-        return dt.date(int(year), int(month), int(day or 1))
+        return dt.date(int(year), int(month), int(day))
     except ValueError:
         return None
 

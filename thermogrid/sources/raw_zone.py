@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from thermogrid.session import side_by_side, tuned
@@ -115,15 +115,16 @@ class RawZone:
         day = F.regexp_replace("path", r"^.*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/[^/]+$", "$1-$2-$3")
         return files.select(day.try_cast("date").alias("folder_date")).dropna()
 
+    def _reader(self, dataset: str, schema: Schema) -> DataFrameReader:
+        return self.spark.read.schema(ddl(schema | _DAY_SCHEMA)).option("basePath", self.root(dataset))
+
     def _json_lines(self, dataset: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**RECORD_AS_TEXT, **_DAY_SCHEMA})).option("basePath", self.root(dataset))
-        lines = reader.json(paths).where(_is_json_lines())
+        lines = self._reader(dataset, RECORD_AS_TEXT).json(paths).where(_is_json_lines())
         record = F.struct(*RECORD_AS_TEXT).alias("record")
         return lines.select(*_file_facts(dataset), F.lit(True).alias("readable"), record)
 
     def _json_arrays(self, dataset: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({"content": "string", **_DAY_SCHEMA})).option("basePath", self.root(dataset))
-        files = reader.text(paths, wholetext=True).where(~_is_json_lines())
+        files = self._reader(dataset, {"content": "string"}).text(paths, wholetext=True).where(~_is_json_lines())
         return _array_rows(files.select(*_file_facts(dataset), "content"))
 
 

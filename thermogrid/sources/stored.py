@@ -89,8 +89,8 @@ class Journal(_DatedFolders):
 
     def touched_by(self, *batches: str | int) -> list[dt.date]:
         """The periods in which one of the recorded batches has rows."""
-        names = ",".join(map(str, batches))
-        return folders.existing_periods(self.spark, self.path, self.grain, holding=f"batch={{{names}}}")
+        names = folders.any_of(f"batch={batch}" for batch in batches)
+        return folders.existing_periods(self.spark, self.path, self.grain, holding=names)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,13 @@ from thermogrid.sources.folders import Grain
 from thermogrid.sources.schemas import DEMAND_MEASURES, Schema
 from thermogrid.streaming.job import JournalledJob
 
-_READING: Schema = {"region_id": "string", "date": "date", "hour": "int", "reading_id": "bigint", "demand_mwh": "double"}
+_READING: Schema = {
+    "region_id": "string",
+    "date": "date",
+    "hour": "int",
+    "reading_id": "bigint",
+    "demand_mwh": "double",
+}
 _DAY: Schema = {"region_id": "string", "date": "date", **DEMAND_MEASURES, "is_complete": "boolean"}
 
 
