@@ -195,6 +195,18 @@ def test_only_lasting_changes_are_regime_changes(spark):
     ]
 
 
+def test_a_city_that_starts_reporting_is_no_regime_change(spark):
+    city = region_days(spark, R=noisy(USUAL, 4)).withColumnRenamed("demand_mwh", "avg_demand_mwh")
+    valley = city.withColumns({"city": F.lit("Valley"), "temp_mean_f": F.col("temp_f")})
+    summit = city.withColumns({"city": F.lit("Summit"), "temp_mean_f": F.col("temp_f") - 20})
+    days = valley.unionByName(summit.where("date >= '2024-01-01'"))
+    naive = days.groupBy("region_id", "date").agg(
+        F.avg("temp_mean_f").alias("temp_f"), F.max("avg_demand_mwh").alias("demand_mwh")
+    )
+    assert regimes.regime_changes(naive).count() > 0
+    assert regimes.regime_changes(regimes.homogeneous_region_days(days)).count() == 0
+
+
 def assert_converged_clustering(members: pd.DataFrame, days: pd.DataFrame) -> None:
     means = days.groupby(["city", [date.month for date in days["date"]]])["avg_demand_mwh"].mean().unstack().dropna()
     profiles = means.div(means.mean(axis=1), axis=0).round(12)

@@ -34,7 +34,7 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
             return profiles.withColumn("cluster_no", (F.array_position(listed, F.col("profile")) - 1).cast("int"))
 
         # The block solver fails outright when seeding finds too few centres; the row solver lets us try again.
-        kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=0.0, solver="row")
+        kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=1e-12, solver="row")
         for seed in range(_ATTEMPTS):
             model = kmeans.fit(_with_features(shapes), {kmeans.seed: seed, kmeans.initSteps: 2 + seed})
             if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

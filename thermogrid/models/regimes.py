@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.models import regression
@@ -26,6 +26,11 @@ _CHANGE_COLUMNS = {
     "evidence": "double",
 }
 _NOISE = 1e-9
+_NORMAL_MEDIAN_DEVIATION = 0.6745
+
+# Ridge penalties on a change of the level and of the two slopes. They weigh as much as one
+# day, which is enough to leave a slope unchanged if one side of a break never saw such weather.
+_CHANGE_PENALTY = (1e-6, 1.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,32 @@ class Sensitivity:
     min_evidence: float = 35.0
 
 
+def homogeneous_region_days(days: DataFrame) -> DataFrame:
+    """Region-days whose temperature does not jump when a warmer or colder city starts or stops reporting.
+
+    Such a jump would pass for a change in demand. So each city contributes only its
+    departure from its own normal for the month, which is added to the region's normal.
+    """
+    month = F.month("date")
+    departure = F.col("temp_mean_f") - F.avg("temp_mean_f").over(Window.partitionBy("city", month))
+    panel = (
+        days.withColumn("departure", departure)
+        .where(F.col("region_id").isNotNull())
+        .groupBy("region_id", "date")
+        .agg(
+            F.avg("temp_mean_f").alias("temp_f"),
+            F.avg("departure").alias("departure"),
+            F.max("avg_demand_mwh").alias("demand_mwh"),
+        )
+    )
+    normal = F.avg(F.col("temp_f") - F.col("departure")).over(Window.partitionBy("region_id", month))
+    return panel.repartition("region_id").withColumn("temp_f", normal + F.col("departure"))
+
+
 def regime_changes(region_days: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """One row per lasting change. A change that is later undone is left out, as is its undoing.
 
-    `level_change_pct` is the change in the region's average weather. `kind` says whether
+    `level_change_pct` is the mean change over the new regime's days. `kind` says whether
     the `level`, the `temperature_response` or `both` moved.
     """
 
@@ -72,12 +99,13 @@ class _Series:
     def fit(self, breaks: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The change of the coefficients at each break, and the residuals."""
         design = self.design(breaks)
-        coefficients = np.linalg.lstsq(design, self.y, rcond=_NOISE)[0]
+        penalty = np.diag([*np.full(self.steady.shape[1], _NOISE), *_CHANGE_PENALTY * len(breaks)])
+        coefficients = np.linalg.solve(design.T @ design + penalty, design.T @ self.y)
         steps = coefficients[self.steady.shape[1] :].reshape(len(breaks), self.changing.shape[1])
         return steps, self.y - design @ coefficients
 
     def best_break(self, breaks: list[int], min_days: int) -> tuple[int, float]:
-        """Where one more break would explain the most, and the evidence for it.
+        """Where one more break would explain the most, and by how much it would lower the squared error.
 
         The sums that a break needs run from it to the end, so all positions are tried at once.
         """
@@ -90,11 +118,11 @@ class _Series:
 
         overlap, pull = to_the_end(basis), to_the_end(residuals[:, None])
         novelty = to_the_end(self.changing) - overlap @ overlap.transpose(0, 2, 1)
-        gains = (pull * np.linalg.solve(novelty + 1e-6 * np.eye(pull.shape[1]), pull)).sum(axis=(1, 2))
+        gains = (pull * np.linalg.solve(novelty + np.diag(_CHANGE_PENALTY), pull)).sum(axis=(1, 2))
         for edge in (0, *breaks, len(gains)):
             gains[max(edge - min_days + 1, 0) : edge + min_days] = 0
         best = int(gains.argmax())
-        return best, gains[best] / _long_run_variance(self.fit([*breaks, best])[1])
+        return best, gains[best]
 
 
 def _changes_of(region: pd.DataFrame, sensitivity: Sensitivity) -> list[tuple]:
@@ -107,14 +135,17 @@ def _changes_of(region: pd.DataFrame, sensitivity: Sensitivity) -> list[tuple]:
 
     # Each regime as its log demand over the first one's, on all the region's days.
     regimes = np.vstack([np.zeros(len(region)), np.cumsum(steps, axis=0) @ series.changing.T])
-    alike = np.sqrt(((regimes[:, None] - regimes[None, :]) ** 2).mean(axis=2)) < sensitivity.min_change
+    # Two regimes must differ in the weather that each of them saw; elsewhere their slopes are a guess.
+    seen = np.split(regimes, breaks, axis=1)
+    distance = np.array([np.sqrt(((levels - levels[own]) ** 2).mean(axis=1)) for own, levels in enumerate(seen)])
+    alike = np.minimum(distance, distance.T) < sensitivity.min_change
 
     edges = [0, *breaks, len(region)]
     changes = []
     for number, (start, step) in enumerate(zip(breaks, steps), start=1):
         if alike[:number, number:].any():
             continue
-        effect = series.changing @ step
+        effect = series.changing[start : edges[number + 1]] @ step
         kind = _kind(abs(step[0]), effect.std(), sensitivity.min_change)
         percents = 100 * np.expm1([effect.mean(), step[1], step[2]])
         lengths = (start - edges[number - 1], edges[number + 1] - start)
@@ -139,27 +170,36 @@ def _series_of(region: pd.DataFrame) -> _Series:
 
 
 def _find_breaks(series: _Series, sensitivity: Sensitivity) -> dict[int, float]:
-    """Add breaks one by one, then let each find its best place given the others, or go."""
+    """The positions of the breaks, with the evidence for each.
+
+    Breaks are added one at a time. Then each looks for its best place given the others, and goes if it has none.
+    """
+    variance = _long_run_variance(series.fit([])[1], (sensitivity.min_days + 1) // 2)
     found: dict[int, float] = {}
-    while True:
-        start, evidence = series.best_break(list(found), sensitivity.min_days)
-        # An unexplained second change inflates the variance, so the first pass is generous.
-        if evidence <= sensitivity.min_evidence / 4:
-            break
-        found[start] = evidence
-    for earlier in reversed(list(found)):
+
+    def add_break() -> bool:
+        start, gain = series.best_break(list(found), sensitivity.min_days)
+        if gain / variance <= sensitivity.min_evidence:
+            return False
+        found[start] = gain / variance
+        return True
+
+    while add_break():
+        pass
+    for earlier in list(found):
         del found[earlier]
-        start, evidence = series.best_break(list(found), sensitivity.min_days)
-        if evidence > sensitivity.min_evidence:
-            found[start] = evidence
+        add_break()
     return found
 
 
-def _long_run_variance(residuals: np.ndarray) -> float:
-    """The variance that matters for long averages: days that resemble the day before count for less."""
-    variance = np.mean(residuals**2) + _NOISE
-    persistence = np.clip(np.mean(residuals[1:] * residuals[:-1]) / variance, 0, 0.9)
-    return variance * (1 + persistence) / (1 - persistence)
+def _long_run_variance(residuals: np.ndarray, days: int) -> float:
+    """The noise variance that matters for long averages, since odd days come in runs.
+
+    It is taken from the typical difference between neighbouring stretches, which a few true breaks do not inflate.
+    """
+    sums = np.convolve(residuals, np.ones(days), "valid")
+    deviation = np.median(np.abs(sums[days:] - sums[:-days])) / _NORMAL_MEDIAN_DEVIATION
+    return deviation**2 / (2 * days) + _NOISE
 
 
 def _kind(level: float, response: float, min_change: float) -> str:

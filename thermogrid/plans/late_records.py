@@ -77,7 +77,8 @@ class MergedCityDays:
             arrivals = latest_per_key(city_days.keyed(records), [*city_days.KEY, "dataset", "load_month"], "record_id")
             self._journal.record(arrivals, F.col("load_month"))
             self._apply(due, last.table_rows if last else 0)
-        return self.loads.read()
+        # An entry whose append was killed half-way can surface beside that of the repeated load.
+        return self.loads.read().distinct()
 
     def _apply(self, due: list[dt.date], table_rows: int) -> None:
         periods = self._journal.touched_by(*(load.isoformat() for load in due))

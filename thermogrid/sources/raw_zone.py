@@ -110,8 +110,10 @@ class RawZone:
         reader = self.spark.readStream.format("binaryFile").schema(ddl(_BINARY_FILE))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The source would otherwise skip a file stamped a week before the newest one it has seen.
-        files = reader.option("maxFileAge", "36500d").load(f"{self.root(dataset)}/year=*/month=*/day=*")
+        # By default the source skips a file stamped a week before the newest one it has seen, and
+        # fails on one that a new landing has just replaced, although the replacement arrives too.
+        reader = reader.options(maxFileAge="36500d", ignoreMissingFiles="true")
+        files = reader.load(f"{self.root(dataset)}/year=*/month=*/day=*")
         day = F.regexp_replace("path", r"^.*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/[^/]+$", "$1-$2-$3")
         return files.select(day.try_cast("date").alias("folder_date")).dropna()
 
