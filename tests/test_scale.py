@@ -12,8 +12,10 @@ from tests.building import at, day, demand_response, energy, matched, sorted_row
 from tests.comparing import data_folder
 from thermogrid import queries
 from thermogrid.operators import city_days, quality, sites
+from thermogrid.operators.nearest import NeighbourSearch
 from thermogrid.plans import curation
 from thermogrid.sources.schemas import TABLES
+from thermogrid.sources.tables import read_table
 
 QUERIES = queries.by_name()
 COPIES = 30_000
@@ -74,8 +76,6 @@ def hot_folder(tmp_path_factory) -> str:
         "top_extreme_days",
         "january_july_contrast",
         "temperature_response_curve",
-        "missing_temperature_fill",
-        "extreme_weather_events",
         "dq_gate_report",
         "stage_counts_by_day",
         "unmatched_city_days",
@@ -93,6 +93,26 @@ def test_the_copies_of_a_hot_key_never_leave_the_task_that_read_them(spark, hot_
     assert 0 < max(rows_exchanged(QUERIES[name](spark, hot_folder))) < COPIES / 5
 
 
+def test_the_spatial_jobs_start_from_one_record_per_key(spark, hot_folder):
+    """They checkpoint after this step, so it is not part of their final plans."""
+    current = city_days.current_records(read_table(spark, hot_folder, "raw_weather"))
+    assert 0 < max(rows_exchanged(current)) < COPIES / 5
+
+
+def test_a_map_sixteen_times_as_dense_costs_one_more_level_and_no_more_candidates(spark):
+    def depth_and_candidates_per_city(size: int) -> tuple[int, float]:
+        town = spark.range(size).select(
+            F.col("id").cast("string").alias("city"), (F.rand(1) / 10).alias("lat"), (F.rand(99) / 10).alias("lon")
+        )
+        search = NeighbourSearch(max_km=300).fitted_to(town)
+        last_join = next(node for node in executed(search.nearest(town, town, count=2)) if "Join" in node.nodeName())
+        return search.depth, last_join.metrics().apply("numOutputRows").value() / size
+
+    depth, candidates = depth_and_candidates_per_city(2_000)
+    assert 2 <= candidates < 50
+    assert depth_and_candidates_per_city(32_000) == (depth + 1, pytest.approx(candidates, rel=0.2))
+
+
 def test_a_billion_joined_rows_are_counted_without_being_made(spark):
     copies = F.explode(F.sequence(F.lit(1), F.lit(40_000)))
     records = (side.withColumn("copy", copies) for side in matched(spark, ("Ash", "2024-01-01", 50.0, 1.0)))

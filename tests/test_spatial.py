@@ -8,8 +8,9 @@ import pytest
 
 from tests.building import sorted_rows, table, weather
 from tests.comparing import data_folder
-from thermogrid.operators import events, nearest
+from thermogrid.operators import events
 from thermogrid.operators.components import connected_components
+from thermogrid.operators.temperature_fill import fill_missing_temperatures
 from thermogrid.queries.analysis import extreme_weather_events
 from thermogrid.sources.stored import local_frame
 from thermogrid.sources.tables import read_table
@@ -36,8 +37,8 @@ def groups_of(nodes, touch) -> list[set]:
     return groups
 
 
-@pytest.mark.parametrize("places_per_cell", [2, 1000])
-def test_the_nearest_donor_is_found_in_dense_and_sparse_places(spark, places_per_cell):
+@pytest.mark.parametrize(("shortlist", "places_per_cell"), [(3, 4), (1, 1000), (1000, 40)])
+def test_the_nearest_donor_is_found_in_dense_and_sparse_places(spark, shortlist, places_per_cell):
     chance = random.Random(7)
     # A dense town, the country around it, both sides of the date line and the pole.
     areas = [(40, 0.01, -100, 0.01, 60), (40, 6, -100, 6, 80), (10, 2, 180, 2, 20), (88.5, 1.4, 0, 140, 20)]
@@ -63,7 +64,8 @@ def test_the_nearest_donor_is_found_in_dense_and_sparse_places(spark, places_per
         expected.append((city, date, *found))
 
     records = table(spark, "raw_weather", [weather(*key, mean) for key, mean in means.items()])
-    filled = nearest.fill_missing_temperatures(records, city_list(spark, places), places_per_cell=places_per_cell)
+    cities = city_list(spark, places)
+    filled = fill_missing_temperatures(records, cities, shortlist=shortlist, places_per_cell=places_per_cell)
     assert sorted_rows(filled) == expected
 
 

@@ -1,22 +1,20 @@
-"""Borrowing a missing temperature from the nearest city observed that day.
+"""Exact nearest neighbours on the globe.
 
-Comparing each gap with every city in reach would grow quadratically as the map gets denser.
-Cities are therefore placed in nested cubic cells around the globe, which needs no special case for
-the poles or the date line. Each gap descends from coarse cells to fine ones and keeps only those
-that could still hold its nearest donor, so the search is exact and meets a few dozen donors per gap.
+Comparing each place with every other in reach would grow quadratically as the map gets denser.
+Places are therefore put in nested cubic cells around the globe, which needs no special case for the
+poles or the date line. A search descends from coarse cells to fine ones and keeps only those that
+could still hold one of its nearest places, so it ends in a few small cells however dense the map.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermogrid.limits import DEFAULT_LIMITS, Limits
-from thermogrid.operators.city_days import current_records
-
 EARTH_RADIUS_KM = 6371.0
-MAX_DONOR_KM = 300.0
-PLACES_PER_CELL = 32
+PLACES_PER_CELL = 64
 
 _AXES = ("x", "y", "z")
 _BITS_PER_LEVEL = 2
@@ -24,25 +22,6 @@ _DEEPEST_LEVEL = 10
 _ROUNDING_KM = 1e-6
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Level 0 has cells of `top_km`; each further level splits a cell in four along every axis."""
-
-    top_km: float
-
-    def index(self, coordinate: Column, level: int) -> Column:
-        finest = F.floor(coordinate / self.top_km * 2 ** (_BITS_PER_LEVEL * _DEEPEST_LEVEL))
-        return F.shiftright(finest, _BITS_PER_LEVEL * (_DEEPEST_LEVEL - level))
-
-    def cell(self, level: int) -> Column:
-        return F.xxhash64(*[self.index(F.col(axis), level) for axis in _AXES])
-
-    def top_cells_in_reach(self) -> Column:
-        """The cells touched by a ball of half a top cell's width: two along each axis."""
-        ends = [[self.index(F.col(axis) - self.top_km / 2, 0) + step for step in (0, 1)] for axis in _AXES]
-        return F.array(*[F.xxhash64(x, y, z) for x in ends[0] for y in ends[1] for z in ends[2]])
-
-
 def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
     """The haversine distance between two points given in degrees."""
     north, east = F.sin(F.radians(other_lat - lat) / 2), F.sin(F.radians(other_lon - lon) / 2)
@@ -50,75 +29,87 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def fill_missing_temperatures(
-    weather: DataFrame,
-    city_list: DataFrame,
-    max_km: float = MAX_DONOR_KM,
-    limits: Limits = DEFAULT_LIMITS,
-    places_per_cell: int = PLACES_PER_CELL,
-) -> DataFrame:
-    """For each listed city-day without a plausible mean, the nearest donor within `max_km`, if any.
-
-    Ties go to the first name. `places_per_cell` only tunes how fine the cells get; it never drops a donor.
-    """
-    grid = _Grid(top_km=2 * (max_km + _ROUNDING_KM))
-    depth = _depth(_with_position(city_list), grid, places_per_cell)
-
-    days = current_records(weather).select("city", "date", "temp_mean_f").join(city_list, "city")
-    good = F.coalesce(limits.plausible_temperature(F.col("temp_mean_f")), F.lit(False))
-    gaps = _with_position(days.where(~good).drop("temp_mean_f"))
-    donors = days.where(good).select("date", "lat", "lon", F.struct("city", "temp_mean_f").alias("donor"))
-    if not city_list.groupBy("lat", "lon").count().where(F.col("count") > 1).isEmpty():
-        # No cell can part donors that share a spot, but only the first of them by name can win.
-        donors = donors.groupBy("date", "lat", "lon").agg(F.min("donor").alias("donor"))
-    donors = _with_position(donors)
-
-    searches = gaps.withColumn("cell", F.explode(grid.top_cells_in_reach()))
-    for level in range(1, depth + 1):
-        searches = _descend(searches, donors, grid, level)
-
-    offers = donors.select(
-        "date", grid.cell(depth).alias("cell"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "donor"
-    )
-    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
-    candidates = searches.join(offers, ["date", "cell"]).withColumn("distance_km", distance)
-    # Mirror-image donors may differ in the last bit of their distance, yet they tie.
-    closeness = F.struct(F.round("distance_km", 9), "donor", "distance_km")
-    in_reach = candidates.where(F.col("distance_km") <= max_km)
-    nearest = in_reach.groupBy("city", "date").agg(F.min(closeness).alias("best"))
-    return gaps.join(nearest, ["city", "date"], "left").select(
-        "city",
-        "date",
-        F.col("best.donor.city").alias("donor_city"),
-        "best.distance_km",
-        F.col("best.donor.temp_mean_f").alias("filled_temp_f"),
-    )
-
-
-def _with_position(places: DataFrame) -> DataFrame:
-    """Add `x`, `y` and `z` in kilometres from the Earth's centre. The shortest chord is the shortest arc."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return places.withColumns({axis: EARTH_RADIUS_KM * direction for axis, direction in zip(_AXES, directions)})
-
-
-def _depth(places: DataFrame, grid: _Grid, places_per_cell: int) -> int:
-    """The first level at which no cell is crowded."""
-    cells = F.posexplode(F.array(*[grid.cell(level) for level in range(_DEEPEST_LEVEL)])).alias("level", "cell")
-    counts = places.select(*_AXES).distinct().select(cells).groupBy("level", "cell").count()
-    deepest_crowded = counts.where(F.col("count") > places_per_cell).agg(F.max("level")).first()[0]
-    return 0 if deepest_crowded is None else deepest_crowded + 1
-
-
-def _descend(searches: DataFrame, donors: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """Replace each searched cell by those of its occupied children that may hold the nearest donor."""
-    boxes = donors.groupBy("date", grid.cell(level - 1).alias("cell"), grid.cell(level).alias("child")).agg(
-        *[F.min(axis).alias(f"low_{axis}") for axis in _AXES], *[F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    )
-    overshoots = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
-    at_least = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in overshoots))
-    at_most = F.sqrt(sum(F.least(below, above) ** 2 for below, above in overshoots))
-    assured = F.min(at_most).over(Window.partitionBy("city", "date"))
-    children = searches.join(boxes, ["date", "cell"]).where(at_least <= grid.top_km / 2).withColumn("assured", assured)
-    promising = children.where(at_least <= F.col("assured") + _ROUNDING_KM)
-    return promising.withColumn("cell", F.col("child")).select(*searches.columns)
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Searches up to `max_km` away. Level 0 has cells twice that wide; each level below splits every edge in four."""
+
+    max_km: float
+    depth: int = 0
+
+    def fitted_to(self, places: DataFrame, places_per_cell: int = PLACES_PER_CELL) -> "NeighbourSearch":
+        """Go as deep as it takes for no cell to be crowded. The depth changes the cost, never the result."""
+        cells = F.posexplode(F.array(*map(self._cell, range(_DEEPEST_LEVEL)))).alias("level", "cell")
+        counts = self._located(places.select("lat", "lon").distinct()).select(cells).groupBy("level", "cell").count()
+        deepest_crowded = counts.where(F.col("count") > places_per_cell).agg(F.max("level")).first()[0]
+        return replace(self, depth=0 if deepest_crowded is None else deepest_crowded + 1)
+
+    def nearest(self, seekers: DataFrame, places: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
+        """For each seeker, the `count` nearest places in reach that agree with it in `by`.
+
+        Both have one row per `by` and `city`, with `lat` and `lon`. The result has `by`, `city`,
+        `neighbour`, `distance_km` and `rank`; ties go to the first name.
+        """
+        # No cell can part places that share a spot, but only the first few of them by name can rank.
+        in_spot = F.row_number().over(Window.partitionBy(*by, "lat", "lon").orderBy("city"))
+        places = self._located(places.withColumn("in_spot", in_spot).where(F.col("in_spot") <= count))
+
+        searches = self._located(seekers.select(*by, "city", "lat", "lon"))
+        searches = searches.withColumn("cell", F.explode(self._top_cells_in_reach()))
+        for level in range(1, self.depth + 1):
+            searches = self._descend(searches, places, level, count, by)
+
+        neighbour = F.struct("city", "lat", "lon").alias("to")
+        offers = places.select(*by, self._cell(self.depth).alias("cell"), neighbour)
+        distance = great_circle_km(*map(F.col, ("lat", "lon", "to.lat", "to.lon")))
+        candidates = searches.join(offers, [*by, "cell"]).select(
+            *by, "city", F.col("to.city").alias("neighbour"), distance.alias("distance_km")
+        )
+        # Mirror-image places may differ in the last bit of their distance, yet they tie.
+        closest_first = Window.partitionBy(*by, "city").orderBy(F.rint(F.col("distance_km") * 1e9), "neighbour")
+        in_reach = candidates.where(F.col("distance_km") <= self.max_km)
+        return in_reach.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count)
+
+    def _descend(self, searches: DataFrame, places: DataFrame, level: int, count: int, by: Sequence[str]) -> DataFrame:
+        """Replace each searched cell by those of its occupied children that may hold one of the nearest places."""
+        boxes = places.groupBy(*by, self._cell(level - 1).alias("cell"), self._cell(level).alias("child")).agg(
+            F.count("*").alias("places"),
+            *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+            *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
+        )
+        overshoots = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+        bounds = {
+            "at_least": F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in overshoots)),
+            "at_most": F.sqrt(sum(F.least(below, above) ** 2 for below, above in overshoots)),
+        }
+        children = searches.join(boxes, [*by, "cell"]).withColumns(bounds).where(F.col("at_least") <= self._reach_km)
+
+        # Within `assured` there are enough places for certain, so a cell that begins beyond it can go.
+        search = Window.partitionBy(*by, "city")
+        enough = F.sum("places").over(search.orderBy("at_most")) >= count
+        assured = F.min(F.when(F.col("enough"), F.col("at_most")).otherwise(self._reach_km)).over(search)
+        judged = children.withColumn("enough", enough).withColumn("assured", assured)
+        promising = judged.where(F.col("at_least") <= F.col("assured") + _ROUNDING_KM)
+        return promising.withColumn("cell", F.col("child")).select(*searches.columns)
+
+    @property
+    def _reach_km(self) -> float:
+        return self.max_km + _ROUNDING_KM
+
+    @staticmethod
+    def _located(places: DataFrame) -> DataFrame:
+        """Add `x`, `y` and `z` in kilometres from the Earth's centre. The shortest chord is the shortest arc."""
+        lat, lon = F.radians("lat"), F.radians("lon")
+        directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+        return places.withColumns({axis: EARTH_RADIUS_KM * direction for axis, direction in zip(_AXES, directions)})
+
+    def _index(self, coordinate: Column, level: int) -> Column:
+        """Scaling by a power of two is exact, so every cell lies within one cell of the level above."""
+        return F.floor(coordinate / (2 * self._reach_km) * 2 ** (_BITS_PER_LEVEL * level))
+
+    def _cell(self, level: int) -> Column:
+        return F.array(*[self._index(F.col(axis), level) for axis in _AXES])
+
+    def _top_cells_in_reach(self) -> Column:
+        """The reach is half a top cell's width, so it touches two cells along each axis."""
+        ends = [[self._index(F.col(axis) - self._reach_km, 0) + step for step in (0, 1)] for axis in _AXES]
+        return F.array(*[F.array(*corner) for corner in product(*ends)])

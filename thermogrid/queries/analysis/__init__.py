@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import baselines, city_days, events, nearest, sensitivity, sketches, spells
+from thermogrid.operators import baselines, city_days, events, sensitivity, sketches, spells, temperature_fill
 from thermogrid.plans import reporting
 from thermogrid.queries.shared import read_city_days, read_region_days
 from thermogrid.sources.lake import Lake
@@ -72,7 +72,7 @@ def temperature_response_curve(spark: SparkSession, tables_dir: str) -> DataFram
 def missing_temperature_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A temperature from the nearest observed city for each city-day that has no usable one."""
     weather, city_list = read_table(spark, tables_dir, "raw_weather"), read_table(spark, tables_dir, "city_list")
-    return nearest.fill_missing_temperatures(weather, city_list)
+    return temperature_fill.fill_missing_temperatures(weather, city_list)
 
 
 def extreme_weather_events(spark: SparkSession, tables_dir: str) -> DataFrame:
