@@ -32,6 +32,7 @@ def test_from_ingest_to_sql(lake, tables, capsys):
     assert DATES[1] in backfilled and DATES[0] not in backfilled
     run("watch")
     assert "8642.0" in run("sql", "SELECT sum(avg_demand_mwh) FROM city_days")
+    assert "|03 " in run("sql", "--table-name", "grid.days", "SELECT month FROM grid.days WHERE date = '2026-03-02'")
     assert "SUCCESS" in run("runs", DATES[0])
 
 

@@ -16,6 +16,7 @@ from thermogrid.plans.backfill import Backfill, IncompleteFetch
 from thermogrid.plans.ingest import ingest
 from thermogrid.plans.run_log import RunLog
 from thermogrid.session import build_session
+from thermogrid.sources import catalog
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import ENERGY, WEATHER
 from thermogrid.sources.tables import read_feeds, read_history
@@ -120,10 +121,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the views city_days and run_log."""
+    """Run Spark SQL over the views city_days and run_log, or over the curated table under a name of your own."""
     lake = Lake(spark, options.lake)
     lake.curated.read().createOrReplaceTempView("city_days")
     RunLog(lake).read().createOrReplaceTempView("run_log")
+    if options.table_name:
+        catalog.publish(lake.curated, options.table_name)
     _show(spark.sql(options.statement), options)
 
 
@@ -148,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         "--lake": {"required": True, "help": "root folder of the lake"},
         "--start": {**day, "help": "first day (default: yesterday in UTC)"},
         "--end": {**day, "help": "last day (default: yesterday in UTC)"},
+        "--table-name": {"help": "publish the curated table in the catalog as [DATABASE.]NAME"},
         "--rows": {"type": int, "default": 40, "help": "rows to print (default: 40)"},
         "--master": {"help": "Spark master, unless spark-submit sets it"},
     }
@@ -176,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, "--lake").add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("compact", _compact, "--lake", "--start", "--end")
     add("inventory", _inventory, "--lake")
-    add("report", _report, "--lake").add_argument("--table-name", help="name of the curated table in the catalog")
-    add("sql", _sql, "--lake").add_argument("statement")
+    add("report", _report, "--lake", "--table-name")
+    add("sql", _sql, "--lake", "--table-name").add_argument("statement")
     add("runs", _runs, "--lake").add_argument("dates", nargs="*", type=dt.date.fromisoformat, metavar="YYYY-MM-DD")
     return parser

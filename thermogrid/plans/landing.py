@@ -158,6 +158,6 @@ def land(lake: Lake, feeds: Feeds, days: Sequence[dt.date], datasets: Sequence[s
 
 
 def _count_by_day(answers: DataFrame, days: Sequence[dt.date], records: Column) -> list[tuple[dt.date, int, int]]:
-    """Each day with its number of answers and of records."""
+    """Collect one row per day: its number of answers and of records."""
     counted = {day: counts for day, *counts in answers.groupBy("date").agg(F.count("*"), records).collect()}
     return [(day, *counted.get(day, (0, 0))) for day in sorted(set(days))]

@@ -81,6 +81,7 @@ class MergedCityDays:
         return self.loads.read().distinct()
 
     def _apply(self, due: list[dt.date], table_rows: int) -> None:
+        """Bring the table to its state after each load in turn. Only counts per load and period are collected."""
         periods = self._journal.touched_by(*(load.isoformat() for load in due))
         changes = self._count_changes(self._journal.read(periods)).collect()
         for load in due:

@@ -26,6 +26,8 @@ def publish(table: DatedTable, name: str | None = None) -> str:
     name = name or f"thermogrid_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a table name.")
+    if database := name.rpartition(".")[0]:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     location = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_schema)}) USING parquet "
