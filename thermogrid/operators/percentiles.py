@@ -14,14 +14,15 @@ def discrete_percentile(
     Each row stands for `count` rows. A histogram finds the bucket that holds the
     wanted rank, and only the distinct values of that bucket are then put in order.
     """
-    bucketed = counted.withColumn("bucket", F.floor(F.col(value) / bucket_width))
-    values = bucketed.groupBy(*keys, "bucket", value).agg(F.sum("count").alias("count"))
+    # A bucket that cannot be null gives the join no filter to push down, so all uses of `counted` share one shuffle.
+    bucketed = counted.withColumn("bucket", F.coalesce(F.floor(F.col(value) / bucket_width), F.lit(0)))
 
     group = Window.partitionBy(*keys)
-    histogram = values.groupBy(*keys, "bucket").agg(F.sum("count").alias("size"))
+    histogram = bucketed.groupBy(*keys, "bucket").agg(F.sum("count").alias("size"))
     rank = F.ceil(F.sum("size").over(group).cast("decimal(20,0)") * percent / 100).cast("long")
     before = F.sum("size").over(group.orderBy("bucket")) - F.col("size")
     target = histogram.withColumn("rank", rank - before).where(F.col("rank").between(1, F.col("size")))
 
-    candidates = values.join(target, [*keys, "bucket"]).withColumn("seen", F.sum("count").over(group.orderBy(value)))
-    return candidates.where(F.col("seen") >= F.col("rank")).groupBy(*keys).agg(F.min(value).alias("percentile"))
+    values = bucketed.join(target, [*keys, "bucket"]).groupBy(*keys, "rank", value).agg(F.sum("count").alias("count"))
+    ranked = values.withColumn("seen", F.sum("count").over(group.orderBy(value)))
+    return ranked.where(F.col("seen") >= F.col("rank")).groupBy(*keys).agg(F.min(value).alias("percentile"))

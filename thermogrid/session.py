@@ -41,6 +41,8 @@ def tuned(spark: SparkSession) -> Iterator[None]:
         # A write pays for every folder it opens, however few bytes go there, so keep all cores busy.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Day folders hold many small files; let one task read hundreds of them instead of 32.
+        "spark.sql.files.openCostInBytes": "256KB",
         # One listing task per core instead of one per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -39,10 +39,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the actions inside the block. Lost blocks are recomputed from lineage."""
+    """Keep the rows for the actions inside the block, which run `tuned`. Lost parts are recomputed."""
     with tuned(rows.sparkSession):
         rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -73,7 +73,7 @@ class RecordMatching(JournalledJob):
         in_reach = F.sequence(F.floor((weather_at - lag) / stretch), F.floor((weather_at + lag) / stretch))
         weather = side(WEATHER).withColumn("stretch", F.explode(in_reach))
         energy = side(ENERGY).withColumn("stretch", F.floor(energy_at / stretch))
-        pairs = weather.join(energy, ["date", "city", "stretch"]).where(
+        pairs = weather.hint("merge").join(energy, ["date", "city", "stretch"]).where(
             (F.abs(weather_at - energy_at) <= lag) & (F.col("weather_is_new") | F.col("energy_is_new"))
         )
         matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))

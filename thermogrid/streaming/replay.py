@@ -23,7 +23,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, batches: int =
         path = new_workspace(spark, f"{name}_feed")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(len(table.inputFiles()) // batches, 1)
+    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
