@@ -1,5 +1,6 @@
 """What keeps the plans workable on a cluster: early reduction of hot keys, pruning and safe retries."""
 
+import math
 from collections.abc import Iterator
 
 import pytest
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, write_tables
 from tests.building import at, day, demand_response, energy, matched, sorted_rows, table, weather, weather_response
-from tests.comparing import data_folder
+from tests.comparing import assert_same_rows, data_folder
 from thermogrid import queries
 from thermogrid.operators import city_days, quality, sites
 from thermogrid.operators.nearest import NeighbourSearch
+from thermogrid.operators.skew import balanced_join
 from thermogrid.plans import curation
 from thermogrid.sources.schemas import TABLES
+from thermogrid.sources.stored import local_frame
 from thermogrid.sources.tables import read_table
 
 QUERIES = queries.by_name()
@@ -119,18 +122,32 @@ def test_a_billion_joined_rows_are_counted_without_being_made(spark):
     assert quality.duplicate_keys(quality.profile_keys(*records)).first().row_count == 1_600_000_000
 
 
-def test_the_row_level_join_splits_a_hot_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-        }
-    )
+@pytest.mark.parametrize(
+    ("weather_rows", "energy_rows", "distinct"), [(600_000, 1, False), (1, 600_000, True), (2_500, 2_500, True)]
+)
+def test_the_row_level_join_spreads_a_hot_key(spark, weather_rows, energy_rows, distinct):
+    def repeated(record: DataFrame, times: int, measure: str) -> DataFrame:
+        number = F.explode(F.sequence(F.lit(1), F.lit(times)))
+        return record.withColumn(measure, number).withColumn(measure, F.col(measure) * float(distinct))
+
     one_weather, one_energy = matched(spark, ("Ash", "2024-01-01", 50.0, 1.0))
-    corrections = one_weather.withColumn("temp_max_f", F.explode(F.sequence(F.lit(1), F.lit(COPIES)))).repartition(8)
-    joined = city_days.joined_rows(corrections, one_energy)
-    assert any("skew=true" in node.nodeName() for node in executed(joined))
+    joined = city_days.joined_rows(
+        repeated(one_weather, weather_rows, "temp_max_f"), repeated(one_energy, energy_rows, "max_demand_mwh")
+    )
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == weather_rows * energy_rows
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_the_balanced_join_has_the_rows_of_a_plain_join(spark):
+    def side(value: str, *runs: tuple) -> DataFrame:
+        rows = [{"key": key, value: number} for key, numbers in runs for number in numbers]
+        return local_frame(spark, rows, {"key": "string", value: "double"})
+
+    left = side("a", ("both", [1.0] * 2001 + [None] * 7), ("one", range(90)), ("lone", [0] * 99), (None, [0] * 99))
+    right = side("b", ("both", [math.nan] * 3 + [None, 2.0]), ("one", [5]), (None, [0] * 99), ("other", [1]))
+    left, right = left.union(side("a", ("cold", [1, 2]))), right.union(side("b", ("cold", [3])))
+    assert_same_rows(balanced_join(left, right, ["key"], pairs_per_task=10), left.join(right, "key").toArrow())
 
 
 def test_a_large_region_fans_out_over_many_tasks(spark, configure):

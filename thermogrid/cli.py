@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("method", choices=("daily", "bulk", "energy"))
 
     curate = add("curate", _curate, "--lake", "--start", "--end")
-    curate.add_argument("--per", choices=("day", "month", "range"), default="day", help="what is judged as one")
+    curate.add_argument("--per", choices=("day", "month", "range"), default="day", help="what is assessed as one")
     curate.add_argument("--tables", help="take the records from this folder's history tables instead of the raw zone")
 
     add("watch", _watch, "--lake").add_argument("--every", help="keep running at this interval, such as '5 minutes'")

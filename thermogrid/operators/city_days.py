@@ -7,6 +7,7 @@ from thermogrid.functions import dates, temperature
 from thermogrid.functions.parsing import is_day, parse_day
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators.latest import latest_per_key
+from thermogrid.operators.skew import balanced_join
 from thermogrid.sources.schemas import CITY_DAY, ENERGY, MAIN_MEASURE, VALUES, WEATHER
 
 # The date comes first because records are stored in order of date, which makes sorting by it cheap.
@@ -38,17 +39,21 @@ def current_records(records: DataFrame) -> DataFrame:
 
 def clean(records: DataFrame, dataset: str) -> DataFrame:
     """A dataset's typed columns, for the records that have its main measure. Repeats stay."""
-    measured = records.where(F.col(MAIN_MEASURE[dataset]).isNotNull())
-    return with_parsed_date(measured).select("city", "date", *VALUES[dataset])
+    return with_parsed_date(_measured(records, dataset))
+
+
+def _measured(records: DataFrame, dataset: str) -> DataFrame:
+    return records.where(F.col(MAIN_MEASURE[dataset]).isNotNull()).select("city", "date", *VALUES[dataset])
 
 
 def joined_rows(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """Every pairing of a clean weather and a clean energy record, before any check: repeats multiply.
 
-    Only listings of those very rows need this join, whose hot keys adaptive execution
-    splits. Counts and checks use `quality.profile_keys`, which multiplies numbers instead.
+    Only listings of those very rows need this join. Counts and checks
+    use `quality.profile_keys`, which multiplies numbers instead.
     """
-    return clean(weather, WEATHER).join(clean(energy, ENERGY), ["city", "date"])
+    # A valid date has only one spelling, so joining on the text spares parsing it twice.
+    return keyed(balanced_join(_measured(weather, WEATHER), _measured(energy, ENERGY), ["city", "date"]))
 
 
 def unique_joined_rows(weather: DataFrame, energy: DataFrame) -> DataFrame:

@@ -136,5 +136,5 @@ def outliers(hours: DataFrame, max_deviations: float = 8.0, limits: Limits = DEF
     )
     far = (F.col("mad_mwh") > 0) & (deviation > max_deviations * F.col("mad_mwh"))
     reason = F.when(~limits.plausible_demand(demand), "out_of_range").when(far, "far_from_median").alias("reason")
-    judged = scored.select("region_id", _label(F.col("date"), F.col("hour")), demand, "median_mwh", "mad_mwh", reason)
-    return judged.where(F.col("reason").isNotNull())
+    assessed = scored.select("region_id", _label(F.col("date"), F.col("hour")), demand, "median_mwh", "mad_mwh", reason)
+    return assessed.where(F.col("reason").isNotNull())

@@ -87,8 +87,8 @@ class NeighbourSearch:
         search = Window.partitionBy(*by, "city")
         enough = F.sum("places").over(search.orderBy("at_most")) >= count
         assured = F.min(F.when(F.col("enough"), F.col("at_most")).otherwise(self._reach_km)).over(search)
-        judged = children.withColumn("enough", enough).withColumn("assured", assured)
-        promising = judged.where(F.col("at_least") <= F.col("assured") + _ROUNDING_KM)
+        assessed = children.withColumn("enough", enough).withColumn("assured", assured)
+        promising = assessed.where(F.col("at_least") <= F.col("assured") + _ROUNDING_KM)
         return promising.withColumn("cell", F.col("child")).select(*searches.columns)
 
     @property

@@ -31,8 +31,8 @@ def rejected_records(weather: DataFrame, energy: DataFrame, limits: Limits = DEF
             .otherwise("unmatched")
         )
         distinct = latest_per_key(records, ["record_id"], "ingested_at")
-        judged = distinct.hint("merge").join(newest, "record_id", "left").where(~F.col("curated").eqNullSafe(True))
-        return judged.withColumn("reason", reason).drop("curated")
+        assessed = distinct.hint("merge").join(newest, "record_id", "left").where(~F.col("curated").eqNullSafe(True))
+        return assessed.withColumn("reason", reason).drop("curated")
 
     return city_days.both_datasets(
         rejected(weather, WEATHER, limits.plausible_temperature), rejected(energy, ENERGY, limits.plausible_demand)

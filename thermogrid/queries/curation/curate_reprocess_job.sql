@@ -8,7 +8,7 @@ WITH filed AS (
     SELECT *, count(*) OVER (PARTITION BY city, date) AS key_rows, count(*) OVER (PARTITION BY date) AS date_rows
     FROM joined_rows
     WHERE last_day(weather_folder) = last_day(date) AND last_day(energy_folder) = last_day(date)
-), judged AS (
+), assessed AS (
     SELECT last_day(date) AS end_date, count(*) AS pairs,
            CASE WHEN max(key_rows) > 1 THEN 'duplicate_keys'
                 WHEN bool_or(temp_mean_f NOT BETWEEN -60 AND 140) THEN 'temperature_range'
@@ -21,4 +21,4 @@ SELECT date_trunc('month', end_date)::DATE AS start_date, end_date, weather_rows
        coalesce(pairs, 0) AS joined_rows, failed_rule,
        CASE WHEN failed_rule IS NULL THEN coalesce(pairs, 0) ELSE 0 END AS written_rows,
        CASE WHEN failed_rule IS NULL THEN coalesce(soft_failures, 0) END AS warnings
-FROM filed LEFT JOIN judged USING (end_date)
+FROM filed LEFT JOIN assessed USING (end_date)

@@ -13,12 +13,12 @@ _BOARD: Schema = {
 
 
 class RunHealth(JournalledJob):
-    """One row per run date. An attempt whose second source arrives later is judged again then."""
+    """One row per run date. An attempt whose second source arrives later is classified again then."""
 
     name = "run_health"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(batch, batch_id, TABLES["source_outcomes"], "run_date")
+        history = self._history_around(batch.distinct(), batch_id, TABLES["source_outcomes"], "run_date")
         self._table("board", _BOARD, "run_date").replace(runs.health_board(runs.attempts(history)))
 
     def result(self) -> DataFrame:

@@ -53,7 +53,7 @@ class RecordMatching(JournalledJob):
         return Journal(self.lake.spark, self.lake.path("live", self.name, "pairs"), _PAIR, self.grain)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(batch, batch_id, _RECORD)
+        history = self._history_around(batch.select(*_RECORD).distinct(), batch_id, _RECORD)
         records = history.groupBy(*_RECORD).agg((F.min(F.col("batch").cast("long")) == batch_id).alias("is_new"))
 
         def side(dataset: str) -> DataFrame:
