@@ -147,7 +147,7 @@ def test_the_balanced_join_has_the_rows_of_a_plain_join(spark):
     left = side("a", ("both", [1.0] * 2001 + [None] * 7), ("one", range(90)), ("lone", [0] * 99), (None, [0] * 99))
     right = side("b", ("both", [math.nan] * 3 + [None, 2.0]), ("one", [5]), (None, [0] * 99), ("other", [1]))
     left, right = left.union(side("a", ("cold", [1, 2]))), right.union(side("b", ("cold", [3])))
-    assert_same_rows(balanced_join(left, right, ["key"], pairs_per_task=10), left.join(right, "key").toArrow())
+    assert_same_rows(balanced_join(left, right, ["key"], min_pairs_per_task=10), left.join(right, "key").toArrow())
 
 
 def test_a_large_region_fans_out_over_many_tasks(spark, configure):

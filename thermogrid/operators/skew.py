@@ -8,33 +8,35 @@ import math
 from collections.abc import Sequence
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIRS_PER_TASK = 50_000
+MIN_PAIRS_PER_TASK = 50_000
 
 _BUCKETS = 4096
+_HOTTEST_KEYS = 1000
 _COPIES_PER_BUNDLE = 1000
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_pairs_per_task: int = MIN_PAIRS_PER_TASK
 ) -> DataFrame:
-    """The rows of `left.join(right, keys)`. Scans the keys once, at the call, to look for hot ones.
+    """The rows of `left.join(right, keys)`. Scans the keys at the call, to look for hot ones.
 
     The pairings of a hot key form a rectangle, which is cut into a grid of tasks: each left row
-    goes to one row of the grid and each right row to one column. Other keys are joined plainly.
+    goes to one row of the grid and each right row to one column. All other keys are joined plainly.
     """
     keys = list(keys)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grids = _grids_of_hot_buckets(left, right, bucket, pairs_per_task, tasks)
+    key_hash = F.xxhash64(*keys)
+    left_keys = left.select(key_hash.alias("key"), F.lit(True).alias("is_left"))
+    grids = _grids_of_hot_keys(left_keys.union(right.select(key_hash, F.lit(False))), tasks, min_pairs_per_task)
     if not grids:
         return left.join(right, keys)
 
-    is_hot = bucket.isin(list(grids))
-    grid = F.create_map(*(F.lit(part) for number, shape in grids.items() for part in (number, list(shape))))[bucket]
+    is_hot = key_hash.isin(list(grids))
+    grid = F.create_map(*(F.lit(part) for entry in grids.items() for part in entry))[key_hash]
     height, width = grid[0], grid[1]
 
     def spread(rows: DataFrame, side: str) -> DataFrame:
@@ -44,10 +46,9 @@ def balanced_join(
             "other": F.explode(F.sequence(F.lit(0), other_lines - 1)),
         }
         row, column = map(F.col, ("own", "other") if side == "left" else ("other", "own"))
-        task = F.pmod(bucket + row * width + column, F.lit(tasks)).cast("int")
-        placed = _bundled(rows.where(is_hot)).withColumns(lines).withColumn("task", task)
-        copies = F.col("copies").alias(f"{side}_copies")
-        return placed.select(*rows.columns, "task", copies).repartitionById(tasks, "task")
+        task = F.pmod(key_hash % tasks + row * width + column, F.lit(tasks)).cast("int").alias("task")
+        bundles = _bundled(rows.where(is_hot)).withColumns(lines).withColumnRenamed("copies", f"{side}_copies")
+        return bundles.select(*rows.columns, f"{side}_copies", task).repartitionById(tasks, "task")
 
     plain = left.where(~is_hot).join(right.where(~is_hot), keys)
     pairs = spread(left, "left").hint("merge").join(spread(right, "right"), ["task", *keys])
@@ -55,27 +56,38 @@ def balanced_join(
     return plain.unionByName(repeated.select(*plain.columns))
 
 
-def _grids_of_hot_buckets(
-    left: DataFrame, right: DataFrame, bucket: Column, pairs_per_task: int, tasks: int
-) -> dict[int, tuple[int, int]]:
-    """The height and width of the grid for each hash bucket that holds a hot key.
+def _grids_of_hot_keys(hashes: DataFrame, tasks: int, min_pairs_per_task: int) -> dict[int, list[int]]:
+    """The height and width of the grid for each of the hottest keys, by the key's hash.
 
-    Counting a fixed number of buckets instead of the keys needs next to no shuffle.
-    A bucket's rows beyond the usual number, and beyond chance, are taken to be one key's.
+    Counting a fixed number of buckets needs next to no shuffle. Keys are counted only
+    in the buckets that stand out beyond chance, and usually there is none.
     """
-    sides = [rows.select(F.lit(side).alias("side"), bucket.alias("bucket")) for side, rows in enumerate((left, right))]
-    sizes = [[0] * _BUCKETS, [0] * _BUCKETS]
-    for side, number, size in sides[0].union(sides[1]).groupBy("side", "bucket").count().collect():
-        sizes[side][number] = size
-    usual = [middle + 3 * math.sqrt(middle) for middle in map(median, sizes)]
-
+    sizes = [F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")]
+    bucket = F.pmod("key", F.lit(_BUCKETS))
+    buckets = hashes.groupBy(bucket).agg(*sizes).collect()
+    pairs_per_task = max(min_pairs_per_task, sum(left + right for _, left, right in buckets) // (8 * tasks))
+
+    def ceiling(side: str) -> float:
+        usual = median([counted[side] for counted in buckets] + [0] * (_BUCKETS - len(buckets)))
+        return usual + 3 * math.sqrt(usual)
+
+    left_ceiling, right_ceiling = ceiling("left"), ceiling("right")
+    suspects = [
+        number
+        for number, left, right in buckets
+        if max(left - left_ceiling, 1) * max(right - right_ceiling, 1) > pairs_per_task
+    ]
+    if not suspects:
+        return {}
+
+    # A key without a partner has no pairings, but would still overload the task that looks for one.
+    counted = hashes.where(bucket.isin(suspects)).groupBy("key").agg(*sizes).replace(0, 1, ["left", "right"])
+    pairs = F.col("left").cast("double") * F.col("right")
     grids = {}
-    for number in range(_BUCKETS):
-        left_rows, right_rows = (max(sizes[side][number] - usual[side], 1) for side in (0, 1))
-        cells = min(math.ceil(left_rows * right_rows / pairs_per_task), tasks)
-        if cells > 1:
-            height = min(max(round(math.sqrt(cells * left_rows / right_rows)), 1), cells)
-            grids[number] = (height, cells // height)
+    for key, left, right in counted.where(pairs > pairs_per_task).orderBy(pairs.desc()).take(_HOTTEST_KEYS):
+        cells = min(math.ceil(left * right / pairs_per_task), tasks)
+        height = min(max(round(math.sqrt(cells * left / right)), 1), cells)
+        grids[key] = [height, cells // height]
     return grids
 
 
