@@ -38,7 +38,10 @@ def test_from_ingest_to_sql(lake, tables, capsys):
 
 def test_failures_set_the_exit_status(lake, tables, capsys):
     one_day = ["--lake", lake.root, "--start", "2020-01-01", "--end", "2020-01-01"]
+    assert main(["report", "--lake", lake.root]) == 1
     assert main(["ingest", "--tables", tables, *one_day]) == 1
+    with pytest.raises(SystemExit, match="2"):
+        main(["curate", *one_day, "--end", "2019-12-31"])
 
     deliver(lake, "weather", "2020-01-01", [weather("Ash", "2020-01-01", -999.0)])
     deliver(lake, "energy", "2020-01-01", [energy("Ash", "2020-01-01", 1.0)])

@@ -16,7 +16,7 @@ from thermogrid.plans.backfill import Backfill, IncompleteFetch
 from thermogrid.plans.ingest import ingest
 from thermogrid.plans.run_log import RunLog
 from thermogrid.session import build_session
-from thermogrid.sources import catalog
+from thermogrid.sources import catalog, folders
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import ENERGY, WEATHER
 from thermogrid.sources.tables import read_feeds, read_history
@@ -32,8 +32,11 @@ class JobFailed(Exception):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if the job asks for a retry or broke a hard quality rule."""
-    options = _parser().parse_args(arguments)
+    """Returns the exit status: 1 if the job asks for a retry, broke a hard quality rule or found no lake."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "start" in options and options.start > options.end:
+        parser.error(f"--start {options.start} is after --end {options.end}")
     if options.command is None:
         _list_queries()
         return 0
@@ -84,7 +87,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, join, check and publish a range of raw days."""
-    lake, start, end, now = Lake(spark, options.lake), options.start, options.end, dates.utc_now()
+    lake = Lake(spark, options.lake) if options.tables else _existing_lake(spark, options)
+    start, end, now = options.start, options.end, dates.utc_now()
     span = {"day": curation.daily_runs, "month": curation.monthly_runs, "range": curation.one_run}[options.per]
     if options.tables:
         runs = curation.reprocess(lake, *read_history(spark, options.tables), start, end, span, now=now)
@@ -100,29 +104,29 @@ def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Curate the raw files that landed since the last call."""
-    job = IncrementalCuration(Lake(spark, options.lake))
+    job = IncrementalCuration(_existing_lake(spark, options))
     job.run(job.arrivals(), options.every)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the raw files of every month that the range touches into monthly Parquet."""
-    _show(raw_reading.compact_months(Lake(spark, options.lake), options.start, options.end), options)
+    _show(raw_reading.compact_months(_existing_lake(spark, options), options.start, options.end), options)
 
 
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the raw day folders with their files and records."""
-    files = Lake(spark, options.lake).raw.scan().files()
+    files = _existing_lake(spark, options).raw.scan().files()
     _show(inventory.partition_inventory(files).orderBy("dataset", "folder_date"), options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the eight standard reports from the curated table."""
-    _show(reporting.run_reports(Lake(spark, options.lake), options.table_name), options)
+    _show(reporting.run_reports(_existing_lake(spark, options), options.table_name), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the views city_days and run_log, or over the curated table under a name of your own."""
-    lake = Lake(spark, options.lake)
+    lake = _existing_lake(spark, options)
     lake.curated.read().createOrReplaceTempView("city_days")
     RunLog(lake).read().createOrReplaceTempView("run_log")
     if options.table_name:
@@ -132,10 +136,17 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _runs(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the run records of some dates, or else all failed runs."""
-    log = RunLog(Lake(spark, options.lake))
+    log = RunLog(_existing_lake(spark, options))
     _show((log.lookup(*options.dates) if options.dates else log.failed()).orderBy("run_date"), options)
 
 
+def _existing_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    """An absent table reads as empty, so a mistyped path would otherwise pass for a quiet day."""
+    if not folders.glob(spark, options.lake):
+        raise JobFailed(f"There is no lake at {options.lake}.")
+    return Lake(spark, options.lake)
+
+
 def _show(result: DataFrame, options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=False)
 

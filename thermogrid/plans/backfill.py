@@ -110,7 +110,7 @@ class Backfill:
             outcomes = land_days(pending[first : first + self.days_per_step], utc_now())
             ledger.record(job, outcomes)
             counts.update(f"{outcome.dataset} {'failed' if outcome.error else 'success'}" for outcome in outcomes)
-        logger.info("Backfill %s finished: %s.", job, dict(counts) or "nothing to do")
+        logger.info("Finished %s: %s.", job, dict(counts) or "nothing to do")
         return ledger.latest(job).where(is_within(F.col("date"), self.start, self.end))
 
 
