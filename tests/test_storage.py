@@ -79,6 +79,13 @@ def test_workspaces_are_new_folders_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_go_to_the_shared_folder(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = files_under(folder)
+    rows = workspace.checkpoint(spark.range(3))
+    assert files_under(folder) - before and rows.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -87,7 +94,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_tuning_leaves_the_session_as_it_was(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
+    before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), tuned(spark):
         assert side_by_side(spark, [lambda: spark.conf.get("spark.sql.adaptive.enabled")]) == ["true"]
         side_by_side(spark, [lambda: 1 / 0])
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert spark.conf.getAll == before

@@ -1,4 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them writes to a lake.
+"""Transformations from DataFrames to DataFrames. None writes to a lake; a few count or checkpoint on the way.
 
 Two habits keep them safe from skew. Raw rows are first aggregated or reduced to the latest per key,
 so the copies of a hot key collapse in the tasks that read them. After that a city or a region has at

@@ -46,7 +46,7 @@ def tuned(spark: SparkSession) -> Iterator[None]:
         # One listing task per core instead of one per path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     differing = [name for name in settings if before[name] != settings[name]]
     for name in differing:
         spark.conf.set(name, settings[name])
@@ -54,7 +54,10 @@ def tuned(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for name in differing:
-            spark.conf.set(name, before[name])
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

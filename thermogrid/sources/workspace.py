@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.session import tuned
+from thermogrid.sources.folders import qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,8 +33,9 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder = qualified(spark, shared_folder(spark))
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
