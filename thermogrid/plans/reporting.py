@@ -21,14 +21,15 @@ logger = logging.getLogger(__name__)
 
 def run_reports(lake: Lake, table_name: str | None = None) -> DataFrame:
     """Publish the curated table for SQL, store each standard report in its own folder and count what was stored."""
+    # Not cached: each report reads few of the columns, and the table may dwarf the cluster's memory.
+    days = lake.spark.table(catalog.publish(lake.curated, table_name))
 
-    def run(report: Callable[[DataFrame], DataFrame], days: DataFrame) -> DataFrame:
+    def run(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = store(report(days), lake.path("reports", report.__name__))
         size = stored.agg(F.count("*").alias("result_rows"), F.count_distinct("city").alias("cities"))
         return size.select(F.lit(report.__name__).alias("report"), "*")
 
-    with cached(lake.spark.table(catalog.publish(lake.curated, table_name))) as days:
-        sizes = side_by_side(lake.spark, [partial(run, report, days) for report in reports.STANDARD_REPORTS])
+    sizes = side_by_side(lake.spark, [partial(run, report) for report in reports.STANDARD_REPORTS])
     return reduce(DataFrame.unionByName, sizes)
 
 
