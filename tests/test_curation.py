@@ -34,7 +34,7 @@ def curated(lake) -> list[tuple]:
     return sorted_rows(lake.curated.read(), "date", "city", "temp_mean_f")
 
 
-def test_a_hard_failure_stops_its_day_and_a_soft_one_only_warns(lake):
+def test_a_hard_failure_stops_its_day_and_a_soft_one_only_warns(lake, caplog):
     deliver_day(lake, FIRST, hours=23)
     deliver_day(lake, SECOND, mean=141.0)
     runs = curation.curate_range(lake, day(FIRST), day(NINTH))
@@ -44,6 +44,7 @@ def test_a_hard_failure_stops_its_day_and_a_soft_one_only_warns(lake):
     assert curated(lake) == [(FIRST, "Ash", 50.0)]
     offenders = rows_of(curation.offenders_log(lake).read(), "rule", "date", "city", "observed")
     assert ("temperature_range", SECOND, "Ash", 141.0) in offenders
+    assert "Nothing to curate on 2026-01-03 to 2026-01-09." in caplog.messages
     (file,) = files_under(lake.curated.path)
     assert file.parts[-4:-1] == ("year=2026", "month=01", "day=01")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"

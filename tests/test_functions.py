@@ -76,6 +76,11 @@ def test_date_ranges_include_both_ends(spark):
         assert [row.date for row in date_spine(spark, day(start), day(end)).collect()] == listed
 
 
+def test_consecutive_days_are_described_as_a_range():
+    days = map(day, ("2024-03-01", "2024-02-28", "2024-02-29", "2024-03-09"))
+    assert dates.describe(days) == "2024-02-28 to 2024-03-01, 2024-03-09"
+
+
 def test_yesterday_is_a_utc_day():
     evening_in_the_west = at("2024-03-01T02:00").astimezone(dt.timezone(dt.timedelta(hours=-8)))
     assert dates.yesterday(evening_in_the_west) == day("2024-02-29")

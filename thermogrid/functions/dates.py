@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ def days_from(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=offset) for offset in range((end - start).days + 1)]
 
 
+def describe(days: Iterable[dt.date]) -> str:
+    """The days for a log line, with consecutive ones shortened to a range."""
+    numbered = enumerate(sorted(set(days)))
+    stretches = ([day for _, day in run] for _, run in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]))
+    return ", ".join(f"{run[0]} to {run[-1]}" if len(run) > 1 else str(run[0]) for run in stretches)
+
+
 def day_sequence(start: Column, end: Column) -> Column:
     """`days_from` as an array column; null if `start` is later."""
     return F.when(start <= end, F.sequence(start, end))

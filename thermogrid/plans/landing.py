@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermogrid.functions.dates import is_among, utc_now
+from thermogrid.functions.dates import describe, is_among, utc_now
 from thermogrid.operators import demand_responses, inventory, sites, weather_responses
 from thermogrid.operators.latest import latest_per_key
 from thermogrid.operators.runs import NO_RECORDS
@@ -59,8 +59,9 @@ class Ledger:
     def record(self, job: str, outcomes: Sequence[DayOutcome]) -> None:
         stamp = {"job": job, "recorded_at": utc_now()}
         self._log.append_entries([asdict(outcome) | stamp for outcome in outcomes])
-        if failed := [f"{outcome.dataset} {outcome.date}" for outcome in outcomes if outcome.error]:
-            logger.warning("Not landed, for the reasons in %s: %s", self._log.path, ", ".join(failed))
+        for dataset in DATASETS:
+            if failed := [outcome.date for outcome in outcomes if outcome.dataset == dataset and outcome.error]:
+                logger.warning("No %s landed on %s; see %s.", dataset, describe(failed), self._log.path)
 
     def landed_days(self, dataset: str) -> set[dt.date]:
         landed = self._log.read().where((F.col("dataset") == dataset) & F.col("error").isNull())
