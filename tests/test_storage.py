@@ -29,6 +29,16 @@ def test_both_raw_layouts_are_read_from_one_zone(spark, lake):
     assert raw_reading.delivered_days(lake, "weather", day("2026-01-02"), day("2026-01-09")) == [day("2026-01-03")]
 
 
+def test_restoring_an_archive_twice_leaves_each_file_once(spark, lake):
+    folder = "raw/weather/year=2026/month=01/day=01"
+    # The second file is cut off on purpose, and the third lies outside a day folder.
+    contents = {f"{folder}/a.json": "[\n{},\n{}\n]", f"{folder}/b.json": "[{", "raw/weather/c.json": "[{}]"}
+    archive = table(spark, "raw_files", [{"path": path, "content": text} for path, text in contents.items()])
+    for _ in range(2):
+        lake.raw.restore(archive)
+    assert sorted_rows(lake.raw.scan().files(), "records") == [(None,), (2,)]
+
+
 def test_a_range_scan_lists_no_file_outside_the_range(lake):
     dates = ("2025-12-30", "2025-12-31", "2026-01-02", "2026-01-03")
     paths = [deliver(lake, "weather", date, [weather("Ash", date, 1.0)]) for date in dates]

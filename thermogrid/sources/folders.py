@@ -14,6 +14,7 @@ from thermogrid.functions.dates import month_start, partition_keys
 from thermogrid.session import tuned
 
 Grain = Literal["day", "month"]
+WriteMode = Literal["overwrite", "append"]
 
 PARTITION_COLUMNS: dict[Grain, tuple[str, ...]] = {"day": ("year", "month", "day"), "month": ("year", "month")}
 
@@ -99,7 +100,7 @@ def write_partitions(
     root: str,
     columns: Sequence[str],
     file_format: str,
-    mode: Literal["overwrite", "append"] = "overwrite",
+    mode: WriteMode = "overwrite",
     **options: str,
 ) -> None:
     """Replace, or add to, the partitions that `rows` has, and leave all others alone.

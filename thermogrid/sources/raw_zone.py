@@ -82,13 +82,13 @@ class RawZone:
         filed = folders.with_partition_columns(stamped, F.col("date"))
         folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "json", **_JSON_OPTIONS)
 
-    def restore(self, archive: DataFrame) -> None:
-        """Add the files of an archive table to their day folders, under new names."""
+    def restore(self, archive: DataFrame, mode: folders.WriteMode = "overwrite") -> None:
+        """Write the files of an archive table, under new names, in place of their days or in addition to them."""
 
         def write(dataset: str) -> None:
             own = raw_files.located(archive).where(F.col("dataset") == dataset)
             filed = folders.with_partition_columns(own, F.col("folder_date")).select("content", *_DAY_COLUMNS)
-            folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "text", "append", maxRecordsPerFile="1")
+            folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "text", mode, maxRecordsPerFile="1")
 
         side_by_side(self.spark, [partial(write, dataset) for dataset in DATASETS])
 
