@@ -187,7 +187,10 @@ def test_only_lasting_changes_are_regime_changes(spark):
     demands = {name: noisy(demand, seed) for seed, (name, demand) in enumerate(series.items())}
     days = region_days(spark, constant=np.full(900, 3.0), short=USUAL[:2], **demands)
     changes = regimes.regime_changes(days).withColumn("day_number", F.datediff("change_date", F.lit(START)))
-    assert sorted_rows(changes, "region_id", "day_number", "kind", "level_change_pct") == [
+    unchanged = dict.fromkeys({"constant", *series} - {"plant_closed", "two_steps", "heat_pumps"}, "none")
+    kinds = dict(sorted_rows(changes.where("change_date IS NULL"), "region_id", "kind"))
+    assert kinds == unchanged | {"short": "too_few_days"}
+    assert sorted_rows(changes.dropna(), "region_id", "day_number", "kind", "level_change_pct") == [
         ("heat_pumps", pytest.approx(365, abs=5), "temperature_response", pytest.approx(10, abs=3)),
         ("plant_closed", pytest.approx(400, abs=5), "level", pytest.approx(-10, abs=2)),
         ("two_steps", pytest.approx(250, abs=5), "level", pytest.approx(10, abs=2)),
@@ -203,8 +206,8 @@ def test_a_city_that_starts_reporting_is_no_regime_change(spark):
     naive = days.groupBy("region_id", "date").agg(
         F.avg("temp_mean_f").alias("temp_f"), F.max("avg_demand_mwh").alias("demand_mwh")
     )
-    assert regimes.regime_changes(naive).count() > 0
-    assert regimes.regime_changes(regimes.homogeneous_region_days(days)).count() == 0
+    assert regimes.regime_changes(naive).dropna().count() > 0
+    assert sorted_rows(regimes.regime_changes(regimes.homogeneous_region_days(days)), "kind") == [("none",)]
 
 
 def assert_converged_clustering(members: pd.DataFrame, days: pd.DataFrame) -> None:

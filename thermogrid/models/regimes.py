@@ -72,11 +72,16 @@ def regime_changes(region_days: DataFrame, sensitivity: Sensitivity = Sensitivit
     """One row per lasting change. A change that is later undone is left out, as is its undoing.
 
     `level_change_pct` is the mean change over the new regime's days. `kind` says whether
-    the `level`, the `temperature_response` or `both` moved.
+    the `level`, the `temperature_response` or `both` moved. A region without a change has
+    one row with a null date, whose `kind` is `none`, or `too_few_days` if that cannot be told.
     """
 
     def detect(region: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_changes_of(region.sort_values("day_no"), sensitivity), columns=list(_CHANGE_COLUMNS))
+        long_enough = len(region) >= 2 * sensitivity.min_days
+        changes = _changes_of(region.sort_values("day_no"), sensitivity) if long_enough else []
+        kind = "none" if long_enough else "too_few_days"
+        unchanged = (region["region_id"].iloc[0], None, kind, None, None, None, len(region), 0, None)
+        return pd.DataFrame(changes or [unchanged], columns=list(_CHANGE_COLUMNS))
 
     terms = [term.alias(name) for name, term in regression.weather_and_calendar_terms().items()]
     days = region_days.select("region_id", "date", "demand_mwh", F.unix_date("date").alias("day_no"), *terms)
@@ -126,8 +131,6 @@ class _Series:
 
 
 def _changes_of(region: pd.DataFrame, sensitivity: Sensitivity) -> list[tuple]:
-    if len(region) < 2 * sensitivity.min_days:
-        return []
     series = _series_of(region)
     evidence = _find_breaks(series, sensitivity)
     breaks = sorted(evidence)

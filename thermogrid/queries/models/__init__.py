@@ -45,5 +45,5 @@ def grid_stress_classifier(spark: SparkSession, tables_dir: str, cutoff: dt.date
 
 
 def demand_regime_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dates on which a region's demand level or temperature response changed for good."""
+    """The dates on which a region's demand level or temperature response changed for good, if any."""
     return regimes.regime_changes(regimes.homogeneous_region_days(read_city_days(spark, tables_dir)))
