@@ -100,3 +100,20 @@ class Memo:
         kept = min(self.capacity, int(np.searchsorted(text_bytes(keys)[1], 32 * self.capacity)) - 1)
         self.keys, self.results = keys[:kept], results[:kept]
         return results.take(coded.indices[known:])
+
+
+def tallies(arrays: Iterable[pa.Array], name: str, most_held: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Values under `name` with their counts `n`, added up over as many arrays as a bounded table allows."""
+
+    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(parts).group_by(name, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([name, "n_sum"]).rename_columns([name, "n"]).to_batches()
+
+    held = []
+    for values in arrays:
+        held.append(pa.record_batch(values.value_counts().flatten(), [name, "n"]))
+        if sum(map(len, held)) >= most_held:
+            yield from added_up(held)
+            held = []
+    if held:
+        yield from added_up(held)

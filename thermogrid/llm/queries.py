@@ -1,15 +1,49 @@
 """Each operator with its production settings, ready to run on a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.llm import packing, pieces, token_counts
-from thermogrid.llm.corpus import read_documents, tokenizer_file
+from thermogrid.llm import (
+    language_model,
+    license_rules,
+    licenses,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    secrets,
+    token_counts,
+    warc,
+    word_frequencies,
+)
+from thermogrid.llm.corpus import read_documents, read_pages, tokenizer_file
+from thermogrid.sources.workspace import new_workspace
 
 TOKEN_LIMIT = 1024
 END_ID = 2
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licences, and where it uses the three most common licence names."""
+    scanned = licenses.scan_licenses(read_documents(spark, tables_dir))
+    phrases = F.filter("matches", lambda match: match.kind == license_rules.PHRASE.name)
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.first_word).cast("long").alias("first_word"),
+        F.array_max(phrases.first_word).cast("long").alias("last_word"),
+        listed(phrases.label).alias("base_labels"),
+        listed(F.concat(phrases.label, "labels")).alias("labels"),
+        "score",
+        listed(F.col("labels")).alias("resolved_labels"),
+    )
+
+
 def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, checked against the original library and by decoding them."""
     encoded = pieces.encode(read_documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
@@ -28,7 +62,58 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing and by word frequencies, with a fifth held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_documents(spark, tables_dir)
+    training = docs.where(~held_out)
+    baseline = word_frequencies.score_words(docs, word_frequencies.count_words(training))
+    scores = baseline.join(language_model.score(docs, language_model.train(training)), "doc_id")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "bits_per_byte")
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, tables_dir))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files in the shared folder, and list the records as they are read back."""
+    folder = new_workspace(spark, "archives")
+    warc.write_archives(read_pages(spark, tables_dir), folder)
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    records = warc.read_archives(spark, folder, with_payloads=False)
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to", "file")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     counts = token_counts.count_tokens(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's repeats and its distance from ordinary prose, and whether it is worth keeping."""
+    return quality.assess_quality(read_documents(spark, tables_dir))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document has secrets, how many of each kind, and a digest of those known by their shape."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    shaped = F.filter("spans", lambda span: span.kind != secrets.RANDOM)
+    return secrets.scan_secrets(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(shaped), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(secrets.RANDOM),
+    )
