@@ -28,8 +28,7 @@ from thermogrid.llm.spreading import broadcast_if_small, salted_join, stored, wi
 
 ALIGNMENTS_PER_PART = 64
 _SLICE_BYTES = 1 << 20
-# Within one pair of texts, half of each hash is enough to tell shingles apart.
-_SYMBOL = np.dtype("<u4")
+_SYMBOL = np.dtype("<i8")
 
 
 def find_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -50,7 +49,8 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     """One row of every document that `find_near_duplicates` keeps, and the rows without an id, with all columns."""
     documents, classes = _classified(docs, method)
     copies = classes.where("doc_id != class_id").select("doc_id")
-    return _once_each(docs, documents).join(broadcast_if_small(copies), "doc_id", "left_anti").to(docs.schema)
+    kept = _once_each(docs, documents).join(broadcast_if_small(copies), "doc_id", "left_anti")
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def _classified(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +78,7 @@ def _once_each(rows: DataFrame, documents: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return rows
     repeated = broadcast_if_small(repeated)
-    first = F.min_by(F.struct(*rows), F.struct("text")).alias("row")
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
     chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("row.*")
     return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen)
 
@@ -99,7 +99,7 @@ def _sequences(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def convert(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(stream, _SLICE_BYTES):
             hashes, bounds = shingles.hashes(batch["text"], method.width)
-            sequences = batches.from_bytes(hashes.astype(_SYMBOL).view(np.uint8), bounds * _SYMBOL.itemsize)
+            sequences = batches.from_bytes(hashes.view(np.uint8), bounds * _SYMBOL.itemsize)
             yield pa.record_batch({"doc_id": batch["doc_id"], "sequence": sequences.cast(pa.binary())})
 
     return texts.mapInArrow(convert, "doc_id long, sequence binary")
@@ -163,9 +163,9 @@ def _sharing_enough(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
             for rows in batches.runs(pc.binary_length(whole["sequence"]).to_numpy(), _SLICE_BYTES):
                 data, bounds = batches.text_bytes(whole["sequence"][rows])
                 owners = whole[rows].select(["doc_id", "class_id"]).take(batches.owners(bounds // _SYMBOL.itemsize))
-                yield owners.append_column("shingle", pa.array(data.view("<i4")))
+                yield owners.append_column("shingle", pa.array(data.view(_SYMBOL)))
 
-    uses = sequences.mapInArrow(spell_out, "doc_id long, class_id long, shingle int")
+    uses = sequences.mapInArrow(spell_out, "doc_id long, class_id long, shingle long")
     mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
     common = stored(uses.groupBy("shingle").agg(mixed, F.count("*").alias("n_rows")).where("mixed"), "common-shingles")
     shared = with_group(uses, common, "shingle", spread_by="doc_id").groupBy("doc_id").agg(F.count("*").alias("shared"))
