@@ -36,7 +36,7 @@ class Design:
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4)
     table_bits: int = 22
-    adaptation_rate: float = 0.05
+    adaptation_rate: float = 0.1
 
     def __post_init__(self):
         if not self.orders or not all(0 <= order <= 7 for order in self.orders) or not 12 <= self.table_bits <= 27:
