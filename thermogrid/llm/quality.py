@@ -37,8 +37,8 @@ class Limit:
 class Rules:
     min_words: int = 10
     max_repeat_percent: int = 20
-    characters: Limit = Limit(distance=0.2, noise=2.0, min_items=50)
-    common_words: Limit = Limit(distance=0.28, noise=5.0, min_items=50)
+    characters: Limit = Limit(distance=0.18, noise=4.0, min_items=50)
+    common_words: Limit = Limit(distance=0.2, noise=6.0, min_items=50)
 
 
 def assess_quality(
@@ -49,7 +49,7 @@ def assess_quality(
     `base_failed` marks a text with too few words, or too many in five-word windows that recur.
     Any other is `kept` unless its character classes or its common words lie too far from those
     of even the `nearest_language`; `reason` names the first rule broken. Of equally near languages
-    the first by name counts. If `lang` names a language without a reference, words are not judged.
+    the first by name counts. If `lang` names a language without a reference, distances are not judged.
 
     A null or empty text has zero counts and null distances, and fails. A null or absent `lang`
     is held against all references. Texts are measured whole, in O(n log n). Repeated rows and null
@@ -79,21 +79,22 @@ def _assessed(docs: DataFrame, carried: Column, rules: Rules, references: Mappin
     text, words, characters = F.col("text"), F.col("words"), F.col("characters")
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     rows = docs.select(carried.alias("row"), whole_text(), language.cast("string").alias("lang"))
-    rows = evaluated(rows, words=let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_counts), n_chars=F.length(text))
+    measured = let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda found: _word_counts(found, references))
+    rows = evaluated(rows, words=measured, n_chars=F.length(text))
     rows = evaluated(rows, characters=_character_counts(text, F.col("n_chars"), words.word_chars))
     rows = evaluated(
         rows,
         character_distance=_character_distance(characters.classes, F.col("n_chars"), references),
-        nearest=_nearest_by_words(text, words.n_words, references),
+        nearest=_nearest_by_words(words.common, words.n_words, references),
     )
     too_short = words.n_words < rules.min_words
     repetitive = 100 * words.n_repeat_words > rules.max_repeat_percent * words.n_words
-    has_reference = F.col("lang").isNull() | F.col("lang").isin(*references)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
+        .when(~F.col("lang").isin(*references), None)
         .when(rules.characters.exceeded(F.col("character_distance"), F.col("n_chars")), "characters")
-        .when(has_reference & rules.common_words.exceeded(F.col("nearest.distance"), words.n_words), "common_words")
+        .when(rules.common_words.exceeded(F.col("nearest.distance"), words.n_words), "common_words")
     )
     verdict = record(
         n_words=words.n_words,
@@ -111,7 +112,19 @@ def _assessed(docs: DataFrame, carried: Column, rules: Rules, references: Mappin
     return rows.select("row", verdict.alias("verdict"))
 
 
-def _word_counts(words: Column) -> Column:
+def _vocabulary(references: Mapping[str, Reference]) -> list[str]:
+    return sorted({word for reference in references.values() for word in reference.words})
+
+
+def _word_counts(words: Column, references: Mapping[str, Reference]) -> Column:
+    """Counts of the words, and those of them that are `common` in some language, each in angle brackets."""
+    vocabulary = _vocabulary(references)
+    longest = max(len(word.encode()) for word in vocabulary)
+
+    def bare(word: Column) -> Column:
+        return F.lower(F.rtrim(word, F.lit(".,;:")))
+
+    common = F.filter(words, lambda word: (F.octet_length(word) <= longest + 1) & bare(word).isin(vocabulary))
     # A match takes one word and looks ahead for the rest of its window.
     window = f" (?=([^ ]++(?: [^ ]++){{{WINDOW - 1}}}))"
 
@@ -120,6 +133,7 @@ def _word_counts(words: Column) -> Column:
             n_words=F.size(words).cast("long"),
             word_chars=(F.length(line) - F.size(words)).cast("long"),
             n_repeat_words=let(F.regexp_extract_all(line, F.lit(window), 1), _words_in_repeats).cast("long"),
+            common=F.concat(F.lit("<"), F.array_join(F.transform(common, bare), "><"), F.lit(">")),
         )
 
     return let(F.concat_ws(" ", F.lit(""), words), counts)
@@ -166,9 +180,9 @@ def _character_distance(classes: Column, n_chars: Column, references: Mapping[st
     return F.array_min(F.transform(expected, lambda shares: jensen_shannon_distance(classes, shares, n_chars)))
 
 
-def _nearest_by_words(text: Column, n_words: Column, references: Mapping[str, Reference]) -> Column:
+def _nearest_by_words(common: Column, n_words: Column, references: Mapping[str, Reference]) -> Column:
     """The `distance` and `language` of the nearest histogram of common words, with a last bin for all others."""
-    vocabulary = sorted({word for reference in references.values() for word in reference.words})
+    vocabulary = _vocabulary(references)
     expected = constant(
         [
             {
@@ -180,8 +194,6 @@ def _nearest_by_words(text: Column, n_words: Column, references: Mapping[str, Re
         ],
         "array<struct<language string, places array<int>, shares array<double>>>",
     )
-    bare_words = F.regexp_extract_all(F.lower(text), F.lit(r"([^\x20\x09-\x0D.,;:]++)[^\x20\x09-\x0D]*+"), 1)
-    common = F.concat(F.lit("<"), F.array_join(F.filter(bare_words, lambda w: w.isin(vocabulary)), "><"), F.lit(">"))
 
     def counts_in(line: Column) -> Column:
         def count(tag: Column) -> Column:
