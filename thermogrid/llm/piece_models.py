@@ -4,7 +4,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 
@@ -56,7 +56,13 @@ def parse(model_file: bytes) -> PieceModel:
 def rebuild(model: PieceModel) -> Tokenizer:
     """A tokenizer with the model's ids. Its decoder keeps the dummy prefix, so that it can decode parts of a text."""
     names = [_name(model, piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
-    tokenizer = Tokenizer(_unigram(model, names) if model.algorithm == UNIGRAM else _byte_pairs(model, names))
+    if model.algorithm == UNIGRAM:
+        scored = list(zip(names, model.scores))
+        tokenizer = Tokenizer(models.Unigram(scored, model.kinds.index(UNKNOWN), model.byte_fallback))
+        # A text that spells out `<0x41>` must not be taken for that byte's piece.
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
+    else:
+        tokenizer = Tokenizer(_byte_pairs(model, names))
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
     if model.squeeze_spaces:
         steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(r"\A | \z"), "")]
@@ -74,13 +80,6 @@ def _name(model: PieceModel, piece: str, kind: int) -> str:
     return f" {piece}" if kind == CONTROL else piece
 
 
-def _unigram(model: PieceModel, names: list[str]) -> models.Model:
-    # A text that spells out `<0x41>` must cost less letter by letter than as that byte's piece.
-    prohibitive = 10 * min(*model.scores, -1.0)
-    scores = [prohibitive if kind in (BYTE, UNUSED) else score for score, kind in zip(model.scores, model.kinds)]
-    return models.Unigram(list(zip(names, scores)), model.kinds.index(UNKNOWN), model.byte_fallback)
-
-
 def _byte_pairs(model: PieceModel, names: list[str]) -> models.Model:
     """Every way to join two pieces into a third, ranked by the third's score.
 
