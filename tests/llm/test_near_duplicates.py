@@ -98,6 +98,15 @@ def test_hot_groups_cost_few_alignments_and_need_no_broadcast(spark, monkeypatch
     assert sum(pair_counts) < 5 * len(found)
 
 
+def test_distant_relatives_of_a_large_class_are_not_aligned_with_all_its_members(spark, monkeypatch):
+    aligned, pair_counts = near_duplicates._aligned, []
+    monkeypatch.setattr(near_duplicates, "_aligned", lambda *it: pair_counts.append(it[0].count()) or aligned(*it))
+    base = made_up_words(200, 6)
+    distant = [[f"own{n}" if at % 20 == n % 20 else word for at, word in enumerate(base)] for n in range(200)]
+    found = classes_found(spark, map(" ".join, [*(edited(base, 1, seed) for seed in range(400)), *distant]))
+    assert found == [0] * 400 + list(range(400, 600)) and sum(pair_counts) < 10 * len(found)
+
+
 def test_one_row_of_each_class_stays(spark):
     a, b = (" ".join(made_up_words(60, seed)) for seed in (1, 2))
     docs = documents(spark, [a, a, a + " more", b, b, None, "", a], [5, 5, 7, -3, 2**62, 8, 9, None])

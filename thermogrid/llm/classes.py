@@ -40,10 +40,17 @@ def classes_of(links: DataFrame) -> DataFrame:
     components = stored(connected_components(ties), "components")
     names = components.groupBy("component").agg(F.min("node").alias("class_id"), F.count("*").alias("n_rows"))
     merges = with_group(components, stored(names, "component-names"), "component", spread_by="node")
-    return stored(renamed(first, merges.select(F.col("node").alias("doc_id"), "class_id")), "classes")
+    return stored(_renamed(first, merges.select(F.col("node").alias("doc_id"), "class_id")), "classes")
 
 
-def renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
+def mixed_groups(members: DataFrame, key: str) -> DataFrame:
+    """A stored table of the keys whose members have more than one `class_id`, each with its `n_rows`."""
+    mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
+    groups = members.groupBy(key).agg(mixed, F.count("*").alias("n_rows"))
+    return stored(groups.where("mixed").drop("mixed"), f"mixed-{key}s")
+
+
+def _renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
     """The members `(doc_id, class_id)` after each class has followed its namesake into its class in `merges`."""
     sizes = members.groupBy("class_id").agg(F.count("*").alias("n_rows"))
     names = sizes.join(merges.select("doc_id", "class_id").toDF("class_id", "new_id"), "class_id", "left")

@@ -3,32 +3,30 @@
 1. One pass sketches every text. Texts with the same words collapse into their least id.
 2. Documents whose sketches agree in a band share a bucket. Each is aligned with the bucket's least
    id only, so a bucket of n near copies costs n alignments.
-3. A bucket whose other members now lie in several classes is unsettled. Mostly they just share a
-   passage. A document with too many shingles that no other class has cannot be near any of those
-   classes, and leaves.
-4. Whatever remains is aligned across the classes of its bucket.
+3. A bucket whose other members now lie in several classes is unsettled: they may share just a
+   passage, or be copies too distant to count. Such members are not paired up by bucket. The exact
+   filter in `rare_shingles` picks the few pairs that could still be near, and those are aligned.
 
-So the classes are exactly those that aligning all pairs of every bucket would give.
+So every link is found that aligning all pairs of every bucket would find, or its classes are joined anyway.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from thermogrid.llm import batches, shingles
-from thermogrid.llm.classes import classes_of
+from thermogrid.llm.classes import classes_of, mixed_groups
 from thermogrid.llm.corpus import texts_of
 from thermogrid.llm.order_minhash import OrderMinHash
+from thermogrid.llm.rare_shingles import pairs_across_classes
 from thermogrid.llm.spreading import broadcast_if_small, salted_join, stored, with_group
 
 ALIGNMENTS_PER_PART = 64
 _SLICE_BYTES = 1 << 20
-_SYMBOL = np.dtype("<i8")
 
 
 def find_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -67,7 +65,9 @@ def _classified(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataF
     needed = texts.join(broadcast_if_small(compared), "doc_id", "left_semi")
     sequences = stored(_sequences(needed, method), "sequences")
     near = stored(_aligned(compared.where("doc_id != other"), sequences, method), "first-links")
-    if (pairs := _remaining_pairs(members.where("doc_id != other"), near, sequences, method)) is not None:
+    unsettled = _unsettled(members.where("doc_id != other"), classes_of(near))
+    if not unsettled.isEmpty():
+        pairs = pairs_across_classes(sequences.join(broadcast_if_small(unsettled), "doc_id"), method.similarity)
         near = near.union(stored(_aligned(pairs, sequences, method), "further-links"))
     return documents, classes_of(exact.union(near))
 
@@ -99,7 +99,7 @@ def _sequences(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def convert(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_slices(stream, _SLICE_BYTES):
             hashes, bounds = shingles.hashes(batch["text"], method.width)
-            sequences = batches.from_bytes(hashes.view(np.uint8), bounds * _SYMBOL.itemsize)
+            sequences = batches.from_bytes(hashes.view(np.uint8), bounds * shingles.HASH.itemsize)
             yield pa.record_batch({"doc_id": batch["doc_id"], "sequence": sequences.cast(pa.binary())})
 
     return texts.mapInArrow(convert, "doc_id long, sequence binary")
@@ -117,7 +117,7 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> Da
 
     def verify(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            sides = ((np.frombuffer(it.as_buffer(), _SYMBOL) for it in batch[side]) for side in ("sequence", "against"))
+            sides = ((np.frombuffer(it.as_buffer(), shingles.HASH) for it in batch[side]) for side in ("sequence", "against"))
             yield batch.select(["doc_id", "other"]).filter(pa.array(map(method.are_near, *sides), pa.bool_()))
 
     sizes = stored(pairs.groupBy("other").agg(F.count("*").alias("n_rows")), "partner-counts")
@@ -127,48 +127,9 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> Da
     return both.mapInArrow(verify, "doc_id long, other long")
 
 
-def _remaining_pairs(members: DataFrame, links: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame | None:
-    """The pairs of members that could still join two classes, or None if there is no such pair."""
-    members = members.join(broadcast_if_small(classes_of(links)), "doc_id", "left")
-    members = _unsettled(members.select("bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
-    if members.isEmpty():
-        return None
-    unsettled = stored(members.select("doc_id", "class_id").distinct(), "unsettled-documents")
-    hopeful = _sharing_enough(sequences.join(broadcast_if_small(unsettled), "doc_id"), method)
-    members = _unsettled(members.join(broadcast_if_small(hopeful), "doc_id", "left_semi"))
-    if members.isEmpty():
-        return None
-
-    # Going by way of the classes of a bucket forms no pair within a class, however large.
-    groups = members.groupBy("bucket", "class_id").agg(F.struct(F.count("*"), "class_id").alias("rank"))
-    smaller = groups.toDF("bucket", "other_class", "other_rank")
-    meetings = groups.join(smaller, "bucket").where("other_rank < rank").select("bucket", "class_id", "other_class")
-    visitors = meetings.join(members.toDF("bucket", "other", "other_class"), ["bucket", "other_class"])
-    return stored(members.join(visitors, ["bucket", "class_id"]).select("doc_id", "other").distinct(), "further-pairs")
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members `(bucket, doc_id, class_id)` of the buckets that hold more than one class."""
-    mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
-    buckets = stored(members.groupBy("bucket").agg(mixed, F.count("*").alias("n_rows")).where("mixed"), "mixed-buckets")
-    within = with_group(members, buckets, "bucket", spread_by="doc_id")
-    return stored(within.select("bucket", "doc_id", "class_id"), "unsettled")
-
-
-def _sharing_enough(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The documents whose shingles are mostly found in other classes too. No other can be near another class."""
-
-    def spell_out(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in stream:
-            for rows in batches.runs(pc.binary_length(whole["sequence"]).to_numpy(), _SLICE_BYTES):
-                data, bounds = batches.text_bytes(whole["sequence"][rows])
-                owners = whole[rows].select(["doc_id", "class_id"]).take(batches.owners(bounds // _SYMBOL.itemsize))
-                yield owners.append_column("shingle", pa.array(data.view(_SYMBOL)))
-
-    uses = sequences.mapInArrow(spell_out, "doc_id long, class_id long, shingle long")
-    mixed = (F.min("class_id") != F.max("class_id")).alias("mixed")
-    common = stored(uses.groupBy("shingle").agg(mixed, F.count("*").alias("n_rows")).where("mixed"), "common-shingles")
-    shared = with_group(uses, common, "shingle", spread_by="doc_id").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    lengths = sequences.select("doc_id", (F.length("sequence") / _SYMBOL.itemsize).alias("length"))
-    enough = F.col("shared") >= method.similarity * F.col("length") - 1e-6
-    return stored(shared.join(lengths, "doc_id").where(enough).select("doc_id"), "hopeful-documents")
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The `doc_id` and `class_id` of the members of those buckets that hold more than one class."""
+    members = members.join(broadcast_if_small(classes), "doc_id", "left")
+    members = members.select("bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    within = with_group(members, mixed_groups(members, "bucket"), "bucket", spread_by="doc_id")
+    return stored(within.select("doc_id", "class_id").distinct(), "unsettled")

@@ -7,6 +7,7 @@ from xxhash import xxh3_64_intdigest
 from thermogrid.llm import batches
 
 WIDTH = 5
+HASH = np.dtype(np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
