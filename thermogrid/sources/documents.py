@@ -2,27 +2,62 @@
 
 `from_json` alone cannot tell a cut-off document from one with an oddly typed field, and it ignores
 whatever follows the first value. Here only a syntax error rejects a document; a field or an array
-element of the wrong type becomes null and leaves its neighbours alone.
+element of the wrong type becomes null and leaves its neighbours alone. Of repeated members the last counts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT = {"allowSingleQuotes": "false"}
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 
 
 def with_document(rows: DataFrame, text: Column, document_type: str) -> DataFrame:
-    """Add `document`: the text as `document_type`, or null if it is no JSON value of that kind."""
-    # The text is wrapped in an envelope whose last member is reached only if the text ends cleanly.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    envelope_type = f"struct<document: {document_type}, closed: boolean, unparsed: string>"
-    parsed = rows.withColumn("envelope", F.from_json(wrapped, envelope_type, _OPTIONS))
+    """Add `document`: the text as `document_type`, whose leaves are strings, or null if it is no such JSON value."""
+    sealed = rows.withColumn("seal", F.xxhash64(text).cast("string"))
+    parsed = sealed.withColumn("envelope", _enveloped(text, document_type, "unparsed"))
 
-    # Only texts that did not fit the schema as they stand are parsed a second time.
-    envelope = F.col("envelope")
-    salvaged = F.try_variant_get(F.try_parse_json(wrapped), "$", envelope_type)
-    settled = parsed.withColumn("envelope", F.when(envelope["unparsed"].isNull(), envelope).otherwise(salvaged))
+    # Only texts that did not fit the schema as they stand are parsed again: first for syntax alone.
+    marked = F.regexp_replace(text, f'"{_STRING_REST}', '"_$1')
+    schema, envelope = DataType.fromDDL(document_type), F.col("envelope")
+    valid = F.array(_enveloped(marked, "string", "invalid"))
+    salvaged = F.transform(valid, lambda it: _level_by_level(F.when(it["invalid"].isNull(), _content(it)), schema))[0]
 
     # Exploding one element keeps later filters from being pushed down, each with its own parse.
-    document = F.explode(F.array(F.when(envelope["closed"], envelope["document"])))
-    return settled.withColumn("document", document).drop("envelope")
+    document = F.explode(F.array(F.when(envelope["unparsed"].isNull(), _content(envelope)).otherwise(salvaged)))
+    return parsed.withColumn("document", document).drop("seal", "envelope")
+
+
+def _enveloped(text: Column, content_type: str, error_field: str) -> Column:
+    """Parse the text as the first of two members that are named after its hash, which no text can imitate."""
+    seal = F.col("seal")
+    wrapped = F.concat(F.lit('{"members":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('.":null}}'))
+    envelope_type = f"struct<members: map<string, {content_type}>, {error_field}: string>"
+    return F.from_json(wrapped, envelope_type, {**_STRICT, "columnNameOfCorruptRecord": error_field})
+
+
+def _content(envelope: Column) -> Column:
+    """The parsed text, if the envelope has exactly its own two members: then the text was one whole value."""
+    seal, members = F.col("seal"), envelope["members"]
+    return F.when(F.map_keys(members) == F.array(seal, F.concat(seal, F.lit("."))), F.get(F.map_values(members), 0))
+
+
+def _level_by_level(value: Column, schema: DataType) -> Column:
+    """Read valid JSON one level at a time, taking each child as text, so that no child can fail its parent.
+
+    All strings in it start with an underscore. That tells a string from the text of a nested value.
+    """
+    if isinstance(schema, ArrayType):
+        elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+        return F.transform(elements, lambda element: _level_by_level(element, schema.elementType))
+    if isinstance(schema, StructType):
+
+        def typed(texts: Column) -> Column:
+            return F.struct(*(_level_by_level(texts[f"_{it.name}"], it.dataType).alias(it.name) for it in schema))
+
+        as_text = F.from_json(value, ", ".join(f"`_{name}` string" for name in schema.names))
+        return F.when(value.startswith("{"), F.transform(F.array(as_text), typed)[0])
+    return F.when(value.startswith("_"), F.substr(value, F.lit(2))).otherwise(
+        F.regexp_replace(value, f'"_{_STRING_REST}', '"$1')
+    )
