@@ -49,6 +49,10 @@ def test_only_a_syntax_error_rejects_a_document(spark):
         '{"a": [7, {"b": "x"}]}': '{"a":[null,{"b":"x"}]}',
         '{"a": 7}': "{}",
         '{"a": [], "a": [{}]}': '{"a":[{}]}',
+        '{"a": 5, "c": 1, "c": 2}': "{}",
+        r'{"a": [7, "{\"b\": 1}", {"b": 1, "b": "_\""}]}': r'{"a":[null,null,{"b":"_\""}]}',
+        '{"a": [7, {"b": ["x"]}]}': r'{"a":[null,{"b":"[\"x\"]"}]}',
+        **dict.fromkeys(['{},"x":1', '{},"closed":true} <html>', '{}}} x', '1},"members":{"x":{}', '"{}"']),
         **dict.fromkeys(['{"a": [{"b": 1}]', '{"a": 7', "{} x", "{}}", "{},{}", "[{}]", "null", "{'a': []}", "", None]),
     }
     texts = local_frame(spark, [{"text": text} for text in expected], {"text": "string"})
@@ -99,7 +103,7 @@ def test_rounded_means_equal_decimal_arithmetic(spark, groups):
         assert half_even == float(mean.quantize(Decimal("0.01"), ROUND_HALF_EVEN))
 
 
-def test_exact_sums_cancel_and_survive_huge_values(spark):
-    for values, total in (([0.1, 0.2, -0.3], 0.0), ([1e300, 1.0], 1e300), ([None], None)):
+def test_sums_cancel_and_keep_tiny_and_huge_values(spark):
+    for values, total in (([0.1, 0.2, -0.3], 0.0), ([1e300, 1.0], 1e300), ([1e-13, 1e-13], 2e-13), ([None], None)):
         numbers = local_frame(spark, [{"value": value} for value in values], {"value": "double"})
-        assert numbers.agg(exact.exact_sum(F.col("value"))).first()[0] == total
+        assert numbers.agg(exact.settled_sum(F.col("value"))).first()[0] == total

@@ -1,9 +1,7 @@
-"""Aggregates of doubles in decimal arithmetic.
+"""Sums and means of doubles that round and compare the same way on every run.
 
 A floating-point sum depends on the order of its terms, which Spark does not fix. That is harmless
-until the result is rounded or compared for a tie. These aggregates take each value at its decimal
-reading, to twelve places, so that every run gives the same answer. A group holding a value too
-large for the decimal type falls back to floating point instead of failing.
+until the result is rounded, or tested for a tie or for zero.
 """
 
 from collections.abc import Callable
@@ -11,28 +9,36 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(28,12)"
+# Holds all seventeen digits of every double from 0.0001 to 10^15.
+DECIMAL = "decimal(35,20)"
+_EPSILON = 2.0**-52
 
 
-def _in_decimal(value: Column, aggregate: Callable[[Column], Column]) -> Column:
-    decimal = value.try_cast(_DECIMAL)
-    all_fit = F.max(F.abs(value)) < 1e15
-    return F.when(all_fit, aggregate(decimal).cast("double")).otherwise(aggregate(value))
+def noise_of_sum(value: Column) -> Column:
+    """How far rounding can have moved the sum from that of the values' decimal readings, at any magnitude."""
+    return _EPSILON * (1 + F.sqrt(F.count(value))) * F.sum(F.abs(value))
 
 
-def exact_sum(value: Column) -> Column:
-    return _in_decimal(value, F.sum)
-
-
-def exact_mean(value: Column) -> Column:
-    return _in_decimal(value, F.avg)
+def settled_sum(value: Column) -> Column:
+    """The sum, unrounded, but exactly 0 where the terms cancel to within its noise."""
+    return F.when(F.abs(F.sum(value)) < noise_of_sum(value), 0.0).otherwise(F.sum(value))
 
 
 def mean_half_up(value: Column, places: int) -> Column:
-    """The mean, with ties rounded away from zero."""
-    return _in_decimal(value, lambda terms: F.round(F.avg(terms), places))
+    """The mean of the values' decimal readings, with ties rounded away from zero."""
+    return _rounded_mean(value, lambda mean: F.round(mean, places))
 
 
 def mean_half_even(value: Column, places: int) -> Column:
-    """The mean, with ties rounded to the even digit."""
-    return _in_decimal(value, lambda terms: F.bround(F.avg(terms), places))
+    """The mean of the values' decimal readings, with ties rounded to the even digit."""
+    return _rounded_mean(value, lambda mean: F.bround(mean, places))
+
+
+def _rounded_mean(value: Column, rounded: Callable[[Column], Column]) -> Column:
+    """Terms too large for the decimal type are added up apart, so that they cost the others no digit."""
+    is_huge = F.abs(value) >= 1e15
+    ordinary = F.try_avg(F.when(is_huge, 0.0).otherwise(value).cast(DECIMAL))
+    huge = F.avg(F.when(is_huge, value).when(~is_huge, 0.0))
+    # The decimal mean is null only if it overflows, and then a double has no digit left to round.
+    in_doubles = F.coalesce(ordinary.cast("double") + huge, F.avg(value))
+    return F.coalesce(F.when(huge == 0, rounded(ordinary).cast("double")), rounded(in_doubles))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates, temperature
-from thermogrid.functions.exact import exact_mean
+from thermogrid.functions.exact import noise_of_sum
 
 DEMAND = "avg_demand_mwh"
 TEMP = "temp_mean_f"
@@ -34,7 +34,7 @@ def january_july_contrast(days: DataFrame) -> DataFrame:
     month = F.month("date")
 
     def mean_in(month_no: int, measure: str) -> Column:
-        return exact_mean(F.when(month == month_no, F.col(measure)))
+        return F.avg(F.when(month == month_no, F.col(measure)))
 
     means = (
         days.where(month.isin(1, 7))
@@ -44,15 +44,16 @@ def january_july_contrast(days: DataFrame) -> DataFrame:
             mean_in(7, DEMAND).alias("july_mwh"),
             mean_in(1, TEMP).alias("january_temp_f"),
             mean_in(7, TEMP).alias("july_temp_f"),
+            (2 * noise_of_sum(F.col(DEMAND)) / F.count("*")).alias("noise"),
         )
     )
     january, july = F.col("january_mwh"), F.col("july_mwh")
     return means.dropna(subset=["january_mwh", "july_mwh"]).withColumns(
         {
             "july_to_january": F.try_divide(july, january),
-            "peak_month": F.when(july > january, "July").otherwise("January"),
+            "peak_month": F.when(july - january > F.col("noise"), "July").otherwise("January"),
         }
-    )
+    ).drop("noise")
 
 
 def demand_spikes(days: DataFrame, z_limit: float = 2.0) -> DataFrame:

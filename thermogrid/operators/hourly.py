@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates
-from thermogrid.functions.exact import exact_mean, exact_sum
+from thermogrid.functions.exact import noise_of_sum, settled_sum
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 
+# A gap is listed in stretches of this length, so that a stray far-off year makes no huge array.
+_HOURS_PER_STRETCH = 10_000
+
 
 def _measured(hours: DataFrame) -> DataFrame:
     return hours.where(F.col("demand_mwh").isNotNull()).select("region_id", "date", "hour", "demand_mwh")
@@ -34,7 +37,7 @@ def load_profile(hours: DataFrame) -> DataFrame:
     profile = measured.groupBy("region_id", day_type, F.col("hour").alias("hour_of_day")).agg(
         F.count("*").alias("readings"), F.avg("demand_mwh").alias("mean_mwh"), F.max("demand_mwh").alias("max_mwh")
     )
-    overall = measured.groupBy("region_id").agg(exact_mean(F.col("demand_mwh")).alias("overall_mwh"))
+    overall = measured.groupBy("region_id").agg((settled_sum(F.col("demand_mwh")) / F.count("*")).alias("overall_mwh"))
     indexed = profile.join(overall, "region_id").withColumn("load_index", F.try_divide("mean_mwh", "overall_mwh"))
     return indexed.drop("overall_mwh")
 
@@ -87,10 +90,14 @@ def coincident_peak_shares(hours: DataFrame) -> DataFrame:
     """Each day's peak hour of all regions together, and every region's share of it."""
     measured = _measured(hours)
     demand = F.col("demand_mwh")
-    system = measured.groupBy("date", "hour").agg(exact_sum(demand).alias("total"))
-    peaks = system.groupBy("date").agg(
-        _earliest_hour_of_highest(F.col("total")).alias("peak_hour"), F.max("total").alias("system_mwh")
+    system = measured.groupBy("date", "hour").agg(
+        settled_sum(demand).alias("total"), noise_of_sum(demand).alias("noise")
     )
+    # Hours whose totals differ by no more than the noise of adding up are tied.
+    total, noise = F.col("total"), F.col("noise")
+    surely_reached = F.max(total - noise).over(Window.partitionBy("date"))
+    tied = system.withColumn("is_peak", total + noise >= surely_reached).where("is_peak")
+    peaks = tied.groupBy("date").agg(F.min("hour").alias("peak_hour"), F.min_by(total, "hour").alias("system_mwh"))
     at_peak = F.max(F.when(F.col("hour") == F.col("peak_hour"), demand))
     # `peaks` has one row per calendar day.
     shares = (
@@ -107,11 +114,12 @@ def coincident_peak_shares(hours: DataFrame) -> DataFrame:
 
 def gaps(hours: DataFrame, max_filled_hours: int = 6) -> DataFrame:
     """The hours without demand inside each region's series; short gaps are filled along a straight line."""
-    before, after, missing = F.col("previous_no"), F.col("hour_no"), F.col("missing_no")
+    before, after, missing, stretch = map(F.col, ("previous_no", "hour_no", "missing_no", "stretch"))
     missing_hours = (
         _with_previous(hours)
         .where(after - before > 1)
-        .withColumn("missing_no", F.explode(F.sequence(before + 1, after - 1)))
+        .withColumn("stretch", F.explode(F.sequence(before + 1, after - 1, F.lit(_HOURS_PER_STRETCH))))
+        .withColumn("missing_no", F.explode(F.sequence(stretch, F.least(stretch + _HOURS_PER_STRETCH, after) - 1)))
     )
     gap_hours = after - before - 1
     rise = F.col("demand_mwh") - F.col("previous_mwh")
