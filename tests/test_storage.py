@@ -2,10 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.awkward import write_tables
 from tests.building import at, day, deliver, files_under, matched, sorted_rows, table, weather
 from thermogrid.operators import inventory
 from thermogrid.operators.city_days import with_parsed_date
 from thermogrid.plans import loading, raw_reading
+from thermogrid.queries.shared import lake_from_archive
 from thermogrid.session import side_by_side, tuned
 from thermogrid.sources import catalog, workspace
 from thermogrid.sources.lake import Lake
@@ -29,6 +31,31 @@ def test_both_raw_layouts_are_read_from_one_zone(spark, lake):
     assert raw_reading.delivered_days(lake, "weather", day("2026-01-02"), day("2026-01-09")) == [day("2026-01-03")]
 
 
+def test_the_content_and_not_the_name_tells_a_files_layout(spark, lake):
+    landed = table(spark, "raw_weather", [weather("Ash", "2026-01-01", 1.0), weather("Elm", "2026-01-01", 2.0)])
+    lake.raw.land("weather", with_parsed_date(landed), at("2026-01-02T06:00"))
+    (lines,) = files_under(lake.raw.path)
+    lines.with_name("part-1.json").write_text('[\n {"city": "Oak"},\n {"city": "Yew"}\n]')
+    lines.with_name("a copy+.txt").write_text(lines.read_text())
+    # Cut off on purpose in its second line.
+    lines.with_name("part-2 +.json").write_text(lines.read_text()[:-20])
+
+    records = raw_reading.read_range(lake, day("2026-01-01"), day("2026-01-01"))
+    assert [city for (city,) in sorted_rows(records, "city")] == ["Ash", "Ash", "Elm", "Elm", "Oak", "Yew"]
+    reported = sorted_rows(raw_reading.unreadable_files_log(lake).read(), "path")
+    assert reported == [("raw/weather/year=2026/month=01/day=01/part-2 +.json",)]
+
+
+def test_only_the_range_is_restored_and_unreadable_files_keep_their_archive_paths(spark, tmp_path):
+    paths = [f"raw/energy/year=2026/month=01/day=0{number}/energy_{number}.json" for number in range(1, 5)]
+    # All cut off on purpose, but for one whose name Spark would take for hidden.
+    files = [(path, at("2026-02-01"), "[{") for path in paths] + [(paths[1].replace("/energy_", "/_"), None, "[{}]")]
+    start, end = day("2026-01-02"), day("2026-01-03")
+    lake = lake_from_archive(spark, write_tables(tmp_path, {"raw_files": files}), "trial", start, end)
+    assert len(files_under(lake.raw.path)) == 3 and raw_reading.read_range(lake, start, end).count() == 1
+    assert sorted_rows(raw_reading.unreadable_files_log(lake).read(), "path") == [(path,) for path in paths[1:3]]
+
+
 def test_restoring_an_archive_twice_leaves_each_file_once(spark, lake):
     folder = "raw/weather/year=2026/month=01/day=01"
     # The second file is cut off on purpose, and the third lies outside a day folder.
@@ -39,11 +66,15 @@ def test_restoring_an_archive_twice_leaves_each_file_once(spark, lake):
     assert sorted_rows(lake.raw.scan().files(), "records") == [(None,), (2,)]
 
 
-def test_a_range_scan_lists_no_file_outside_the_range(lake):
+def test_a_range_scan_parses_the_files_of_the_range_once_and_lists_no_other(lake, monkeypatch):
     dates = ("2025-12-30", "2025-12-31", "2026-01-02", "2026-01-03")
     paths = [deliver(lake, "weather", date, [weather("Ash", date, 1.0)]) for date in dates]
+    store, parsed = raw_reading.store, []
+    monkeypatch.setattr(raw_reading, "store", lambda rows, path: parsed.extend(rows.inputFiles()) or store(rows, path))
     records = raw_reading.read_range(lake, day("2025-12-31"), day("2026-01-02"))
-    assert sorted(records.inputFiles()) == [f"file://{path}" for path in paths[1:3]]
+    assert sorted(parsed) == [f"file://{path}" for path in paths[1:3]]
+    assert sorted_rows(records, "date") == [(date,) for date in dates[1:3]]
+    assert not set(records.inputFiles()) & set(parsed)
 
 
 def test_compaction_replaces_whole_months(lake):

@@ -47,7 +47,8 @@ def day_literal(day: dt.date) -> Column:
 
 
 def is_among(column: str, days: Iterable[dt.date]) -> Column:
-    return F.col(column).isin([day_literal(day) for day in days])
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
 def is_within(day: Column, start: dt.date, end: dt.date) -> Column:

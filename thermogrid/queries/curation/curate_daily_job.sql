@@ -1,6 +1,6 @@
--- uses: archive_records
+-- uses: archive_objects
 -- Leaves out `processed_at`, the time of the run.
-WITH filed AS (SELECT * FROM archive_records WHERE date_text = folder_date::VARCHAR)
+WITH filed AS (SELECT * FROM archive_objects WHERE date_text = folder_date::VARCHAR)
 SELECT city, folder_date AS date, w.temp_max_f, w.temp_min_f, w.temp_mean_f, w.precipitation_mm, w.windspeed_max_kmh,
        e.region_id, e.avg_demand_mwh, e.max_demand_mwh, e.min_demand_mwh, e.hours_collected,
        round(w.temp_max_f - w.temp_min_f, 2) AS temp_range_f,

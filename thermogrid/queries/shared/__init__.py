@@ -1,8 +1,11 @@
 """Inputs that queries of several topics start from."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.operators import city_days, readings
+from thermogrid.sources import raw_files
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.tables import read_history, read_table
 
@@ -21,8 +24,10 @@ def read_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.hourly_demand(read_table(spark, tables_dir, "demand_readings"))
 
 
-def lake_from_archive(spark: SparkSession, tables_dir: str, purpose: str) -> Lake:
-    """A new lake whose raw zone holds the archived files."""
+def lake_from_archive(
+    spark: SparkSession, tables_dir: str, purpose: str, start: dt.date = dt.date.min, end: dt.date = dt.date.max
+) -> Lake:
+    """A new lake whose raw zone holds the archived files filed from `start` to `end`."""
     lake = Lake.scratch(spark, purpose)
-    lake.raw.restore(read_table(spark, tables_dir, "raw_files"))
+    lake.raw.restore(raw_files.filed_within(read_table(spark, tables_dir, "raw_files"), start, end))
     return lake

@@ -17,7 +17,7 @@ def raw_range_scan(
     spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 1, 3), end: dt.date = dt.date(2026, 2, 10)
 ) -> DataFrame:
     """The typed records of both datasets in the raw day folders of a range."""
-    records = raw_reading.read_range(lake_from_archive(spark, tables_dir, "raw_scan"), start, end)
+    records = raw_reading.read_range(lake_from_archive(spark, tables_dir, "raw_scan", start, end), start, end)
     return records.withColumnRenamed("date", "date_text").drop("ingested_at")
 
 

@@ -4,9 +4,11 @@ import datetime as dt
 import posixpath
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from typing import Literal
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from thermogrid.functions.dates import month_start, partition_keys
 from thermogrid.session import tuned
 
 Grain = Literal["day", "month"]
-WriteMode = Literal["overwrite", "append"]
 
 PARTITION_COLUMNS: dict[Grain, tuple[str, ...]] = {"day": ("year", "month", "day"), "month": ("year", "month")}
 
@@ -41,6 +42,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def size_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes and the number of files at or under a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength(), summary.getFileCount()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's content, or None if there is no such file."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path, for Python tasks, which cannot reach Hadoop's."""
+    scheme, _, path = qualified_path.partition(":")
+    return FileSystem.from_uri({"file": path, "s3a": f"s3:{path}"}.get(scheme, qualified_path))
+
+
 def folder_name(period: dt.date, grain: Grain) -> str:
     month = f"year={period.year:04d}/month={period.month:02d}"
     return f"{month}/day={period.day:02d}" if grain == "day" else month
@@ -65,14 +94,17 @@ def existing_periods(
         return []
     months = "year=*/month=*" if wanted is None else any_of(folder_name(period, "month") for period in wanted)
     levels = (root, months, "day=*" if grain == "day" else "", holding)
-    found = set()
-    for path in glob(spark, "/".join(filter(None, levels))):
-        if match := _FOLDER_PATTERN[grain].search(posixpath.dirname(path) if holding else path):
-            found.add(_real_date(*match.groups()))
-    found.discard(None)
+    paths = glob(spark, "/".join(filter(None, levels)))
+    found = {period_of(posixpath.dirname(path) if holding else path, grain) for path in paths} - {None}
     return sorted(found if wanted is None else found & wanted)
 
 
+def period_of(folder: str, grain: Grain) -> dt.date | None:
+    """The day, or first day of the month, that a folder's path ends in, if it is a real one."""
+    match = _FOLDER_PATTERN[grain].search(folder)
+    return match and _real_date(*match.groups())
+
+
 def _real_date(year: str, month: str, day: str = "01") -> dt.date | None:
     try:
         return dt.date(int(year), int(month), int(day))
@@ -95,19 +127,12 @@ def with_partition_columns(rows: DataFrame, day: Column, grain: Grain = "day") -
     return rows.withColumns({name: keys[name] for name in PARTITION_COLUMNS[grain]})
 
 
-def write_partitions(
-    rows: DataFrame,
-    root: str,
-    columns: Sequence[str],
-    file_format: str,
-    mode: WriteMode = "overwrite",
-    **options: str,
-) -> None:
-    """Replace, or add to, the partitions that `rows` has, and leave all others alone.
+def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], file_format: str, **options: str) -> None:
+    """Replace the partitions that `rows` has, and leave all others alone.
 
     Spark stages the files and moves the folders into place only after every task has succeeded.
     Rebalancing gives an ordinary partition one file and splits an oversized one over many tasks.
     """
     with tuned(rows.sparkSession):
-        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode(mode)
+        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
         writer.options(partitionOverwriteMode="dynamic", **options).format(file_format).save(root)

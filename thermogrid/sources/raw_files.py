@@ -1,5 +1,6 @@
 """Raw files that hold one JSON array of records, and the archive table that keeps such files as rows."""
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thermogrid.functions.parsing import parse_day, parse_instant, parse_number, parse_whole
 from thermogrid.sources.documents import with_document
+from thermogrid.sources.folders import folder_name
 from thermogrid.sources.schemas import DATASETS, ENERGY, VALUES, WEATHER, Schema, ddl
 
 # The fields of both datasets; a record leaves the other dataset's null.
@@ -18,9 +20,6 @@ RECORD_FIELDS: Schema = {
     "ingested_at": "timestamp",
 }
 
-# Fields are read as text, because the JSON reader turns a quoted number into null.
-RECORD_AS_TEXT: Schema = dict.fromkeys(RECORD_FIELDS, "string")
-
 _PARSERS = {"string": lambda text: text, "double": parse_number, "int": parse_whole, "timestamp": parse_instant}
 
 _ARCHIVE_PATH = rf"\Araw/({'|'.join(DATASETS)})/year=([0-9]{{4}})/month=([0-9]{{2}})/day=([0-9]{{2}})/[^/]+\z"
@@ -31,17 +30,18 @@ def typed_fields(record: Column, names: Iterable[str] = RECORD_FIELDS) -> list[C
     return [_PARSERS[RECORD_FIELDS[name]](record[name]).alias(name) for name in names]
 
 
-def with_records(files: DataFrame, fields: Iterable[str] = RECORD_FIELDS) -> DataFrame:
-    """Parse `content` into `records`, which is null unless the file is a JSON array of objects.
+def with_records(files: DataFrame, fields: Iterable[str] = RECORD_FIELDS, strict: bool = True) -> DataFrame:
+    """Parse `content` into `records`, the objects of a JSON array, or null if the file is no valid array.
 
-    `entries` is the length of the array whatever it holds, and null if the file is no valid array.
+    If `strict`, an array that holds anything but objects gives null too. `entries` is the length
+    of the array whatever it holds.
     """
+    # Fields are read as text, because the JSON reader turns a quoted number into null.
     record_type = ddl(dict.fromkeys(fields, "string"))
     parsed = with_document(files, F.col("content"), f"array<struct<{record_type}>>")
     only_objects = F.forall("document", lambda record: record.isNotNull())
-    return parsed.withColumns(
-        {"records": F.when(only_objects, F.col("document")), "entries": F.array_size("document")}
-    ).drop("document")
+    records = F.when(only_objects, F.col("document")) if strict else F.array_compact("document")
+    return parsed.withColumns({"records": records, "entries": F.array_size("document")}).drop("document")
 
 
 def located(archive: DataFrame) -> DataFrame:
@@ -49,3 +49,11 @@ def located(archive: DataFrame) -> DataFrame:
     dataset, *day = (F.regexp_extract("path", _ARCHIVE_PATH, group) for group in (1, 2, 3, 4))
     placed = archive.withColumns({"dataset": dataset, "folder_date": parse_day(F.concat_ws("-", *day))})
     return placed.where(F.col("folder_date").isNotNull())
+
+
+def filed_within(archive: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The archived files of a range of folder days. Paths sort like their days, so the range reaches the scan."""
+    first, last = folder_name(start, "day"), folder_name(end, "day")
+    # `0` is the character after `/`.
+    weather, energy = (F.col("path").between(f"raw/{name}/{first}/", f"raw/{name}/{last}0") for name in DATASETS)
+    return archive.where(weather | energy)

@@ -1,25 +1,33 @@
 """The raw zone of a lake: `{dataset}/year=YYYY/month=MM/day=DD/` folders of JSON.
 
-Two layouts may lie side by side. The landing jobs write JSON Lines, named `part-*.json`, which
-Spark can split. Any other file is taken as delivered from outside: one JSON array, possibly over
-many lines, that gives all its records or, if it is damaged, none.
+Two layouts may lie side by side, and a file's content tells which it has. The landing jobs write
+JSON Lines whose every record starts with the member `"layout":"lines"`. Any other file is taken as
+delivered from outside: one JSON array, possibly over many lines. A file of either layout gives all
+its records or, if it is damaged, none.
 """
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermogrid.session import side_by_side, tuned
-from thermogrid.sources import folders, raw_files
-from thermogrid.sources.raw_files import RECORD_AS_TEXT
+from thermogrid.session import tuned
+from thermogrid.sources import changes, folders, raw_files
+from thermogrid.sources.raw_files import RECORD_FIELDS
 from thermogrid.sources.schemas import DATASETS, RAW_RECORD, Schema, ddl, empty_frame
 
+# A file is read whole, so this keeps the landed ones at a few megabytes.
+RECORDS_PER_FILE = 20_000
+
+_LINES_MARKER = '{"layout":"lines",'
 _DAY_COLUMNS = folders.PARTITION_COLUMNS["day"]
-_DAY_SCHEMA: Schema = dict.fromkeys(_DAY_COLUMNS, "string")
+_WHOLE_FILE: Schema = {"content": "string", **dict.fromkeys(_DAY_COLUMNS, "string")}
 _BINARY_FILE: Schema = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _FILE_FACTS: Schema = {
     "dataset": "string",
@@ -28,40 +36,50 @@ _FILE_FACTS: Schema = {
     "modified_at": "timestamp",
     "size_bytes": "bigint",
 }
-_SCAN_SCHEMA: Schema = {**_FILE_FACTS, "readable": "boolean", "record": f"struct<{ddl(RECORD_AS_TEXT)}>"}
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class RawScan:
-    """One pass over raw files: a row per record, and one without a record for a file that has none."""
+    """One pass over raw files: a row per typed record, and one without a record for a file that has none.
+
+    A `path` starts at the lake's root, as in the archive table.
+    """
 
     rows: DataFrame
 
     @classmethod
     def of_archive(cls, archive: DataFrame) -> "RawScan":
         """Scan the files kept in an archive table."""
-        return cls(_array_rows(raw_files.located(archive).withColumn("size_bytes", F.octet_length("content"))))
+        return cls.of_files(raw_files.located(archive).withColumn("size_bytes", F.octet_length("content")))
+
+    @classmethod
+    def of_files(cls, files: DataFrame, strict: bool = True) -> "RawScan":
+        parsed = raw_files.with_records(files, strict=strict).withColumn("readable", F.col("records").isNotNull())
+        rows, record = parsed.withColumn("record", F.explode_outer("records")), F.col("record")
+        is_record = record.isNotNull().alias("is_record")
+        return cls(rows.select(*_FILE_FACTS, "readable", is_record, *raw_files.typed_fields(record)))
+
+    def lean(self, without: Iterable[str] = ()) -> "RawScan":
+        """Only what `records` and `unreadable_files` need, to keep between passes. Fields it is `without` are null."""
+        blanked = {name: F.lit(None).cast(RECORD_FIELDS[name]) for name in without}
+        path = F.when(~F.col("readable"), F.col("path"))
+        return RawScan(self.rows.withColumns({"path": path, **blanked}).drop("modified_at", "size_bytes"))
 
     def records(self, dataset: str | None = None) -> DataFrame:
         """Typed records with their `dataset` and `folder_date`. `date` is still the raw text."""
-        present = self.rows.where(F.col("record").isNotNull())
+        present = self.rows.where("is_record")
         if dataset is None:
-            return present.select("dataset", "folder_date", *raw_files.typed_fields(F.col("record")))
-        fields = raw_files.typed_fields(F.col("record"), RAW_RECORD[dataset])
-        return present.where(F.col("dataset") == dataset).select("dataset", "folder_date", *fields)
+            return present.select("dataset", "folder_date", *RECORD_FIELDS)
+        return present.where(F.col("dataset") == dataset).select("dataset", "folder_date", *RAW_RECORD[dataset])
 
     def files(self) -> DataFrame:
         """One row per file with its number of `records`, which is null if the file is unreadable."""
-        return self.rows.groupBy(*_FILE_FACTS).agg(F.when(F.bool_and("readable"), F.count("record")).alias("records"))
+        records = F.when(F.bool_and("readable"), F.count_if("is_record"))
+        return self.rows.groupBy(*_FILE_FACTS).agg(records.alias("records"))
 
     def unreadable_files(self) -> DataFrame:
-        return self.rows.where(~F.col("readable")).select(*_FILE_FACTS)
-
-
-def _array_rows(files: DataFrame) -> DataFrame:
-    parsed = raw_files.with_records(files).withColumn("readable", F.col("records").isNotNull())
-    return parsed.select(*_FILE_FACTS, "readable", F.explode_outer("records").alias("record"))
+        return self.rows.where(~F.col("readable")).select("dataset", "folder_date", "path")
 
 
 @dataclass(frozen=True)
@@ -72,41 +90,78 @@ class RawZone:
     def root(self, dataset: str) -> str:
         return f"{self.path}/{dataset}"
 
+    def folder(self, dataset: str, day: dt.date) -> str:
+        return f"{self.root(dataset)}/{folders.folder_name(day, 'day')}"
+
     def days(self, dataset: str, among: Iterable[dt.date] | None = None) -> list[dt.date]:
         """The days that have a folder."""
         return folders.existing_periods(self.spark, self.root(dataset), "day", among)
 
     def land(self, dataset: str, records: DataFrame, ingested_at: dt.datetime) -> None:
         """Stamp the records and write each under its `date`, replacing the days written."""
-        stamped = records.withColumn("ingested_at", F.lit(ingested_at)).select(*RAW_RECORD[dataset])
-        filed = folders.with_partition_columns(stamped, F.col("date"))
-        folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "json", **_JSON_OPTIONS)
-
-    def restore(self, archive: DataFrame, mode: folders.WriteMode = "overwrite") -> None:
-        """Write the files of an archive table, under new names, in place of their days or in addition to them."""
-
-        def write(dataset: str) -> None:
-            own = raw_files.located(archive).where(F.col("dataset") == dataset)
-            filed = folders.with_partition_columns(own, F.col("folder_date")).select("content", *_DAY_COLUMNS)
-            folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "text", mode, maxRecordsPerFile="1")
-
-        side_by_side(self.spark, [partial(write, dataset) for dataset in DATASETS])
+        stamped = records.withColumns({"layout": F.lit("lines"), "ingested_at": F.lit(ingested_at)})
+        filed = folders.with_partition_columns(stamped.select("layout", *RAW_RECORD[dataset]), F.col("date"))
+        options = {**_JSON_OPTIONS, "maxRecordsPerFile": str(RECORDS_PER_FILE)}
+        folders.write_partitions(filed, self.root(dataset), _DAY_COLUMNS, "json", **options)
+
+    def land_nothing(self, dataset: str, day: dt.date) -> None:
+        """Show readers of the zone, by an empty array, that the day was fetched and has no records."""
+        folders.write_text(self.spark, f"{self.folder(dataset, day)}/empty.json", "[]")
+
+    def restore(self, archive: DataFrame) -> None:
+        """Write the files of an archive table under their own names, each in place of any file of that name.
+
+        Spark's writers cannot name files, so the tasks write them through Arrow. Characters that
+        would hide a file from Spark, or that Hadoop refuses in a name, are percent-encoded.
+        """
+        zone = folders.qualified(self.spark, self.path)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = folders.arrow_location(zone)
+            for dataset, day, name, content in (row for batch in batches for row in zip(*batch.columns)):
+                folder = f"{root}/{dataset}/{folders.folder_name(day.as_py(), 'day')}"
+                visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):X}", quote(name.as_py(), " "))
+                pending = f"{folder}/.{uuid.uuid4().hex}"
+                files.create_dir(folder)
+                with files.open_output_stream(pending) as out:
+                    out.write(content.as_buffer())
+                files.move(pending, f"{folder}/{visible}")
+            yield from ()
+
+        name = F.substring_index("path", "/", -1).alias("name")
+        located = raw_files.located(archive).select("dataset", "folder_date", name, "content")
+        located.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
 
     def scan(
-        self, days: Sequence[dt.date] | None = None, datasets: Sequence[str] = DATASETS, delivered_only: bool = False
+        self,
+        days: Sequence[dt.date] | None = None,
+        datasets: Sequence[str] = DATASETS,
+        delivered_only: bool = False,
+        strict: bool = True,
     ) -> RawScan:
-        """Read the folders of the given days, or all. A missing folder is no error."""
-        layouts = [self._json_arrays] if delivered_only else [self._json_arrays, self._json_lines]
-        rows = empty_frame(self.spark, _SCAN_SCHEMA)
+        """Read the folders of the given days, or all. A missing folder is no error.
+
+        An array that holds anything but objects is unreadable if `strict`; otherwise it gives its objects.
+        """
+        files = empty_frame(self.spark, {**_FILE_FACTS, "content": "string"})
         for dataset in datasets:
-            paths = [f"{self.root(dataset)}/{folders.folder_name(day, 'day')}" for day in self.days(dataset, days)]
-            if paths:
+            if paths := [self.folder(dataset, day) for day in self.days(dataset, days)]:
+                reader = self.spark.read.schema(ddl(_WHOLE_FILE)).option("basePath", self.root(dataset))
                 with tuned(self.spark):
-                    rows = reduce(DataFrame.unionByName, [read(dataset, paths) for read in layouts], rows)
-        return RawScan(rows)
-
-    def arrivals(self, dataset: str, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the `folder_date` of every file that lands. No content is read."""
+                    files = files.union(reader.text(paths, wholetext=True).select(*_file_facts(dataset), "content"))
+        content = F.col("content")
+        is_lines = content.startswith(_LINES_MARKER)
+        if delivered_only:
+            return RawScan.of_files(files.where(~is_lines), strict)
+        listed = F.concat(F.lit("["), F.replace(F.rtrim(content, F.lit("\n")), F.lit("\n"), F.lit(",")), F.lit("]"))
+        return RawScan.of_files(files.withColumn("content", F.when(is_lines, listed).otherwise(content)), strict)
+
+    def changed_days(self) -> DataFrame:
+        """A stream of the `folder_date` of every folder in which a file was added, rewritten or removed."""
+        return changes.changed_folders(self.spark, self.path)
+
+    def new_files(self, dataset: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the `folder_date` of every file that lands under a new name. No content is read."""
         reader = self.spark.readStream.format("binaryFile").schema(ddl(_BINARY_FILE))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -117,29 +172,13 @@ class RawZone:
         day = F.regexp_replace("path", r"^.*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/[^/]+$", "$1-$2-$3")
         return files.select(day.try_cast("date").alias("folder_date")).dropna()
 
-    def _reader(self, dataset: str, schema: Schema) -> DataFrameReader:
-        return self.spark.read.schema(ddl(schema | _DAY_SCHEMA)).option("basePath", self.root(dataset))
-
-    def _json_lines(self, dataset: str, paths: list[str]) -> DataFrame:
-        lines = self._reader(dataset, RECORD_AS_TEXT).json(paths).where(_is_json_lines())
-        record = F.struct(*RECORD_AS_TEXT).alias("record")
-        return lines.select(*_file_facts(dataset), F.lit(True).alias("readable"), record)
-
-    def _json_arrays(self, dataset: str, paths: list[str]) -> DataFrame:
-        files = self._reader(dataset, {"content": "string"}).text(paths, wholetext=True).where(~_is_json_lines())
-        return _array_rows(files.select(*_file_facts(dataset), "content"))
-
-
-def _is_json_lines() -> Column:
-    """Filters on `_metadata` are applied to the listing, so each file is opened by one reader only."""
-    return F.col("_metadata.file_name").like("part-%.json")
-
 
 def _file_facts(dataset: str) -> list[Column]:
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return [
         F.lit(dataset).alias("dataset"),
         folders.folder_date().alias("folder_date"),
-        F.col("_metadata.file_path").alias("path"),
+        F.format_string(f"raw/{dataset}/year=%s/month=%s/day=%s/%s", *_DAY_COLUMNS, name).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
     ]
