@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import sorted_rows
 from tests.comparing import data_folder, run_sql
-from thermogrid.models import forecast, regimes, stress
+from thermogrid.models import forecast, load_shapes, regimes, regression, stress
 from thermogrid.models.regression import least_absolute_deviations, robust_sensitivity
 from thermogrid.operators import sensitivity
 from thermogrid.plans import reporting
@@ -65,6 +65,12 @@ def test_median_regression_is_as_good_as_the_best_plane_through_three_points(poi
     assert np.abs(y - x @ least_absolute_deviations(x, y)).mean() <= best * 1.001 + 1e-5
 
 
+def test_a_median_regression_that_has_not_converged_is_not_returned(monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        least_absolute_deviations(np.column_stack([np.ones(900), TEMPS]), USUAL)
+
+
 def test_the_robust_fit_ignores_surges_and_copes_with_odd_regions(spark):
     days = region_days(
         spark,
@@ -242,3 +248,15 @@ def test_few_and_nearly_equal_shapes_leave_no_cluster_empty(spark, lake, peaks):
     days = local_frame(spark, rows[1:], {"city": "string", "date": "date", "avg_demand_mwh": "double"})
     assert_converged_clustering(reporting.cluster_load_shapes(lake, days).toPandas(), pd.DataFrame(rows[1:]))
     assert spark.read.parquet(lake.path("models", "load_shapes", "centres")).count() == min(4, len(peaks))
+
+
+def test_a_clustering_cut_short_is_returned_only_if_it_is_within_the_bound(spark, monkeypatch):
+    shapes = np.random.default_rng(0).random((400, 12)).tolist()
+    profiles = local_frame(spark, [{"profile": shape} for shape in shapes], {"profile": "array<double>"})
+    for name in ("_STEPS", "_ATTEMPTS"):
+        monkeypatch.setattr(load_shapes, name, 1)
+    monkeypatch.setattr(load_shapes, "MAX_GAIN", 0.0001)
+    with pytest.raises(RuntimeError, match="converge"):
+        load_shapes.assign_clusters(profiles)
+    monkeypatch.setattr(load_shapes, "MAX_GAIN", 0.5)
+    assert load_shapes.assign_clusters(profiles).count() == 400

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.sources.workspace import cached
@@ -10,7 +10,11 @@ from thermogrid.sources.workspace import cached
 CLUSTERS = 4
 MONTHS = 12
 
+# A clustering counts as converged if moving every city to its nearest centre would gain at most this share.
+MAX_GAIN = 0.01
+
 _ATTEMPTS = 20
+_STEPS = 100
 
 
 def yearly_profiles(days: DataFrame) -> DataFrame:
@@ -26,7 +30,10 @@ def yearly_profiles(days: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add `cluster_no` by k-means. No cluster is empty; there are fewer only if there are fewer profiles."""
+    """Add `cluster_no` by k-means. No cluster is empty; there are fewer only if there are fewer profiles.
+
+    A fit that has not converged is tried again with more steps, and never returned.
+    """
     with cached(profiles.groupBy("profile").count()) as shapes:
         few = sorted(row["profile"] for row in shapes.take(clusters + 1))
         if len(few) <= clusters:
@@ -34,12 +41,25 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
             return profiles.withColumn("cluster_no", (F.array_position(listed, F.col("profile")) - 1).cast("int"))
 
         # The block solver fails outright when seeding finds too few centres; the row solver lets us try again.
-        kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=1e-12, solver="row")
+        kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", tol=1e-12, solver="row")
         for seed in range(_ATTEMPTS):
-            model = kmeans.fit(_with_features(shapes), {kmeans.seed: seed, kmeans.initSteps: 2 + seed})
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            steps = _STEPS * (seed + 1)
+            settings = {kmeans.seed: seed, kmeans.initSteps: 2 + seed, kmeans.maxIter: steps}
+            model = kmeans.fit(_with_features(shapes), settings)
+            if sum(size > 0 for size in model.summary.clusterSizes) < clusters:
+                continue
+            if model.summary.numIter < steps or _has_converged(model.transform(_with_features(profiles))):
                 return model.transform(_with_features(profiles)).drop("features")
-    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts.")
+    raise RuntimeError(f"k-means left a cluster empty or did not converge in each of {_ATTEMPTS} attempts.")
+
+
+def _has_converged(assigned: DataFrame) -> bool:
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col("profile")[month] - centre[month]) ** 2 for month in range(MONTHS))
+
+    costs = F.array(*(squared_distance(row.centre) for row in sorted(centres(assigned).collect())))
+    own, nearest = assigned.agg(F.sum(costs[F.col("cluster_no")]), F.sum(F.array_min(costs))).first()
+    return own - nearest <= MAX_GAIN * own
 
 
 def centres(assigned: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def least_absolute_deviations(x: np.ndarray, y: np.ndarray, tolerance: float = 1
 
     This is affine scaling on the dual problem (Meketon, 1986). Every step keeps a feasible dual
     point, whose value is a lower bound on the error, so the stop rule proves the result's quality.
-    Collinear columns are allowed.
+    A fit that has not got there after `_MAX_STEPS` raises. Collinear columns are allowed.
     """
     dual = np.zeros(len(y))
     noise = 1e-12 * np.abs(y).sum()
@@ -29,11 +29,11 @@ def least_absolute_deviations(x: np.ndarray, y: np.ndarray, tolerance: float = 1
         residuals = y - x @ coefficients
         error = np.abs(residuals).sum()
         if error - residuals @ dual <= tolerance * error + noise:
-            break
+            return coefficients
         direction = slack**2 * residuals
         reach = np.maximum(direction / (1 - dual), -direction / (1 + dual)).max()
         dual += 2 / 3 * direction / reach
-    return coefficients
+    raise ArithmeticError(f"The median regression is not within {tolerance} of its optimum after {_MAX_STEPS} steps.")
 
 
 def fit_by_region(rows: DataFrame, target: Column, terms: Sequence[Column], shrinkage: float = 0.0) -> DataFrame:
