@@ -16,6 +16,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "array<int>": pa.list_(pa.int32()),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -78,6 +79,7 @@ class _Inventor(random.Random):
             "weather_payloads": self.delivered(self.weather_payloads()),
             "demand_payloads": self.delivered(self.demand_payloads()),
             "demand_readings": self.delivered(self.demand_readings()),
+            "settled_demand": _Inventor(0).settled_demand(),
             "source_outcomes": self.repeated(self.source_outcomes()),
         }
 
@@ -206,6 +208,17 @@ class _Inventor(random.Random):
                         rows.append((region, period, series, self.mostly(value, odd), self.instant(day, 30)))
         return rows
 
+    def settled_demand(self):
+        rows = []
+        for region in ("N", "n", "S", "", "E", "P", "Unmapped", None):
+            for day in self.history:
+                for _ in range(self.mostly(1, [0, 2, 3], 0.3)):
+                    hours = self.choices([90, 100, 110], k=24)
+                    hours = [self.mostly(mwh, [None, 0, 500000, 500001], 0.01) for mwh in hours]
+                    hours = self.mostly(hours, [None, [], hours[1:], [*hours, 100]])
+                    rows.append((region, day, self.mostly(100.0, [None, 0.0, NAN]), hours, self.instant(day, 72)))
+        return self.delivered(rows)
+
     def source_outcomes(self):
         rows = []
         for deployment in (-1, 0, 2**40):

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, data_folder
 from thermogrid import queries
 from thermogrid.operators import city_days, quality, sites
 from thermogrid.operators.nearest import NeighbourSearch
-from thermogrid.operators.skew import balanced_join
+from thermogrid.operators.skew import balanced_join, hot_key_grids
 from thermogrid.plans import curation
 from thermogrid.sources.schemas import TABLES
 from thermogrid.sources.stored import local_frame
@@ -80,6 +80,9 @@ def hot_folder(tmp_path_factory) -> str:
         "january_july_contrast",
         "temperature_response_curve",
         "dq_gate_report",
+        "dq_temperature_range",
+        "landed_demand_reconciliation",
+        "load_shape_by_temperature",
         "stage_counts_by_day",
         "unmatched_city_days",
         "region_fanout_audit",
@@ -139,6 +142,31 @@ def test_the_row_level_join_spreads_a_hot_key(spark, weather_rows, energy_rows,
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+def test_every_hot_key_is_split_among_many_ordinary_rows_and_nothing_runs_early(spark):
+    hot = spark.range(1200 * 300).select((-1 - F.col("id") % 1200).alias("key"))
+    side = hot.union(spark.range(2_000_000))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    balanced_join(side, side, ["key"])
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs
+    assert hot_key_grids(side, side, ["key"]).groupBy(F.expr("height * width")).count().collect() == [(2, 1200)]
+
+
+def test_the_listed_offenders_of_a_hot_key_are_spread(spark):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(1000)))
+    records = (side.withColumn("copy", copies) for side in matched(spark, ("Ash", "2024-01-01", 999.0, 1.0)))
+    per_task = quality.implausible_temperatures(*records).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 10**6 and max(row["count"] for row in per_task) < 0.4 * 10**6
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["unmatched_city_days", "stage_counts_by_day", "dq_incomplete_hours", "dq_temperature_range", "dq_demand_range"],
+)
+def test_audits_scan_each_table_once(spark, hot_folder, name):
+    nodes = executed(QUERIES[name](spark, hot_folder))
+    assert sum(node.nodeName().startswith("Scan") for node in nodes) == 2
+
+
 def test_the_balanced_join_has_the_rows_of_a_plain_join(spark):
     def side(value: str, *runs: tuple) -> DataFrame:
         rows = [{"key": key, value: number} for key, numbers in runs for number in numbers]
@@ -176,7 +204,8 @@ def test_a_run_lookup_filters_in_the_scan(spark):
 @pytest.mark.parametrize("name", ["weather_payload_flatten", "skipped_cities", "raw_partition_inventory"])
 def test_each_document_is_parsed_once_and_in_the_jvm(spark, name):
     plan = plan_text(QUERIES[name](spark, data_folder("sf0.001")))
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    # Any other `from_json` lies in the branch for the documents that did not fit their schema.
+    assert plan.count("(columnNameOfCorruptRecord,unparsed)") == 1 and "Python" not in plan
 
 
 def test_a_job_survives_the_loss_of_every_first_task_attempt(spark, lake):

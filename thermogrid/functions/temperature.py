@@ -38,6 +38,12 @@ def band(mean_f: Column) -> Column:
     return F.coalesce(*below, F.when(mean_f.isNotNull(), "Hot"))
 
 
+def band_of_total(total_f: Column, count: Column) -> Column:
+    """The band of a mean, from a decimal total. Nothing is divided, so a mean right on a limit stays there."""
+    below = [F.when(total_f < count * int(limit), name) for name, limit in BANDS.items()]
+    return F.coalesce(*below, F.when(total_f.isNotNull(), "Hot"))
+
+
 def extreme_label(hot: Column, cold: Column) -> Column:
     return F.when(hot, HOT_LABEL).when(cold, COLD_LABEL).otherwise(MODERATE_LABEL)
 

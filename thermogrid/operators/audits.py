@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates
+from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days, quality, sites
 from thermogrid.operators.city_days import KEY, both_datasets
+from thermogrid.operators.latest import latest_per_key
 from thermogrid.sources.schemas import DATASETS, ENERGY, MAIN_MEASURE, WEATHER
 
 ON_TIME_DAYS = 2
@@ -16,45 +18,77 @@ def stage_counts_by_day(weather: DataFrame, energy: DataFrame) -> DataFrame:
     stages = ["weather_raw", "energy_raw", "weather_clean", "energy_clean", "joined_rows"]
     profile = quality.profile_keys(weather, energy, by=["folder_date"], admitted=F.col("date") == F.col("folder_date"))
     counts = profile.groupBy("folder_date").agg(*[F.sum(name).alias(name) for name in stages])
-    span = dates.day_sequence(F.min("folder_date"), F.max("folder_date"))
-    calendar = both_datasets(weather, energy).select(F.explode(span).alias("folder_date"))
+    # There is one row per calendar day here, so one task can fill in the days between them.
+    following = F.lead("folder_date").over(Window.partitionBy(F.lit(0)).orderBy("folder_date"))
+    days = F.sequence("folder_date", F.coalesce(F.date_sub("following", 1), "folder_date"))
+    calendar = counts.withColumn("following", following).withColumn("day", F.explode(days))
+    filled = [F.when(F.col("day") == F.col("folder_date"), F.col(name)).otherwise(0).alias(name) for name in stages]
 
     no_weather, no_energy = F.col("weather_raw") == 0, F.col("energy_raw") == 0
     empty_source = F.when(no_weather & no_energy, "both").when(no_weather, WEATHER).when(no_energy, ENERGY)
-    return calendar.join(counts, "folder_date", "left").fillna(0).withColumn("empty_source", empty_source)
+    return calendar.select(F.col("day").alias("folder_date"), *filled).withColumn("empty_source", empty_source)
 
 
 def unmatched_city_days(weather: DataFrame, energy: DataFrame) -> DataFrame:
     """The city-days that only one source measured, with the most specific reason why the other did not."""
     stacked = city_days.keyed(both_datasets(weather, energy))
 
-    def rows_of(prefix: str) -> list[Column]:
-        return [F.bool_or(F.col("dataset") == name).alias(f"{prefix}_{name}") for name in DATASETS]
-
-    measured = [F.bool_or(F.col(MAIN_MEASURE[name]).isNotNull()).alias(f"has_{name}") for name in DATASETS]
-    # One row per calendar day, however large the tables are.
-    calendar_days = F.broadcast(stacked.groupBy("date").agg(*rows_of("date")))
-    unmatched = (
-        stacked.groupBy(*KEY)
-        .agg(*rows_of("key"), *measured)
-        .where(F.col("has_weather") != F.col("has_energy"))
-        .join(stacked.groupBy("city").agg(*rows_of("city")), "city")
-        .join(calendar_days, "date")
+    # What is known of a key is one set of bits, so that all three summaries below can share one pass.
+    has_row, has_measure = {WEATHER: 1, ENERGY: 2}, {WEATHER: 4, ENERGY: 8}
+    bits = sum(
+        F.when(F.col("dataset") == name, has_row[name]).otherwise(0)
+        + F.when(F.col(MAIN_MEASURE[name]).isNotNull(), has_measure[name]).otherwise(0)
+        for name in DATASETS
     )
+    # The join on the date would add this filter to only two of them, and so cost a second pass.
+    keys = stacked.where(F.col("date").isNotNull()).groupBy(*KEY).agg(F.bit_or(bits).alias("of_key"))
 
-    def missing_side_has(prefix: str) -> Column:
-        return F.when(F.col("has_weather"), F.col(f"{prefix}_energy")).otherwise(F.col(f"{prefix}_weather"))
+    def has(column: str, bit: Column | int) -> Column:
+        return F.col(column).bitwiseAND(bit) != 0
 
+    has_weather = has("of_key", has_measure[WEATHER])
+    cities, days = (keys.groupBy(name).agg(F.bit_or("of_key").alias(f"of_{name}")) for name in ("city", "date"))
+    # `days` has one row per calendar day, however large the tables are.
+    unmatched = keys.where(has_weather != has("of_key", has_measure[ENERGY]))
+    unmatched = unmatched.join(cities, "city").join(F.broadcast(days), "date")
+
+    missing_row = F.when(has_weather, has_row[ENERGY]).otherwise(has_row[WEATHER])
     reason = (
-        F.when(missing_side_has("key"), "null_measure")
-        .when(~missing_side_has("city"), "unknown_city")
-        .when(~missing_side_has("date"), "missing_day")
+        F.when(has("of_key", missing_row), "null_measure")
+        .when(~has("of_city", missing_row), "unknown_city")
+        .when(~has("of_date", missing_row), "missing_day")
         .otherwise("missing_record")
     )
-    missing_source = F.when(F.col("has_weather"), ENERGY).otherwise(WEATHER)
+    missing_source = F.when(has_weather, ENERGY).otherwise(WEATHER)
     return unmatched.select("city", "date", missing_source.alias("missing_source"), reason.alias("reason"))
 
 
+def reconcile_landed_demand(feed_days: DataFrame, energy: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each measured region-day of the hourly feed beside the newest record that landed for it, with a `verdict`.
+
+    That is the first to apply of `missing`, `implausible`, `short` of the feed's hours, and `differs`
+    by more than 1% of the landed mean; otherwise `agrees`.
+    """
+    region_day = ["region_id", "date"]
+
+    def side(days: DataFrame, name: str) -> DataFrame:
+        names = {"avg_demand_mwh": f"{name}_mwh", "hours_collected": f"{name}_hours"}
+        return days.select(*region_day, *names).withColumnsRenamed(names)
+
+    landed = side(latest_per_key(city_days.current_records(energy), region_day, "record_id"), "landed")
+    # In decimals, a difference of exactly 1% stays exactly that. A feed too large for them differs anyway.
+    landed_mwh, feed_mwh = (F.col(name).try_cast("decimal(27,20)") for name in ("landed_mwh", "feed_mwh"))
+    verdict = (
+        F.when(F.col("landed_mwh").isNull(), "missing")
+        .when(~limits.plausible_demand(F.col("landed_mwh")), "implausible")
+        .when(F.col("landed_hours") < F.col("feed_hours"), "short")
+        .when(100 * F.abs(landed_mwh - feed_mwh) <= landed_mwh, "agrees")
+        .otherwise("differs")
+    )
+    feed = side(feed_days.where(F.col("hours_collected") > 0), "feed")
+    return feed.join(landed, region_day, "left").withColumn("verdict", verdict)
+
+
 def region_fanout_audit(energy: DataFrame, region_map: DataFrame) -> DataFrame:
     """The region-days whose cities carry different demands or do not match the region map."""
     current = city_days.current_records(energy).where(F.col("region_id").isNotNull())

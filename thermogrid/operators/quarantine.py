@@ -1,6 +1,4 @@
-"""Telling why a raw record did not become part of a curated city-day."""
-
-from collections.abc import Callable
+"""Telling of every raw record whether it becomes part of a curated city-day, and if not, why."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,31 +7,45 @@ from thermogrid.functions.parsing import is_day
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days
 from thermogrid.operators.latest import latest_per_key
-from thermogrid.sources.schemas import ENERGY, MAIN_MEASURE, WEATHER
+from thermogrid.sources.schemas import CITY_DAY, DATASETS, MAIN_MEASURE, WEATHER
+
+RECORD_KEY = ["dataset", "record_id"]
+
+
+def distinct_records(weather: DataFrame, energy: DataFrame) -> DataFrame:
+    """Every record of both datasets once, with the name of its `dataset`."""
+    return latest_per_key(city_days.both_datasets(weather, energy), RECORD_KEY, "ingested_at")
+
 
+def newest_pairs(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per city and date, the newest record of each dataset that has one, and whether the two are `curated`."""
+    sides = (city_days.keyed(records.where(F.col("dataset") == dataset)) for dataset in DATASETS)
+    curated = F.coalesce(city_days.is_plausible(limits), F.lit(False))
+    return city_days.latest_pairs(*sides, "full").withColumn("curated", curated)
 
-def rejected_records(weather: DataFrame, energy: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The distinct records that are not curated, each whole, with its `dataset` and the first `reason` that applies.
+
+def curated_days(pairs: DataFrame) -> DataFrame:
+    return city_days.with_features(pairs.where("curated")).select(*CITY_DAY)
+
+
+def rejected_records(records: DataFrame, pairs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The records that are not curated, each whole, with the first `reason` that applies.
 
     Records meet their verdict by record id, which is unique on both sides, so a much-corrected city-day causes no skew.
     """
-    pairs = city_days.latest_pairs(city_days.keyed(weather), city_days.keyed(energy), "full")
-    curated = F.coalesce(city_days.is_plausible(limits), F.lit(False)).alias("curated")
-
-    def rejected(records: DataFrame, dataset: str, in_range: Callable[[Column], Column]) -> DataFrame:
-        newest = pairs.select(F.col(f"{dataset}_record_id").alias("record_id"), curated)
-        measure = F.col(MAIN_MEASURE[dataset])
-        reason = (
-            F.when(F.col("city").isNull() | ~is_day(F.col("date")), "bad_key")
-            .when(F.col("curated").isNull(), "superseded")
-            .when(measure.isNull(), "missing_measure")
-            .when(~in_range(measure), "out_of_range")
-            .otherwise("unmatched")
-        )
-        distinct = latest_per_key(records, ["record_id"], "ingested_at")
-        assessed = distinct.hint("merge").join(newest, "record_id", "left").where(~F.col("curated").eqNullSafe(True))
-        return assessed.withColumn("reason", reason).drop("curated")
-
-    return city_days.both_datasets(
-        rejected(weather, WEATHER, limits.plausible_temperature), rejected(energy, ENERGY, limits.plausible_demand)
+
+    def key_in(dataset: str) -> Column:
+        return F.struct(F.lit(dataset).alias("dataset"), F.col(f"{dataset}_record_id").alias("record_id"))
+
+    newest = pairs.select(F.inline(F.array(*map(key_in, DATASETS))), "curated").dropna(subset="record_id")
+    measure = F.coalesce(*MAIN_MEASURE.values())
+    in_range = F.when(F.col("dataset") == WEATHER, limits.plausible_temperature(measure))
+    reason = (
+        F.when(F.col("city").isNull() | ~is_day(F.col("date")), "bad_key")
+        .when(F.col("curated").isNull(), "superseded")
+        .when(measure.isNull(), "missing_measure")
+        .when(~in_range.otherwise(limits.plausible_demand(measure)), "out_of_range")
+        .otherwise("unmatched")
     )
+    assessed = records.hint("merge").join(newest, RECORD_KEY, "left").where(~F.col("curated").eqNullSafe(True))
+    return assessed.withColumn("reason", reason).drop("curated")

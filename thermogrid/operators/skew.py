@@ -1,43 +1,32 @@
-"""An inner join that keeps every pairing of repeated rows and still spreads a hot key over the cluster.
+"""Joins that keep every pairing of repeated rows and still spread a hot key over the cluster.
 
 Spark splits a skewed join by its input bytes. Copies compress to almost nothing, and a key repeated
 on both sides grows only on the way out, so Spark can miss both.
 """
 
-import math
 from collections.abc import Sequence
-from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_PAIRS_PER_TASK = 50_000
 
-_BUCKETS = 4096
-_HOTTEST_KEYS = 1000
+_SMALLEST_SHARE = 1e-6
 _COPIES_PER_BUNDLE = 1000
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_pairs_per_task: int = MIN_PAIRS_PER_TASK
 ) -> DataFrame:
-    """The rows of `left.join(right, keys)`. Scans the keys at the call, to look for hot ones.
+    """The rows of `left.join(right, keys)`. Nothing runs until they are asked for.
 
     The pairings of a hot key form a rectangle, which is cut into a grid of tasks: each left row
     goes to one row of the grid and each right row to one column. All other keys are joined plainly.
     """
-    keys = list(keys)
+    keys, tasks = list(keys), _tasks(left)
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    left_keys = left.select(key_hash.alias("key"), F.lit(True).alias("is_left"))
-    grids = _grids_of_hot_keys(left_keys.union(right.select(key_hash, F.lit(False))), tasks, min_pairs_per_task)
-    if not grids:
-        return left.join(right, keys)
-
-    is_hot = key_hash.isin(list(grids))
-    grid = F.create_map(*(F.lit(part) for entry in grids.items() for part in entry))[key_hash]
-    height, width = grid[0], grid[1]
+    grids = F.broadcast(hot_key_grids(left, right, keys, min_pairs_per_task))
+    has_grid, height, width = F.xxhash64(*keys) == F.col("key_hash"), F.col("height"), F.col("width")
 
     def spread(rows: DataFrame, side: str) -> DataFrame:
         own_lines, other_lines = (height, width) if side == "left" else (width, height)
@@ -46,60 +35,65 @@ def balanced_join(
             "other": F.explode(F.sequence(F.lit(0), other_lines - 1)),
         }
         row, column = map(F.col, ("own", "other") if side == "left" else ("other", "own"))
-        task = F.pmod(key_hash % tasks + row * width + column, F.lit(tasks)).cast("int").alias("task")
-        bundles = _bundled(rows.where(is_hot)).withColumns(lines).withColumnRenamed("copies", f"{side}_copies")
-        return bundles.select(*rows.columns, f"{side}_copies", task).repartitionById(tasks, "task")
+        task = F.pmod(F.col("key_hash") % tasks + row * width + column, F.lit(tasks)).cast("int").alias("task")
+        hot = rows.join(grids, has_grid)
+        bundles = _bundled(hot.groupBy(*hot.columns).count(), F.col("count")).withColumns(lines)
+        copies = F.col("copies").alias(f"{side}_copies")
+        return bundles.select(*rows.columns, copies, task).repartitionById(tasks, "task")
 
-    plain = left.where(~is_hot).join(right.where(~is_hot), keys)
+    plain = left.join(grids, has_grid, "left_anti").join(right.join(grids, has_grid, "left_anti"), keys)
     pairs = spread(left, "left").hint("merge").join(spread(right, "right"), ["task", *keys])
     repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("left_copies") * F.col("right_copies"))))
     return plain.unionByName(repeated.select(*plain.columns))
 
 
-def _grids_of_hot_keys(hashes: DataFrame, tasks: int, min_pairs_per_task: int) -> dict[int, list[int]]:
-    """The height and width of the grid for each of the hottest keys, by the key's hash.
+def hot_key_grids(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_pairs_per_task: int = MIN_PAIRS_PER_TASK
+) -> DataFrame:
+    """The `height` and `width` of the grid, by `key_hash`, of every key with more pairs than a task should make.
 
-    Counting a fixed number of buckets needs next to no shuffle. Keys are counted only
-    in the buckets that stand out beyond chance, and usually there is none.
+    Every key is counted exactly, so ordinary rows cannot hide a hot one. A task's share is at least
+    a millionth of all hot keys' pairs, which bounds the result at a million rows.
     """
-    sizes = [F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")]
-    bucket = F.pmod("key", F.lit(_BUCKETS))
-    buckets = hashes.groupBy(bucket).agg(*sizes).collect()
-    pairs_per_task = max(min_pairs_per_task, sum(left + right for _, left, right in buckets) // (8 * tasks))
-
-    def ceiling(side: str) -> float:
-        usual = median([counted[side] for counted in buckets] + [0] * (_BUCKETS - len(buckets)))
-        return usual + 3 * math.sqrt(usual)
-
-    left_ceiling, right_ceiling = ceiling("left"), ceiling("right")
-    suspects = [
-        number
-        for number, left, right in buckets
-        if max(left - left_ceiling, 1) * max(right - right_ceiling, 1) > pairs_per_task
-    ]
-    if not suspects:
-        return {}
-
+    hashes = left.select(F.xxhash64(*keys).alias("key_hash"), F.lit(True).alias("is_left"))
+    hashes = hashes.union(right.select(F.xxhash64(*keys), F.lit(False)))
     # A key without a partner has no pairings, but would still overload the task that looks for one.
-    counted = hashes.where(bucket.isin(suspects)).groupBy("key").agg(*sizes).replace(0, 1, ["left", "right"])
-    pairs = F.col("left").cast("double") * F.col("right")
-    grids = {}
-    for key, left, right in counted.where(pairs > pairs_per_task).orderBy(pairs.desc()).take(_HOTTEST_KEYS):
-        cells = min(math.ceil(left * right / pairs_per_task), tasks)
-        height = min(max(round(math.sqrt(cells * left / right)), 1), cells)
-        grids[key] = [height, cells // height]
-    return grids
+    sides = {"left": F.col("is_left"), "right": ~F.col("is_left")}
+    sizes = [F.greatest(F.count_if(is_own), F.lit(1)).cast("double").alias(side) for side, is_own in sides.items()]
+    pairs = F.col("left") * F.col("right")
+    hot = hashes.groupBy("key_hash").agg(*sizes).where(pairs > min_pairs_per_task)
+    per_task = hot.agg(F.greatest(F.sum(pairs) * _SMALLEST_SHARE, F.lit(min_pairs_per_task))).scalar()
+
+    cells = F.least(F.ceil(pairs / F.col("per_task")), F.lit(_tasks(left)))
+    height = F.least(F.greatest(F.round(F.sqrt(cells * F.col("left") / F.col("right"))), F.lit(1)), cells)
+    split = hot.withColumn("per_task", per_task).where(pairs > F.col("per_task"))
+    return split.select("key_hash", height.cast("int").alias("height"), (cells / height).cast("int").alias("width"))
+
+
+def once_per_partner(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `rows.join(partners.select(keys), keys)`, made by multiplying counts and repeating.
+
+    Both sides shrink to counts where they are read. The repeats are then dealt over all tasks.
+    """
+    counts = partners.groupBy(*keys).agg(F.count("*").alias("partners"))
+    matched = rows.groupBy(*rows.columns).count().join(counts, list(keys))
+    bundles = _bundled(matched, F.col("count") * F.col("partners")).repartition(_tasks(rows), *rows.columns, "bundle")
+    return bundles.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*rows.columns)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _bundled(rows: DataFrame) -> DataFrame:
-    """Equal rows as numbered bundles of at most `_COPIES_PER_BUNDLE` `copies`.
+def _bundled(rows: DataFrame, total: Column) -> DataFrame:
+    """Rows that each stand for `total` copies, as numbered bundles of at most `_COPIES_PER_BUNDLE` `copies`.
 
     Unlike a random salt, a bundle's number is the same when a lost task is run again.
     """
-    total, first = F.col("count"), F.col("bundle")
-    bundles = rows.groupBy(*rows.columns).count().withColumn("bundle", F.lit(0))
+    first = F.col("bundle")
+    bundles = rows.withColumn("bundle", F.lit(0))
     # Two steps keep each array short, even for a trillion copies.
     for span, step in ((total, _COPIES_PER_BUNDLE**2), (_COPIES_PER_BUNDLE**2, _COPIES_PER_BUNDLE)):
         last = F.least(first + span, total) - 1
         bundles = bundles.withColumn("bundle", F.explode(F.sequence(first, last, F.lit(step))))
-    return bundles.withColumn("copies", F.least(total - first, F.lit(_COPIES_PER_BUNDLE))).drop("count")
+    return bundles.withColumn("copies", F.least(total - first, F.lit(_COPIES_PER_BUNDLE)))

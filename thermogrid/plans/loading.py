@@ -13,6 +13,7 @@ from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import DATASETS
 from thermogrid.sources.stored import DatedTable, store
+from thermogrid.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -45,19 +46,19 @@ def load_with_quarantine(
     Returns the quarantine as stored, after checking that it and the curated rows account for every record.
     """
     now = utc_now()
+    distinct = quarantine.distinct_records(weather, energy)
+    # Each table is read once; both outputs are written from the verdicts on its records.
+    with cached(distinct), cached(quarantine.newest_pairs(distinct, limits)) as pairs:
 
-    def curate() -> int:
-        load_city_days(lake.curated, weather, energy, limits=limits, processed_at=now)
-        return lake.curated.read().where(F.col("processed_at") == now).count()
+        def curate() -> int:
+            lake.curated.replace(quarantine.curated_days(pairs).withColumn("processed_at", F.lit(now)))
+            return lake.curated.read().where(F.col("processed_at") == now).count()
 
-    def quarantine_the_rest() -> DataFrame:
-        return store(quarantine.rejected_records(weather, energy, limits), lake.path("quarantine"))
+        def quarantine_the_rest() -> DataFrame:
+            return store(quarantine.rejected_records(distinct, pairs, limits), lake.path("quarantine"))
 
-    def count_records() -> dict[str, int]:
-        distinct = city_days.both_datasets(weather, energy).select("dataset", "record_id").distinct()
-        return dict(distinct.groupBy("dataset").count().collect())
-
-    curated, set_aside, records = side_by_side(lake.spark, [curate, quarantine_the_rest, count_records])
+        records = dict(distinct.groupBy("dataset").count().collect())
+        curated, set_aside = side_by_side(lake.spark, [curate, quarantine_the_rest])
     quarantined = dict(set_aside.groupBy("dataset").count().collect())
     balance = f"{curated} curated rows and {quarantined} quarantined records, of {records}"
     if any(curated + quarantined.get(dataset, 0) != records.get(dataset, 0) for dataset in DATASETS):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import hourly, readings, sites
+from thermogrid.operators import hourly, readings, settled, sites
 from thermogrid.queries.shared import read_hours
 from thermogrid.sources.schemas import ENERGY, VALUES
 from thermogrid.sources.tables import read_table
@@ -24,6 +24,12 @@ def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.load_profile(read_hours(spark, tables_dir))
 
 
+def load_shape_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each region's hourly demand and the hour of its peak differ on freezing, cold, mild and hot days."""
+    tables = (read_table(spark, tables_dir, name) for name in ("settled_demand", "raw_weather", "region_map"))
+    return settled.load_shape_by_temperature(*tables)
+
+
 def daily_peak_and_ramp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region-day's peak hour, load factor and steepest rise."""
     return hourly.peaks_and_ramps(read_hours(spark, tables_dir))

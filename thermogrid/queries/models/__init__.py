@@ -5,10 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from thermogrid.models import regimes, regression
-from thermogrid.operators import sensitivity
+from thermogrid.operators import sensitivity, settled
 from thermogrid.plans import reporting
 from thermogrid.queries.shared import read_city_days, read_region_days
 from thermogrid.sources.lake import Lake
+from thermogrid.sources.tables import read_table
 
 # By default, models learn from the days before this one and are tested on the rest.
 TEST_START = dt.date(2025, 1, 1)
@@ -47,3 +48,9 @@ def grid_stress_classifier(spark: SparkSession, tables_dir: str, cutoff: dt.date
 def demand_regime_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates on which a region's demand level or temperature response changed for good, if any."""
     return regimes.regime_changes(regimes.homogeneous_region_days(read_city_days(spark, tables_dir)))
+
+
+def settled_regime_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same search for lasting changes, in the demand that the grid operators stated later."""
+    tables = (read_table(spark, tables_dir, name) for name in ("settled_demand", "raw_weather", "region_map"))
+    return regimes.regime_changes(regimes.homogeneous_region_days(settled.settled_city_days(*tables)))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermogrid.operators import audits, city_days, quality
+from thermogrid.operators import audits, quality, readings
+from thermogrid.queries.shared import read_hours
 from thermogrid.sources.tables import read_history, read_table
 
 
@@ -13,17 +14,17 @@ def dq_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_incomplete_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Soft rule: the joined rows whose demand day lacks hours."""
-    return quality.incomplete_hours(city_days.joined_rows(*read_history(spark, tables_dir)))
+    return quality.incomplete_hours(*read_history(spark, tables_dir))
 
 
 def dq_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard rule: the joined rows with an implausible mean temperature."""
-    return quality.implausible_temperatures(city_days.joined_rows(*read_history(spark, tables_dir)))
+    return quality.implausible_temperatures(*read_history(spark, tables_dir))
 
 
 def dq_demand_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard rule: the joined rows with an implausible mean demand."""
-    return quality.implausible_demands(city_days.joined_rows(*read_history(spark, tables_dir)))
+    return quality.implausible_demands(*read_history(spark, tables_dir))
 
 
 def dq_thin_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +58,12 @@ def region_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.region_fanout_audit(energy, region_map)
 
 
+def landed_demand_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region-day of the hourly feed against what landed, to find those that need fetching again."""
+    feed_days = readings.daily_rollup(read_hours(spark, tables_dir))
+    return audits.reconcile_landed_demand(feed_days, read_table(spark, tables_dir, "raw_energy"))
+
+
 def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late records land and how often they are corrected, by dataset and month."""
     return audits.landing_delay_profile(*read_history(spark, tables_dir))

@@ -66,6 +66,14 @@ TABLES: dict[str, Schema] = {
         "value": "string",
         "received_at": "timestamp",
     },
+    "settled_demand": {
+        "record_id": "bigint",
+        "region_id": "string",
+        "date": "date",
+        "avg_demand_mwh": "double",
+        "hourly_mwh": "array<int>",
+        "issued_at": "timestamp",
+    },
     "source_outcomes": {
         "deployment_id": "bigint",
         "run_date": "date",
