@@ -21,6 +21,7 @@ from thermogrid.plans import curation, loading, raw_reading
 from thermogrid.plans.late_records import MergedCityDays
 from thermogrid.sources.schemas import CITY_DAY
 from thermogrid.sources.stored import Log
+from thermogrid.streaming.curation import IncrementalCuration
 
 FIRST, SECOND, NINTH = "2026-01-01", "2026-01-02", "2026-01-09"
 
@@ -162,4 +163,30 @@ def test_unreadable_files_are_reported_and_give_no_records(lake):
     broken = deliver(lake, "weather", FIRST, '[{"city": "Ash", "date": "2026-01-01", "temp_mean_f": 1}, {"ci', name="b")
     curation.curate_range(lake, day(FIRST), day(FIRST))
     assert curated(lake) == [(FIRST, "Ash", 50.0)]
-    assert rows_of(raw_reading.unreadable_files_log(lake).read(), "path") == [(f"file:{broken}",)]
+    assert rows_of(raw_reading.unreadable_files_log(lake).read(), "path") == [(str(broken.relative_to(lake.root)),)]
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_the_objects_of_any_valid_array_are_records(lake, as_stream):
+    deliver_day(lake, FIRST)
+    deliver_day(lake, SECOND)
+    deliver(lake, "weather", FIRST, [weather("Ash", FIRST, 60.0), None])
+    deliver(lake, "weather", SECOND, [weather("Ash", SECOND, 60.0), 7], name="repeat")
+    if as_stream:
+        IncrementalCuration(lake).run(IncrementalCuration(lake).new_files())
+    else:
+        curation.curate_range(lake, day(FIRST), day(SECOND))
+    assert curated(lake) == [(FIRST, "Ash", 60.0)]
+
+
+def test_the_quarantine_reads_each_record_once(spark, lake):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    records = matched(spark, ("Ash", FIRST, 50.0, 1.0), ("Oak", FIRST, 200.0, 1.0))
+    loading.load_with_quarantine(lake, *(side.coalesce(1).mapInArrow(counting, side.schema) for side in records))
+    assert seen.value == 4

@@ -1,6 +1,6 @@
 """Picking the newest version of each record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, *then_by:
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version), *then_by))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
+def newest_of_both(keys: Sequence[str], version: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The way to merge rows into a table that keeps the highest `version` of each key."""
+    return lambda stored, arrived: latest_per_key(stored.unionByName(arrived), keys, version)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thermogrid.functions import temperature
 from thermogrid.limits import DEFAULT_LIMITS, Limits
+from thermogrid.operators.latest import latest_per_key
 
 
 def _by_streak(spans: DataFrame, end_date: Column, length: Column, *within: Column) -> GroupedData:
@@ -34,17 +35,33 @@ def heat_waves_and_cold_snaps(days: DataFrame, min_days: int = 3) -> DataFrame:
     return spells.where(F.col("days") >= min_days).select("city", "start_date", "end_date", "kind", *measures)
 
 
-def streak_pieces(weather_days: DataFrame, period: Column, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The streaks of every kind, cut where `period` changes so that one period can be redone on its own.
+def single_days(weather_days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each city-day as a piece of a streak, one day long. Without a plausible mean its `kind` is null."""
+    temp = F.col("temp_mean_f")
+    kind = F.when(limits.plausible_temperature(temp), temperature.day_kind(temp))
+    return weather_days.select("city", kind.alias("kind"), F.col("date").alias("end_date"), F.lit(1).alias("days"))
+
+
+def revised_pieces(pieces: DataFrame, days: DataFrame) -> DataFrame:
+    """The pieces of streaks after `single_days` have replaced what they said of those dates.
 
-    Takes one row per city and date. Days without a plausible mean form streaks of null `kind`.
+    Only the pieces that hold such a date are taken apart. Pieces end with the year, so that a year
+    can be revised on its own.
     """
-    temp = F.col("temp_mean_f")
-    kinds = weather_days.withColumn("kind", F.when(limits.plausible_temperature(temp), temperature.day_kind(temp)))
-    pieces = _by_streak(kinds, F.col("date"), F.lit(1), period).agg(
-        F.max("date").alias("end_date"), F.count("*").cast("int").alias("days")
+    end_date, changed = F.col("end_date"), days.select(F.col("city").alias("of_city"), F.col("end_date").alias("date"))
+    holds = (F.col("city") == F.col("of_city")) & F.datediff(end_date, "date").between(0, F.col("days") - 1)
+    each_date = F.explode(F.sequence(F.date_sub(end_date, F.col("days") - 1), end_date))
+    apart = pieces.join(changed, holds, "left_semi").withColumn("end_date", each_date).withColumn("days", F.lit(1))
+    versions = apart.withColumn("version", F.lit(0)).unionByName(days.withColumn("version", F.lit(1)))
+    revised = latest_per_key(versions, ["city", "end_date"], "version").drop("version")
+    spans = pieces.join(changed, holds, "left_anti").unionByName(revised)
+    return _joined_up(spans, F.year(end_date)).select(*pieces.columns)
+
+
+def _joined_up(pieces: DataFrame, *within: Column) -> DataFrame:
+    return _by_streak(pieces, F.col("end_date"), F.col("days"), *within).agg(
+        F.max("end_date").alias("end_date"), F.sum("days").cast("int").alias("days")
     )
-    return pieces.select("city", "kind", "end_date", "days")
 
 
 def streak_states(pieces: DataFrame) -> DataFrame:
@@ -52,9 +69,7 @@ def streak_states(pieces: DataFrame) -> DataFrame:
 
     A city none of whose days is plausible has a null `last_date`.
     """
-    streaks = _by_streak(pieces.repartition("city"), F.col("end_date"), F.col("days")).agg(
-        F.max("end_date").alias("end_date"), F.sum("days").cast("int").alias("days")
-    )
+    streaks = _joined_up(pieces.repartition("city"))
     observed_until = F.when(F.col("kind").isNotNull(), F.col("end_date"))
 
     def longest(kind: str) -> Column:

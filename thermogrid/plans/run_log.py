@@ -1,17 +1,18 @@
 """The run log: one stored record per deployment and run date, from its latest attempt."""
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermogrid.functions.dates import is_among
+from thermogrid.functions.dates import partition_keys
 from thermogrid.operators import runs
+from thermogrid.operators.latest import newest_of_both
+from thermogrid.sources.folders import folder_name
 from thermogrid.sources.lake import Lake
+from thermogrid.sources.merged import MergedTable
 from thermogrid.sources.schemas import RUN_RECORD
-from thermogrid.sources.stored import DatedTable, Journal
 
 
 @dataclass(frozen=True)
@@ -19,30 +20,23 @@ class RunLog:
     lake: Lake
 
     @property
-    def _attempts(self) -> Journal:
-        return Journal(self.lake.spark, self.lake.path("journals", "run_log"), RUN_RECORD, "month", "run_date")
-
-    @property
-    def _current(self) -> DatedTable:
-        return DatedTable(self.lake.spark, self.lake.path("ops", "run_log"), RUN_RECORD, "month", "run_date")
+    def _table(self) -> MergedTable:
+        by_day = partition_keys(F.col("run_date"))
+        return MergedTable(self.lake.spark, self.lake.path("ops", "run_log"), RUN_RECORD, by_day)
 
     def upsert(self, attempts: DataFrame) -> None:
-        """Insert new run dates and replace older records, rewriting only the months touched.
+        """Insert new run dates and replace older records, reading and rewriting only the run dates touched.
 
         Loads may come in any order and any number of times.
         """
-        load = uuid.uuid4().hex
-        self._attempts.record(attempts, load)
-        if months := self._attempts.touched_by(load):
-            self._current.replace(runs.current_runs(self._attempts.read(months)))
+        self._table.merge(attempts, newest_of_both(runs.RUN_KEY, "run_ts"))
 
     def read(self) -> DataFrame:
-        return runs.run_records(self._current.read())
+        return self._table.read()
 
     def lookup(self, *run_dates: dt.date) -> DataFrame:
-        """The records of some run dates; only their months are read."""
-        months = self._current.read({day.replace(day=1) for day in run_dates})
-        return runs.run_records(months).where(is_among("run_date", run_dates))
+        """The records of some run dates; only their folders are read."""
+        return self._table.read(folder_name(day, "day") for day in run_dates)
 
     def failed(self) -> DataFrame:
         return self.read().where(F.col("status") == runs.FAILED)

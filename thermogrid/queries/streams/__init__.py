@@ -19,8 +19,8 @@ def incremental_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the raw files in the order they landed, redoing only the days that each batch touches."""
     job = IncrementalCuration(Lake.scratch(spark, "incremental_curation"))
     for files in in_order_of(read_table(spark, tables_dir, "raw_files"), "modified_at"):
-        job.lake.raw.restore(files, "append")
-        job.run(job.arrivals())
+        job.lake.raw.restore(files)
+        job.run(job.new_files())
     return job.result().select(*CORE_COLUMNS, *FEATURES)
 
 

@@ -1,4 +1,4 @@
-"""The three kinds of Parquet table that jobs keep. Each expects one writer at a time."""
+"""The Parquet tables that jobs replace or add to. Each expects one writer at a time."""
 
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
@@ -75,7 +75,7 @@ class DatedTable(_DatedFolders):
 class Journal(_DatedFolders):
     """Everything that has arrived, filed by the period it concerns and the batch it came in.
 
-    Incremental jobs record a batch here and then rebuild the periods it touched in a `DatedTable`.
+    A job records a batch here and then rebuilds the periods it touched in a `DatedTable`.
     Recording a batch again replaces it, and a published period is never the only copy of its data,
     so a job may stop at any point and simply redo its last batch.
     """
@@ -115,6 +115,23 @@ class Log:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that gains one folder per batch of a stream. Recording a batch again replaces its folder."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        stamped = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
+        folders.write_partitions(stamped, self.path, ["batch_id"], "parquet")
+
+    def read(self) -> DataFrame:
+        """All rows, each with its `batch_id`."""
+        return Log(self.spark, self.path, {**self.schema, "batch_id": "bigint"}).read()
+
+
 def local_frame(spark: SparkSession, entries: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:
     """A job's bookkeeping entries as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(ddl(schema))

@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current.
 
 Corrections arrive months late and none may be dropped, so no watermark could ever free a state
-store. The jobs keep their history in Parquet journals instead and read back only the periods that
-a batch touches. Applying a batch twice changes nothing, which makes the results exactly-once.
+store. The jobs keep their state in Parquet day folders instead, and a batch reads and rewrites only
+the days that it touches. Applying a batch twice changes nothing, which makes the results exactly-once.
 """

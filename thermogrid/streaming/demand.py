@@ -1,15 +1,12 @@
 """Daily demand statistics from a stream of hourly readings."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.limits import DEFAULT_LIMITS
 from thermogrid.operators import readings
-from thermogrid.sources.folders import Grain
 from thermogrid.sources.schemas import DEMAND_MEASURES, Schema
-from thermogrid.streaming.job import JournalledJob
+from thermogrid.streaming.job import StreamingJob
 
 _READING: Schema = {
     "region_id": "string",
@@ -21,19 +18,20 @@ _READING: Schema = {
 _DAY: Schema = {"region_id": "string", "date": "date", **DEMAND_MEASURES, "is_complete": "boolean"}
 
 
-@dataclass(frozen=True)
-class DailyDemand(JournalledJob):
+class DailyDemand(StreamingJob):
     """One row per region and day. A correction replaces its hour in the mean, the peak, the low and the count."""
 
     name = "daily_demand"
 
-    grain: Grain = "day"
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(readings.hourly_demand(batch), batch_id, _READING)
-        days = readings.daily_rollup(readings.latest_per_hour(history.select(*_READING)))
-        is_complete = F.col("hours_collected") == DEFAULT_LIMITS.full_day_hours
-        self._table("days", _DAY).replace(days.withColumn("is_complete", is_complete))
+        def corrected(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return readings.latest_per_hour(stored.unionByName(arrived))
+
+        def publish(hours: DataFrame) -> None:
+            is_complete = F.col("hours_collected") == DEFAULT_LIMITS.full_day_hours
+            self._table("days", _DAY).replace(readings.daily_rollup(hours).withColumn("is_complete", is_complete))
+
+        self._state("hours", _READING).merge(readings.hourly_demand(batch), corrected, publish)
 
     def result(self) -> DataFrame:
         return self._table("days", _DAY).read().select(*_DAY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from thermogrid.operators import runs
 from thermogrid.sources.schemas import TABLES, Schema
-from thermogrid.streaming.job import JournalledJob
+from thermogrid.streaming.job import StreamingJob
 
 _BOARD: Schema = {
     "run_date": "date",
@@ -12,14 +12,17 @@ _BOARD: Schema = {
 }
 
 
-class RunHealth(JournalledJob):
+class RunHealth(StreamingJob):
     """One row per run date. An attempt whose second source arrives later is classified again then."""
 
     name = "run_health"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(batch.distinct(), batch_id, TABLES["source_outcomes"], "run_date")
-        self._table("board", _BOARD, "run_date").replace(runs.health_board(runs.attempts(history)))
+        def publish(outcomes: DataFrame) -> None:
+            self._table("board", _BOARD, "run_date").replace(runs.health_board(runs.attempts(outcomes)))
+
+        state = self._state("outcomes", TABLES["source_outcomes"], "run_date")
+        state.merge(batch.distinct(), lambda stored, arrived: stored.unionByName(arrived).distinct(), publish)
 
     def result(self) -> DataFrame:
         return self._table("board", _BOARD, "run_date").read().select(*_BOARD)

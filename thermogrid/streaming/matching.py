@@ -3,13 +3,14 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.operators import city_days
+from thermogrid.operators.skew import balanced_join
 from thermogrid.sources.schemas import ENERGY, MAIN_MEASURE, WEATHER, Schema
-from thermogrid.sources.stored import Journal
-from thermogrid.streaming.job import JournalledJob
+from thermogrid.sources.workspace import cached
+from thermogrid.streaming.job import StreamingJob
 
 _RECORD: Schema = {
     "dataset": "string",
@@ -37,7 +38,7 @@ def measured_records(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RecordMatching(JournalledJob):
+class RecordMatching(StreamingJob):
     """Appends each pair of records of one city and date that were ingested at most `max_lag` apart.
 
     Runs on `measured_records`. A pair belongs to the batch in which the later
@@ -48,36 +49,51 @@ class RecordMatching(JournalledJob):
 
     max_lag: dt.timedelta = dt.timedelta(hours=48)
 
-    @property
-    def _pairs(self) -> Journal:
-        return Journal(self.lake.spark, self.lake.path("live", self.name, "pairs"), _PAIR, self.grain)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(batch.select(*_RECORD).distinct(), batch_id, _RECORD)
-        records = history.groupBy(*_RECORD).agg((F.min(F.col("batch").cast("long")) == batch_id).alias("is_new"))
-
-        def side(dataset: str) -> DataFrame:
-            return records.where(F.col("dataset") == dataset).select(
-                "city",
-                "date",
-                F.col("measure").alias(MAIN_MEASURE[dataset]),
-                F.col("record_id").alias(f"{dataset}_record_id"),
-                F.unix_micros("ingested_at").alias(f"{dataset}_at"),
-                F.col("is_new").alias(f"{dataset}_is_new"),
-            )
-
-        # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
-        lag = self.max_lag // dt.timedelta(microseconds=1)
-        stretch = 8 * lag + 1
-        weather_at, energy_at = F.col("weather_at"), F.col("energy_at")
-        in_reach = F.sequence(F.floor((weather_at - lag) / stretch), F.floor((weather_at + lag) / stretch))
-        weather = side(WEATHER).withColumn("stretch", F.explode(in_reach))
-        energy = side(ENERGY).withColumn("stretch", F.floor(energy_at / stretch))
-        pairs = weather.hint("merge").join(energy, ["date", "city", "stretch"]).where(
-            (F.abs(weather_at - energy_at) <= lag) & (F.col("weather_is_new") | F.col("energy_is_new"))
-        )
-        matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
-        self._pairs.record(pairs.withColumn("matched_at", matched_at), batch_id)
+        def first_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return stored.unionByName(arrived).groupBy(*_RECORD).agg(F.min("first_batch").alias("first_batch"))
+
+        def publish(records: DataFrame) -> None:
+            with cached(records.withColumn("is_new", F.col("first_batch") == batch_id)) as known:
+                self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id)
+
+        arrived = batch.select(*_RECORD).distinct().withColumn("first_batch", F.lit(batch_id))
+        self._state("records", {**_RECORD, "first_batch": "bigint"}).merge(arrived, first_arrivals, publish)
 
     def result(self) -> DataFrame:
-        return self._pairs.read().select(*_PAIR)
+        return self._batch_log("pairs", _PAIR).read().select(*_PAIR)
+
+
+def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
+    """The pairs within the lag of which at least one record `is_new`. No pair of two old records is formed.
+
+    New weather meets all demand, and old weather only new demand. A busy key is spread over tasks.
+    """
+
+    def side(dataset: str, *columns: Column) -> DataFrame:
+        return records.where(F.col("dataset") == dataset).select(
+            "city",
+            "date",
+            F.col("measure").alias(MAIN_MEASURE[dataset]),
+            F.col("record_id").alias(f"{dataset}_record_id"),
+            F.unix_micros("ingested_at").alias(f"{dataset}_at"),
+            *columns,
+        )
+
+    is_new = F.col("is_new")
+    weather = side(WEATHER, is_new.alias("weather_is_new"))
+    meets = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    energy = side(ENERGY, F.explode(meets).alias("weather_is_new"))
+
+    # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
+    lag = max_lag // dt.timedelta(microseconds=1)
+    stretch = 8 * lag + 1
+    weather_at, energy_at = F.col("weather_at"), F.col("energy_at")
+    in_reach = F.sequence(F.floor((weather_at - lag) / stretch), F.floor((weather_at + lag) / stretch))
+    pairs = balanced_join(
+        weather.withColumn("stretch", F.explode(in_reach)),
+        energy.withColumn("stretch", F.floor(energy_at / stretch)),
+        ["date", "city", "stretch", "weather_is_new"],
+    )
+    matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
+    return pairs.where(F.abs(weather_at - energy_at) <= lag).withColumn("matched_at", matched_at).select(*_PAIR)

@@ -5,34 +5,44 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermogrid.sources import folders
 from thermogrid.sources.schemas import TABLES, ddl
 from thermogrid.sources.tables import read_table, table_path
 from thermogrid.sources.workspace import new_workspace
 
+# Even a small history comes in this many parts; a large one in as many as these sizes demand.
 BATCHES = 3
+BATCH_BYTES = 8 << 30
+PART_ROWS = 50_000_000
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """A stream of all of a table's rows, in about `batches` batches.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of all of a table's rows, in batches of at most `batch_bytes` or of one file.
 
-    A file is the least that Spark streams at a time. A table of many files is streamed
-    where it lies; one of too few is first split into a folder of the shared workspace.
+    A file is the least that Spark streams at a time. So a table whose files are on average larger
+    than a batch is first split into a folder of the shared workspace. Its files are only counted
+    here; listing them is left to the stream.
     """
-    table, path = read_table(spark, tables_dir, name), table_path(tables_dir, name)
-    if len(table.inputFiles()) < batches:
-        path = new_workspace(spark, f"{name}_feed")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def in_order_of(rows: DataFrame, instant: str, parts: int = BATCHES) -> list[DataFrame]:
-    """All rows, cut into equal stretches of time by a timestamp column without nulls, oldest first."""
-    seconds = F.unix_seconds(instant)
-    first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
-    if first is None:
+    path, reader = table_path(tables_dir, name), spark.readStream.schema(ddl(TABLES[name]))
+    size, files = folders.size_and_files(spark, path)
+    batches = max(BATCHES, math.ceil(size / batch_bytes))
+    if files > batches:
+        return reader.option("maxBytesPerTrigger", math.ceil(size / batches)).parquet(path)
+    table, path = read_table(spark, tables_dir, name), new_workspace(spark, f"{name}_feed")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+    size, _ = folders.size_and_files(spark, path)
+    # Some slack lets the short last files of the writing tasks share a batch.
+    return reader.option("maxBytesPerTrigger", min(batch_bytes, math.ceil(1.25 * size / batches))).parquet(path)
+
+
+def in_order_of(rows: DataFrame, instant: str, part_rows: int = PART_ROWS) -> list[DataFrame]:
+    """All rows, oldest first by a timestamp column without nulls, in parts of about `part_rows` at most."""
+    micros = F.unix_micros(instant)
+    if not (count := rows.count()):
         return []
-    length = (last - first) // parts + 1
-    bounds = [F.timestamp_seconds(F.lit(first + part * length)) for part in range(parts + 1)]
-    return [rows.where((F.col(instant) >= low) & (F.col(instant) < high)) for low, high in zip(bounds, bounds[1:])]
+    parts = max(BATCHES, math.ceil(count / part_rows))
+    shares = [part / parts for part in range(1, parts)]
+    [cuts] = rows.agg(F.percentile_approx(micros, shares, 100 * parts)).first()
+    later = [F.col(instant) > F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
+    reached = [F.lit(True), *later, F.lit(False)]
+    return [rows.where(own & ~following) for own, following in zip(reached, reached[1:])]

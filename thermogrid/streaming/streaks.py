@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.operators import city_days, spells
-from thermogrid.operators.latest import latest_per_key
-from thermogrid.sources.folders import period_start
+from thermogrid.operators.latest import latest_per_key, newest_of_both
+from thermogrid.sources.merged import MergedTable
 from thermogrid.sources.schemas import Schema
-from thermogrid.sources.stored import Log
-from thermogrid.streaming.job import JournalledJob
+from thermogrid.sources.stored import BatchLog
+from thermogrid.sources.workspace import cached
+from thermogrid.streaming.job import StreamingJob
+
+# Keep this for the life of a lake: it decides in which folder a city's pieces lie.
+CITY_BUCKETS = 16
 
 _DAY: Schema = {"city": "string", "date": "date", "record_id": "bigint", "temp_mean_f": "double"}
 _PIECE: Schema = {"city": "string", "kind": "string", "end_date": "date", "days": "int"}
@@ -22,29 +26,39 @@ _STATE: Schema = {
 }
 
 
-class CityStreaks(JournalledJob):
+class CityStreaks(StreamingJob):
     """Publishes, after each batch, the streaks of the cities that the batch had a record for.
 
-    Days are condensed into streaks period by period. A late or corrected day redoes its own period,
-    and a city's state is put together from those pieces without reading its other days again.
+    Days are condensed into pieces of streaks, stored by city bucket and year. A late or corrected day
+    redoes the pieces around it, and a city's state is put together from the pieces of its bucket
+    without reading its other days again.
     """
 
     name = "city_streaks"
 
     @property
-    def updates(self) -> Log:
+    def updates(self) -> BatchLog:
         """Every published state, with the batch that led to it."""
-        return Log(self.lake.spark, self.lake.path("live", self.name, "updates"), {**_STATE, "batch_id": "bigint"})
+        return self._batch_log("updates", _STATE)
+
+    @property
+    def pieces(self) -> MergedTable:
+        partitions = {"bucket": F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS)), "year": F.year("end_date")}
+        return MergedTable(self.lake.spark, self._path("pieces"), _PIECE, partitions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._history_around(city_days.current_records(batch.select(*_DAY)), batch_id, _DAY)
-        days = latest_per_key(history.select(*_DAY), city_days.KEY, "record_id")
-        pieces = self._table("pieces", _PIECE, "end_date")
-        pieces.replace(spells.streak_pieces(days, period_start(F.col("date"), self.grain)))
-
-        changed_cities = history.where(F.col("batch") == str(batch_id)).select("city").distinct()
-        states = spells.streak_states(pieces.read().join(changed_cities, "city", "left_semi"))
-        self.updates.append(states.withColumn("batch_id", F.lit(batch_id)))
+        pieces = self.pieces
+        with cached(city_days.current_records(batch.select(*_DAY))) as arrived:
+
+            def revise(days: DataFrame) -> None:
+                changed = days.join(arrived, list(city_days.KEY), "left_semi")
+                pieces.merge(spells.single_days(changed), spells.revised_pieces)
+
+            self._state("days", _DAY).merge(arrived, newest_of_both(city_days.KEY, "record_id"), revise)
+            touched = pieces.folders_of(spells.single_days(arrived))
+            of_buckets = pieces.read({folder.split("/")[0] for folder in touched})
+            states = spells.streak_states(of_buckets.join(arrived.select("city").distinct(), "city", "left_semi"))
+            self.updates.record(states, batch_id)
 
     def result(self) -> DataFrame:
         latest = latest_per_key(self.updates.read(), ["city"], "batch_id")

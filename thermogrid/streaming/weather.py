@@ -4,32 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.operators import weather_responses
-from thermogrid.operators.latest import latest_per_key
+from thermogrid.operators.latest import newest_of_both
 from thermogrid.sources.schemas import TABLES, WEATHER_MEASURES, Schema
-from thermogrid.sources.stored import Journal
+from thermogrid.sources.stored import BatchLog
 from thermogrid.sources.workspace import cached
-from thermogrid.streaming.job import JournalledJob
+from thermogrid.streaming.job import StreamingJob
 
 _ENTRY: Schema = {"city": "string", "date": "date", "fetch_id": "bigint", **WEATHER_MEASURES}
 
 
-class CurrentWeather(JournalledJob):
+class CurrentWeather(StreamingJob):
     """One row per city and date, from the latest response that holds the date, whenever that arrived."""
 
     name = "weather"
 
     @property
-    def unusable(self) -> Journal:
-        """The refused and damaged responses, whole, by the first date they asked for."""
-        path = self.lake.path("live", self.name, "unusable")
-        return Journal(self.lake.spark, path, TABLES["weather_payloads"], self.grain, "start_date")
+    def unusable(self) -> BatchLog:
+        """The refused and damaged responses, whole."""
+        return self._batch_log("unusable", TABLES["weather_payloads"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(weather_responses.parse_responses(batch)) as responses:
             self.unusable.record(responses.where(~F.col("usable")), batch_id)
             entries = weather_responses.current_entries(weather_responses.daily_entries(responses))
-            history = self._history_around(entries, batch_id, _ENTRY)
-        self._table("current", _ENTRY).replace(latest_per_key(history.select(*_ENTRY), ["city", "date"], "fetch_id"))
+            self._state("current", _ENTRY).merge(entries, newest_of_both(["date", "city"], "fetch_id"))
 
     def result(self) -> DataFrame:
-        return self._table("current", _ENTRY).read().select(*_ENTRY)
+        return self._state("current", _ENTRY).read()
