@@ -3,8 +3,10 @@ from dataclasses import replace
 import pytest
 
 from tests.building import day, demand_response, feeds, files_under, sorted_rows, stopping_at, weather_response
+from thermogrid.plans import landing
 from thermogrid.plans.backfill import Backfill, IncompleteFetch, tally
 from thermogrid.plans.landing import Ledger
+from thermogrid.sources.raw_zone import RawZone
 
 REGIONS = {"Ash": "N", "Oak": "S"}
 DATES = ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
@@ -73,3 +75,40 @@ def test_a_stopped_repair_resumes_and_distrusts_unrecorded_files(backfill, lake)
     ]
     assert landed(lake) == [("energy", DATES[1], "Ash"), ("energy", DATES[3], "Ash")]
     assert finished < files_under(lake.raw.path)
+
+
+def test_a_step_that_raises_is_recorded_and_the_next_goes_on(backfill, monkeypatch):
+    land_weather = landing.land_weather
+
+    def unreachable_at_first(lake, feeds, days, now):
+        if day(DATES[1]) in days:
+            raise OSError("storage is down")
+        return land_weather(lake, feeds, days, now)
+
+    monkeypatch.setattr(landing, "land_weather", unreachable_at_first)
+    lost = [(date, "failed", 0, 0, "OSError: storage is down") for date in DATES[1:3]]
+    assert sorted_rows(backfill.day_by_day()) == [*lost, (DATES[3], "success", 2, 1, None)]
+
+
+def test_a_half_written_date_fails_alone_and_lands_on_the_next_pass(backfill, lake, monkeypatch):
+    land, backfill = RawZone.land, replace(backfill, days_per_step=10)
+
+    def full_for_one_day(zone, dataset, records, now):
+        if dataset == "energy" and not records.where(f"date = '{DATES[1]}'").isEmpty():
+            raise OSError("disk full")
+        land(zone, dataset, records, now)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RawZone, "land", full_for_one_day)
+        outcomes = sorted_rows(backfill.day_by_day(), "status", "weather_records", "energy_records", "date")
+    assert outcomes == [("failed", 0, 0, DATES[1]), ("failed", 0, 0, DATES[2]), ("success", 2, 1, DATES[3])]
+    finished = {path for path in files_under(lake.raw.path) if path.parent.name == "day=04"}
+    assert (DATES[1], "success", 2, 1, None) in sorted_rows(backfill.day_by_day())
+    assert len(finished) == 2 and finished < files_under(lake.raw.path) and len(landed(lake)) == 6
+
+
+def test_the_plan_and_the_tally_are_reported(backfill, caplog):
+    with caplog.at_level("INFO", "thermogrid"):
+        backfill.energy_gaps()
+    assert "Backfill of energy: 4 dates, 1 landed, 3 pending." in caplog.messages
+    assert "Finished energy_repair: {'energy success': 2, 'energy failed': 1}." in caplog.messages

@@ -1,12 +1,16 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.building import at, day, demand_response, feeds, files_under, rows_of, sorted_rows, table, weather_response
-from thermogrid.operators import runs
+from tests.comparing import data_folder
+from thermogrid.operators import readings, runs
 from thermogrid.plans import end_to_end, landing
 from thermogrid.plans.ingest import alerts_log, ingest, metrics_log
 from thermogrid.plans.run_log import RunLog
+from thermogrid.queries import ingest as queries
+from thermogrid.sources.schemas import DEMAND_MEASURES
 from thermogrid.sources.tables import Feeds
 
 REGIONS = {"Ash": "N", "Elm": "N", "Oak": "S"}
@@ -74,6 +78,25 @@ def test_a_source_that_cannot_be_read_does_not_stop_the_other(lake, responses):
     assert result.retry_dates == []
 
 
+@pytest.mark.parametrize("store", ["metrics", "run_log"])
+def test_failed_bookkeeping_is_a_warning_and_stops_nothing_else(lake, responses, caplog, store):
+    # A plain file where the store's folders belong makes every write to it fail.
+    Path(lake.path("ops")).mkdir(parents=True)
+    for name in (store, f"{store}.staging"):
+        Path(lake.path("ops", name)).touch()
+    result = ingest(lake, responses, [day(GOOD), day(NOTHING)])
+    assert sorted_rows(result.runs, "run_date", "status") == [(GOOD, "SUCCESS"), (NOTHING, "FAILED")]
+    assert (result.retry_dates, result.failed_stores) == ([day(NOTHING)], [store])
+    assert alerts_log(lake).read().count() == 1 and f"Writing the {store} failed" in caplog.text
+
+
+def test_the_listed_readings_roll_up_to_exactly_the_landed_region_days(spark):
+    folder, key = data_folder("sf0.01"), ("region_id", "date")
+    landed = queries.energy_landing_job(spark, folder).where("hours_collected > 0").select(*key, *DEMAND_MEASURES)
+    rolled_up = readings.daily_rollup(queries.first_hours_per_day(spark, folder)).where("hours_collected > 0")
+    assert sorted_rows(rolled_up) == sorted_rows(landed.distinct()) != []
+
+
 def test_all_stages_can_be_run_again_after_a_stop_between_them(lake, responses):
     landing.land(lake, responses, [day(GOOD)])
     expected = [(city, 1, 50.0, 15.0, 15.0, 50.0) for city in ("Ash", "Elm")]
@@ -92,15 +115,15 @@ def attempt(spark, run_date: str, run_ts: str, records: int, error: str | None =
 
 def test_the_run_log_keeps_the_latest_attempt_in_any_order(spark, lake):
     log = RunLog(lake)
-    log.upsert(attempt(spark, "2025-04-30", "2025-05-01T06:00", 50))
-    april = files_under(lake.path("ops", "run_log", "year=2025", "month=04"))
+    log.upsert(attempt(spark, "2025-05-02", "2025-05-03T06:00", 50))
+    other_day = files_under(lake.path("ops", "run_log"))
     worse_rerun = attempt(spark, "2025-05-01", "2025-05-09T06:00", 0)
     for load in (worse_rerun, attempt(spark, "2025-05-01", "2025-05-02T06:00", 50), worse_rerun):
         log.upsert(load)
 
-    assert sorted_rows(log.read(), "run_date", "status") == [("2025-04-30", "SUCCESS"), ("2025-05-01", "FAILED")]
+    assert sorted_rows(log.read(), "run_date", "status") == [("2025-05-01", "FAILED"), ("2025-05-02", "SUCCESS")]
     assert rows_of(log.failed(), "run_date") == rows_of(log.lookup(day("2025-05-01")), "run_date") == [("2025-05-01",)]
-    assert files_under(lake.path("ops", "run_log", "year=2025", "month=04")) == april != set()
+    assert files_under(lake.path("ops", "run_log", "year=2025", "month=05", "day=02")) == other_day != set()
 
 
 def test_an_alert_states_the_date_the_cause_and_the_numbers(spark):

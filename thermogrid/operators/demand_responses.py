@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import day_array
@@ -76,13 +76,24 @@ def request_readings(payloads: DataFrame) -> DataFrame:
     return exploded.select("region_id", "date", "answered", "fetch_id", "reading.*", demand)
 
 
+def _is_bad_value() -> Column:
+    return F.col("value").isNotNull() & F.col("demand_mwh").isNull()
+
+
+def landed_readings(payloads: DataFrame, region_map: DataFrame) -> DataFrame:
+    """The readings that roll up to the landed region-days. A request with a bad value, or without cities, has none."""
+    lost = F.bool_or(_is_bad_value()).over(Window.partitionBy("region_id", "date"))
+    readings = request_readings(payloads).withColumn("lost", lost).where(~F.col("lost") & F.col("period").isNotNull())
+    return readings.join(sites.region_sizes(region_map), "region_id", "left_semi").drop("answered", "value", "lost")
+
+
 def request_outcomes(payloads: DataFrame) -> DataFrame:
     """One row per region and date asked for, with the day's statistics or the `failure` that lost it."""
     readings = request_readings(payloads)
     failure = (
         F.when(~F.bool_or("answered"), "no_answer")
         .when(F.max("fetch_id").isNull(), "invalid_body")
-        .when(F.bool_or(F.col("value").isNotNull() & F.col("demand_mwh").isNull()), "bad_value")
+        .when(F.bool_or(_is_bad_value()), "bad_value")
     )
     return readings.groupBy("region_id", "date").agg(failure.alias("failure"), *daily_statistics(F.col("demand_mwh")))
 

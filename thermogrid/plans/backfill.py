@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 366
 
+_HALF_WRITTEN = "the write of the day's demand failed"
 _Step = Callable[[list[dt.date], dt.datetime], list[DayOutcome]]
 
 
@@ -56,16 +57,18 @@ class Backfill:
     def day_by_day(self) -> DataFrame:
         """Land both sources, from one-day responses, for the days without weather; return each day's outcome.
 
-        A day fails, and lands nothing, if a city has no usable answer. Otherwise it is done, even without records.
+        A day fails if a city has no usable answer or one of its writes fails, and then stays pending.
+        Otherwise it is done, even without records.
         """
 
         def land_days(days: list[dt.date], now: dt.datetime) -> list[DayOutcome]:
             weather = landing.land_weather(self.lake, self.feeds, days, now)
-            answered = [replace(outcome, error=None) for outcome in weather if not outcome.unanswered]
-            energy = landing.land_energy(self.lake, self.feeds, [outcome.date for outcome in answered], now)
-            return [outcome for outcome in weather if outcome.unanswered] + answered + energy
+            lost = [outcome for outcome in weather if outcome.unanswered or outcome.write_failed]
+            landed = [outcome for outcome in weather if outcome not in lost]
+            energy = landing.land_energy(self.lake, self.feeds, [outcome.date for outcome in landed], now)
+            return [*lost, *map(self._concluded, landed, energy), *energy]
 
-        outcomes = self._run("daily_backfill", self.pending(WEATHER), land_days)
+        outcomes = self._run("daily_backfill", WEATHER, self.pending(WEATHER), land_days)
 
         def of(dataset: str, column: str) -> Column:
             return F.max(F.when(F.col("dataset") == dataset, F.col(column)))
@@ -89,25 +92,47 @@ class Backfill:
 
             def land_days(days: list[dt.date], now: dt.datetime) -> list[DayOutcome]:
                 weather = landing.land_weather_ranges(self.lake, answers, days, now)
-                return weather + landing.land_energy(self.lake, self.feeds, sorted(set(days) - has_energy), now)
+                energy = landing.land_energy(self.lake, self.feeds, sorted(set(days) - has_energy), now)
+                half = {outcome.date for outcome in energy if outcome.write_failed}
+                return [it.unwritten(_HALF_WRITTEN) if it.date in half else it for it in weather] + energy
 
-            return self._run("bulk_backfill", pending, land_days)
+            return self._run("bulk_backfill", WEATHER, pending, land_days)
 
     def energy_gaps(self) -> DataFrame:
         """Land demand for the days without it, whatever became of their weather; return each day's outcome.
 
         A day on which no region lands fails and stays pending.
         """
-        outcomes = self._run("energy_repair", self.pending(ENERGY), partial(landing.land_energy, self.lake, self.feeds))
+        land_days = partial(landing.land_energy, self.lake, self.feeds)
+        outcomes = self._run("energy_repair", ENERGY, self.pending(ENERGY), land_days)
         counts = {"answered": "regions_landed", "unanswered": "regions_skipped"}
         return outcomes.select("date", "status", *counts, "records").withColumnsRenamed(counts)
 
-    def _run(self, job: str, pending: list[dt.date], land_days: _Step) -> DataFrame:
-        """Land the pending days step by step. Returns the job's outcomes in the range, earlier runs' included."""
+    def _concluded(self, weather: DayOutcome, energy: DayOutcome) -> DayOutcome:
+        """The weather's outcome, which stands for the whole day, once the day's demand has been tried too."""
+        if energy.write_failed:
+            return weather.unwritten(_HALF_WRITTEN)
+        if not weather.records and not energy.records:
+            try:
+                self.lake.raw.land_nothing(WEATHER, weather.date)
+            except Exception as failure:
+                return weather.unwritten(landing.summary_of(failure))
+        return replace(weather, error=None)
+
+    def _run(self, job: str, dataset: str, pending: list[dt.date], land_days: _Step) -> DataFrame:
+        """Land the dataset's pending days step by step. A step that raises fails its own days only.
+
+        Returns the job's outcomes in the range, earlier runs' included.
+        """
         ledger = Ledger(self.lake)
         counts = Counter()
         for first in range(0, len(pending), self.days_per_step):
-            outcomes = land_days(pending[first : first + self.days_per_step], utc_now())
+            days = pending[first : first + self.days_per_step]
+            try:
+                outcomes = land_days(days, utc_now())
+            except Exception as failure:
+                logger.exception("The step from %s to %s failed.", days[0], days[-1])
+                outcomes = [DayOutcome(dataset, day, 0, 0, 0, landing.summary_of(failure)) for day in days]
             ledger.record(job, outcomes)
             counts.update(f"{outcome.dataset} {'failed' if outcome.error else 'success'}" for outcome in outcomes)
         logger.info("Finished %s: %s.", job, dict(counts) or "nothing to do")

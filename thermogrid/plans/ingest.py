@@ -3,16 +3,15 @@
 import datetime as dt
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import utc_now, yesterday
 from thermogrid.operators import runs
-from thermogrid.plans.landing import LANDINGS, DayOutcome, Ledger
+from thermogrid.plans.landing import LANDINGS, DayOutcome, Ledger, summary_of
 from thermogrid.plans.run_log import RunLog
 from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
@@ -36,11 +35,15 @@ _ALERT: Schema = {
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The runs as the log stores them, the JSON summaries of those that landed anything, and the dates to retry."""
+    """The runs' records, the JSON summaries of those that landed anything, and the dates to retry.
+
+    `failed_stores` names the bookkeeping tables that could not be written.
+    """
 
     runs: DataFrame
     summaries: DataFrame
     retry_dates: list[dt.date]
+    failed_stores: list[str]
 
 
 def metrics_log(lake: Lake) -> Log:
@@ -61,7 +64,8 @@ def ingest(
     """Make one run per date, by default for yesterday in UTC.
 
     All dates go through each source together, so they share their `run_ts` and `duration_ms`.
-    A rerun replaces the day's files and its run record.
+    A rerun replaces the day's files and its run record. Bookkeeping that fails is a warning: it
+    stops neither the other bookkeeping nor the result.
     """
     now = now or utc_now()
     days = [yesterday(now)] if run_dates is None else sorted(set(run_dates))
@@ -81,20 +85,28 @@ def ingest(
         for outcome in outcomes
     ]
 
-    run_log = RunLog(lake)
     attempts = runs.attempts(local_frame(lake.spark, source_outcomes, TABLES["source_outcomes"]).coalesce(1))
-    bookkeeping = [
-        partial(Ledger(lake).record, "ingest", landed),
-        partial(run_log.upsert, attempts),
-        partial(metrics_log(lake).append, runs.metrics(attempts)),
-        partial(alerts_log(lake).append, runs.alerts(attempts)),
-    ]
-    side_by_side(lake.spark, bookkeeping)
+    bookkeeping = {
+        "ledger": partial(Ledger(lake).record, "ingest", landed),
+        "run_log": partial(RunLog(lake).upsert, attempts),
+        "metrics": partial(metrics_log(lake).append, runs.metrics(attempts)),
+        "alerts": partial(alerts_log(lake).append, runs.alerts(attempts)),
+    }
+    written = side_by_side(lake.spark, [partial(_try_store, *store) for store in bookkeeping.items()])
+    failed_stores = [store for store, succeeded in zip(bookkeeping, written) if not succeeded]
 
     retry_dates = sorted(set(days) - {outcome.date for outcome in landed if outcome.error is None})
     logger.info("Ingested %d dates; %d lost both sources.", len(days), len(retry_dates))
-    logged = run_log.lookup(*days).where(F.col("deployment_id") == deployment_id)
-    return IngestResult(logged, runs.summaries(attempts), retry_dates)
+    return IngestResult(runs.run_records(attempts), runs.summaries(attempts), retry_dates, failed_stores)
+
+
+def _try_store(name: str, write: Callable[[], None]) -> bool:
+    try:
+        write()
+    except Exception as failure:
+        logger.warning("Writing the %s failed: %s", name, summary_of(failure))
+        return False
+    return True
 
 
 def _try_source(
@@ -106,6 +118,6 @@ def _try_source(
         outcomes = LANDINGS[source](lake, feeds, days, now)
     except Exception as failure:
         logger.exception("Landing %s failed.", source)
-        error = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        error = summary_of(failure)
         outcomes = [DayOutcome(source, day, answered=0, unanswered=0, records=0, error=error) for day in days]
     return outcomes, round(1000 * (time.monotonic() - started))

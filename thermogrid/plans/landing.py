@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from thermogrid.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+NOT_WRITTEN = "not written"
+
 _LANDING: Schema = {
     "job": "string",
     "dataset": "string",
@@ -45,6 +47,17 @@ class DayOutcome:
     records: int
     error: str | None
 
+    @property
+    def write_failed(self) -> bool:
+        return (self.error or "").startswith(NOT_WRITTEN)
+
+    def unwritten(self, reason: str) -> "DayOutcome":
+        return replace(self, records=0, error=f"{NOT_WRITTEN}: {reason}")
+
+
+def summary_of(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {getattr(failure, 'java_exception', failure)}".splitlines()[0]
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -111,8 +124,7 @@ def land_weather(lake: Lake, feeds: Feeds, days: Sequence[dt.date], now: dt.date
             else:
                 outcomes.append(DayOutcome(WEATHER, day, answered, 0, records, None if records else NO_RECORDS))
 
-        if complete := [outcome.date for outcome in outcomes if outcome.records]:
-            lake.raw.land(WEATHER, answers.where(F.col("has_record") & is_among("date", complete)), now)
+        outcomes = _write_days(lake, answers.where("has_record"), outcomes, now)
         if incomplete := [outcome.date for outcome in outcomes if outcome.unanswered]:
             missing = weather_responses.unanswered_cities(answers, feeds.city_list, incomplete)
             unanswered_cities(lake).append(missing.withColumn("reported_at", F.lit(now)))
@@ -124,8 +136,8 @@ def land_weather_ranges(lake: Lake, answers: DataFrame, days: Sequence[dt.date],
     entries = weather_responses.daily_entries(answers).where(is_among("date", days))
     with cached(weather_responses.current_entries(entries)) as records:
         counts = _count_by_day(records, days, F.count("*"))
-        lake.raw.land(WEATHER, records, now)
-    return [DayOutcome(WEATHER, day, cities, 0, rows, None if rows else NO_RECORDS) for day, cities, rows in counts]
+        outcomes = [DayOutcome(WEATHER, day, n, 0, rows, None if rows else NO_RECORDS) for day, n, rows in counts]
+        return _write_days(lake, records, outcomes, now)
 
 
 def land_energy(lake: Lake, feeds: Feeds, days: Sequence[dt.date], now: dt.datetime) -> list[DayOutcome]:
@@ -139,8 +151,7 @@ def land_energy(lake: Lake, feeds: Feeds, days: Sequence[dt.date], now: dt.datet
             DayOutcome(ENERGY, day, answered, region_count - answered, records, None if records else NO_RECORDS)
             for day, answered, records in counts
         ]
-        if any(outcome.records for outcome in outcomes):
-            lake.raw.land(ENERGY, demand_responses.energy_records(answers, feeds.region_map), now)
+        outcomes = _write_days(lake, demand_responses.energy_records(answers, feeds.region_map), outcomes, now)
         if incomplete := [outcome.date for outcome in outcomes if outcome.unanswered]:
             skipped = demand_responses.skipped_regions(answers, feeds.region_map, incomplete)
             skipped_regions(lake).append(skipped.withColumn("reported_at", F.lit(now)))
@@ -158,6 +169,27 @@ def land(lake: Lake, feeds: Feeds, days: Sequence[dt.date], datasets: Sequence[s
     return outcomes
 
 
+def _write_days(lake: Lake, records: DataFrame, outcomes: list[DayOutcome], now: dt.datetime) -> list[DayOutcome]:
+    """Write the days whose outcomes have records, and return the outcomes as they then stand.
+
+    All days go in one write. If that fails, each is written on its own, so that a day loses only itself.
+    """
+
+    def write(days: list[dt.date]) -> str | None:
+        try:
+            lake.raw.land(outcomes[0].dataset, records.where(is_among("date", days)), now)
+        except Exception as failure:
+            logger.warning("Writing %s for %s failed: %s", outcomes[0].dataset, describe(days), summary_of(failure))
+            return summary_of(failure)
+        return None
+
+    due = [outcome.date for outcome in outcomes if outcome.records]
+    if not due or not write(due):
+        return outcomes
+    errors = dict(zip(due, side_by_side(lake.spark, [partial(write, [day]) for day in due])))
+    return [outcome.unwritten(errors[outcome.date]) if errors.get(outcome.date) else outcome for outcome in outcomes]
+
+
 def _count_by_day(answers: DataFrame, days: Sequence[dt.date], records: Column) -> list[tuple[dt.date, int, int]]:
     """Collect one row per day: its number of answers and of records."""
     counted = {day: counts for day, *counts in answers.groupBy("date").agg(F.count("*"), records).collect()}

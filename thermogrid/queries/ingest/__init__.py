@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermogrid.operators import city_days, demand_responses, reliability, sites, weather_responses
 from thermogrid.plans import end_to_end, landing
 from thermogrid.plans.ingest import ingest
+from thermogrid.plans.run_log import RunLog
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import ENERGY, RAW_RECORD, WEATHER
 from thermogrid.sources.tables import read_feeds, read_table
@@ -32,8 +33,8 @@ def demand_payload_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_hours_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings behind each landed demand day: the first 24 of the request's latest usable response."""
-    readings = demand_responses.request_readings(read_table(spark, tables_dir, "demand_payloads"))
-    return readings.dropna(subset="period").drop("answered", "value")
+    feeds = read_feeds(spark, tables_dir)
+    return demand_responses.landed_readings(feeds.demand_payloads, feeds.region_map)
 
 
 def service_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def energy_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily ingest for every requested day and return its run log."""
-    feeds = read_feeds(spark, tables_dir)
-    return ingest(Lake.scratch(spark, "ingest"), feeds, landing.request_days(feeds)).runs.drop("deployment_id")
+    lake, feeds = Lake.scratch(spark, "ingest"), read_feeds(spark, tables_dir)
+    ingest(lake, feeds, landing.request_days(feeds))
+    return RunLog(lake).read().drop("deployment_id")
 
 
 def responses_to_city_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
