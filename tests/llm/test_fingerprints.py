@@ -14,7 +14,8 @@ def test_shingles_have_equal_hashes_exactly_when_their_words_are_equal():
     hashes, bounds = shingles.hashes(pa.array(texts))
     words = [text.encode().lower().split() for text in texts]
     runs = [tuple(own[at : at + 5]) for own in words for at in range(max(len(own) - 4, 1))]
-    assert bounds[-1] == len(runs) and len(set(zip(runs, hashes.tolist()))) == len(set(runs)) == len(set(hashes.tolist()))
+    assert len(set(zip(runs, hashes.tolist(), strict=True))) == len(set(runs)) == len(set(hashes.tolist()))
+    assert bounds[-1] == len(runs)
 
 
 def test_every_hash_below_the_limit_is_kept(spark):
@@ -35,7 +36,8 @@ def test_a_passage_is_found_in_a_far_longer_text(spark):
 
 
 def test_merged_fingerprints_are_that_of_the_whole(spark):
-    splits = [(words[:cut], words[cut - 4 :], words) for words, cut in [(made_up_words(900, 3), 400), (list("abcdef"), 5)]]
+    cuts = [(made_up_words(900, 3), 400), (list("abcdef"), 5)]
+    splits = [(words[:cut], words[cut - 4 :], words) for words, cut in cuts]
     rows = spark.createDataFrame([tuple(map(" ".join, split)) for split in splits], "a string, b string, whole string")
     finer = ScaledSketch(scale=2)
     rows = rows.select(finer.fingerprint(rows.a), *map(SKETCH.fingerprint, (rows.b, rows.whole))).toDF(*rows.columns)

@@ -71,11 +71,13 @@ def test_overlaps_go_to_the_longer_then_the_stronger_then_the_earlier_rule(spark
 
 def test_the_report_counts_every_place_of_the_common_names(spark, tmp_path):
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    texts = [*STATEMENTS, *ODD_TEXTS, *sample_texts(), "MIT_LICENSE, " * 20_000, "submit license émit license MİT license"]
+    near_misses = "submit license émit license MİT license"
+    texts = [*STATEMENTS, *ODD_TEXTS, *sample_texts(), "MIT_LICENSE, " * 20_000, near_misses]
     rows = in_order(queries.document_licenses(spark, write_documents(tmp_path, texts)))
     for text, row in zip(texts, rows, strict=True):
         words = words_of(text)
-        places = [(at, label) for at in range(len(words)) for label, it in phrases.items() if words[at : at + len(it)] == it]
+        candidates = [(at, label) for at in range(len(words)) for label in phrases]
+        places = [(at, label) for at, label in candidates if words[at : at + len(phrases[label])] == phrases[label]]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
         expected = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
         assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == expected

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -91,7 +92,8 @@ def test_hot_groups_cost_few_alignments_and_need_no_broadcast(spark, monkeypatch
     monkeypatch.setattr(spreading, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(near_duplicates, "_aligned", lambda *it: pair_counts.append(it[0].count()) or aligned(*it))
     base, passage, long = made_up_words(200, 6), made_up_words(70, 7), made_up_words(60_000, 8)
-    groups = [[edited(base, 1, seed) for seed in range(500)], [made_up_words(50, 9)] * 500, [long, edited(long, 300, 1)]]
+    near_copies = [edited(base, 1, seed) for seed in range(500)]
+    groups = [near_copies, [made_up_words(50, 9)] * 500, [long, edited(long, 300, 1)]]
     unrelated = [passage + made_up_words(40, 1000 + seed) for seed in range(500)]
     found = classes_found(spark, [" ".join(words) for group in [*groups, unrelated] for words in group])
     assert found == [0] * 500 + [500] * 500 + [1000] * 2 + list(range(1002, 1502))
@@ -111,7 +113,7 @@ def test_one_row_of_each_class_stays(spark):
     a, b = (" ".join(made_up_words(60, seed)) for seed in (1, 2))
     docs = documents(spark, [a, a, a + " more", b, b, None, "", a], [5, 5, 7, -3, 2**62, 8, 9, None])
     kept = drop_near_duplicates(docs.selectExpr("*", "1 AS class_id", "2 AS row", "3 AS n_rows")).collect()
-    assert sorted(kept, key=str) == sorted([(i, t, 1, 2, 3) for i, t in [(5, a), (-3, b), (8, None), (None, a)]], key=str)
+    assert Counter(kept) == {(*document, 1, 2, 3): 1 for document in [(5, a), (-3, b), (8, None), (None, a)]}
 
 
 @pytest.mark.parametrize("links_per_task", [10**6, 70])

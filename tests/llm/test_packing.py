@@ -49,7 +49,8 @@ def test_each_placement_minimises_the_sum_of_squares():
 def test_sequences_of_several_partitions_are_assembled_and_padded(spark):
     docs = documents(spark, sample_texts()[:30]).repartition(3, "doc_id")
     pieces = pack(docs, tokenizer_file(TOKENIZER), end_id=2, window=512)
-    assert sorted(pieces.collect()) == sorted(pack(docs.sortWithinPartitions("text"), tokenizer_file(TOKENIZER), 2, 512).collect())
+    reordered = pack(docs.sortWithinPartitions("text"), tokenizer_file(TOKENIZER), end_id=2, window=512)
+    assert sorted(pieces.collect()) == sorted(reordered.collect())
     sequences = {row.sequence_id: row for row in assemble(pieces, pad_id=7, window=512).collect()}
     for piece in pieces.collect():
         assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)

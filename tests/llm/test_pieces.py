@@ -27,7 +27,10 @@ def unigram_model() -> bytes:
     entries = [("<unk>", 0, piece_models.UNKNOWN), ("<s>", 0, piece_models.CONTROL), ("</s>", 0, piece_models.CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0, piece_models.BYTE) for byte in range(256)]
     entries += [(piece, score, piece_models.NORMAL) for piece, score in scores.items()]
-    listed = (field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for name, score, kind in entries)
+    listed = (
+        field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for name, score, kind in entries
+    )
     return b"".join(listed) + field(2, b"\x18\x01\x98\x02\x01") + field(3, field(1, b"identity"))
 
 
@@ -69,7 +72,8 @@ def test_a_lack_of_parity_is_reported_and_mended():
 def test_odd_ids_are_decoded(spark):
     the = codec("bpe").original.piece_to_id("▁the")
     lists = [None, [], [1, the, None, 2], [the, 10**6, -1], [the, 3 + 0xFF]]
-    rows = in_order(pieces.decode(spark.createDataFrame(enumerate(lists), "doc_id long, ids array<int>").coalesce(1), tokenizer_file(MODEL)))
+    encoded = spark.createDataFrame(enumerate(lists), "doc_id long, ids array<int>").coalesce(1)
+    rows = in_order(pieces.decode(encoded, tokenizer_file(MODEL)))
     assert [row.text for row in rows] == ["", "", "the", "the ⁇  ⁇ ", "the�"]
 
 

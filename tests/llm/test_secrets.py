@@ -50,7 +50,8 @@ def random_tokens(alphabet, length, count):
 
 def test_shapes_agree_with_brute_force(spark, tmp_path):
     texts = [*SHAPED, *ODD_TEXTS, *sample_texts()]
-    for text, row in zip(texts, in_order(queries.document_secrets(spark, write_documents(tmp_path, texts))), strict=True):
+    rows = in_order(queries.document_secrets(spark, write_documents(tmp_path, texts)))
+    for text, row in zip(texts, rows, strict=True):
         spans = brute_force_spans(text or "")
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()

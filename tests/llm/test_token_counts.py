@@ -42,7 +42,8 @@ def test_cutting_texts_into_words_changes_no_count(name, texts):
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
     definition["pre_tokenizer"]["use_regex"] = False
-    counter, library = token_counts._Counter(json.dumps(definition).encode()), Tokenizer.from_str(json.dumps(definition))
+    changed = json.dumps(definition).encode()
+    counter, library = token_counts._Counter(changed), Tokenizer.from_buffer(changed)
     assert not counter.splitter.may_cut
     assert counter.count(pa.array(ODD_TEXTS[1:])).tolist() == [len(library.encode(text)) for text in ODD_TEXTS[1:]]
 

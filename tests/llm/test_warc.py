@@ -14,7 +14,8 @@ from thermogrid.llm.warc import Layout, read_archives, write_archives
 SMALL = Layout(shard_bytes=100_000, file_bytes=15_000)
 # Made-up pages: odd texts, text that looks like a record, and one payload that a third of all pages have.
 HTML = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", "é" * 400_000, *sample_texts()[:100], *["<p>Not found</p>"] * 60]
-ROWS = [(7 * n - 50, [f"http://example.org/{n}", None, "http://example.org/ü \r\nX: y"][n % 3], html) for n, html in enumerate(HTML)]
+URLS = ["http://example.org/", None, "http://example.org/ü \r\nX: y"]
+ROWS = [(7 * n - 50, URLS[n % 3], html) for n, html in enumerate(HTML)]
 
 
 def archives_in(folder):
@@ -36,7 +37,7 @@ def test_payloads_come_back_and_copies_revisit_the_largest_id(spark, written):
         assert record.payload_digest == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected = ("response", None, payload) if original == page_id else ("revisit", original, None)
         assert (record.record_type, record.refers_to, record.payload, record.payload_bytes) == (*expected, len(payload))
-    assert [records[page_id].url for page_id in (-43, -36)] == ["urn:page:-43", "http://example.org/%C3%BC%20%0D%0AX:%20y"]
+    assert (records[-43].url, records[-36].url) == ("urn:page:-43", "http://example.org/%C3%BC%20%0D%0AX:%20y")
 
 
 def test_files_are_ranges_that_roll_at_their_compressed_size(written):
@@ -80,7 +81,8 @@ def test_repeated_rows_null_ids_small_payloads_and_damage(spark, tmp_path):
     pages = spark.createDataFrame([*rows, (3, "w", "x"), (4, "w", "x")], PAGES).selectExpr("*", "0 AS key", "1 AS text")
     [entry] = write_archives(pages, str(tmp_path), min_revisit_bytes=2).collect()
     records = read_archives(spark, str(tmp_path))
-    assert records.select("page_id", "refers_to").collect() == [(None, 2), (1, 2), (1, 2), (2, None), (3, None), (4, None)]
+    revisits, responses = [(None, 2), (1, 2), (1, 2)], [(2, None), (3, None), (4, None)]
+    assert records.select("page_id", "refers_to").collect() == revisits + responses
     path = tmp_path / entry.file
     # Corrupted on purpose.
     path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"same text", b"fake text")))

@@ -52,7 +52,8 @@ class ScaledSketch:
         @F.arrow_udf("array<long>")
         def scaled_sketch(texts: pa.Array) -> pa.Array:
             parts = batches.runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-            return pa.chunked_array([self._sketch(texts[rows]) for rows in parts], pa.list_(pa.int64())).combine_chunks()
+            sketches = [self._sketch(texts[rows]) for rows in parts]
+            return pa.chunked_array(sketches, pa.list_(pa.int64())).combine_chunks()
 
         return scaled_sketch(F.coalesce(text, F.lit("")))
 

@@ -7,7 +7,7 @@
    passage, or be copies too distant to count. Such members are not paired up by bucket. The exact
    filter in `rare_shingles` picks the few pairs that could still be near, and those are aligned.
 
-So every link is found that aligning all pairs of every bucket would find, or its classes are joined anyway.
+So any two near copies that share a bucket end up in one class, however large the bucket is.
 """
 
 from collections.abc import Iterator
@@ -115,9 +115,12 @@ def _in_groups(rows: DataFrame, key: str) -> DataFrame:
 def _aligned(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
     """The stored pairs that are near copies. The many partners of one `other` are spread over tasks."""
 
+    def as_hashes(sequence: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(sequence.as_buffer(), shingles.HASH)
+
     def verify(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            sides = ((np.frombuffer(it.as_buffer(), shingles.HASH) for it in batch[side]) for side in ("sequence", "against"))
+            sides = [map(as_hashes, batch[side]) for side in ("sequence", "against")]
             yield batch.select(["doc_id", "other"]).filter(pa.array(map(method.are_near, *sides), pa.bool_()))
 
     sizes = stored(pairs.groupBy("other").agg(F.count("*").alias("n_rows")), "partner-counts")

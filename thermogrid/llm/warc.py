@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from thermogrid.llm import batches
 from thermogrid.llm.spreading import range_number, salted_join, stored
 from thermogrid.llm.warc_format import Page, compressed_record, read_records
-from thermogrid.sources.folders import qualified
+from thermogrid.sources.folders import arrow_location, qualified
 
 MANIFEST = "manifest.parquet"
 
@@ -82,13 +82,14 @@ def write_archives(
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
-    files, root = _locate(folder)
+    files, root = arrow_location(folder)
     if files.get_file_info(f"{root}/{MANIFEST}").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds archives.")
     files.create_dir(root)
 
     text = F.coalesce("html", F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long"), "url", F.unhex(F.sha2(text, 256)).alias("key"), text.alias("text"))
+    key = F.unhex(F.sha2(text, 256))
+    pages = pages.select(F.col("page_id").cast("long"), "url", key.alias("key"), text.alias("text"))
     index = stored(pages.select("page_id", "url", "key", F.octet_length("text").alias("size")), "page-index")
     boundaries = _shard_boundaries(index, layout)
     # A revisit's note has no text, so it sorts just before its page, and payloads are shuffled only once.
@@ -175,7 +176,7 @@ def _records(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, byte
 
 def _write_file(folder: str, stem: str, records: Iterator[tuple[int | None, bytes]], limit: int) -> dict:
     """Write records until the file is full. Its name ends in its checksum, so a rename replaces only equal bytes."""
-    files, root = _locate(folder)
+    files, root = arrow_location(folder)
     pending = f"{root}/{stem}.{uuid.uuid4().hex}.tmp"
     checksum, entry = hashlib.sha256(), {"records": 0, "bytes": 0}
     with files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as out:
@@ -195,16 +196,10 @@ def _write_file(folder: str, stem: str, records: Iterator[tuple[int | None, byte
 
 
 def _read_file(folder: str, entry: dict) -> Iterator[dict]:
-    files, root = _locate(folder)
+    files, root = arrow_location(folder)
     seen = 0
     with files.open_input_stream(f"{root}/{entry['file']}", compression=None) as raw, gzip.open(raw) as stream:
         for seen, record in enumerate(read_records(stream), 1):
             yield {**record, "file": entry["file"]}
     if seen != entry["records"]:
         raise ValueError(f"{entry['file']} has {seen} records, but the manifest lists {entry['records']}.")
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop names it."""
-    scheme, _, path = folder.partition(":")
-    return FileSystem.from_uri({"file": path, "s3a": f"s3:{path}"}.get(scheme, folder))

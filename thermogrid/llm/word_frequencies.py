@@ -45,7 +45,8 @@ def score_words(docs: DataFrame, counts: DataFrame) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(counts))
 
     def look_up(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_logs = frequent.value["word"].combine_chunks(), np.log10(frequent.value["n"].to_numpy() + 0.5)
+        known_words = frequent.value["word"].combine_chunks()
+        known_logs = np.log10(frequent.value["n"].to_numpy() + 0.5)
         for batch in batches.text_slices(stream):
             words, bounds = batches.words(batch["text"])
             tokens = pa.concat_arrays([words.cast(pa.string()), pa.repeat(END, len(batch))])
