@@ -103,7 +103,7 @@ def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Curate the raw files that landed since the last call."""
+    """Curate the days whose raw files were added, rewritten or removed since the last call."""
     job = IncrementalCuration(_existing_lake(spark, options))
     job.run(job.arrivals(), options.every)
 
