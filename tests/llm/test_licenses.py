@@ -1,4 +1,6 @@
+import random
 import re
+from re import _parser
 
 from tests.llm.samples import ODD_TEXTS, documents, in_order, lower_ascii, sample_texts, write_documents
 from thermogrid.llm import queries
@@ -43,6 +45,33 @@ def brute_force_detections(text):
     )
 
 
+def instance_of(parsed, generator):
+    """A random string that fits a parsed regular expression, lookaheads aside."""
+
+    def of(operator, argument):
+        match str(operator):
+            case "LITERAL":
+                return chr(argument)
+            case "NOT_LITERAL":
+                return "x"
+            case "IN":
+                return of(*generator.choice(argument))
+            case "BRANCH":
+                return instance_of(generator.choice(argument[1]), generator)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                return instance_of(argument[2], generator) * generator.randint(argument[0], min(argument[1], 2))
+        return ""
+
+    return "".join(of(*step) for step in parsed)
+
+
+def test_every_wording_of_a_signature_has_one_of_its_keywords():
+    generator = random.Random(0)
+    wordings = {(rule, instance_of(_parser.parse(rule.pattern), generator)) for rule in RULES for _ in range(40)}
+    assert [text for rule, text in wordings if not re.match(rule.pattern, text + " ")] == []
+    assert [text for rule, text in wordings if not set(rule.keywords.split()) & set(text.split())] == []
+
+
 def test_statements_get_their_most_specific_label(spark):
     rows = in_order(scan_licenses(documents(spark, STATEMENTS)))
     assert dict(zip(STATEMENTS, (row.labels for row in rows))) == STATEMENTS

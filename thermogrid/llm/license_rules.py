@@ -151,7 +151,7 @@ def _gnu_versions(short: str, title: str, versions: tuple[str, ...]) -> list[Rul
         rules += [
             Rule(label, NAME, f"{_ANY} gpl", f"{title} (?:{short} )?{VERSION}{number}"),
             Rule(label, NAME, f"{_ANY} gpl", f"version {number} (?:or later )?of the {title}"),
-            Rule(label, NAME, glued, f"(?:gnu )?{short} ?{VERSION}{number}"),
+            Rule(label, NAME, glued, f"(?:gnu )?{short}(?: {VERSION}|v?){number}"),
             Rule(label, NOTICE, "foundation", f"{title} {_BY_FOUNDATION} {number}"),
             Rule(label, ADDRESS, "gnu", f"gnu org licenses (?:old licenses )?{short.replace('gfdl', 'fdl')} {number}"),
         ]
