@@ -1,6 +1,7 @@
 """Training a context-mixing model on a whole corpus, and scoring documents by how well it compresses them."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,7 +75,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _bit_counts(shards: DataFrame, design: Design) -> np.ndarray:
-    """The table of counts. Shards add to it page by page, so that no task adds up more than a page."""
+    """The table of counts. Shards add to it page by page, and the pages are summed on the cluster."""
 
     def spread(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(2 << design.table_bits, np.int64)
@@ -86,14 +87,16 @@ def _bit_counts(shards: DataFrame, design: Design) -> np.ndarray:
         cells, counts = (pa.ListArray.from_arrays(np.append(starts, len(used)), it) for it in (used, table[used]))
         yield pa.record_batch({"page": pages, "cells": cells, "counts": counts})
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        cells, counts = (pc.list_flatten(parts[name]).to_numpy() for name in ("cells", "counts"))
-        sums = np.bincount(cells % (1 << _PAGE_BITS), counts, 1 << _PAGE_BITS)
-        return pa.table({"page": parts["page"][:1], "sums": [sums.astype("<f4").tobytes()]})
+    def add_up(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(1 << _PAGE_BITS, np.int64))
+        for page, cells, counts in (row for batch in stream for row in zip(*batch.columns)):
+            sums[page.as_py()][cells.values.to_numpy() % (1 << _PAGE_BITS)] += counts.values.to_numpy()
+        for page, own in sums.items():
+            yield pa.record_batch({"page": [page], "sums": [own.astype("<f4").tobytes()]})
 
     parts = shards.mapInArrow(spread, "page long, cells array<long>, counts array<long>")
     table = np.zeros((2 << design.table_bits >> _PAGE_BITS, 1 << _PAGE_BITS), np.float32)
-    for page, sums in parts.groupBy("page").applyInArrow(add_up, "page long, sums binary").collect():
+    for page, sums in parts.repartition("page").mapInArrow(add_up, "page long, sums binary").collect():
         table[page] = np.frombuffer(sums, "<f4")
     return table.ravel()
 
