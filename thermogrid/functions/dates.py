@@ -36,11 +36,6 @@ def describe(days: Iterable[dt.date]) -> str:
     return ", ".join(f"{run[0]} to {run[-1]}" if len(run) > 1 else str(run[0]) for run in stretches)
 
 
-def day_sequence(start: Column, end: Column) -> Column:
-    """`days_from` as an array column; null if `start` is later."""
-    return F.when(start <= end, F.sequence(start, end))
-
-
 def day_literal(day: dt.date) -> Column:
     """Like `lit`, which cannot take a year below 1000 such as that of `date.min`."""
     return F.expr(f"DATE '{day.isoformat()}'")
