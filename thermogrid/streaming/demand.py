@@ -27,11 +27,10 @@ class DailyDemand(StreamingJob):
         def corrected(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             return readings.latest_per_hour(stored.unionByName(arrived))
 
-        def publish(hours: DataFrame) -> None:
-            is_complete = F.col("hours_collected") == DEFAULT_LIMITS.full_day_hours
-            self._table("days", _DAY).replace(readings.daily_rollup(hours).withColumn("is_complete", is_complete))
-
-        self._state("hours", _READING).merge(readings.hourly_demand(batch), corrected, publish)
+        state = self._state("hours", _READING)
+        days = readings.daily_rollup(state.read(state.merge(readings.hourly_demand(batch), corrected)))
+        is_complete = F.col("hours_collected") == DEFAULT_LIMITS.full_day_hours
+        self._table("days", _DAY).replace(days.withColumn("is_complete", is_complete))
 
     def result(self) -> DataFrame:
         return self._table("days", _DAY).read().select(*_DAY)

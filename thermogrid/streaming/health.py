@@ -18,11 +18,9 @@ class RunHealth(StreamingJob):
     name = "run_health"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def publish(outcomes: DataFrame) -> None:
-            self._table("board", _BOARD, "run_date").replace(runs.health_board(runs.attempts(outcomes)))
-
         state = self._state("outcomes", TABLES["source_outcomes"], "run_date")
-        state.merge(batch.distinct(), lambda stored, arrived: stored.unionByName(arrived).distinct(), publish)
+        touched = state.merge(batch.distinct(), lambda stored, arrived: stored.unionByName(arrived).distinct())
+        self._table("board", _BOARD, "run_date").replace(runs.health_board(runs.attempts(state.read(touched))))
 
     def result(self) -> DataFrame:
         return self._table("board", _BOARD, "run_date").read().select(*_BOARD)

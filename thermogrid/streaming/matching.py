@@ -53,12 +53,11 @@ class RecordMatching(StreamingJob):
         def first_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             return stored.unionByName(arrived).groupBy(*_RECORD).agg(F.min("first_batch").alias("first_batch"))
 
-        def publish(records: DataFrame) -> None:
-            with cached(records.withColumn("is_new", F.col("first_batch") == batch_id)) as known:
-                self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id)
-
+        state = self._state("records", {**_RECORD, "first_batch": "bigint"})
         arrived = batch.select(*_RECORD).distinct().withColumn("first_batch", F.lit(batch_id))
-        self._state("records", {**_RECORD, "first_batch": "bigint"}).merge(arrived, first_arrivals, publish)
+        records = state.read(state.merge(arrived, first_arrivals))
+        with cached(records.withColumn("is_new", F.col("first_batch") == batch_id)) as known:
+            self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id)
 
     def result(self) -> DataFrame:
         return self._batch_log("pairs", _PAIR).read().select(*_PAIR)

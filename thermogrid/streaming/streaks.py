@@ -47,15 +47,11 @@ class CityStreaks(StreamingJob):
         return MergedTable(self.lake.spark, self._path("pieces"), _PIECE, partitions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = self.pieces
+        days, pieces = self._state("days", _DAY), self.pieces
         with cached(city_days.current_records(batch.select(*_DAY))) as arrived:
-
-            def revise(days: DataFrame) -> None:
-                changed = days.join(arrived, list(city_days.KEY), "left_semi")
-                pieces.merge(spells.single_days(changed), spells.revised_pieces)
-
-            self._state("days", _DAY).merge(arrived, newest_of_both(city_days.KEY, "record_id"), revise)
-            touched = pieces.folders_of(spells.single_days(arrived))
+            current = days.read(days.merge(arrived, newest_of_both(city_days.KEY, "record_id")))
+            changed = current.join(arrived, list(city_days.KEY), "left_semi")
+            touched = pieces.merge(spells.single_days(changed), spells.revised_pieces)
             of_buckets = pieces.read({folder.split("/")[0] for folder in touched})
             states = spells.streak_states(of_buckets.join(arrived.select("city").distinct(), "city", "left_semi"))
             self.updates.record(states, batch_id)
