@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 _CALL_SIZE = 2000
 
 
@@ -91,15 +91,22 @@ class Memo:
         self.keys, self.results = pa.array([], pa.large_binary()), pa.array([], result)
 
     def __call__(self, items: pa.Array) -> pa.Array:
-        known = len(self.keys)
-        coded = pa.concat_arrays([self.keys, items.cast(pa.large_binary())]).dictionary_encode()
-        keys = coded.dictionary
-        fresh = (self.compute(keys[at : at + _CALL_SIZE].to_pylist()) for at in range(known, len(keys), _CALL_SIZE))
+        coded = items.cast(pa.large_binary()).dictionary_encode()
+        distinct, known = coded.dictionary, len(self.keys)
+        # Looking the remembered strings up among these, and not the reverse, keeps the hash table small.
+        asked_for = pc.index_in(self.keys, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_for.drop_null().to_numpy()] = pc.indices_nonzero(asked_for.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = known + np.arange(len(new))
+        fresh = (self.compute(new[at : at + _CALL_SIZE].to_pylist()) for at in range(0, len(new), _CALL_SIZE))
         results = pa.concat_arrays([self.results, *(pa.array(part, self.results.type) for part in fresh)])
         # Frequent strings turn up early, so the earliest are the ones worth keeping.
-        kept = min(self.capacity, int(np.searchsorted(text_bytes(keys)[1], 32 * self.capacity)) - 1)
-        self.keys, self.results = keys[:kept], results[:kept]
-        return results.take(coded.indices[known:])
+        if len(results) <= self.capacity and self.keys.nbytes + new.nbytes <= 32 * self.capacity:
+            self.keys, self.results = pa.concat_arrays([self.keys, new]), results
+        # Each call outgrows the last one's buffers, which Arrow's allocator would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
+        return results.take(places).take(coded.indices)
 
 
 def tallies(arrays: Iterable[pa.Array], name: str, most_held: int = 1 << 21) -> Iterator[pa.RecordBatch]:
