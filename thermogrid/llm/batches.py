@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 5 << 20
 _CALL_SIZE = 2000
 
 
@@ -25,6 +25,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in runs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Arrow's allocator holds on to freed buffers. Returning them after every slice costs too much time.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +106,6 @@ class Memo:
         # Frequent strings turn up early, so the earliest are the ones worth keeping.
         if len(results) <= self.capacity and self.keys.nbytes + new.nbytes <= 32 * self.capacity:
             self.keys, self.results = pa.concat_arrays([self.keys, new]), results
-        # Each call outgrows the last one's buffers, which Arrow's allocator would otherwise hold on to.
-        pa.default_memory_pool().release_unused()
         return results.take(places).take(coded.indices)
 
 
