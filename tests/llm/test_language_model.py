@@ -39,7 +39,34 @@ def test_word_scores_agree_with_brute_force_for_frequent_and_rare_words(spark, t
 
 def test_every_bit_is_counted_once_per_order(model):
     n_bytes = sum(len(text.encode()) + 1 for text in sample_texts()[:150])
-    assert model.table.sum(dtype=np.float64) == 8 * n_bytes * len(SMALL.orders)
+    assert model.rare is None and model.table.totals[-1] == n_bytes * len(SMALL.orders)
+
+
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(model):
+    def grams_of(texts):
+        streams = [b"\xff" * 4 + text.encode().lower() + b"\xff" for text in texts]
+        return Counter(stream[at : at + 5] for stream in streams for at in range(len(stream) - 4))
+
+    def bits_of(gram):
+        return [(gram[4 - order : 4], (256 + gram[4]) >> shift) for shift in range(7, -1, -1) for order in SMALL.orders]
+
+    trained_on, counts = grams_of(sample_texts()[:150]), Counter()
+    for gram, n in trained_on.items():
+        counts.update(dict.fromkeys(bits_of(gram), n))
+    grams = [*trained_on, *grams_of([*sample_texts()[150:160], *ODD_TEXTS[1:]])]
+    odds = [(counts[own, bits] + 0.4) / (counts[own, bits ^ 1] + 0.4) for gram in grams for own, bits in bits_of(gram)]
+    found = Mixer(SMALL, model.table, model.parameters).evidence(np.array([int.from_bytes(gram) for gram in grams]))
+    assert np.allclose(found[..., :-1].ravel(), np.log(odds), atol=1e-4)
+
+
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GRAMS_PER_SHARD", 8000)
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 50_000, raising=False)
+    training, docs = documents(spark, sample_texts()[:40]), documents(spark, [*sample_texts()[20:60], *ODD_TEXTS])
+    models = [language_model.train(training, design) for design in (SMALL, Design(table_bits=12))]
+    whole, joined = ([row.bits for row in in_order(language_model.score(docs.union(docs), it))] for it in models)
+    assert joined == pytest.approx(whole, rel=1e-6)
+    assert models[0].rare is None and len(models[1].table.keys) <= 1 << 12 < len(models[0].table.keys)
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
@@ -76,7 +103,8 @@ def test_the_model_does_not_depend_on_partitioning(spark, monkeypatch):
     monkeypatch.setattr(language_model, "GRAMS_PER_SHARD", 4000)
     docs = documents(spark, sample_texts()[:20])
     first, second = (language_model.train(docs.repartition(parts), SMALL) for parts in (1, 3))
-    assert np.array_equal(first.table, second.table) and np.allclose(first.parameters, second.parameters)
+    np.testing.assert_equal(vars(first.table), vars(second.table))
+    assert np.allclose(first.parameters, second.parameters)
 
 
 def test_without_training_every_bit_is_a_coin(spark):

@@ -1,43 +1,46 @@
 """Training a context-mixing model on a whole corpus, and scoring documents by how well it compresses them."""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermogrid.llm import batches
+from thermogrid.llm import batches, context_counts
+from thermogrid.llm.context_counts import Counts
 from thermogrid.llm.corpus import texts_of
 from thermogrid.llm.mixing import Design, Mixer
 from thermogrid.llm.spreading import stored
 
 GRAMS_PER_SHARD = 200_000
+TEXT_BYTES_PER_SHARD = 16 << 20
 _GRAMS_PER_STEP = 256
-_PAGE_BITS = 13
 _SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of bit counts and the mixer's parameters. Their size is set by the design, not by the corpus."""
+    """The counts of the most frequent contexts, the mixer's parameters, and a stored table of any `rare` contexts."""
 
     design: Design
-    table: np.ndarray
+    table: Counts
     parameters: np.ndarray
+    rare: DataFrame | None
 
 
 def train(docs: DataFrame, design: Design = Design()) -> LanguageModel:
     """Learn from every byte of every text. The case of A-Z is ignored, and a repeated row counts again.
 
     Spark counts the distinct grams, each a byte with its longest context, so that the work per bit
-    is done once per gram. Hashed shards of the grams then fill the table of counts. Each shard
-    trains a mixer online, and the mixers are averaged. The model does not depend on the order or
-    partitioning of the rows; without any, it gives every bit an even chance.
+    is done once per gram. Every context keeps its own exact counts, so the model grows with the
+    corpus. Each hashed shard of the grams trains a mixer online, and the mixers are averaged. The
+    model does not depend on the order or partitioning of the rows; without any, it gives every bit
+    an even chance.
     """
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,11 +49,9 @@ def train(docs: DataFrame, design: Design = Design()) -> LanguageModel:
 
     counts = texts_of(docs).mapInArrow(count, "gram long, n long")
     grams = stored(counts.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    n_shards = grams.count() // GRAMS_PER_SHARD + 1
-    shards = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(n_shards)).cast("int"))
-    shards = shards.repartitionById(n_shards, "shard").sortWithinPartitions("gram")
-    table = _bit_counts(shards, design)
-    return LanguageModel(design, table, _averaged_parameters(shards, design, table))
+    contexts = context_counts.count_contexts(grams, design.context_column(F.col("gram")))
+    table, rare = context_counts.split_by_frequency(contexts, 1 << design.table_bits)
+    return LanguageModel(design, table, _averaged_parameters(grams, design, table, rare), rare)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -59,52 +60,58 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The end of a text is coded like one more byte, so a null or empty text has a score too. Texts are
     scored whole. The weights adapt within a text and start afresh for the next, so equal texts score
     alike wherever they lie. Repeated rows and null ids are scored like any other, and an empty table
-    gives no rows. There is no shuffle.
+    gives no rows. Only if the model has rare contexts are the texts shuffled, once, to meet their counts.
     """
     design, learned = model.design, docs.sparkSession.sparkContext.broadcast((model.table, model.parameters))
 
     def code(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(design, *learned.value)
+        rare, stream = context_counts.take_rare_counts(stream)
+        mixer = Mixer(design, *learned.value, rare)
         for batch in batches.text_slices(stream, _SLICE_BYTES):
             bits = mixer.code_lengths(batch["text"])
             per_byte = bits / (pc.binary_length(batch["text"]).to_numpy() + 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "bits": bits, "bits_per_byte": per_byte})
 
-    coded = texts_of(docs).mapInArrow(code, "doc_id long, bits double, bits_per_byte double")
+    texts = texts_of(docs) if model.rare is None else _texts_with_rare_counts(texts_of(docs), model, learned)
+    coded = texts.mapInArrow(code, "doc_id long, bits double, bits_per_byte double")
     return coded.withColumn("score", -math.log10(2) * F.col("bits"))
 
 
-def _bit_counts(shards: DataFrame, design: Design) -> np.ndarray:
-    """The table of counts. Shards add to it page by page, and the pages are summed on the cluster."""
+def _shard(n_shards: int, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
+
 
-    def spread(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 << design.table_bits, np.int64)
-        for batch in stream:
-            cells = design.cells(batch["gram"].to_numpy())
-            np.add.at(table, cells.ravel(), np.repeat(batch["n"].to_numpy(), 8 * len(design.orders)))
-        used = np.flatnonzero(table)
-        pages, starts = np.unique(used >> _PAGE_BITS, return_index=True)
-        cells, counts = (pa.ListArray.from_arrays(np.append(starts, len(used)), it) for it in (used, table[used]))
-        yield pa.record_batch({"page": pages, "cells": cells, "counts": counts})
+def _texts_with_rare_counts(texts: DataFrame, model: LanguageModel, learned: Broadcast) -> DataFrame:
+    """Shards of the texts, each led by the counts of those of its contexts that the broadcast table lacks."""
+    design = model.design
 
-    def add_up(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(1 << _PAGE_BITS, np.int64))
-        for page, cells, counts in (row for batch in stream for row in zip(*batch.columns)):
-            sums[page.as_py()][cells.values.to_numpy() % (1 << _PAGE_BITS)] += counts.values.to_numpy()
-        for page, own in sums.items():
-            yield pa.record_batch({"page": [page], "sums": [own.astype("<f4").tobytes()]})
+    def lacking(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, _ = learned.value
+        for batch in batches.text_slices(stream, _SLICE_BYTES // len(design.orders)):
+            grams, bounds = design.grams(batch["text"])
+            coded = pa.array(grams).dictionary_encode()
+            contexts, own = design.contexts(coded.dictionary.to_numpy()), coded.indices.to_numpy()
+            places, orders = np.nonzero((table.places(contexts) < 0).take(own, axis=0))
+            shards = batch["shard"].take(np.searchsorted(bounds, places, "right") - 1)
+            yield pa.record_batch({"shard": shards, "context": contexts[own[places], orders]})
 
-    parts = shards.mapInArrow(spread, "page long, cells array<long>, counts array<long>")
-    table = np.zeros((2 << design.table_bits >> _PAGE_BITS, 1 << _PAGE_BITS), np.float32)
-    for page, sums in parts.repartition("page").mapInArrow(add_up, "page long, sums binary").collect():
-        table[page] = np.frombuffer(sums, "<f4")
-    return table.ravel()
+    n_shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARD + 1
+    shards = texts.withColumn("shard", _shard(n_shards, "doc_id", "text"))
+    wanted = shards.mapInArrow(lacking, "shard int, context long")
+    return context_counts.dealt_by_shard(context_counts.with_rare_counts(shards, wanted, model.rare), n_shards)
 
 
-def _averaged_parameters(shards: DataFrame, design: Design, table: np.ndarray) -> np.ndarray:
+def _averaged_parameters(grams: DataFrame, design: Design, table: Counts, rare: DataFrame | None) -> np.ndarray:
+    n_shards = grams.count() // GRAMS_PER_SHARD + 1
+    shards = grams.withColumn("shard", _shard(n_shards, "gram"))
+    if rare is not None:
+        wanted = shards.select("shard", F.explode(design.context_column(F.col("gram"))).alias("context"))
+        shards = context_counts.with_rare_counts(shards, wanted, rare)
+    shards = context_counts.dealt_by_shard(shards, n_shards, "gram")
     counts = shards.sparkSession.sparkContext.broadcast(table)
 
     def learn(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_rare, stream = context_counts.take_rare_counts(stream)
         if not (held := list(stream)):
             return
         grams, n = (pa.Table.from_batches(held)[name].to_numpy() for name in ("gram", "n"))
@@ -112,7 +119,7 @@ def _averaged_parameters(shards: DataFrame, design: Design, table: np.ndarray) -
         visits = np.ceil(n / n.mean()).astype(np.int64)
         order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), visits))
         importance = n / visits / n.mean()
-        mixer = Mixer(design, counts.value, design.untrained_parameters())
+        mixer = Mixer(design, counts.value, design.untrained_parameters(), own_rare)
         for step in np.array_split(order, -(-len(order) // _GRAMS_PER_STEP)):
             mixer.learn(grams[step], importance[step])
         yield pa.record_batch({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})

@@ -1,7 +1,7 @@
 """The arithmetic of logistic context mixing, on many bytes at a time.
 
 Mahoney, "Adaptive weighing of context models for lossless data compression", 2005. A byte is coded
-bit by bit. For each bit, one predictor per context length looks up how often its hashed context was
+bit by bit. For each bit, one predictor per context length looks up how often its context was
 followed by 0 and by 1. A mixer adds their log-odds with a set of weights chosen by a gate, and an
 adaptive map refines the sum. Weights and map learn online, by gradient descent on the coding cost.
 """
@@ -11,9 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from thermogrid.llm import batches
-from thermogrid.llm.shingles import mix
+from thermogrid.llm.context_counts import BIT_SHIFTS, Counts
 
 # UTF-8 never uses this byte, so it can mark the end of a text and fill the context before its start.
 END = 0xFF
@@ -24,13 +26,14 @@ _WELL_KNOWN = 16
 _MAP_LEVELS = 25
 _LOG_ODDS_LIMIT = 30
 _TRAINING_RATE = 0.1
-_BIT_SHIFTS = np.arange(7, -1, -1)
 
 
 @dataclass(frozen=True)
 class Design:
-    """Contexts of these `orders`, in bytes, share a table of 2 ** `table_bits` pairs of counts.
+    """Contexts of these `orders`, in bytes, each have their own counts of the next byte.
 
+    At most 2 ** `table_bits` counts, of at most 24 bytes each, are broadcast. All others are joined,
+    so that bound changes the cost and never a score.
     Along a text, the weights follow the text at `adaptation_rate`; 0 keeps them as trained.
     """
 
@@ -62,21 +65,24 @@ class Design:
         grams &= _low_bytes(max(self.orders) + 1)
         return grams.view(np.int64), bounds
 
-    def cells(self, grams: np.ndarray) -> np.ndarray:
-        """Per gram, bit and order, where the table counts that bit in that context. The other bit is at `cell ^ 1`."""
-        history = grams.view(np.uint64)[:, None] >> np.uint64(8)
-        masks = np.array([_low_bytes(order) for order in self.orders])
-        # Adding 256 ** order keeps contexts of different lengths apart.
-        homes = (mix((history & masks) + masks + np.uint64(1)) >> np.uint64(64 - self.table_bits)).astype(np.int32)
-        known, bits = _bits(grams)
-        return (homes << 1)[:, None, :] ^ (known << 1 | bits)[:, :, None]
+    def contexts(self, grams: np.ndarray) -> np.ndarray:
+        """Per gram and order, the bytes before its last as one number. A leading 1 keeps different lengths apart."""
+        leads = np.array([256**order for order in self.orders])
+        return grams[:, None] >> 8 & leads - 1 | leads
+
+    def context_column(self, gram: Column) -> Column:
+        """The array of a gram's `contexts`, worked out by Spark."""
+        return F.array(*(F.shiftright(gram, 8).bitwiseAND(256**order - 1) + 256**order for order in self.orders))
 
 
 class Mixer:
-    """Counts and parameters at work. Log-odds here are those of the bit that really came."""
+    """Counts and parameters at work. Log-odds here are those of the bit that really came.
+
+    `rare` must hold every counted context of the grams at hand that is not in `table`.
+    """
 
-    def __init__(self, design: Design, table: np.ndarray, parameters: np.ndarray):
-        self.design, self.table, self.parameters = design, table, parameters
+    def __init__(self, design: Design, table: Counts, parameters: np.ndarray, rare: Counts | None = None):
+        self.design, self.table, self.parameters, self.rare = design, table, parameters, rare
         self.squared_gradients = np.full(len(parameters), 1e-8)
 
     def learn(self, grams: np.ndarray, importance: np.ndarray) -> None:
@@ -123,8 +129,11 @@ class Mixer:
         return nats / np.log(2)
 
     def _predict(self, grams: np.ndarray, own_count: int) -> tuple[np.ndarray, ...]:
-        cells, n_inputs = self.design.cells(grams), len(self.design.orders)
-        same, other = np.maximum(self.table.take(cells) - own_count, 0), self.table.take(cells ^ 1)
+        contexts, n_inputs = self.design.contexts(grams), len(self.design.orders)
+        counts = self.table.of_bits(contexts, grams)
+        if self.rare is not None:
+            counts += self.rare.of_bits(contexts, grams)
+        same, other = np.maximum(counts[0] - own_count, 0), counts[1]
         inputs = np.log((same + _PRIOR) / (other + _PRIOR))
         # The gate: how many of the contexts have been seen at all, how many often, and which bit is next.
         met, ones = same + other, np.ones(n_inputs, np.float32)
@@ -143,7 +152,7 @@ class Mixer:
 
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of the last byte's bits, highest first: the bits before it after a leading 1, and the bit."""
-    prefixes = ((grams[:, None] & 0xFF | 0x100) >> _BIT_SHIFTS).astype(np.int32)
+    prefixes = ((grams[:, None] & 0xFF | 0x100) >> BIT_SHIFTS).astype(np.int32)
     return prefixes >> 1, prefixes & 1
 
 
