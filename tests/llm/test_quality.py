@@ -75,6 +75,23 @@ def test_a_language_without_reference_is_not_held_to_the_others(spark):
     assert [keep_good(docs.withColumn("lang", F.lit(name))).count() for name in ("fi", "en", None)] == [1, 0, 0]
 
 
+def test_characters_are_judged_under_every_label(spark):
+    # Junk made up for the test.
+    texts = [PROSE.upper(), PROSE.replace(" ", "### "), " ".join(map(str, range(1000, 1080))), PROSE, WORD_LIST]
+    on_words = {"it": None, "zh": None, **dict.fromkeys(["und", "", " ", "en-US", "DE", "fr_CA"], "common_words")}
+    rows = [(text, label) for label in on_words for text in texts]
+    docs = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "doc_id long, text string, lang string")
+    expected = [reason for last in on_words.values() for reason in [*["characters"] * 3, None, last]]
+    assert [row.reason for row in in_order(assess_quality(docs))] == expected
+
+
+def test_prose_without_capitals_or_spaces_is_kept(spark):
+    # Prose and junk made up for the test.
+    prose = "\n".join(f"第{day}天夜里河水涨了起来，到了早上低处的田地都已经被水淹没了。" for day in "一二三四五六七八九十")
+    docs = documents(spark, [prose, prose.replace("，", "#" * 12)]).withColumn("lang", F.lit("zh"))
+    assert [row.reason for row in in_order(assess_quality(docs))] == [None, "characters"]
+
+
 def test_verdicts_agree_with_the_labels(spark):
     folder = data_folder("sf0.01")
     judged = queries.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

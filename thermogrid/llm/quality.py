@@ -14,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 PUNCTUATION = r"""[.,;:?'"()\-\p{Pi}\p{Pf}\p{Pd}¿¡…。、，]"""
 WINDOW = 5
+# Labels that name no language.
+UNDETERMINED = ("", "und", "unk", "unknown", "zxx")
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,13 @@ def assess_quality(
     `base_failed` marks a text with too few words, or too many in five-word windows that recur.
     Any other is `kept` unless its character classes or its common words lie too far from those
     of even the `nearest_language`; `reason` names the first rule broken. Of equally near languages
-    the first by name counts. If `lang` names a language without a reference, distances are not judged.
+    the first by name counts. If `lang` names a language without a reference, common words are not
+    judged, but characters are: in a script without case, with letters and white space as one class.
 
-    A null or empty text has zero counts and null distances, and fails. A null or absent `lang`
-    is held against all references. Texts are measured whole, in O(n log n). Repeated rows and null
-    ids are judged like any other, and an empty table gives no rows. There is no shuffle.
+    A null or empty text has zero counts and null distances, and fails. A null, absent or `UNDETERMINED`
+    `lang` is held against all references, and `en-US` or `EN` counts as `en`. Texts are measured whole,
+    in O(n log n). Repeated rows and null ids are judged like any other, and an empty table gives no
+    rows. There is no shuffle.
     """
     return _assessed(docs, F.struct("doc_id"), rules, references).select("row.*", "verdict.*")
 
@@ -80,11 +84,12 @@ def _assessed(docs: DataFrame, carried: Column, rules: Rules, references: Mappin
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     rows = docs.select(carried.alias("row"), whole_text(), language.cast("string").alias("lang"))
     measured = let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda found: _word_counts(found, references))
-    rows = evaluated(rows, words=measured, n_chars=F.length(text))
+    rows = evaluated(rows, words=measured, n_chars=F.length(text), foreign=_lacks_reference(F.col("lang"), references))
     rows = evaluated(rows, characters=_character_counts(text, F.col("n_chars"), words.word_chars))
+    caseless = F.col("foreign") & (2 * count_characters(text, r"[\p{Lo}\p{M}]") > words.word_chars)
     rows = evaluated(
         rows,
-        character_distance=_character_distance(characters.classes, F.col("n_chars"), references),
+        character_distance=_character_distance(characters.classes, F.col("n_chars"), caseless, references),
         nearest=_nearest_by_words(words.common, words.n_words, references),
     )
     too_short = words.n_words < rules.min_words
@@ -92,8 +97,8 @@ def _assessed(docs: DataFrame, carried: Column, rules: Rules, references: Mappin
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(~F.col("lang").isin(*references), None)
         .when(rules.characters.exceeded(F.col("character_distance"), F.col("n_chars")), "characters")
+        .when(F.col("foreign"), None)
         .when(rules.common_words.exceeded(F.col("nearest.distance"), words.n_words), "common_words")
     )
     verdict = record(
@@ -112,6 +117,13 @@ def _assessed(docs: DataFrame, carried: Column, rules: Rules, references: Mappin
     return rows.select("row", verdict.alias("verdict"))
 
 
+def _lacks_reference(label: Column, references: Mapping[str, Reference]) -> Column:
+    """Whether the label names a language, and neither it nor its first subtag has a reference."""
+    judged = [*UNDETERMINED, *(language.lower() for language in references)]
+    tag = F.lower(F.trim(F.coalesce(label, F.lit(""))))
+    return ~(tag.isin(judged) | F.regexp_extract(tag, "^[a-z]*", 0).isin(judged))
+
+
 def _vocabulary(references: Mapping[str, Reference]) -> list[str]:
     return sorted({word for reference in references.values() for word in reference.words})
 
@@ -175,9 +187,21 @@ def _character_counts(text: Column, n_chars: Column, word_chars: Column) -> Colu
     return let(F.regexp_replace(text, r"[a-z \x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""), counts)
 
 
-def _character_distance(classes: Column, n_chars: Column, references: Mapping[str, Reference]) -> Column:
-    expected = constant([reference.characters for reference in references.values()], "array<array<double>>")
-    return F.array_min(F.transform(expected, lambda shares: jensen_shannon_distance(classes, shares, n_chars)))
+def _character_distance(
+    classes: Column, n_chars: Column, caseless: Column, references: Mapping[str, Reference]
+) -> Column:
+    """To the nearest reference. `caseless` prose lacks capitals and often spaces, which is not held against it."""
+
+    def nearest(counts: Column, histograms: list[tuple[float, ...]]) -> Column:
+        expected = constant(histograms, "array<array<double>>")
+        return F.array_min(F.transform(expected, lambda shares: jensen_shannon_distance(counts, shares, n_chars)))
+
+    def merged(bins: Column | tuple[float, ...]) -> tuple:
+        return bins[0] + bins[1] + bins[3], bins[2], bins[4], bins[5]
+
+    usual = [reference.characters for reference in references.values()]
+    without_case = nearest(F.array(*merged(classes)), [merged(shares) for shares in usual])
+    return F.when(caseless, without_case).otherwise(nearest(classes, usual))
 
 
 def _nearest_by_words(common: Column, n_words: Column, references: Mapping[str, Reference]) -> Column:
