@@ -68,6 +68,22 @@ def test_random_tokens_are_found_and_structured_ones_left_alone(spark):
     assert [token for token, spans in zip(STRUCTURED, found[len(tokens) :]) if spans] == []
 
 
+def test_a_key_that_is_found_alone_is_also_found_and_redacted_in_a_path(spark):
+    base62 = string.ascii_letters + string.digits
+    cases = [("api.example.com/v1/", "sk_live_" + key, "/charges") for key in random_tokens(base62, 32, 20)]
+    cases += [("example.com/reset_password/", key, "/confirm") for key in random_tokens(base62 + "-_", 40, 20)]
+    cases += [("example.com/x_signature-", key, "-v2") for key in random_tokens(base62 + "+/", 40, 20)]
+    cases += [(f"{STRUCTURED[2]}/", key, f"/{STRUCTURED[2]}") for key in random_tokens(base62, 36, 20)]
+    texts = [text for case in cases for text in (case[1], "".join(case))] + ["/".join(STRUCTURED)]
+    *spans, structured = (row.spans for row in in_order(scan_secrets(documents(spark, texts))))
+    found = [(case, within) for case, alone, within in zip(cases, spans[::2], spans[1::2]) if alone]
+    assert len(found) >= 0.9 * len(cases) and structured == []
+    for (before, key, _), within in found:
+        assert len(within) == 1 and within[0].start <= len(before) and within[0].end >= len(before + key)
+    [row] = redact_secrets(documents(spark, ["".join(found[0][0])])).collect()
+    assert row.text.startswith("api.example.com/v1/[REDACTED]") and found[0][0][1][-8:] not in row.text
+
+
 def test_scores_of_random_tokens_are_standard_normal(spark):
     tokens = documents(spark, random_tokens(string.ascii_letters + string.digits, 64, 600))
     rows = tokens.select(F.inline(F.array(randomness.run_battery(F.col("text"))))).collect()

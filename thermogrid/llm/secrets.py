@@ -18,6 +18,8 @@ MIN_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"
 TOKEN = "[A-Za-z0-9+/_-]{20,}={0,2}"
+# A separator may also be a digit of the key beside it, so a token is cut in three ways: at `+/`, at `_-` and at both.
+_PARTS = tuple(f"[A-Za-z0-9{digits}]{{20,}}={{0,2}}" for digits in ("_-", "+/", ""))
 # Many services put a name such as `sk_live_` before the random part of a key.
 _RANDOM_PART = "^(?:[a-z]{2,10}[_-]){0,2}([^=]{20,})"
 _SPANS = "array<struct<start int, rank int, end int, kind string, value_start int>>"
@@ -29,8 +31,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFram
     Three kinds are known by their shape: a value assigned to a name such as `password`, an access
     key, and a long hexadecimal run. Any other token of 20 characters or more is of the kind `random`
     if it passes the tests in `randomness`; the expected share of false ones among a text's is held
-    to `false_discovery_rate`. Places count code points from 0, without the end; the secret itself
-    begins at `value_start`.
+    to `false_discovery_rate`. Where a token fits no encoding or fails as a whole, its parts of 20
+    characters or more between separators are tested. Places count code points from 0, without the
+    end; the secret itself begins at `value_start`.
 
     A null or empty text has no spans. Texts are scanned whole, k spans in O(k log k). Repeated rows
     and null ids are scanned like any other, and an empty table gives no rows. There is no shuffle.
@@ -68,16 +71,53 @@ def _with_spans(rows: DataFrame, false_discovery_rate: float) -> DataFrame:
     none = F.array().cast(_SPANS)
     rows = evaluated(rows, known=F.concat(long_enough, F.when(F.size(tokens) > 0, shaped).otherwise(none)))
 
-    def judged(token: Column) -> Column:
-        doubt = let(
-            F.regexp_extract(token.value, _RANDOM_PART, 1),
-            lambda part: randomness.chance_of_structure(randomness.run_battery(part).score, F.length(part)),
-        )
-        return record(doubt=doubt, span=_span(RANDOM, token))
+    candidates = F.col("candidates")
+    rows = evaluated(rows, candidates=F.filter(tokens, _is_unexplained))
+    judged = F.transform(candidates, lambda token, at: record(doubt=_doubt(token.value), at=at))
+    rows = evaluated(rows, passed=randomness.discoveries(judged, false_discovery_rate).at)
+    failed = F.array_except(F.transform(candidates, lambda _, at: at), "passed")
+    rows = evaluated(rows, parts=F.flatten(F.transform(failed, lambda at: _parts(candidates[at]))))
+    # Parts overlap and so cannot vouch for each other: each must be within the rate alone, and likelier than not.
+    rows = evaluated(rows, keys=F.filter("parts", lambda part: _doubt(part.value) <= min(false_discovery_rate, 0.5)))
+    whole = F.transform("passed", lambda at: _span(RANDOM, candidates[at]))
+    return evaluated(rows, spans=F.sort_array(F.concat(known, whole, _united(F.col("keys")))))
 
-    unexplained = F.filter(tokens, lambda token: ~token.value.rlike(f"^(?:{ACCESS_KEY}|{HEX_RUN})$"))
-    random = randomness.discoveries(F.transform(unexplained, judged), false_discovery_rate).span
-    return evaluated(rows, spans=F.sort_array(F.concat(known, random)))
+
+def _is_unexplained(token: Column) -> Column:
+    return ~token.value.rlike(f"^(?:{ACCESS_KEY}|{HEX_RUN})$")
+
+
+def _doubt(token: Column) -> Column:
+    return let(
+        F.regexp_extract(token, _RANDOM_PART, 1),
+        lambda part: randomness.chance_of_structure(randomness.run_battery(part).score, F.length(part)),
+    )
+
+
+def _parts(token: Column) -> Column:
+    """The `value` and the `end` in the text of a token's long parts between separators, but for known shapes."""
+    found = F.concat(*(_found(token.value, pattern) for pattern in _PARTS))
+    untested = F.filter(found, lambda part: (part.value != token.value) & _is_unexplained(part))
+
+    def placed(start: Column) -> Column:
+        return F.transform(untested, lambda part: record(value=part.value, end=start + part.end))
+
+    return let(token.end - F.length(token.value), placed)
+
+
+def _united(keys: Column) -> Column:
+    """One random span for each group of overlapping matches."""
+
+    def span(start: Column, end: Column) -> Column:
+        return record(start=start, rank=F.lit(KINDS.index(RANDOM)), end=end, kind=F.lit(RANDOM), value_start=start)
+
+    def spans(edges: Column) -> Column:
+        firsts = F.filter(edges.starts, lambda start, at: F.coalesce(start >= F.get(edges.ends, at - 1), F.lit(True)))
+        lasts = F.filter(edges.ends, lambda end, at: F.coalesce(end <= F.get(edges.starts, at + 1), F.lit(True)))
+        return F.zip_with(firsts, lasts, span)
+
+    starts = F.transform(keys, lambda key: key.end - F.length(key.value))
+    return let(record(starts=F.sort_array(starts), ends=F.sort_array(keys.end)), spans)
 
 
 def _found(text: Column, pattern: str) -> Column:
