@@ -122,3 +122,11 @@ def test_classes_do_not_depend_on_how_links_are_dealt(spark, monkeypatch, links_
     links = [(node + 1, node) for node in range(100)] + [(node, 500) for node in range(400, 500)]
     found = classes.classes_of(spark.createDataFrame(links, "doc_id long, other long"))
     assert sorted(found.collect()) == [(node, 0) for node in range(101)] + [(node, 400) for node in range(400, 501)]
+
+
+def test_few_links_stay_in_their_partitions_and_are_tied_together_afterwards(spark, monkeypatch):
+    components, ties = classes.connected_components, []
+    monkeypatch.setattr(classes, "connected_components", lambda edges: ties.append(edges) or components(edges))
+    chain = spark.range(0, 40, numPartitions=4).selectExpr("id + 1 AS doc_id", "id AS other")
+    assert sorted(classes.classes_of(chain).collect()) == [(node, 0) for node in range(41)]
+    assert [edges.where("a != b").count() for edges in ties] == [3]

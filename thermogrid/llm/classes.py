@@ -31,10 +31,7 @@ def classes_of(links: DataFrame) -> DataFrame:
         if held:
             yield _least_reachable(np.hstack(held))
 
-    tasks = links.count() // limit + 1
-    found = stored(links.coalesce(tasks).mapInArrow(contract, "doc_id long, class_id long"), "partial-classes")
-    if tasks == 1:
-        return found
+    found = stored(links.mapInArrow(contract, "doc_id long, class_id long"), "partial-classes")
     first = stored(found.groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "first-classes")
     ties = found.toDF("doc_id", "a").join(first.toDF("doc_id", "b"), "doc_id")
     components = stored(connected_components(ties), "components")
