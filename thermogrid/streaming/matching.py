@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermogrid.functions.dates import is_among
 from thermogrid.operators import city_days
-from thermogrid.operators.skew import balanced_join
+from thermogrid.operators.inventory import distinct_days
+from thermogrid.operators.skew import balanced_join, hot_key_grids
 from thermogrid.sources.schemas import ENERGY, MAIN_MEASURE, WEATHER, Schema
-from thermogrid.sources.workspace import cached
 from thermogrid.streaming.job import StreamingJob
 
 _RECORD: Schema = {
@@ -50,14 +51,14 @@ class RecordMatching(StreamingJob):
     max_lag: dt.timedelta = dt.timedelta(hours=48)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def first_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return stored.unionByName(arrived).groupBy(*_RECORD).agg(F.min("first_batch").alias("first_batch"))
+        def first_arrivals(records: DataFrame) -> DataFrame:
+            copies = records.groupBy(*_RECORD).agg(F.count_if("is_stored").alias("stored"))
+            return copies.where(F.col("stored") == 0).withColumn("first_batch", F.lit(batch_id))
 
         state = self._state("records", {**_RECORD, "first_batch": "bigint"})
-        arrived = batch.select(*_RECORD).distinct().withColumn("first_batch", F.lit(batch_id))
-        records = state.read(state.merge(arrived, first_arrivals))
-        with cached(records.withColumn("is_new", F.col("first_batch") == batch_id)) as known:
-            self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id)
+        records = state.read(state.extend(batch.withColumn("first_batch", F.lit(batch_id)), first_arrivals))
+        known = records.withColumn("is_new", F.col("first_batch") == batch_id)
+        self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id, arranged=True)
 
     def result(self) -> DataFrame:
         return self._batch_log("pairs", _PAIR).read().select(*_PAIR)
@@ -81,7 +82,8 @@ def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
 
     is_new = F.col("is_new")
     weather = side(WEATHER, is_new.alias("weather_is_new"))
-    meets = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    has_old_weather = is_among("date", distinct_days(weather.where(~F.col("weather_is_new")), "date"))
+    meets = F.when(is_new & has_old_weather, F.lit([True, False])).otherwise(F.lit([True]))
     energy = side(ENERGY, F.explode(meets).alias("weather_is_new"))
 
     # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
@@ -89,10 +91,10 @@ def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
     stretch = 8 * lag + 1
     weather_at, energy_at = F.col("weather_at"), F.col("energy_at")
     in_reach = F.sequence(F.floor((weather_at - lag) / stretch), F.floor((weather_at + lag) / stretch))
-    pairs = balanced_join(
-        weather.withColumn("stretch", F.explode(in_reach)),
-        energy.withColumn("stretch", F.floor(energy_at / stretch)),
-        ["date", "city", "stretch", "weather_is_new"],
-    )
+    weather = weather.withColumn("stretch", F.explode(in_reach))
+    energy = energy.withColumn("stretch", F.floor(energy_at / stretch))
+    keys = ["date", "city", "stretch", "weather_is_new"]
+    is_even = hot_key_grids(weather, energy, keys).isEmpty()
+    pairs = weather.hint("merge").join(energy, keys) if is_even else balanced_join(weather, energy, keys)
     matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
     return pairs.where(F.abs(weather_at - energy_at) <= lag).withColumn("matched_at", matched_at).select(*_PAIR)
