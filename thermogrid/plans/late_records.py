@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from thermogrid.functions import dates
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days, inventory
+from thermogrid.operators.by_day import day_by_day
 from thermogrid.operators.latest import latest_per_key
+from thermogrid.session import in_small_tasks
 from thermogrid.sources.folders import Grain, period_start
 from thermogrid.sources.lake import Lake
-from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, MAIN_MEASURE, VALUES, WEATHER, Schema
+from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, VALUES, WEATHER, Schema
 from thermogrid.sources.stored import DatedTable, Journal, Log
+from thermogrid.sources.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
@@ -73,23 +76,25 @@ class MergedCityDays:
         records = city_days.both_datasets(weather, energy).withColumn("load_month", load_month).where(is_due)
 
         if due := inventory.distinct_days(records, "load_month"):
-            # The history is scanned once, however many loads are due.
-            arrivals = latest_per_key(city_days.keyed(records), [*city_days.KEY, "dataset", "load_month"], "record_id")
-            self._journal.record(arrivals, F.col("load_month"))
-            self._apply(due, last.table_rows if last else 0)
+            # The history is scanned once, however many loads are due. Months are too few to need a shuffle.
+            with in_small_tasks(self.lake.spark):
+                self._journal.record(city_days.keyed(records), F.col("load_month"), arranged=self.grain == "month")
+            journal = self._journal.read(self._journal.touched_by(*(load.isoformat() for load in due)))
+            with day_by_day(self._versions, journal) as versions, spooled(versions, "period") as versions:
+                self._apply(due, versions, last.table_rows if last else 0)
         # An entry whose append was killed half-way can surface beside that of the repeated load.
         return self.loads.read().distinct()
 
-    def _apply(self, due: list[dt.date], table_rows: int) -> None:
+    def _apply(self, due: list[dt.date], versions: DataFrame, table_rows: int) -> None:
         """Bring the table to its state after each load in turn. Only counts per load and period are collected."""
-        periods = self._journal.touched_by(*(load.isoformat() for load in due))
-        changes = self._count_changes(self._journal.read(periods)).collect()
+        changes = _count_changes(versions).collect()
         for load in due:
             changed = [change for change in changes if change.batch == load.isoformat()]
             if filled := [change.period for change in changed if change.period_rows]:
-                loaded = self._journal.read(filled).where(F.col("batch") <= load.isoformat())
-                pairs = city_days.latest_pairs(*(loaded.where(F.col("dataset") == dataset) for dataset in DATASETS))
-                self.table.replace(city_days.with_features(pairs.where(city_days.is_plausible(self.limits))))
+                has_ended = F.coalesce(F.col("next_batch") <= load.isoformat(), F.lit(False))
+                holds = (F.col("batch") <= load.isoformat()) & ~has_ended & F.col("is_stored")
+                pairs = versions.where(dates.is_among("period", filled) & holds)
+                self.table.replace(city_days.with_features(pairs), arranged=True)
             self.table.withdraw(change.period for change in changed if not change.period_rows)
 
             counts = {name: sum(change[name] for change in changed) for name in _CHANGES}
@@ -97,26 +102,37 @@ class MergedCityDays:
             self.loads.append_entries([{"load_month": load, **counts, "table_rows": table_rows}])
             logger.info("Merged the load of %s: %s.", load, counts)
 
-    def _count_changes(self, journal: DataFrame) -> DataFrame:
-        """Per load and period that it changes: the inserts, updates and deletes, and the rows left.
+    def _versions(self, journal: DataFrame) -> DataFrame:
+        """Each city-day as every load (`batch`) that changes it leaves it, until the `next_batch` that does.
 
-        The journal has at most two rows per key and load, which bounds the window.
+        At most two records per key and load count, which bounds the window.
         """
+        arrivals = latest_per_key(journal, [*city_days.KEY, "batch", "dataset"], "record_id")
         history = Window.partitionBy(*city_days.KEY).orderBy("batch")
-        newest = {}
-        for dataset, measure in MAIN_MEASURE.items():
-            record_id = F.when(F.col("dataset") == dataset, F.col("record_id"))
-            newest[dataset] = F.max(record_id).over(history)
-            newest[measure] = F.max_by(measure, record_id).over(history)
-        stored_ids = F.when(city_days.is_plausible(self.limits), F.struct(*DATASETS))
+        ids, newest = [f"{dataset}_record_id" for dataset in DATASETS], {}
+        for dataset, id_name in zip(DATASETS, ids):
+            record = F.struct(F.col("record_id").alias(id_name), *VALUES[dataset])
+            newest[dataset] = F.max_by(record, F.when(F.col("dataset") == dataset, F.col("record_id"))).over(history)
+        pairs = arrivals.withColumns(newest).select(*city_days.KEY, "batch", *(f"{dataset}.*" for dataset in DATASETS))
         before, after = F.col("before"), F.col("after")
-        states = journal.withColumns(newest).withColumn("after", stored_ids)
+        states = pairs.withColumn("after", F.when(city_days.is_plausible(self.limits), F.struct(*ids)))
         changed = states.withColumn("before", F.lag(after).over(history)).where(~before.eqNullSafe(after))
-
-        counts = changed.groupBy("batch", period_start(F.col("date"), self.grain).alias("period")).agg(
-            F.count_if(before.isNull()).alias("inserted"),
-            F.count_if(before.isNotNull() & after.isNotNull()).alias("updated"),
-            F.count_if(after.isNull()).alias("deleted"),
-        )
-        growth = F.col("inserted") - F.col("deleted")
-        return counts.withColumn("period_rows", F.sum(growth).over(Window.partitionBy("period").orderBy("batch")))
+        facts = {
+            "was_stored": before.isNotNull(),
+            "is_stored": after.isNotNull(),
+            "next_batch": F.lead("batch").over(history),
+            "period": period_start(F.col("date"), self.grain),
+        }
+        return changed.withColumns(facts).drop("before", "after")
+
+
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """Per load and period that it changes: the inserts, updates and deletes, and the rows left."""
+    was_stored, is_stored = F.col("was_stored"), F.col("is_stored")
+    counts = versions.groupBy("batch", "period").agg(
+        F.count_if(~was_stored).alias("inserted"),
+        F.count_if(was_stored & is_stored).alias("updated"),
+        F.count_if(~is_stored).alias("deleted"),
+    )
+    growth = F.col("inserted") - F.col("deleted")
+    return counts.withColumn("period_rows", F.sum(growth).over(Window.partitionBy("period").orderBy("batch")))
