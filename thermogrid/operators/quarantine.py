@@ -1,20 +1,63 @@
 """Telling of every raw record whether it becomes part of a curated city-day, and if not, why."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions.parsing import is_day
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days
 from thermogrid.operators.latest import latest_per_key
-from thermogrid.sources.schemas import CITY_DAY, DATASETS, MAIN_MEASURE, WEATHER
+from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, MAIN_MEASURE, VALUES, WEATHER
 
 RECORD_KEY = ["dataset", "record_id"]
 
+_PAIRED = (*city_days.KEY, *VALUES[WEATHER], *VALUES[ENERGY])
 
-def distinct_records(weather: DataFrame, energy: DataFrame) -> DataFrame:
-    """Every record of both datasets once, with the name of its `dataset`."""
-    return latest_per_key(city_days.both_datasets(weather, energy), RECORD_KEY, "ingested_at")
+
+def distinct_records(rows: DataFrame, *within: str) -> DataFrame:
+    """Every record of `city_days.both_datasets` once. Copies agree in the columns `within`."""
+    return latest_per_key(rows, [*within, *RECORD_KEY], "ingested_at")
+
+
+def record_counts(rows: DataFrame) -> DataFrame:
+    """One row: a dataset's distinct `records`, and how many of them are `scattered` over several dates."""
+    day = F.xxhash64("date")
+    records = rows.groupBy("record_id").agg((F.min(day) != F.max(day)).alias("scattered"))
+    return records.agg(F.count("*").alias("records"), F.count_if("scattered").alias("scattered"))
+
+
+def verdicts(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The `rejected_records`, and without a `reason` one row per curated city-day with the values of both datasets."""
+    records = distinct_records(rows)
+    pairs = newest_pairs(records, limits)
+    curated = pairs.where("curated").withColumn("date", F.col("date").cast("string")).select(*_PAIRED)
+    return rejected_records(records, pairs, limits).unionByName(curated, allowMissingColumns=True)
+
+
+def verdicts_within_days(rows: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The same `verdicts` by sorting alone, for days that each fit a task and records that are not scattered."""
+    records = distinct_records(rows, "date")
+    dataset, curated = F.col("dataset"), F.col("curated").eqNullSafe(True)
+    is_weather = dataset == WEATHER
+    # Demand by rising id, then weather by falling id: the newest records of the two are neighbours.
+    order = Window.partitionBy(*city_days.KEY).orderBy("is_weather", "demand_id", F.desc("record_id"))
+    placed = records.withColumns({"is_weather": is_weather, "demand_id": F.when(~is_weather, F.col("record_id"))})
+
+    def inward(value: Column) -> Column:
+        return F.when(is_weather, F.lag(value).over(order)).otherwise(F.lead(value).over(order))
+
+    pairs_up = F.coalesce(_has_key() & _in_range(limits) & inward(_in_range(limits)), F.lit(False))
+    assessed = placed.withColumns(
+        {
+            "curated": F.when(~inward(dataset).eqNullSafe(dataset), pairs_up),
+            "partner": F.lag(F.struct(*VALUES[ENERGY])).over(order),
+        }
+    )
+    demand = {name: F.when(curated, F.col("partner")[name]).otherwise(F.col(name)) for name in VALUES[ENERGY]}
+    own = {name: F.when(~curated, F.col(name)) for name in records.columns if name not in _PAIRED}
+    reason = F.when(~curated, _reason(limits))
+    rows = assessed.where(is_weather | ~curated).withColumns({**demand, **own, "reason": reason})
+    return rows.select(*dict.fromkeys([*RECORD_KEY, *records.columns]), "reason")
 
 
 def newest_pairs(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -24,8 +67,9 @@ def newest_pairs(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFra
     return city_days.latest_pairs(*sides, "full").withColumn("curated", curated)
 
 
-def curated_days(pairs: DataFrame) -> DataFrame:
-    return city_days.with_features(pairs.where("curated")).select(*CITY_DAY)
+def curated_days(assessed: DataFrame) -> DataFrame:
+    """The city-days among the `verdicts`."""
+    return city_days.with_features(city_days.keyed(assessed.where(F.col("reason").isNull()))).select(*CITY_DAY)
 
 
 def rejected_records(records: DataFrame, pairs: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -38,14 +82,26 @@ def rejected_records(records: DataFrame, pairs: DataFrame, limits: Limits = DEFA
         return F.struct(F.lit(dataset).alias("dataset"), F.col(f"{dataset}_record_id").alias("record_id"))
 
     newest = pairs.select(F.inline(F.array(*map(key_in, DATASETS))), "curated").dropna(subset="record_id")
+    assessed = records.hint("merge").join(newest, RECORD_KEY, "left").where(~F.col("curated").eqNullSafe(True))
+    return assessed.withColumn("reason", _reason(limits)).drop("curated")
+
+
+def _has_key() -> Column:
+    return F.col("city").isNotNull() & is_day(F.col("date"))
+
+
+def _in_range(limits: Limits) -> Column:
     measure = F.coalesce(*MAIN_MEASURE.values())
-    in_range = F.when(F.col("dataset") == WEATHER, limits.plausible_temperature(measure))
-    reason = (
-        F.when(F.col("city").isNull() | ~is_day(F.col("date")), "bad_key")
+    of_weather = F.when(F.col("dataset") == WEATHER, limits.plausible_temperature(measure))
+    return of_weather.otherwise(limits.plausible_demand(measure))
+
+
+def _reason(limits: Limits) -> Column:
+    """Why a record is set aside. `curated` is null unless the record is the newest of its key."""
+    return (
+        F.when(~_has_key(), "bad_key")
         .when(F.col("curated").isNull(), "superseded")
-        .when(measure.isNull(), "missing_measure")
-        .when(~in_range.otherwise(limits.plausible_demand(measure)), "out_of_range")
+        .when(F.coalesce(*MAIN_MEASURE.values()).isNull(), "missing_measure")
+        .when(~_in_range(limits), "out_of_range")
         .otherwise("unmatched")
     )
-    assessed = records.hint("merge").join(newest, RECORD_KEY, "left").where(~F.col("curated").eqNullSafe(True))
-    return assessed.withColumn("reason", reason).drop("curated")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import logging
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from thermogrid.functions.dates import utc_now
 from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days, quarantine
+from thermogrid.operators.by_day import day_by_day
 from thermogrid.session import side_by_side
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import DATASETS
 from thermogrid.sources.stored import DatedTable, store
-from thermogrid.sources.workspace import cached
+from thermogrid.sources.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
@@ -46,18 +49,27 @@ def load_with_quarantine(
     Returns the quarantine as stored, after checking that it and the curated rows account for every record.
     """
     now = utc_now()
-    distinct = quarantine.distinct_records(weather, energy)
     # Each table is read once; both outputs are written from the verdicts on its records.
-    with cached(distinct), cached(quarantine.newest_pairs(distinct, limits)) as pairs:
+    with ExitStack() as stack:
+        tables = [stack.enter_context(spooled(table)) for table in (weather, energy)]
+        counts = [quarantine.record_counts(table).first() for table in tables]
+        records = {dataset: count.records for dataset, count in zip(DATASETS, counts)}
+        rows, by_joins = city_days.both_datasets(*tables), partial(quarantine.verdicts, limits=limits)
+        if any(count.scattered for count in counts):
+            verdicts = by_joins(rows).hint("rebalance", "date")
+        else:
+            by_sorting = partial(quarantine.verdicts_within_days, limits=limits)
+            verdicts = stack.enter_context(day_by_day(by_sorting, rows, on_crowded_days=by_joins))
+        verdicts = stack.enter_context(spooled(verdicts))
 
         def curate() -> int:
-            lake.curated.replace(quarantine.curated_days(pairs).withColumn("processed_at", F.lit(now)))
+            days = quarantine.curated_days(verdicts)
+            lake.curated.replace(days.withColumn("processed_at", F.lit(now)), arranged=True)
             return lake.curated.read().where(F.col("processed_at") == now).count()
 
         def quarantine_the_rest() -> DataFrame:
-            return store(quarantine.rejected_records(distinct, pairs, limits), lake.path("quarantine"))
+            return store(verdicts.where(F.col("reason").isNotNull()), lake.path("quarantine"))
 
-        records = dict(distinct.groupBy("dataset").count().collect())
         curated, set_aside = side_by_side(lake.spark, [curate, quarantine_the_rest])
     quarantined = dict(set_aside.groupBy("dataset").count().collect())
     balance = f"{curated} curated rows and {quarantined} quarantined records, of {records}"
