@@ -36,9 +36,10 @@ def load_city_days(
     """
     # Valid dates sort like their text, so the range reaches the Parquet scan.
     in_range = F.col("date").between(start.isoformat(), end.isoformat())
-    days = city_days.city_days(weather.where(in_range), energy.where(in_range), limits)
+    sides, day = (weather.where(in_range), energy.where(in_range)), F.col("date").try_cast("date")
     stamps = {"processed_at": utc_now(), **stamps}
-    table.replace(days.withColumns({name: F.lit(value) for name, value in stamps.items()}))
+    with day_by_day(partial(city_days.city_days, limits=limits), *sides, day=day) as days:
+        table.replace(days.withColumns({name: F.lit(value) for name, value in stamps.items()}), arranged=True)
 
 
 def load_with_quarantine(
