@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, *then_by: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, *then_by: Column | str) -> DataFrame:
     """One row for each key: that with the highest `version`, and among those the lowest `then_by`.
 
     This is safe for a hot key. Spark plans `row_number() = 1` as a group limit that also runs
@@ -19,3 +19,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, *then_by:
 def newest_of_both(keys: Sequence[str], version: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """The way to merge rows into a table that keeps the highest `version` of each key."""
     return lambda stored, arrived: latest_per_key(stored.unionByName(arrived), keys, version)
+
+
+def newer_than_stored(keys: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
+    """The way to extend a table by each key's newest row, unless that `version` or a higher one `is_stored`."""
+    return lambda rows: latest_per_key(rows, keys, version, F.desc("is_stored")).where(~F.col("is_stored"))

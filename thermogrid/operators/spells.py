@@ -48,13 +48,14 @@ def revised_pieces(pieces: DataFrame, days: DataFrame) -> DataFrame:
     Only the pieces that hold such a date are taken apart. Pieces end with the year, so that a year
     can be revised on its own.
     """
-    end_date, changed = F.col("end_date"), days.select(F.col("city").alias("of_city"), F.col("end_date").alias("date"))
-    holds = (F.col("city") == F.col("of_city")) & F.datediff(end_date, "date").between(0, F.col("days") - 1)
-    each_date = F.explode(F.sequence(F.date_sub(end_date, F.col("days") - 1), end_date))
-    apart = pieces.join(changed, holds, "left_semi").withColumn("end_date", each_date).withColumn("days", F.lit(1))
-    versions = apart.withColumn("version", F.lit(0)).unionByName(days.withColumn("version", F.lit(1)))
-    revised = latest_per_key(versions, ["city", "end_date"], "version").drop("version")
-    spans = pieces.join(changed, holds, "left_anti").unionByName(revised)
+    end_date, length, holds = F.col("end_date"), F.col("days"), F.col("holds")
+    # A city has at most two rows per date, and all the steps below share one shuffle by city.
+    versions = pieces.withColumn("version", F.lit(0)).unionByName(days.withColumn("version", F.lit(1)))
+    last_change = F.max(F.when(F.col("version") == 1, end_date)).over(Window.partitionBy("city").orderBy(end_date))
+    marked = versions.withColumn("holds", F.datediff(end_date, last_change) < length)
+    apart = marked.withColumn("back", F.explode(F.sequence(F.lit(0), F.when(holds, length - 1).otherwise(0))))
+    apart = apart.withColumns({"end_date": F.date_sub(end_date, "back"), "days": F.when(holds, 1).otherwise(length)})
+    spans = latest_per_key(apart, ["city", "end_date"], "version")
     return _joined_up(spans, F.year(end_date)).select(*pieces.columns)
 
 

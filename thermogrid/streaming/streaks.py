@@ -1,10 +1,10 @@
 """Each city's running heat wave or cold snap, from the weather stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.operators import city_days, spells
-from thermogrid.operators.latest import latest_per_key, newest_of_both
+from thermogrid.operators.latest import latest_per_key, newer_than_stored
 from thermogrid.sources.merged import MergedTable
 from thermogrid.sources.schemas import Schema
 from thermogrid.sources.stored import BatchLog
@@ -43,19 +43,23 @@ class CityStreaks(StreamingJob):
 
     @property
     def pieces(self) -> MergedTable:
-        partitions = {"bucket": F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS)), "year": F.year("end_date")}
+        partitions = {"bucket": _bucket(), "year": F.year("end_date")}
         return MergedTable(self.lake.spark, self._path("pieces"), _PIECE, partitions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days, pieces = self._state("days", _DAY), self.pieces
-        with cached(city_days.current_records(batch.select(*_DAY))) as arrived:
-            current = days.read(days.merge(arrived, newest_of_both(city_days.KEY, "record_id")))
-            changed = current.join(arrived, list(city_days.KEY), "left_semi")
-            touched = pieces.merge(spells.single_days(changed), spells.revised_pieces)
-            of_buckets = pieces.read({folder.split("/")[0] for folder in touched})
-            states = spells.streak_states(of_buckets.join(arrived.select("city").distinct(), "city", "left_semi"))
+        days, pieces = self._state("days", {**_DAY, "batch_id": "bigint"}), self.pieces
+        arrived = city_days.keyed(batch.select(*_DAY)).withColumn("batch_id", F.lit(batch_id))
+        known = days.read(days.extend(arrived, newer_than_stored(city_days.KEY, "record_id")))
+        pieces.merge(spells.single_days(known.where(F.col("batch_id") == batch_id)), spells.revised_pieces)
+        with cached(arrived.select("city").distinct()) as cities:
+            buckets = [f"bucket={bucket}" for (bucket,) in cities.select(_bucket()).distinct().collect()]
+            states = spells.streak_states(pieces.read(buckets).join(cities, "city", "left_semi"))
             self.updates.record(states, batch_id)
 
     def result(self) -> DataFrame:
         latest = latest_per_key(self.updates.read(), ["city"], "batch_id")
         return latest.where(F.col("last_date").isNotNull()).select(*_STATE)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS))
