@@ -99,3 +99,6 @@ STANDARD_REPORTS: tuple[Callable[[DataFrame], DataFrame], ...] = (
     top_extreme_days,
     annual_demand,
 )
+
+# The standard reports that sort city-days one by one.
+LISTINGS = (demand_ranking, days_by_temperature, extreme_weather_days)

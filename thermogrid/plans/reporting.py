@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thermogrid.models import forecast, load_shapes, stress
 from thermogrid.operators import reports, sketches
-from thermogrid.session import side_by_side
+from thermogrid.session import in_small_tasks, side_by_side
 from thermogrid.sources import catalog
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.stored import local_frame, store
@@ -25,12 +25,18 @@ def run_reports(lake: Lake, table_name: str | None = None) -> DataFrame:
     days = lake.spark.table(catalog.publish(lake.curated, table_name))
 
     def run(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = store(report(days), lake.path("reports", report.__name__))
+        stored = store(report(days), lake.path("reports", report.__name__), compression="zstd")
         size = stored.agg(F.count("*").alias("result_rows"), F.count_distinct("city").alias("cities"))
         return size.select(F.lit(report.__name__).alias("report"), "*")
 
-    sizes = side_by_side(lake.spark, [partial(run, report) for report in reports.STANDARD_REPORTS])
-    return reduce(DataFrame.unionByName, sizes)
+    def run_all(chosen: Sequence[Callable[[DataFrame], DataFrame]]) -> dict[Callable, DataFrame]:
+        return dict(zip(chosen, side_by_side(lake.spark, [partial(run, report) for report in chosen])))
+
+    # A sort spills in a large task, whereas a summary shuffles the less, the more days a task reads.
+    with in_small_tasks(lake.spark):
+        sizes = run_all(reports.LISTINGS)
+    sizes |= run_all([report for report in reports.STANDARD_REPORTS if report not in sizes])
+    return reduce(DataFrame.unionByName, (sizes[report] for report in reports.STANDARD_REPORTS))
 
 
 def report_coverage(lake: Lake, records: DataFrame) -> DataFrame:
