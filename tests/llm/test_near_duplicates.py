@@ -109,6 +109,20 @@ def test_distant_relatives_of_a_large_class_are_not_aligned_with_all_its_members
     assert found == [0] * 400 + list(range(400, 600)) and sum(pair_counts) < 10 * len(found)
 
 
+def test_near_copies_behind_a_stranger_in_their_bucket_are_merged_without_forming_all_pairs(spark, monkeypatch):
+    aligned, pair_counts = near_duplicates._aligned, []
+    monkeypatch.setattr(near_duplicates, "_aligned", lambda *it: pair_counts.append(it[0].count()) or aligned(*it))
+    method, shared = OrderMinHash(bands=1, samples=1), made_up_words(300, 5)
+    candidates = [shared + made_up_words(200, seed) for seed in range(10, 40)]
+    keys = method.band_keys(*shingles.hashes(pa.array(map(" ".join, [shared, *candidates]))))[:, 0]
+    stranger, base = [words for words, key in zip(candidates, keys[1:]) if key == keys[0]][:2]
+    copies = [[*base, f"own{number}"] for number in range(150)]
+    own_keys = method.band_keys(*shingles.hashes(pa.array(map(" ".join, copies))))[:, 0]
+    copies = [words for words, key in zip(copies, own_keys) if key == keys[0]]
+    found = in_order(find_near_duplicates(documents(spark, map(" ".join, [stranger, *copies])), method))
+    assert [row.class_id for row in found] == [0] + [1] * len(copies) and sum(pair_counts) < 5 * len(found)
+
+
 def test_one_row_of_each_class_stays(spark):
     a, b = (" ".join(made_up_words(60, seed)) for seed in (1, 2))
     docs = documents(spark, [a, a, a + " more", b, b, None, "", a], [5, 5, 7, -3, 2**62, 8, 9, None])

@@ -6,6 +6,7 @@
 3. A bucket whose other members now lie in several classes is unsettled: they may share just a
    passage, or be copies too distant to count. Such members are not paired up by bucket. The exact
    filter in `rare_shingles` picks the few pairs that could still be near, and those are aligned.
+   Where many documents meet, each first tries one representative, which merges most classes early.
 
 So any two near copies that share a bucket end up in one class, however large the bucket is.
 """
@@ -22,7 +23,7 @@ from thermogrid.llm import batches, shingles
 from thermogrid.llm.classes import classes_of, mixed_groups
 from thermogrid.llm.corpus import texts_of
 from thermogrid.llm.order_minhash import OrderMinHash
-from thermogrid.llm.rare_shingles import pairs_across_classes
+from thermogrid.llm.rare_shingles import likeliest_pairs, pairs_across_classes, rarest_shingles
 from thermogrid.llm.spreading import broadcast_if_small, salted_join, stored, with_group
 
 ALIGNMENTS_PER_PART = 64
@@ -67,8 +68,11 @@ def _classified(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataF
     near = stored(_aligned(compared.where("doc_id != other"), sequences, method), "first-links")
     unsettled = _unsettled(members.where("doc_id != other"), classes_of(near))
     if not unsettled.isEmpty():
-        pairs = pairs_across_classes(sequences.join(broadcast_if_small(unsettled), "doc_id"), method.similarity)
-        near = near.union(stored(_aligned(pairs, sequences, method), "further-links"))
+        rarest = rarest_shingles(sequences.join(broadcast_if_small(unsettled), "doc_id"), method.similarity)
+        if not (likeliest := likeliest_pairs(rarest)).isEmpty():
+            near = near.union(stored(_aligned(likeliest, sequences, method), "likeliest-links"))
+            rarest = stored(_with_class(rarest.drop("class_id"), classes_of(near)), "merged-shingles")
+        near = near.union(stored(_aligned(pairs_across_classes(rarest), sequences, method), "further-links"))
     return documents, classes_of(exact.union(near))
 
 
@@ -130,9 +134,13 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> Da
     return both.mapInArrow(verify, "doc_id long, other long")
 
 
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    found = rows.join(broadcast_if_small(classes), "doc_id", "left")
+    return found.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The `doc_id` and `class_id` of the members of those buckets that hold more than one class."""
-    members = members.join(broadcast_if_small(classes), "doc_id", "left")
-    members = members.select("bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    members = _with_class(members.select("bucket", "doc_id"), classes)
     within = with_group(members, mixed_groups(members, "bucket"), "bucket", spread_by="doc_id")
     return stored(within.select("doc_id", "class_id").distinct(), "unsettled")

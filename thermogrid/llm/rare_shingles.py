@@ -18,29 +18,53 @@ from thermogrid.llm.classes import mixed_groups
 from thermogrid.llm.spreading import stored, with_group
 
 _SLICE_BYTES = 1 << 20
+_FEW_DOCUMENTS = 8
+_FIT = "least(to_go, other_to_go) >= greatest(needed, other_needed)"
 
 
-def pairs_across_classes(sequences: DataFrame, similarity: float) -> DataFrame:
-    """A stored table `(doc_id, other)` with every pair from two classes that shares this much of the longer one.
+def rarest_shingles(sequences: DataFrame, similarity: float) -> DataFrame:
+    """A stored table of the shingles at which a document can first meet a near one of another class.
 
-    Takes `doc_id`, `class_id` and the `sequence` of shingle hashes. No pair within a class is formed.
+    Takes `doc_id`, `class_id` and the `sequence` of shingle hashes. The table stays valid when classes merge.
     """
     uses = _spelled_out(sequences, similarity)
     # A shingle that only one class has joins nothing. Such shingles count as the rarest, and need no rank.
     shared = with_group(uses, mixed_groups(uses, "shingle"), "shingle", spread_by="doc_id")
     to_go = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle"))
-    rarest = stored(shared.withColumn("to_go", to_go).where("to_go >= needed").drop("n_rows"), "rarest-shingles")
+    return stored(shared.withColumn("to_go", to_go).where("to_go >= needed").drop("n_rows"), "rarest-shingles")
 
+
+def likeliest_pairs(rarest: DataFrame) -> DataFrame:
+    """A stored table `(doc_id, other)` that pairs the documents at a busy shingle with one representative.
+
+    That is the member of the largest class there with the most shared shingles to spare. Classes that
+    these pairs merge need not be compared member by member.
+    """
+    member = F.struct((F.col("to_go") - F.col("needed")).alias("spare"), "doc_id", "class_id", "to_go", "needed")
+    hosts = rarest.groupBy("shingle", "class_id").agg(F.count("*").alias("n_rows"), F.max(member).alias("best"))
+    host = F.max(F.struct("n_rows", "best")).alias("host")
+    largest = hosts.groupBy("shingle").agg(host, F.sum("n_rows").alias("n_rows"))
+    busy = largest.where(F.col("n_rows") > F.greatest("host.n_rows", F.lit(_FEW_DOCUMENTS)))
+    facts = (F.col(f"host.best.{name}").alias(f"other_{name}") for name in ("doc_id", "class_id", "to_go", "needed"))
+    representatives = stored(busy.select("shingle", "n_rows", *facts), "representatives")
+    pairs = with_group(rarest, representatives, "shingle", spread_by="doc_id")
+    return _stored_pairs(pairs.where(f"class_id != other_class_id AND {_FIT}"), "likeliest-pairs")
+
+
+def pairs_across_classes(rarest: DataFrame) -> DataFrame:
+    """A stored table `(doc_id, other)` with every pair from two classes that could be near. None is within a class."""
     # At a shingle, the documents of a smaller class visit each larger class that has a possible partner for them.
     hosts = rarest.groupBy("shingle", "class_id").agg(
         F.struct(F.count("*"), "class_id").alias("size"), F.max("to_go").alias("to_go"), F.min("needed").alias("needed")
     )
-    fit = "least(to_go, other_to_go) >= greatest(needed, other_needed)"
-    meetings = hosts.join(_as_other(hosts), "shingle").where(f"other_size < size AND {fit}")
+    meetings = hosts.join(_as_other(hosts), "shingle").where(f"other_size < size AND {_FIT}")
     visitors = meetings.select(*hosts.columns, "other_class_id").join(_as_other(rarest), ["shingle", "other_class_id"])
-    visitors = visitors.where(fit).select("shingle", "class_id", "other_doc_id", "other_to_go", "other_needed")
-    pairs = rarest.join(visitors, ["shingle", "class_id"]).where(fit)
-    return stored(pairs.select("doc_id", F.col("other_doc_id").alias("other")).distinct(), "further-pairs")
+    visitors = visitors.where(_FIT).select("shingle", "class_id", "other_doc_id", "other_to_go", "other_needed")
+    return _stored_pairs(rarest.join(visitors, ["shingle", "class_id"]).where(_FIT), "further-pairs")
+
+
+def _stored_pairs(pairs: DataFrame, purpose: str) -> DataFrame:
+    return stored(pairs.select("doc_id", F.col("other_doc_id").alias("other")).distinct(), purpose)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
