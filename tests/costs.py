@@ -11,7 +11,7 @@ from tests.building import matched
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the rows `shuffled` and `written`, and the most `tasks` of a stage."""
+    """After the block, the counter has the rows `read`, `shuffled` and `written`, and the most `tasks` of a stage."""
     context, costs = spark.sparkContext._jsc.sc(), Counter()
 
     def last_stage() -> int:
@@ -25,6 +25,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         if stage:
             totals = context.statusStore().lastStageAttempt(stage.stageId)
             costs.update(shuffled=totals.shuffleWriteRecords(), written=totals.outputRecords())
+            costs["read"] += totals.inputRecords()
             costs["tasks"] = max(costs["tasks"], totals.numCompleteTasks())
 
 

@@ -1,6 +1,10 @@
-from tests.building import at, sorted_rows, table, weather
+import pytest
+
+from tests.building import at, day, energy, history, sorted_rows, table, weather
 from tests.costs import many_cities, measured
+from thermogrid.operators import by_day
 from thermogrid.plans.late_records import MergedCityDays
+from thermogrid.sources.stored import store
 
 
 def test_records_are_shuffled_once_however_many_loads_correct_their_month(spark, lake):
@@ -10,3 +14,43 @@ def test_records_are_shuffled_once_however_many_loads_correct_their_month(spark,
         loads = MergedCityDays(lake).merge(on_time.union(table(spark, "raw_weather", late)), demand)
     assert sorted_rows(loads, "updated", "table_rows") == [(0, 500), (1, 500), (1, 500)]
     assert 1000 <= costs["shuffled"] < 1200
+
+
+def test_a_record_is_read_to_count_it_to_journal_it_and_to_merge_it(spark, lake):
+    sides = many_cities(spark, 500, "2024-01-10")
+    sides = [store(side, lake.path("history", str(number))) for number, side in enumerate(sides)]
+    with measured(spark) as costs:
+        loads = MergedCityDays(lake).merge(*sides)
+    assert sorted_rows(loads, "table_rows") == [(500,)]
+    # Each of the 500 versions is read twice more: to count the changes and to publish it.
+    assert 4000 <= costs["read"] < 4100
+
+
+@pytest.mark.parametrize(("most_rows", "routes"), [(5, [5]), (4, [0, 5])])
+def test_earlier_loads_count_towards_a_crowded_day(spark, lake, monkeypatch, most_rows, routes):
+    on_time, demand = many_cities(spark, 2, "2024-01-10")
+    late = table(spark, "raw_weather", [weather("c0", "2024-01-10", 60.0, record_id=9, ingested_at=at("2024-02-11"))])
+    merged, versions, routed = MergedCityDays(lake), MergedCityDays._versions, []
+    merged.merge(on_time, demand)
+
+    def counted(self, journal):
+        routed.append(journal.count())
+        return versions(self, journal)
+
+    monkeypatch.setattr(MergedCityDays, "_versions", counted)
+    monkeypatch.setattr(by_day, "MOST_ROWS_OF_A_WHOLE_DAY", most_rows)
+    assert sorted_rows(merged.merge(on_time.union(late), demand), "updated", "table_rows") == [(0, 2), (1, 2)]
+    assert routed == routes
+
+
+def test_a_load_of_only_unusable_records_is_logged_and_repeats_change_nothing(spark, lake):
+    ash = weather("Ash", "2024-01-10", 50.0, record_id=1)
+    # Made up for the test: none of these has both a city and a valid date.
+    keys = {2: (None, "2024-01-10"), 3: ("Ash", None), 4: ("Ash", "2024-1-10"), 5: ("Ash", "9999999-01-10")}
+    unusable = [
+        weather(city, date, 60.0, record_id=month, folder_date=day("2024-01-10"), ingested_at=at(f"2024-0{month}-11"))
+        for month, (city, date) in keys.items()
+    ]
+    sides = history(spark, [ash, ash, *unusable], [energy("Ash", "2024-01-10", 1.0, record_id=1)] * 2)
+    idle = [(f"2024-0{month}-01", 0, 0, 0, 1) for month in keys]
+    assert sorted_rows(MergedCityDays(lake).merge(*sides)) == [("2024-01-01", 1, 0, 0, 1), *idle]

@@ -1,5 +1,7 @@
-from tests.building import energy, files_under, history
+from tests.building import day, energy, files_under, history, sorted_rows, weather
 from tests.costs import many_cities, measured
+from thermogrid.operators import by_day
+from thermogrid.sources.stored import store
 from thermogrid.streaming.matching import RecordMatching, measured_records
 
 
@@ -11,3 +13,53 @@ def test_a_late_record_rewrites_none_of_the_stored_ones(spark, lake):
         job.apply(measured_records(*history(spark, [], [energy("c0", "2024-01-01", 2.0, record_id=999)] * 2)), 1)
     assert costs["written"] == 2 and before < files_under(lake.root)
     assert job.result().count() == 201
+
+
+def test_a_batch_is_read_twice_to_store_it_and_three_times_to_pair_it(spark, lake):
+    sides = many_cities(spark, 500, "2024-01-01")
+    sides = [store(side, lake.path("feed", str(number))) for number, side in enumerate(sides)]
+    job = RecordMatching(lake)
+    with measured(spark) as costs:
+        job.apply(measured_records(*sides), 0)
+    assert costs["read"] < 5100 and job.result().count() == 500
+
+
+def test_days_that_can_gain_no_pair_stay_out_of_the_join(spark, lake):
+    waiting = [weather(f"c{number}", "2024-01-02", 50.0) for number in range(500)]
+    sides = history(spark, [*waiting, weather("Ash", "2024-01-01", 50.0)], [energy("Ash", "2024-01-01", 1.0)])
+    job = RecordMatching(lake)
+    with measured(spark) as costs:
+        job.apply(measured_records(*sides), 0)
+    assert costs["shuffled"] < 1100 and sorted_rows(job.result(), "city") == [("Ash",)]
+
+
+def test_odd_records_pair_as_usual_beside_a_hot_key_on_a_crowded_day(spark, lake, monkeypatch):
+    monkeypatch.setattr(by_day, "MOST_ROWS_OF_A_WHOLE_DAY", 100)
+    first, second, hot = "2024-01-01", "2024-01-02", "2024-01-03"
+
+    def unusable(record) -> list[dict]:
+        # Made up for the test: each record lacks something that a pair needs.
+        return [
+            record(None, first, 1.0, record_id=10),
+            record("Ash", first, None, record_id=11),
+            record("Ash", first, 1.0, record_id=12, ingested_at=None),
+            record("Ash", None, 1.0, record_id=13, folder_date=day(first)),
+            record("Ash", "2024-1-1", 1.0, record_id=14, folder_date=day(first)),
+        ]
+
+    def corrections(record) -> list[dict]:
+        return [record("Yew", hot, 1.0, record_id=100 + number) for number in range(300)]
+
+    ash, oak = weather("Ash", first, 50.0, record_id=1), energy("Oak", second, 1.0, record_id=2)
+    batches = [
+        ([ash, ash, *unusable(weather)], [oak, *corrections(energy)]),
+        ([], []),
+        (
+            [ash, weather("Oak", second, 50.0, record_id=2), *corrections(weather)],
+            [oak, energy("Ash", first, 1.0, record_id=1), *unusable(energy)],
+        ),
+    ]
+    job = RecordMatching(lake)
+    for batch_id, batch in enumerate(batches):
+        job.apply(measured_records(*history(spark, *batch)), batch_id)
+    assert sorted_rows(job.result().groupBy("city").count()) == [("Ash", 1), ("Oak", 1), ("Yew", 90_000)]

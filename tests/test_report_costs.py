@@ -1,5 +1,6 @@
-from tests.building import sorted_rows
-from tests.costs import many_cities
+from tests.building import energy, history, rows_of, sorted_rows, weather
+from tests.costs import many_cities, measured
+from thermogrid.operators import reports
 from thermogrid.plans import loading, reporting
 from thermogrid.session import TASK_BYTES
 
@@ -16,3 +17,32 @@ def test_only_the_listings_are_sorted_in_small_tasks(spark, lake, monkeypatch):
     loading.load_city_days(lake.curated, *many_cities(spark, 5, "2024-01-01"))
     assert sorted_rows(reporting.run_reports(lake), "result_rows") == [(0,)] * 2 + [(5,)] * 6
     assert small == {"demand_ranking", "days_by_temperature", "extreme_weather_days"}
+
+
+def test_the_profiles_share_a_scan_and_the_top_days_come_from_the_listed_ones(spark, lake):
+    means = {f"c{number}": 50.0 if number else 90.0 for number in range(500)}
+    observed = [weather(city, "2024-01-01", mean) for city, mean in means.items()]
+    loading.load_city_days(lake.curated, *history(spark, observed, [energy(city, "2024-01-01", 1.0) for city in means]))
+    with measured(spark) as costs:
+        sizes = reporting.run_reports(lake)
+    # Each of the three listings reads the table twice to sort it, and each of the three groupings once.
+    assert 9 * 500 <= costs["read"] < 9 * 500 + 100
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_shared_results_agree_with_the_table_on_odd_records(spark, lake):
+    # Made up for the test: both thresholds, a missing mean and a missing city, each of them twice.
+    means = list(enumerate({"Ash": 80.0, "Elm": 32.0, "Oak": 50.0, "Yew": None, None: 90.0}.items())) * 2
+    dates = {"2023-12-31": 0, "2024-01-01": 10}
+    sides = history(
+        spark,
+        [weather(city, date, mean, record_id=dates[date] + n) for date in dates for n, (city, mean) in means],
+        [energy(city, date, 1.5, record_id=dates[date] + n) for date in dates for n, (city, _) in means],
+    )
+    loading.load_city_days(lake.curated, *sides)
+    sizes = rows_of(reporting.run_reports(lake))
+    assert [name for name, _, _ in sizes] == [report.__name__ for report in reports.STANDARD_REPORTS]
+    assert [size[1:] for size in sizes] == [(6, 3), (6, 3), (3, 3), (4, 2), (3, 3), (3, 3), (4, 2), (6, 3)]
+    for report in reports.STANDARD_REPORTS:
+        stored = spark.read.parquet(lake.path("reports", report.__name__))
+        assert sorted_rows(stored) == sorted_rows(report(lake.curated.read()))

@@ -29,17 +29,24 @@ def days_by_temperature(days: DataFrame) -> DataFrame:
     return days.select("city", "date", "temp_mean_f", "avg_demand_mwh", category).orderBy("temp_mean_f", "city", "date")
 
 
-def city_summary(days: DataFrame) -> DataFrame:
-    """Per city, its number of days, their means, the highest daily demand and the lowest daily temperature."""
+def city_figures(days: DataFrame) -> DataFrame:
+    """One row per city, from which both profiles are drawn. While it is cached, they share a scan of the days."""
     return days.groupBy("city").agg(
         F.count("*").alias("days"),
         F.avg("temp_mean_f").alias("avg_temp"),
         F.avg("avg_demand_mwh").alias("avg_demand"),
         F.max("avg_demand_mwh").alias("peak_demand"),
         F.min("temp_mean_f").alias("coldest_day"),
+        mean_half_up(F.col("temp_mean_f"), 1).alias("rounded_temp"),
+        mean_half_up(F.col("avg_demand_mwh"), 0).alias("rounded_demand"),
     )
 
 
+def city_summary(days: DataFrame) -> DataFrame:
+    """Per city, its number of days, their means, the highest daily demand and the lowest daily temperature."""
+    return city_figures(days).drop("rounded_temp", "rounded_demand")
+
+
 def city_profile(days: DataFrame) -> DataFrame:
     """The cities' summaries, highest mean demand first."""
     return city_summary(days).drop("days").orderBy(F.desc("avg_demand"), "city")
@@ -55,11 +62,12 @@ def extreme_weather_days(days: DataFrame) -> DataFrame:
 
 def city_profile_rounded(days: DataFrame) -> DataFrame:
     """`city_profile` for print: temperatures to one place, demand to none."""
-    profile = days.groupBy("city").agg(
-        mean_half_up(F.col("temp_mean_f"), 1).alias("avg_temp_f"),
-        mean_half_up(F.col("avg_demand_mwh"), 0).alias("avg_demand_mwh"),
-        F.round(F.max("avg_demand_mwh"), 0).alias("peak_demand_mwh"),
-        F.round(F.min("temp_mean_f"), 1).alias("coldest_day_f"),
+    profile = city_figures(days).select(
+        "city",
+        F.col("rounded_temp").alias("avg_temp_f"),
+        F.col("rounded_demand").alias("avg_demand_mwh"),
+        F.round("peak_demand", 0).alias("peak_demand_mwh"),
+        F.round("coldest_day", 1).alias("coldest_day_f"),
     )
     return profile.orderBy(F.desc("avg_demand_mwh"), "city")
 

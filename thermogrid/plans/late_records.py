@@ -17,7 +17,7 @@ from thermogrid.sources.folders import Grain, period_start
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, VALUES, WEATHER, Schema
 from thermogrid.sources.stored import DatedTable, Journal, Log
-from thermogrid.sources.workspace import spooled
+from thermogrid.sources.workspace import cached, spooled
 
 logger = logging.getLogger(__name__)
 
@@ -75,16 +75,25 @@ class MergedCityDays:
         load_month = dates.month_start(dates.utc_date(F.col("ingested_at")))
         records = city_days.both_datasets(weather, energy).withColumn("load_month", load_month).where(is_due)
 
-        if due := inventory.distinct_days(records, "load_month"):
-            # The history is scanned once, however many loads are due. Months are too few to need a shuffle.
-            with in_small_tasks(self.lake.spark):
-                self._journal.record(city_days.keyed(records), F.col("load_month"), arranged=self.grain == "month")
-            journal = self._journal.read(self._journal.touched_by(*(load.isoformat() for load in due)))
-            with day_by_day(self._versions, journal) as versions, spooled(versions, "period") as versions:
-                self._apply(due, versions, last.table_rows if last else 0)
+        # One count, bounded by the calendar, tells both which loads are due and which days are crowded.
+        per_day = records.groupBy("load_month", F.col("date").try_cast("date").alias("date")).count().coalesce(1)
+        with cached(per_day):
+            if due := inventory.distinct_days(per_day, "load_month"):
+                self._load(due, records, per_day.dropna(subset="date"), last.table_rows if last else 0)
         # An entry whose append was killed half-way can surface beside that of the repeated load.
         return self.loads.read().distinct()
 
+    def _load(self, due: list[dt.date], records: DataFrame, per_day: DataFrame, table_rows: int) -> None:
+        """Journal the records of the loads that are due, whose `count` is known `per_day`, and apply those loads."""
+        # One write journals all loads, however many are due. Months are too few to need a shuffle.
+        with in_small_tasks(self.lake.spark):
+            self._journal.record(city_days.keyed(records), F.col("load_month"), arranged=self.grain == "month")
+        batches = [load.isoformat() for load in due]
+        journal = self._journal.read(self._journal.touched_by(*batches))
+        tallies = [per_day, journal.where(~F.col("batch").isin(batches)).withColumn("count", F.lit(1))]
+        with day_by_day(self._versions, journal, tallies=tallies) as versions, spooled(versions, "period") as versions:
+            self._apply(due, versions, table_rows)
+
     def _apply(self, due: list[dt.date], versions: DataFrame, table_rows: int) -> None:
         """Bring the table to its state after each load in turn. Only counts per load and period are collected."""
         changes = _count_changes(versions).collect()

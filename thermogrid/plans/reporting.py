@@ -2,12 +2,13 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermogrid.functions import temperature
 from thermogrid.models import forecast, load_shapes, stress
 from thermogrid.operators import reports, sketches
 from thermogrid.session import in_small_tasks, side_by_side
@@ -23,20 +24,42 @@ def run_reports(lake: Lake, table_name: str | None = None) -> DataFrame:
     """Publish the curated table for SQL, store each standard report in its own folder and count what was stored."""
     # Not cached: each report reads few of the columns, and the table may dwarf the cluster's memory.
     days = lake.spark.table(catalog.publish(lake.curated, table_name))
+    stored: dict[Callable, DataFrame] = {}
 
-    def run(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = store(report(days), lake.path("reports", report.__name__), compression="zstd")
-        size = stored.agg(F.count("*").alias("result_rows"), F.count_distinct("city").alias("cities"))
-        return size.select(F.lit(report.__name__).alias("report"), "*")
+    def run(report: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        return store(report(rows), lake.path("reports", report.__name__), compression="zstd")
 
-    def run_all(chosen: Sequence[Callable[[DataFrame], DataFrame]]) -> dict[Callable, DataFrame]:
-        return dict(zip(chosen, side_by_side(lake.spark, [partial(run, report) for report in chosen])))
+    def run_all(inputs: Mapping[Callable, DataFrame]) -> None:
+        steps = [partial(run, report, rows) for report, rows in inputs.items()]
+        stored.update(zip(inputs, side_by_side(lake.spark, steps)))
 
     # A sort spills in a large task, whereas a summary shuffles the less, the more days a task reads.
     with in_small_tasks(lake.spark):
-        sizes = run_all(reports.LISTINGS)
-    sizes |= run_all([report for report in reports.STANDARD_REPORTS if report not in sizes])
-    return reduce(DataFrame.unionByName, (sizes[report] for report in reports.STANDARD_REPORTS))
+        run_all(dict.fromkeys(reports.LISTINGS, days))
+    # The table's hot and cold days have just been listed, so the top ones need no further scan of it.
+    mean = F.col("temp_mean_f")
+    flags = {"is_hot_day": temperature.is_hot(mean), "is_cold_day": temperature.is_cold(mean)}
+    others = {report: days for report in reports.STANDARD_REPORTS if report not in stored}
+    others[reports.top_extreme_days] = stored[reports.extreme_weather_days].withColumns(flags)
+    with cached(reports.city_figures(days)):
+        run_all(others)
+    return _sizes(lake.spark, {report.__name__: stored[report] for report in reports.STANDARD_REPORTS})
+
+
+def _sizes(spark: SparkSession, results: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and distinct cities of each result, in the given order, counted in one aggregation."""
+    rows = [
+        result.select(F.lit(position).alias("position"), "city", F.lit(True).alias("is_row"))
+        for position, result in enumerate(results.values())
+    ]
+    # A placeholder for each result keeps the empty ones in the count.
+    placeholders = spark.range(len(results), numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    everything = reduce(DataFrame.unionByName, rows).unionByName(placeholders, allowMissingColumns=True)
+    sizes = everything.groupBy("position").agg(
+        F.count("is_row").alias("result_rows"), F.count_distinct("city").alias("cities")
+    )
+    report = F.lit(list(results))[F.col("position")].alias("report")
+    return sizes.coalesce(1).sortWithinPartitions("position").select(report, "result_rows", "cities")
 
 
 def report_coverage(lake: Lake, records: DataFrame) -> DataFrame:

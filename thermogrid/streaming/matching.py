@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from thermogrid.functions.dates import is_among
 from thermogrid.operators import city_days
 from thermogrid.operators.inventory import distinct_days
-from thermogrid.operators.skew import balanced_join, hot_key_grids
+from thermogrid.operators.skew import MIN_PAIRS_PER_TASK, balanced_join, hot_key_grids
 from thermogrid.sources.schemas import ENERGY, MAIN_MEASURE, WEATHER, Schema
+from thermogrid.sources.workspace import cached
 from thermogrid.streaming.job import StreamingJob
 
 _RECORD: Schema = {
@@ -69,9 +70,14 @@ def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
 
     New weather meets all demand, and old weather only new demand. A busy key is spread over tasks.
     """
+    with cached(_outlook_by_day(records).coalesce(1)) as days:
+        new_weather_pairs, old_weather_pairs, is_busy = (
+            is_among("date", distinct_days(days.where(fact), "date"))
+            for fact in ("new_weather_pairs", "old_weather_pairs", "is_busy")
+        )
 
-    def side(dataset: str, *columns: Column) -> DataFrame:
-        return records.where(F.col("dataset") == dataset).select(
+    def side(dataset: str, can_pair: Column, *columns: Column) -> DataFrame:
+        return records.where((F.col("dataset") == dataset) & can_pair).select(
             "city",
             "date",
             F.col("measure").alias(MAIN_MEASURE[dataset]),
@@ -81,10 +87,11 @@ def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
         )
 
     is_new = F.col("is_new")
-    weather = side(WEATHER, is_new.alias("weather_is_new"))
-    has_old_weather = is_among("date", distinct_days(weather.where(~F.col("weather_is_new")), "date"))
-    meets = F.when(is_new & has_old_weather, F.lit([True, False])).otherwise(F.lit([True]))
-    energy = side(ENERGY, F.explode(meets).alias("weather_is_new"))
+    has_demand = (is_new & new_weather_pairs) | (~is_new & old_weather_pairs)
+    weather = side(WEATHER, has_demand, is_new.alias("weather_is_new"))
+    meets_new, meets_old = new_weather_pairs, is_new & old_weather_pairs
+    meets = F.when(meets_new & meets_old, F.lit([True, False])).otherwise(F.array(meets_new))
+    energy = side(ENERGY, meets_new | meets_old, F.explode(meets).alias("weather_is_new"))
 
     # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
     lag = max_lag // dt.timedelta(microseconds=1)
@@ -94,7 +101,32 @@ def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
     weather = weather.withColumn("stretch", F.explode(in_reach))
     energy = energy.withColumn("stretch", F.floor(energy_at / stretch))
     keys = ["date", "city", "stretch", "weather_is_new"]
-    is_even = hot_key_grids(weather, energy, keys).isEmpty()
-    pairs = weather.hint("merge").join(energy, keys) if is_even else balanced_join(weather, energy, keys)
+    busy = weather.where(is_busy), energy.where(is_busy)
+    if hot_key_grids(*busy, keys).isEmpty():
+        pairs = weather.hint("merge").join(energy, keys)
+    else:
+        quiet_pairs = weather.where(~is_busy).hint("merge").join(energy.where(~is_busy), keys)
+        pairs = quiet_pairs.unionByName(balanced_join(*busy, keys))
     matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
     return pairs.where(F.abs(weather_at - energy_at) <= lag).withColumn("matched_at", matched_at).select(*_PAIR)
+
+
+def _outlook_by_day(records: DataFrame) -> DataFrame:
+    """Per date, whether its new and its old weather may gain a pair, and whether it may hold a hot key.
+
+    Cities go by a hash, which keeps the groups narrow. A collision can turn a no into a yes, but never the reverse.
+    """
+    is_weather, is_new = F.col("dataset") == WEATHER, F.col("is_new")
+    cities = records.groupBy("date", F.hash("city")).agg(
+        F.count("*").alias("records"),
+        F.bool_or(is_weather & is_new).alias("new_weather"),
+        F.bool_or(is_weather & ~is_new).alias("old_weather"),
+        # Null for a city without any demand.
+        F.bool_or(F.when(~is_weather, is_new)).alias("new_demand"),
+    )
+    most_pairs = (F.max("records") / 2) ** 2
+    return cities.groupBy("date").agg(
+        F.bool_or(F.col("new_weather") & F.col("new_demand").isNotNull()).alias("new_weather_pairs"),
+        F.bool_or(F.col("old_weather") & F.col("new_demand")).alias("old_weather_pairs"),
+        (most_pairs > MIN_PAIRS_PER_TASK).alias("is_busy"),
+    )
