@@ -1,3 +1,5 @@
+from itertools import product
+
 from tests.building import day, energy, files_under, history, sorted_rows, weather
 from tests.costs import many_cities, measured
 from thermogrid.operators import by_day
@@ -15,13 +17,35 @@ def test_a_late_record_rewrites_none_of_the_stored_ones(spark, lake):
     assert job.result().count() == 201
 
 
-def test_a_batch_is_read_twice_to_store_it_and_three_times_to_pair_it(spark, lake):
+def test_a_batch_is_read_twice_to_store_it_and_once_to_pair_it(spark, lake):
     sides = many_cities(spark, 500, "2024-01-01")
     sides = [store(side, lake.path("feed", str(number))) for number, side in enumerate(sides)]
     job = RecordMatching(lake)
     with measured(spark) as costs:
         job.apply(measured_records(*sides), 0)
-    assert costs["read"] < 5100 and job.result().count() == 500
+    assert costs["read"] < 3100 and job.result().count() == 500
+
+
+def test_a_stored_day_is_read_three_times_for_a_late_record(spark, lake):
+    job = RecordMatching(lake)
+    job.apply(measured_records(*many_cities(spark, 500, "2024-01-01")), 0)
+    with measured(spark) as costs:
+        job.apply(measured_records(*history(spark, [weather("c0", "2024-01-01", 60.0, record_id=999)], [])), 1)
+    assert costs["read"] < 3100 and job.result().count() == 501
+
+
+def test_corrections_pair_once_on_a_quiet_day_and_on_one_full_of_copies(spark, lake):
+    quiet, copied = "2024-01-01", "2024-01-02"
+
+    def arrivals(record, number: int) -> list[dict]:
+        copies = [record("Ash", copied, 1.0, record_id=10 + number)] * 300
+        return [record("Ash", quiet, 1.0, record_id=number), record(None, quiet, 1.0, record_id=20 + number), *copies]
+
+    job = RecordMatching(lake)
+    for batch_id in (0, 1, 1):
+        job.apply(measured_records(*history(spark, arrivals(weather, batch_id), arrivals(energy, batch_id))), batch_id)
+    expected = [*product((0, 1), repeat=2), *product((10, 11), repeat=2)]
+    assert sorted_rows(job.result(), "weather_record_id", "energy_record_id") == expected
 
 
 def test_days_that_can_gain_no_pair_stay_out_of_the_join(spark, lake):

stream_city_day_join: read each record three times, not five

Symptom: Every batch read its records, and the stored ones of its days, five times: to count them, to store them, to look for hot keys, and once for each side of a self-join.
Evidence: On 10.4 million records the job read 63,618,210 rows in 35 file scans and 72 stages, with 950 MB shuffled, 193 task CPU seconds and 151 MB in the largest task; on 1.0 million it read 7,757,747 rows in 30 scans.
Fix: The count before storing now also finds the days that may hold a hot key, and all other days are paired in one scan and one shuffle; busy days keep the spread join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3370 -> 2525 s, shuffle 17.98 -> 15.77 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 9.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 14762 -> 11589 s, shuffle 108.35 -> 95.68 GB, spill 0.25 -> 0.25 GB, read 80.17 -> 50.09 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1980 -> 1980 MB; with hot keys, at 1 GB of input CPU 4352 -> 2646 s, shuffle 18.32 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 18.23 -> 9.53 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions.dates import is_among
@@ -56,77 +56,108 @@ class RecordMatching(StreamingJob):
             copies = records.groupBy(*_RECORD).agg(F.count_if("is_stored").alias("stored"))
             return copies.where(F.col("stored") == 0).withColumn("first_batch", F.lit(batch_id))
 
+        def marked(records: DataFrame) -> DataFrame:
+            return records.withColumn("is_new", F.col("first_batch") == batch_id)
+
         state = self._state("records", {**_RECORD, "first_batch": "bigint"})
-        records = state.read(state.extend(batch.withColumn("first_batch", F.lit(batch_id)), first_arrivals))
-        known = records.withColumn("is_new", F.col("first_batch") == batch_id)
-        self._batch_log("pairs", _PAIR).record(new_pairs(known, self.max_lag), batch_id, arranged=True)
+        arrived = batch.withColumn("first_batch", F.lit(batch_id))
+        touched = state.extend(arrived, first_arrivals, tally=lambda records: _tally_by_day(marked(records)))
+        pairs = new_pairs(marked(state.read(touched.folders)), self.max_lag, touched.tallies)
+        self._batch_log("pairs", _PAIR).record(pairs, batch_id, arranged=True)
 
     def result(self) -> DataFrame:
         return self._batch_log("pairs", _PAIR).read().select(*_PAIR)
 
 
-def new_pairs(records: DataFrame, max_lag: dt.timedelta) -> DataFrame:
-    """The pairs within the lag of which at least one record `is_new`. No pair of two old records is formed.
+def new_pairs(records: DataFrame, max_lag: dt.timedelta, tallies: DataFrame | None = None) -> DataFrame:
+    """The pairs within the lag of which at least one record `is_new`.
 
     New weather meets all demand, and old weather only new demand. A busy key is spread over tasks.
+    Finding the days that may hold one takes a scan of the records, unless the caller has `tallies` that cover them.
     """
-    with cached(_outlook_by_day(records).coalesce(1)) as days:
+    tallies = _tally_by_day(records) if tallies is None else tallies
+    with cached(_outlook_by_day(tallies).coalesce(1)) as days:
         new_weather_pairs, old_weather_pairs, is_busy = (
             is_among("date", distinct_days(days.where(fact), "date"))
             for fact in ("new_weather_pairs", "old_weather_pairs", "is_busy")
         )
 
-    def side(dataset: str, can_pair: Column, *columns: Column) -> DataFrame:
-        return records.where((F.col("dataset") == dataset) & can_pair).select(
-            "city",
-            "date",
-            F.col("measure").alias(MAIN_MEASURE[dataset]),
-            F.col("record_id").alias(f"{dataset}_record_id"),
-            F.unix_micros("ingested_at").alias(f"{dataset}_at"),
-            *columns,
-        )
-
-    is_new = F.col("is_new")
+    is_weather, is_new = F.col("dataset") == WEATHER, F.col("is_new")
     has_demand = (is_new & new_weather_pairs) | (~is_new & old_weather_pairs)
-    weather = side(WEATHER, has_demand, is_new.alias("weather_is_new"))
     meets_new, meets_old = new_weather_pairs, is_new & old_weather_pairs
     meets = F.when(meets_new & meets_old, F.lit([True, False])).otherwise(F.array(meets_new))
-    energy = side(ENERGY, meets_new | meets_old, F.explode(meets).alias("weather_is_new"))
+    records = records.where((is_weather & has_demand) | (~is_weather & (meets_new | meets_old)))
 
-    # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
     lag = max_lag // dt.timedelta(microseconds=1)
+    pairs = _quiet_pairs(records.where(~is_busy)).unionByName(_busy_pairs(records.where(is_busy), meets, lag))
+    weather_at, energy_at = F.col("weather_at"), F.col("energy_at")
+    matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
+    return pairs.where(F.abs(weather_at - energy_at) <= lag).withColumn("matched_at", matched_at).select(*_PAIR)
+
+
+def _side(dataset: str) -> list[Column]:
+    """What a record of the dataset brings to a pair."""
+    return [
+        F.col("measure").alias(MAIN_MEASURE[dataset]),
+        F.col("record_id").alias(f"{dataset}_record_id"),
+        F.unix_micros("ingested_at").alias(f"{dataset}_at"),
+    ]
+
+
+def _quiet_pairs(records: DataFrame) -> DataFrame:
+    """The new pairs of keys with few records, in one scan and one shuffle, where a self-join takes two of each."""
+    kinds = records.withColumn("is_weather", F.col("dataset") == WEATHER)
+    demand = F.when(~F.col("is_weather"), F.struct(*_side(ENERGY), F.col("is_new").alias("energy_is_new")))
+    weather = kinds.withColumn("demand", F.collect_list(demand).over(Window.partitionBy(*city_days.KEY)))
+    pairs = weather.where("is_weather").select(*city_days.KEY, *_side(WEATHER), "is_new", F.inline("demand"))
+    return pairs.where(F.col("is_new") | F.col("energy_is_new")).drop("is_new", "energy_is_new")
+
+
+def _busy_pairs(records: DataFrame, meets: Column, lag: int) -> DataFrame:
+    """The new pairs of keys of any size, at least those within `lag` microseconds. Two old records never meet.
+
+    `meets` lists the kinds of weather that a demand record is joined with: true for new and false for old.
+    """
+
+    def side(dataset: str, weather_is_new: Column) -> DataFrame:
+        own = records.where(F.col("dataset") == dataset)
+        return own.select(*city_days.KEY, *_side(dataset), weather_is_new.alias("weather_is_new"))
+
+    # Joining on a stretch of time as well keeps the corrections of a busy key from all meeting each other.
     stretch = 8 * lag + 1
     weather_at, energy_at = F.col("weather_at"), F.col("energy_at")
     in_reach = F.sequence(F.floor((weather_at - lag) / stretch), F.floor((weather_at + lag) / stretch))
-    weather = weather.withColumn("stretch", F.explode(in_reach))
-    energy = energy.withColumn("stretch", F.floor(energy_at / stretch))
+    weather = side(WEATHER, F.col("is_new")).withColumn("stretch", F.explode(in_reach))
+    energy = side(ENERGY, F.explode(meets)).withColumn("stretch", F.floor(energy_at / stretch))
     keys = ["date", "city", "stretch", "weather_is_new"]
-    busy = weather.where(is_busy), energy.where(is_busy)
-    if hot_key_grids(*busy, keys).isEmpty():
+    if hot_key_grids(weather, energy, keys).isEmpty():
         pairs = weather.hint("merge").join(energy, keys)
     else:
-        quiet_pairs = weather.where(~is_busy).hint("merge").join(energy.where(~is_busy), keys)
-        pairs = quiet_pairs.unionByName(balanced_join(*busy, keys))
-    matched_at = F.timestamp_micros(F.greatest(weather_at, energy_at))
-    return pairs.where(F.abs(weather_at - energy_at) <= lag).withColumn("matched_at", matched_at).select(*_PAIR)
+        pairs = balanced_join(weather, energy, keys)
+    return pairs.drop("stretch", "weather_is_new")
 
 
-def _outlook_by_day(records: DataFrame) -> DataFrame:
-    """Per date, whether its new and its old weather may gain a pair, and whether it may hold a hot key.
+def _tally_by_day(records: DataFrame) -> DataFrame:
+    """Per date and kind of record, their `count` and the `most` that one city has.
 
-    Cities go by a hash, which keeps the groups narrow. A collision can turn a no into a yes, but never the reverse.
+    Cities go by a hash, which keeps the groups narrow. A collision can raise `most`, but never lower it.
     """
-    is_weather, is_new = F.col("dataset") == WEATHER, F.col("is_new")
-    cities = records.groupBy("date", F.hash("city")).agg(
-        F.count("*").alias("records"),
-        F.bool_or(is_weather & is_new).alias("new_weather"),
-        F.bool_or(is_weather & ~is_new).alias("old_weather"),
-        # Null for a city without any demand.
-        F.bool_or(F.when(~is_weather, is_new)).alias("new_demand"),
+    kinds = records.withColumn("is_weather", F.col("dataset") == WEATHER)
+    cities = kinds.groupBy("date", "is_weather", "is_new", F.hash("city")).count()
+    return cities.groupBy("date", "is_weather", "is_new").agg(
+        F.sum("count").alias("count"), F.max("count").alias("most")
     )
-    most_pairs = (F.max("records") / 2) ** 2
-    return cities.groupBy("date").agg(
-        F.bool_or(F.col("new_weather") & F.col("new_demand").isNotNull()).alias("new_weather_pairs"),
-        F.bool_or(F.col("old_weather") & F.col("new_demand")).alias("old_weather_pairs"),
+
+
+def _outlook_by_day(tallies: DataFrame) -> DataFrame:
+    """Per date, whether its new and its old weather may gain a pair, and whether it may hold a hot key.
+
+    A record that was tallied more than once can turn a no into a yes, but never the reverse.
+    """
+    is_weather, is_new = F.col("is_weather"), F.col("is_new")
+    most_pairs = (F.sum("most") / 2) ** 2
+    return tallies.groupBy("date").agg(
+        (F.bool_or(is_weather & is_new) & F.bool_or(~is_weather)).alias("new_weather_pairs"),
+        (F.bool_or(is_weather & ~is_new) & F.bool_or(~is_weather & is_new)).alias("old_weather_pairs"),
         (most_pairs > MIN_PAIRS_PER_TASK).alias("is_busy"),
     )

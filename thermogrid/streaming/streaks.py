@@ -49,7 +49,7 @@ class CityStreaks(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days, pieces = self._state("days", {**_DAY, "batch_id": "bigint"}), self.pieces
         arrived = city_days.keyed(batch.select(*_DAY)).withColumn("batch_id", F.lit(batch_id))
-        known = days.read(days.extend(arrived, newer_than_stored(city_days.KEY, "record_id")))
+        known = days.read(days.extend(arrived, newer_than_stored(city_days.KEY, "record_id")).folders)
         pieces.merge(spells.single_days(known.where(F.col("batch_id") == batch_id)), spells.revised_pieces)
         with cached(arrived.select("city").distinct()) as cities:
             buckets = [f"bucket={bucket}" for (bucket,) in cities.select(_bucket()).distinct().collect()]
