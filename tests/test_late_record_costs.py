@@ -16,14 +16,14 @@ def test_records_are_shuffled_once_however_many_loads_correct_their_month(spark,
     assert 1000 <= costs["shuffled"] < 1200
 
 
-def test_a_record_is_read_to_count_it_to_journal_it_and_to_merge_it(spark, lake):
+def test_a_record_is_read_only_to_journal_it_and_to_merge_it(spark, lake):
     sides = many_cities(spark, 500, "2024-01-10")
     sides = [store(side, lake.path("history", str(number))) for number, side in enumerate(sides)]
     with measured(spark) as costs:
         loads = MergedCityDays(lake).merge(*sides)
     assert sorted_rows(loads, "table_rows") == [(500,)]
     # Each of the 500 versions is read twice more: to count the changes and to publish it.
-    assert 4000 <= costs["read"] < 4100
+    assert 3000 <= costs["read"] < 3100
 
 
 @pytest.mark.parametrize(("most_rows", "routes"), [(5, [5]), (4, [0, 5])])
@@ -54,3 +54,15 @@ def test_a_load_of_only_unusable_records_is_logged_and_repeats_change_nothing(sp
     sides = history(spark, [ash, ash, *unusable], [energy("Ash", "2024-01-10", 1.0, record_id=1)] * 2)
     idle = [(f"2024-0{month}-01", 0, 0, 0, 1) for month in keys]
     assert sorted_rows(MergedCityDays(lake).merge(*sides)) == [("2024-01-01", 1, 0, 0, 1), *idle]
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_loads_are_found_when_nothing_reaches_the_journal(spark, lake, grain):
+    merged = MergedCityDays(lake, grain)
+    assert sorted_rows(merged.merge(*history(spark, [], []))) == []
+    # Made up for the test: a record without a city, twice.
+    sides = history(spark, [weather(None, "2024-01-10", 50.0, record_id=1)] * 2, [])
+    sides = [store(side, lake.path("history", str(number))) for number, side in enumerate(sides)]
+    for _ in range(2):
+        assert sorted_rows(merged.merge(*sides)) == [("2024-01-01", 0, 0, 0, 0)]
+    assert merged.table.read().isEmpty()

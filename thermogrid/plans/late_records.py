@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates
@@ -12,11 +12,11 @@ from thermogrid.limits import DEFAULT_LIMITS, Limits
 from thermogrid.operators import city_days, inventory
 from thermogrid.operators.by_day import day_by_day
 from thermogrid.operators.latest import latest_per_key
-from thermogrid.session import in_small_tasks
+from thermogrid.session import in_small_tasks, tuned
 from thermogrid.sources.folders import Grain, period_start
 from thermogrid.sources.lake import Lake
 from thermogrid.sources.schemas import CITY_DAY, DATASETS, ENERGY, VALUES, WEATHER, Schema
-from thermogrid.sources.stored import DatedTable, Journal, Log
+from thermogrid.sources.stored import DatedTable, Journal, Log, local_frame
 from thermogrid.sources.workspace import cached, spooled
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,14 @@ _RECORD: Schema = {
 _ROW: Schema = {**CITY_DAY, "weather_record_id": "bigint", "energy_record_id": "bigint"}
 _CHANGES = ("inserted", "updated", "deleted")
 _LOAD: Schema = {"load_month": "date", **dict.fromkeys(_CHANGES, "bigint"), "table_rows": "bigint"}
+_TALLY: Schema = {"load_month": "date", "date": "string", "count": "bigint"}
+
+# Counts per day are exact up to this many days, over 270 years. Beyond that the fullest days are still found.
+_TALLIED_DAYS = 100_000
+# Spark would otherwise drop a shuffle that turns out empty, and with it what was observed on the way there.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
 
 
 @dataclass(frozen=True)
@@ -75,19 +83,32 @@ class MergedCityDays:
         load_month = dates.month_start(dates.utc_date(F.col("ingested_at")))
         records = city_days.both_datasets(weather, energy).withColumn("load_month", load_month).where(is_due)
 
-        # One count, bounded by the calendar, tells both which loads are due and which days are crowded.
-        per_day = records.groupBy("load_month", F.col("date").try_cast("date").alias("date")).count().coalesce(1)
-        with cached(per_day):
-            if due := inventory.distinct_days(per_day, "load_month"):
-                self._load(due, records, per_day.dropna(subset="date"), last.table_rows if last else 0)
+        with cached(self._record(records)) as tally:
+            if due := inventory.distinct_days(tally, "load_month"):
+                self._load(due, tally.dropna(subset="date"), last.table_rows if last else 0)
         # An entry whose append was killed half-way can surface beside that of the repeated load.
         return self.loads.read().distinct()
 
-    def _load(self, due: list[dt.date], records: DataFrame, per_day: DataFrame, table_rows: int) -> None:
-        """Journal the records of the loads that are due, whose `count` is known `per_day`, and apply those loads."""
+    def _record(self, records: DataFrame) -> DataFrame:
+        """Journal the records and tally them in the same scan: a row per `load_month`, and a `count` per `date`.
+
+        Every load is listed, even one without a usable record. The counts serve only to find crowded days.
+        """
+        seen, most = Observation(), F.lit(_TALLIED_DAYS)
+        days = F.call_function("approx_top_k", F.col("date").try_cast("date"), most, most)
+        records = records.observe(
+            seen,
+            F.collect_set("load_month").alias("loads"),
+            days.cast("array<struct<date: string, count: bigint>>").alias("days"),
+        )
         # One write journals all loads, however many are due. Months are too few to need a shuffle.
-        with in_small_tasks(self.lake.spark):
+        with in_small_tasks(self.lake.spark), tuned(self.lake.spark, _KEEP_EMPTY_STAGES):
             self._journal.record(city_days.keyed(records), F.col("load_month"), arranged=self.grain == "month")
+        entries = [{"load_month": load} for load in seen.get["loads"]] + [day.asDict() for day in seen.get["days"]]
+        return local_frame(self.lake.spark, entries, _TALLY).coalesce(1)
+
+    def _load(self, due: list[dt.date], per_day: DataFrame, table_rows: int) -> None:
+        """Apply the loads that are due. Their records are in the journal, and their `count` is known `per_day`."""
         batches = [load.isoformat() for load in due]
         journal = self._journal.read(self._journal.touched_by(*batches))
         tallies = [per_day, journal.where(~F.col("batch").isin(batches)).withColumn("count", F.lit(1))]
