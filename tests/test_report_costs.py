@@ -1,4 +1,6 @@
-from tests.building import energy, history, rows_of, sorted_rows, weather
+import pytest
+
+from tests.building import day, energy, history, rows_of, sorted_rows, weather
 from tests.costs import many_cities, measured
 from thermogrid.operators import reports
 from thermogrid.plans import loading, reporting
@@ -19,14 +21,14 @@ def test_only_the_listings_are_sorted_in_small_tasks(spark, lake, monkeypatch):
     assert small == {"demand_ranking", "days_by_temperature", "extreme_weather_days"}
 
 
-def test_the_profiles_share_a_scan_and_the_top_days_come_from_the_listed_ones(spark, lake):
+def test_the_summaries_share_a_scan_and_the_top_days_come_from_the_listed_ones(spark, lake):
     means = {f"c{number}": 50.0 if number else 90.0 for number in range(500)}
     observed = [weather(city, "2024-01-01", mean) for city, mean in means.items()]
     loading.load_city_days(lake.curated, *history(spark, observed, [energy(city, "2024-01-01", 1.0) for city in means]))
     with measured(spark) as costs:
         sizes = reporting.run_reports(lake)
-    # Each of the three listings reads the table twice to sort it, and each of the three groupings once.
-    assert 9 * 500 <= costs["read"] < 9 * 500 + 100
+    # Each of the three listings reads the table twice to sort it, and the four summaries together once.
+    assert 7 * 500 <= costs["read"] < 7 * 500 + 100
     assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
@@ -46,3 +48,29 @@ def test_shared_results_agree_with_the_table_on_odd_records(spark, lake):
     for report in reports.STANDARD_REPORTS:
         stored = spark.read.parquet(lake.path("reports", report.__name__))
         assert sorted_rows(stored) == sorted_rows(report(lake.curated.read()))
+
+
+def test_summaries_of_condensed_days_equal_those_of_the_days(spark):
+    # Made up for the test: ties, a mean just short of one, missing values and names, repeats and overflowing sums.
+    values = {
+        "Ash": [0.05] * 1999 + [0.049999999999999996],
+        "Elm": [0.1, 0.2, None, -0.1, 0.4, 0.15],
+        "Fir": [9e14] * 6000,
+        "Oak": [None, None],
+        "Yew": [1e20, 1.5, 2.5, 4.0],
+        "Box": [9e13, 9e13, 9e13 + 1.5],
+        None: [1.0, 2.0],
+    }
+    dates = [day(date) for date in ("2023-01-31", "2023-12-31", "2024-01-01", "2024-07-01", "2024-07-01")] + [None]
+    rows = [(city, dates[n % 6], value, value) for city in values for n, value in enumerate(values[city])]
+    days = spark.createDataFrame(rows, "city string, date date, temp_mean_f double, avg_demand_mwh double")
+    for some in (days, days.limit(0)):
+        for report in reports.SUMMARIES:
+            expected = rows_of(report(some))
+            if report is reports.city_profile:
+                # Its means are unrounded, so their last digits depend on the order of the terms.
+                expected = [
+                    tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
+                    for row in expected
+                ]
+            assert rows_of(report(reports.season_totals(some), condensed=True)) == expected

@@ -5,15 +5,46 @@ until the result is rounded, or tested for a tie or for zero.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Holds all seventeen digits of every double from 0.0001 to 10^15.
 DECIMAL = "decimal(35,20)"
+# The type that Spark gives an average of those.
+_DECIMAL_MEAN = "decimal(38,24)"
 _EPSILON = 2.0**-52
 
 
+@dataclass(frozen=True)
+class Subtotals:
+    """A column's sums over small groups of rows. Its mean over any union of those groups follows from them."""
+
+    column: str
+
+    def sums(self) -> list[Column]:
+        """The aggregates to take over each small group."""
+        value = F.col(self.column)
+        ordinary, huge = _ordinary_and_huge(value)
+        sums = {"count": F.count(value), "sum": F.sum(value), "ordinary": F.try_sum(ordinary), "huge": F.sum(huge)}
+        return [total.alias(f"{self.column}_{part}") for part, total in sums.items()]
+
+    def mean(self, part: str = "sum") -> Column:
+        return F.try_divide(F.sum(self._part(part)), F.sum(self._part("count")))
+
+    def decimal_mean(self) -> Column:
+        """The mean of the ordinary terms, or null if it or one of their sums overflows."""
+        ordinary, count = self._part("ordinary"), F.sum(self._part("count"))
+        total = F.when(F.count(ordinary) == F.count(self._part("sum")), F.try_sum(ordinary))
+        # A quotient has no more places than its dividend, so widen the total first where it fits.
+        quotients = F.try_divide(total.try_cast(_DECIMAL_MEAN), count), F.try_divide(total, count)
+        return F.coalesce(*(quotient.try_cast(_DECIMAL_MEAN) for quotient in quotients))
+
+    def _part(self, part: str) -> Column:
+        return F.col(f"{self.column}_{part}")
+
+
 def noise_of_sum(value: Column) -> Column:
     """How far rounding can have moved the sum from that of the values' decimal readings, at any magnitude."""
     return _EPSILON * (1 + F.sqrt(F.count(value))) * F.sum(F.abs(value))
@@ -24,7 +55,7 @@ def settled_sum(value: Column) -> Column:
     return F.when(F.abs(F.sum(value)) < noise_of_sum(value), 0.0).otherwise(F.sum(value))
 
 
-def mean_half_up(value: Column, places: int) -> Column:
+def mean_half_up(value: Column | Subtotals, places: int) -> Column:
     """The mean of the values' decimal readings, with ties rounded away from zero."""
     return _rounded_mean(value, lambda mean: F.round(mean, places))
 
@@ -34,11 +65,18 @@ def mean_half_even(value: Column, places: int) -> Column:
     return _rounded_mean(value, lambda mean: F.bround(mean, places))
 
 
-def _rounded_mean(value: Column, rounded: Callable[[Column], Column]) -> Column:
+def _ordinary_and_huge(value: Column) -> tuple[Column, Column]:
     """Terms too large for the decimal type are added up apart, so that they cost the others no digit."""
     is_huge = F.abs(value) >= 1e15
-    ordinary = F.try_avg(F.when(is_huge, 0.0).otherwise(value).cast(DECIMAL))
-    huge = F.avg(F.when(is_huge, value).when(~is_huge, 0.0))
+    return F.when(is_huge, 0.0).otherwise(value).cast(DECIMAL), F.when(is_huge, value).when(~is_huge, 0.0)
+
+
+def _rounded_mean(value: Column | Subtotals, rounded: Callable[[Column], Column]) -> Column:
+    if isinstance(value, Subtotals):
+        ordinary, huge, plain = value.decimal_mean(), value.mean("huge"), value.mean()
+    else:
+        ordinary_term, huge_term = _ordinary_and_huge(value)
+        ordinary, huge, plain = F.try_avg(ordinary_term), F.avg(huge_term), F.avg(value)
     # The decimal mean is null only if it overflows, and then a double has no digit left to round.
-    in_doubles = F.coalesce(ordinary.cast("double") + huge, F.avg(value))
+    in_doubles = F.coalesce(ordinary.cast("double") + huge, plain)
     return F.coalesce(F.when(huge == 0, rounded(ordinary).cast("double")), rounded(in_doubles))

@@ -2,15 +2,19 @@
 
 A region's cities share their demand, so ties are common. Every order ends in the result's key,
 which makes it repeatable and lets Spark spread a run of equal values over many tasks.
+
+The `SUMMARIES` can share one scan of the days: with `condensed`, they take `season_totals` in their place.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermogrid.functions import dates, temperature
-from thermogrid.functions.exact import mean_half_up
+from thermogrid.functions.exact import Subtotals, mean_half_up
+
+_TEMP, _DEMAND = Subtotals("temp_mean_f"), Subtotals("avg_demand_mwh")
 
 
 def extreme_days(days: DataFrame) -> DataFrame:
@@ -29,27 +33,48 @@ def days_by_temperature(days: DataFrame) -> DataFrame:
     return days.select("city", "date", "temp_mean_f", "avg_demand_mwh", category).orderBy("temp_mean_f", "city", "date")
 
 
-def city_figures(days: DataFrame) -> DataFrame:
-    """One row per city, from which both profiles are drawn. While it is cached, they share a scan of the days."""
-    return days.groupBy("city").agg(
+def season_totals(days: DataFrame) -> DataFrame:
+    """The days condensed to one row per city, year and season, which its first `date` stands for."""
+    date = F.col("date")
+    return days.groupBy("city", dates.year_text(date).alias("year"), dates.season(date).alias("season")).agg(
+        F.min(date).alias("date"),
         F.count("*").alias("days"),
-        F.avg("temp_mean_f").alias("avg_temp"),
-        F.avg("avg_demand_mwh").alias("avg_demand"),
         F.max("avg_demand_mwh").alias("peak_demand"),
         F.min("temp_mean_f").alias("coldest_day"),
-        mean_half_up(F.col("temp_mean_f"), 1).alias("rounded_temp"),
-        mean_half_up(F.col("avg_demand_mwh"), 0).alias("rounded_demand"),
+        *_TEMP.sums(),
+        *_DEMAND.sums(),
+    )
+
+
+def _measures(condensed: bool) -> tuple[Column, Column | Subtotals, Column | Subtotals]:
+    """A group's number of days, and the temperatures and demands to take its means of."""
+    if condensed:
+        return F.sum("days"), _TEMP, _DEMAND
+    return F.count("*"), F.col("temp_mean_f"), F.col("avg_demand_mwh")
+
+
+def city_figures(days: DataFrame, condensed: bool = False) -> DataFrame:
+    """One row per city, from which both profiles are drawn."""
+    count, temp, demand = _measures(condensed)
+    return days.groupBy("city").agg(
+        count.alias("days"),
+        (temp.mean() if condensed else F.avg(temp)).alias("avg_temp"),
+        (demand.mean() if condensed else F.avg(demand)).alias("avg_demand"),
+        F.max("peak_demand" if condensed else demand).alias("peak_demand"),
+        F.min("coldest_day" if condensed else temp).alias("coldest_day"),
+        mean_half_up(temp, 1).alias("rounded_temp"),
+        mean_half_up(demand, 0).alias("rounded_demand"),
     )
 
 
-def city_summary(days: DataFrame) -> DataFrame:
+def city_summary(days: DataFrame, condensed: bool = False) -> DataFrame:
     """Per city, its number of days, their means, the highest daily demand and the lowest daily temperature."""
-    return city_figures(days).drop("rounded_temp", "rounded_demand")
+    return city_figures(days, condensed).drop("rounded_temp", "rounded_demand")
 
 
-def city_profile(days: DataFrame) -> DataFrame:
+def city_profile(days: DataFrame, condensed: bool = False) -> DataFrame:
     """The cities' summaries, highest mean demand first."""
-    return city_summary(days).drop("days").orderBy(F.desc("avg_demand"), "city")
+    return city_summary(days, condensed).drop("days").orderBy(F.desc("avg_demand"), "city")
 
 
 def extreme_weather_days(days: DataFrame) -> DataFrame:
@@ -60,9 +85,9 @@ def extreme_weather_days(days: DataFrame) -> DataFrame:
     return listed.orderBy(F.desc("date"), "city")
 
 
-def city_profile_rounded(days: DataFrame) -> DataFrame:
+def city_profile_rounded(days: DataFrame, condensed: bool = False) -> DataFrame:
     """`city_profile` for print: temperatures to one place, demand to none."""
-    profile = city_figures(days).select(
+    profile = city_figures(days, condensed).select(
         "city",
         F.col("rounded_temp").alias("avg_temp_f"),
         F.col("rounded_demand").alias("avg_demand_mwh"),
@@ -72,11 +97,12 @@ def city_profile_rounded(days: DataFrame) -> DataFrame:
     return profile.orderBy(F.desc("avg_demand_mwh"), "city")
 
 
-def seasonal_demand(days: DataFrame) -> DataFrame:
+def seasonal_demand(days: DataFrame, condensed: bool = False) -> DataFrame:
     """Per city and season, all years pooled; each city's busiest season comes first."""
+    _, temp, demand = _measures(condensed)
     seasons = days.groupBy("city", dates.season(F.col("date")).alias("season")).agg(
-        mean_half_up(F.col("avg_demand_mwh"), 0).alias("avg_demand_mwh"),
-        mean_half_up(F.col("temp_mean_f"), 1).alias("avg_temp_f"),
+        mean_half_up(demand, 0).alias("avg_demand_mwh"),
+        mean_half_up(temp, 1).alias("avg_temp_f"),
     )
     return seasons.orderBy("city", F.desc("avg_demand_mwh"), "season")
 
@@ -88,11 +114,12 @@ def top_extreme_days(days: DataFrame, limit: int = 100) -> DataFrame:
     return listed.orderBy(F.desc("avg_demand_mwh"), "city", "date").limit(limit)
 
 
-def annual_demand(days: DataFrame) -> DataFrame:
+def annual_demand(days: DataFrame, condensed: bool = False) -> DataFrame:
     """Per city and year, the mean demand and how many days it rests on."""
+    count, _, demand = _measures(condensed)
     years = days.groupBy("city", dates.year_text(F.col("date")).alias("year")).agg(
-        mean_half_up(F.col("avg_demand_mwh"), 0).alias("avg_annual_demand_mwh"),
-        F.count("*").alias("days_with_data"),
+        mean_half_up(demand, 0).alias("avg_annual_demand_mwh"),
+        count.alias("days_with_data"),
     )
     return years.orderBy("city", "year")
 
@@ -110,3 +137,6 @@ STANDARD_REPORTS: tuple[Callable[[DataFrame], DataFrame], ...] = (
 
 # The standard reports that sort city-days one by one.
 LISTINGS = (demand_ranking, days_by_temperature, extreme_weather_days)
+
+# Those that group them by city.
+SUMMARIES = (city_profile, city_profile_rounded, seasonal_demand, annual_demand)

@@ -26,23 +26,25 @@ def run_reports(lake: Lake, table_name: str | None = None) -> DataFrame:
     days = lake.spark.table(catalog.publish(lake.curated, table_name))
     stored: dict[Callable, DataFrame] = {}
 
-    def run(report: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        return store(report(rows), lake.path("reports", report.__name__), compression="zstd")
-
-    def run_all(inputs: Mapping[Callable, DataFrame]) -> None:
-        steps = [partial(run, report, rows) for report, rows in inputs.items()]
-        stored.update(zip(inputs, side_by_side(lake.spark, steps)))
+    def store_all(results: Mapping[Callable, DataFrame]) -> None:
+        steps = [
+            partial(store, rows, lake.path("reports", report.__name__), compression="zstd")
+            for report, rows in results.items()
+        ]
+        stored.update(zip(results, side_by_side(lake.spark, steps)))
 
     # A sort spills in a large task, whereas a summary shuffles the less, the more days a task reads.
     with in_small_tasks(lake.spark):
-        run_all(dict.fromkeys(reports.LISTINGS, days))
+        store_all({report: report(days) for report in reports.LISTINGS})
     # The table's hot and cold days have just been listed, so the top ones need no further scan of it.
     mean = F.col("temp_mean_f")
     flags = {"is_hot_day": temperature.is_hot(mean), "is_cold_day": temperature.is_cold(mean)}
-    others = {report: days for report in reports.STANDARD_REPORTS if report not in stored}
-    others[reports.top_extreme_days] = stored[reports.extreme_weather_days].withColumns(flags)
-    with cached(reports.city_figures(days)):
-        run_all(others)
+    top_days = reports.top_extreme_days(stored[reports.extreme_weather_days].withColumns(flags))
+    with cached(reports.season_totals(days)) as totals:
+        # The first summary fills the cache. Started together, each of them would run a stage to fill it.
+        first, *others = reports.SUMMARIES
+        store_all({reports.top_extreme_days: top_days, first: first(totals, condensed=True)})
+        store_all({report: report(totals, condensed=True) for report in others})
     return _sizes(lake.spark, {report.__name__: stored[report] for report in reports.STANDARD_REPORTS})
 
 
